@@ -1,0 +1,163 @@
+"""Strict, kind-aware access to known JSON fields with Spark's own parser.
+
+`from_json` alone is too forgiving for raw replies: it ignores text after the first value, and a STRING
+field gives the same answer for `12` and `"12"`. VARIANT keeps kinds, but rejects repeated keys and
+reorders members. Both gaps close with one step before parsing: a space is put after the opening quote of
+every string. Each value then comes out as a *token* whose first character tells its kind, and an
+unmarked end key, which no input can contain, proves that the text held exactly one value.
+
+A token is null for JSON null or a missing member. Tokens of objects and arrays can be opened further.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+_MARK = " "
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+    "maxNestingDepth": "100000",
+    "maxNumLen": "100000",
+    "maxStringLen": "2147483647",
+}
+
+
+def once(value: Column) -> Column:
+    """Select `value` so that it is computed once a row, instead of again inside every later filter on it."""
+    return F.explode(F.array(value))
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether `text` is exactly one strict JSON value. Null and empty text are not."""
+    parsed = _parse(text, StringType(), '"end"')
+    return _given(parsed, lambda p: p["damaged"].isNull() & F.get(p["values"], 1).eqNullSafe("end"))
+
+
+def read_object(text: Column | str, *names: str) -> Column:
+    """A struct with a token for each named member; null unless `text` is exactly one strict JSON object."""
+    parsed = _parse(text, _string_fields(*(_MARK + name for name in names), "end"), '{"end":true}')
+
+    def checked(p: Column) -> Column:
+        return F.when(p["damaged"].isNull() & F.get(p["values"], 1)["end"].isNotNull(), F.get(p["values"], 0))
+
+    return _given(parsed, checked).cast(_string_fields(*names, "_end"))
+
+
+def members(token: Column | str, *names: str) -> Column:
+    """A struct with a token for each named member; null unless `token` is an object."""
+    parsed = F.from_json(token, _string_fields(*(_MARK + name for name in names)), _STRICT)
+    return F.when(_starts_with(token, "{"), parsed).cast(_string_fields(*names))
+
+
+def member(token: Column | str, *path: str) -> Column:
+    """The token at a path of member names; null if a step is missing or is no object."""
+    for name in path:
+
+        def step(parent: Column, field: str = _MARK + name) -> Column:
+            return F.from_json(F.when(_starts_with(parent, "{"), parent), _string_fields(field), _STRICT)[field]
+
+        token = _given(token, step)
+    return _column(token)
+
+
+def string_at(token: Column | str, *path: str) -> Column:
+    """The decoded string at a path of member names; null if there is anything else."""
+    return _given(member(token, *path), as_string)
+
+
+def marked(text: Column | str) -> Column:
+    """Valid JSON text in the form that `elements` and `member` open.
+
+    A closing quote is marked too, which is harmless white space; an escaped quote is not.
+    """
+    return _replace(_replace(text, '"', '"' + _MARK), '\\"' + _MARK, '\\"')
+
+
+def elements(token: Column | str) -> Column:
+    """The tokens of the elements of an array token."""
+    return F.from_json(token, ArrayType(StringType()), _STRICT)
+
+
+def length(token: Column | str) -> Column:
+    """The number of elements; null unless `token` is an array."""
+    return F.when(is_array(token), F.array_size(elements(token))).cast("bigint")
+
+
+def is_array(token: Column | str) -> Column:
+    return _starts_with(token, "[")
+
+
+def kind(token: Column | str) -> Column:
+    """'null', 'string', 'object', 'array', 'boolean' or 'number'."""
+    return (
+        F.when(F.isnull(token), "null")
+        .when(_starts_with(token, _MARK), "string")
+        .when(_starts_with(token, "{"), "object")
+        .when(is_array(token), "array")
+        .when(_column(token).isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def as_string(token: Column | str) -> Column:
+    """The decoded text of a JSON string; null for every other kind."""
+    return F.when(_starts_with(token, _MARK), F.substr(token, F.lit(2)))
+
+
+def as_boolean(token: Column | str) -> Column:
+    """The value of a JSON boolean; null for every other kind."""
+    token = _column(token)
+    return F.when(token == "true", True).when(token == "false", False)
+
+
+def as_number(token: Column | str, sql_type: str) -> Column:
+    """A JSON number as `sql_type`; null for every other kind and for a number that the type can't hold.
+
+    Integer types take only numbers written as integers. Decimals round half away from zero.
+    """
+    return F.when(~_starts_with(token, _MARK), _column(token).try_cast(sql_type))
+
+
+def as_json(token: Column | str) -> Column:
+    """Compact JSON text that decodes to the token's value, with members in their original order."""
+    in_brackets = F.to_json(F.array(as_string(token)))
+    return (
+        F.when(F.isnull(token), "null")
+        .when(_starts_with(token, _MARK), F.btrim(in_brackets, F.lit("[]")))
+        .otherwise(_replace(_replace(token, '\\"', '\\"' + _MARK), '"' + _MARK, '"'))
+    )
+
+
+def _given(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with a costly `value` computed once however often `use` refers to it."""
+    if isinstance(value, str):
+        return use(F.col(value))
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def _parse(text: Column | str, value_type: DataType, end: str) -> Column:
+    wrapped = F.concat(F.lit('{"values":['), marked(text), F.lit(f",{end}]}}"))
+    schema = StructType([StructField("values", ArrayType(value_type)), StructField("damaged", StringType())])
+    return F.from_json(wrapped, schema, _STRICT)
+
+
+def _string_fields(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _replace(text: Column | str, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def _starts_with(token: Column | str, prefix: str) -> Column:
+    return F.startswith(token, F.lit(prefix))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
