@@ -14,6 +14,11 @@ def split_rows(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(rf"\G(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"), 1)
 
 
+def split_own_rows(content: Column | str) -> Column:
+    """A quicker `split_rows` for files written here, where LF ends every row and quotes always come in pairs."""
+    return F.regexp_extract_all(content, F.lit(r'\G([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)\n'), 1)
+
+
 def split_cells(row: Column | str) -> Column:
     """A row's cells as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_CELL})"), 1)

@@ -35,6 +35,10 @@ def hour_start(time: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 
+def minute_start(time: Column | str) -> Column:
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.minute(time), F.lit(0))
+
+
 def file_name_stamp(time: Column | str) -> Column:
     """A time written like 2024_01_02-13_04_05."""
     fields = (F.year, F.month, F.day, F.hour, F.minute, F.second)

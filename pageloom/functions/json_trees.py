@@ -27,6 +27,8 @@ _SURROGATE_ESCAPES = re.compile(r"(\\\\|\\u(?i:d[89ab]..)\\u(?i:d[c-f]..))|\\u(?
 _NEEDS_CSV_QUOTES = re.compile(r'[,"\r\n]')
 
 _TEXT, _INT = pa.string(), pa.int32()
+# Results become Arrow data in small chunks, so that Python's garbage collector has few live objects to visit.
+_RECORDS_PER_CHUNK = 64
 
 
 def leaves(text: Column | str, keep_shadowed: bool = False) -> Column:
@@ -38,7 +40,10 @@ def leaves(text: Column | str, keep_shadowed: bool = False) -> Column:
 
     def visit(tree: Any) -> list:
         found = _scalars(tree) if keep_shadowed else dict(_scalars(tree)).items()
-        return [(path, _KINDS[type(value)], _spell(value)) for path, value in found]
+        return [
+            (path, "string", value) if type(value) is str else (path, _KINDS[type(value)], _spell(value))
+            for path, value in found
+        ]
 
     return _for_each_record(visit, _rows(path=_TEXT, kind=_TEXT, value=_TEXT), text)
 
@@ -61,18 +66,15 @@ def leaf_counts(text: Column | str) -> Column:
 def cells(text: Column | str, paths: Sequence[str]) -> Column:
     """A struct of `cells`, the values at `paths`, and `other_leaves`, the number of remaining paths."""
     places = {path: place for place, path in enumerate(paths)}
+    if len(places) != len(paths):
+        raise ValueError("a path is listed twice")
 
     def visit(tree: Any) -> tuple:
-        row, others = [None] * len(places), set()
-        for path, value in _scalars(tree):
-            if path in places:
-                row[places[path]] = _spell(value)
-            else:
-                others.add(path)
-        return row, len(others)
+        row, found = [None] * len(places), dict(_scalars(tree))
+        for path in found.keys() & places.keys():
+            row[places[path]] = _spell(found.pop(path))
+        return row, len(found)
 
-    if len(places) != len(paths):
-        raise ValueError("a path is listed twice")
     return _for_each_record(visit, pa.struct({"cells": pa.list_(_TEXT), "other_leaves": _INT}), text)
 
 
@@ -168,18 +170,22 @@ def without_lone_surrogates(text: str) -> str:
 
 
 def _scalars(tree: Any) -> Iterator[tuple[str, Any]]:
+    """Every (path, scalar) in document order."""
     top_level = tree.items() if type(tree) is dict else enumerate(tree) if type(tree) is list else [("", tree)]
-    open_containers = [("", iter(top_level))]
+    paths, values, open_containers = [], [], [("", iter(top_level))]
     while open_containers:
         prefix, children = open_containers[-1]
         for key, child in children:
-            if type(child) is dict or type(child) is list:
-                inner = iter(child.items()) if type(child) is dict else enumerate(child)
+            child_type = type(child)
+            if child_type is dict or child_type is list:
+                inner = iter(child.items()) if child_type is dict else enumerate(child)
                 open_containers.append((f"{prefix}{key}_", inner))
                 break
-            yield f"{prefix}{key}", child
+            paths.append(f"{prefix}{key}")
+            values.append(child)
         else:
             open_containers.pop()
+    return zip(paths, values)
 
 
 def _nodes(tree: Any) -> list[tuple[str, Any]]:
@@ -211,7 +217,7 @@ def _rows(**fields: pa.DataType) -> pa.DataType:
 
 
 def _for_each_record(visit: Callable, result_type: pa.DataType, *inputs: Column | str) -> Column:
-    def walk_records(*columns: pa.Array) -> pa.Array:
+    def walk_chunk(columns: list[pa.Array]) -> pa.Array:
         decode = json.JSONDecoder(parse_int=str.encode, parse_constant=reject_constant).decode
         results = []
         for text, *arguments in zip(*(column.to_pylist() for column in columns)):
@@ -223,5 +229,9 @@ def _for_each_record(visit: Callable, result_type: pa.DataType, *inputs: Column
                 results.append(visit(tree, *arguments))
         return pa.array(results, result_type)
 
+    def walk_records(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]) or 1, _RECORDS_PER_CHUNK)
+        return pa.concat_arrays([walk_chunk([c.slice(start, _RECORDS_PER_CHUNK) for c in columns]) for start in starts])
+
     # Declared nondeterministic only so that Catalyst never copies the call into a pushed-down filter.
     return F.arrow_udf(walk_records, from_arrow_type(result_type)).asNondeterministic()(*inputs)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from pageloom import storage
 from pageloom.operators.pages import explode_records, feed_items
+from pageloom.operators.typed_records import with_record_id
 from pageloom.sources.service import Service, feed_starts
 
 
@@ -17,7 +18,8 @@ def ingest_feeds(feeds: DataFrame, service: Service, folder: str) -> DataFrame:
     """
     spark = feeds.sparkSession
     walks = service.walk_feeds(feed_starts(feeds))
-    records = explode_records(walks.pages.withColumn("items", feed_items("body")), ["feed_id", "page_seq"]).drop("kind")
+    records = with_record_id(explode_records(walks.pages, feed_items(), ["feed_id", "page_seq"]))
+    records = records.select("feed_id", "page_seq", "record_pos", "record_id", "record")
     with storage.staged(spark, folder) as staging:
         records.write.parquet(f"{staging}/records")
         walks.positions.where("ending != 'complete'").write.parquet(f"{staging}/ended_early")

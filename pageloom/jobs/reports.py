@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pageloom.commits import CommitLog
 from pageloom.operators.filters import filter_dates
-from pageloom.operators.pages import explode_records, with_transactions
+from pageloom.operators.pages import explode_records, page_items, page_json
 from pageloom.operators.requests import resolve_export_targets
 from pageloom.operators.skew import salted_join
 from pageloom.operators.typed_records import TRANSACTION_FIELDS, flat_names, with_typed_fields
@@ -81,9 +81,8 @@ class ReportLanding:
 
     def export(self, runs: DataFrame, exports: ExportRoot) -> None:
         """Export those of `runs` whose report ended complete or stopped and has a record."""
-        ready = runs.join(self.outcomes().where(EXPORTABLE), "request_id", "semi")
-        ready = ready.join(exports.runs(), "request_id", "anti")
-        exports.export(ready, with_transactions(salted_join(self.pages(), ready, ["request_id"], ["page_seq"], "semi")))
+        exportable = self.positions().withColumnRenamed("ending", "outcome").where(EXPORTABLE)
+        exports.export(runs.join(exportable, "request_id", "semi"), self.pages().withColumn("page_json", page_json()))
 
     def _without(self, rows: DataFrame, table: str) -> DataFrame | None:
         """The rows whose request is not in `table` yet; None if an earlier run has left nothing to do."""
@@ -128,8 +127,8 @@ def write_flat_table(landing: ReportLanding, start: datetime.date, end: datetime
     partitions would not do: they turn an empty `lob` into null and let a stray value name a folder.
     Records with a problem go to `<folder>/quarantine`.
     """
-    pages = with_transactions(landing.pages_with_ending().where("ending = 'complete'"))
-    typed = with_typed_fields(explode_records(pages, PAGE_KEY), TRANSACTION_FIELDS)
+    pages = landing.pages_with_ending().where("ending = 'complete'")
+    typed = with_typed_fields(explode_records(pages, page_items(), PAGE_KEY), TRANSACTION_FIELDS)
     columns = [*RECORD_KEY, *flat_names(TRANSACTION_FIELDS)]
     typed = materialize(typed.selectExpr(*columns, "problem", "nvl2(problem, record, NULL) AS record"), "typed")
     typed.where("problem IS NOT NULL").select(*RECORD_KEY, "problem", "record").write.parquet(f"{folder}/quarantine")

@@ -107,9 +107,9 @@ class RefreshedTransactions:
         with self.log.commit() as folder:
             dated.write.partitionBy("status").parquet(folder)
             counted = self.log.spark.read.schema(f"{_DAYS}, status STRING").parquet(folder).where("status = 'counted'")
-            days = self._live_days().unionByName(counted.drop("status").distinct())
+            days = self._live_days().unionByName(counted.drop("status")).drop("request_id").distinct()
             all_ranges = applied.unionByName(write_table(ranges.drop("count"), f"{folder}/ranges"))
-            _still_live(days, all_ranges).write.parquet(f"{folder}/live_days")
+            _still_live(materialize(days, "days"), all_ranges).write.parquet(f"{folder}/live_days")
 
     def read(self) -> DataFrame:
         records, live = self.log.read("status=counted", _DATED_RECORDS), self._live_days()
@@ -124,6 +124,7 @@ class RefreshedTransactions:
 
 def _still_live(days: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each day that has records, with the last request to ask for it, whether or not that one brought any."""
-    asked = join_ranges(days.drop("request_id").distinct(), ranges, _SCHEDULE, "txn_date", spread_by=["txn_date"])
-    last = F.expr("max(struct(submitted_at, request_id)).request_id AS request_id")
-    return asked.groupBy(*_SCHEDULE, "txn_date").agg(last)
+    last_run = F.max(F.struct("submitted_at", "request_id")).alias("run")
+    distinct_ranges = ranges.groupBy(*_SCHEDULE, "first_day", "last_day").agg(last_run)
+    asked = join_ranges(days, distinct_ranges, _SCHEDULE, "txn_date", spread_by=[*_SCHEDULE, "txn_date"])
+    return asked.groupBy(*_SCHEDULE, "txn_date").agg(F.max("run")["request_id"].alias("request_id"))

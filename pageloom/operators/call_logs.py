@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageloom.functions.dates import minute_start
 from pageloom.functions.urls import next_link, origin
 from pageloom.operators.pages import with_page
+from pageloom.operators.skew import totals_before
+from pageloom.storage import materialize
 
 _CALL = ["source", "request_id", "url"]
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -57,6 +60,56 @@ def call_latency(attempts: DataFrame, accuracy: int = 2_000) -> DataFrame:
     return daily.selectExpr("source", "call_date", "replies", *named)
 
 
+def endpoint_outages(attempts: DataFrame, min_attempts: int = 2) -> DataFrame:
+    """The stretches of time in which an origin gave no reply or a server error to every attempt.
+
+    An outage is a run of consecutive minutes with calls, none of which got through, and at least
+    `min_attempts` in all. Attempts are first reduced to minutes, and a day of those is one block.
+    """
+    minutes = (
+        attempts.withColumn("origin", origin("url"))
+        .where("origin IS NOT NULL")
+        .groupBy("origin", minute_start("received_at").alias("minute"))
+        .agg(
+            F.expr("count_if(status < 500) = 0 AS is_down"),
+            F.expr("count(*) AS attempts"),
+            F.expr("count_if(status IS NULL) AS no_replies"),
+        )
+    )
+    minutes_up = {"minutes_up_before": F.expr("int(NOT is_down)")}
+    return (
+        totals_before(materialize(minutes, "minutes"), ["origin"], ["minute"], minutes_up, F.to_date("minute"))
+        .where("is_down")
+        .groupBy("origin", "minutes_up_before")
+        .agg(
+            F.min("minute").alias("first_minute"),
+            F.max("minute").alias("last_minute"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("no_replies").alias("no_replies"),
+        )
+        .where(F.col("attempts") >= min_attempts)
+        .drop("minutes_up_before")
+    )
+
+
+def report_call_costs(attempts: DataFrame) -> DataFrame:
+    """For each request, its calls and retries, the time spent waiting for replies, and its first and last reply."""
+    calls = attempts.groupBy(*_CALL).agg(
+        F.count("*").alias("attempts"),
+        F.sum("elapsed_ms").alias("elapsed_ms"),
+        F.min("received_at").alias("first_reply_at"),
+        F.max("received_at").alias("last_reply_at"),
+    )
+    return calls.groupBy("request_id").agg(
+        F.expr("count(*) AS calls"),
+        F.expr("count_if(source = 'page') AS page_calls"),
+        F.expr("sum(attempts - 1) AS retries"),
+        F.expr("sum(elapsed_ms) AS elapsed_ms"),
+        F.expr("min(first_reply_at) AS first_reply_at"),
+        F.expr("max(last_reply_at) AS last_reply_at"),
+    )
+
+
 def foreign_links(page_replies: DataFrame, link_replies: DataFrame) -> DataFrame:
     """The links in successful replies that lead to another origin, and so would carry a token there."""
     in_bodies = with_page(page_replies.where("status < 400")).selectExpr(

@@ -8,6 +8,7 @@ number of joins small whatever their length:
 2. The much smaller graph of runs is followed by pointer doubling, so n runs take log2(n) joins.
 
 A run is named by the URL of its last page, and a page's `depth` counts the pages from it to that one.
+Where many chains merge, the narrow joins on the graph of runs are left to adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ from pageloom.operators.skew import salted_join
 from pageloom.storage import materialize
 
 _DOUBLINGS_PER_PASS = 2
-# Each walk through a run yields up to a batch of pages, so a popular run is split early.
-_WALKS_PER_TASK = 1_000
+_PAGES_PER_VISIT = 1_000
 
 
 class Chains:
@@ -57,10 +57,9 @@ class Chains:
         )
         # A circle enters one run a second time; then only the pages above the first entry are new.
         first_entry = F.lag("entry", 1, 0).over(Window.partitionBy(*walk, "run").orderBy("through"))
+        visits = visits.withColumn("first_entry", first_entry)
         trail = (
-            salted_join(
-                visits.withColumn("first_entry", first_entry), self.pages, run, [key], rows_per_task=_WALKS_PER_TASK
-            )
+            salted_join(visits, self.pages, run, [key, "run"], fan_out=_PAGES_PER_VISIT)
             .where("depth <= entry AND depth > first_entry")
             .withColumn("page_seq", F.expr("through - depth + 1"))
             .where("page_limit IS NULL OR page_seq <= page_limit")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pageloom.operators.skew import salted_join
 
 _DAYS_PER_BUCKET_LOG2 = 4
-# A row may match many ranges, so hot buckets are split earlier than in a one-to-one join.
-_ROWS_PER_TASK = 20_000
+_RANGES_PER_ROW = 100
 
 
 def join_ranges(
@@ -32,7 +31,7 @@ def join_ranges(
         .withColumn("_bucket", F.explode(F.expr(covered)))
         .drop("_buckets")
     )
-    pairs = salted_join(rows, pieces, [*keys, "_bucket"], spread_by, key_counts=counts, rows_per_task=_ROWS_PER_TASK)
+    pairs = salted_join(rows, pieces, [*keys, "_bucket"], spread_by, key_counts=counts, fan_out=_RANGES_PER_ROW)
     return pairs.where(f"{day} BETWEEN first_day AND last_day").drop("_bucket")
 
 

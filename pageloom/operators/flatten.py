@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.functions import json_tokens as J
+from pageloom.functions import json_text as J
 from pageloom.functions import json_trees
 from pageloom.sources.tables import RECORD_KEY
 
@@ -22,11 +22,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def valid_records(records: DataFrame) -> DataFrame:
-    return records.where(J.is_json("record"))
+    return records.withColumn("_valid", J.once(J.is_json("record"))).where("_valid").drop("_valid")
 
 
 def invalid_records(records: DataFrame) -> DataFrame:
-    return records.where(~J.is_json("record"))
+    return records.withColumn("_valid", J.once(J.is_json("record"))).where("NOT _valid").drop("_valid")
 
 
 def flatten_leaves(records: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pageloom.functions.dates import exact_date
 from pageloom.operators.skew import salted_join
-from pageloom.storage import materialize
+from pageloom.storage import materialize, small_frame
 
 _SHRINKAGE = 0.5
 _DAYS_IF_UNKNOWN = 7
@@ -40,9 +40,7 @@ def train(history: DataFrame) -> DataFrame:
         .groupBy("account")
         .agg(effect)
     )
-    line = history.sparkSession.range(0, 1, 1, 1).select(
-        F.stack(F.lit(2), F.lit("intercept"), F.lit(intercept), F.lit("slope"), F.lit(slope)).alias("level", "value")
-    )
+    line = small_frame(history.sparkSession, [("intercept", intercept), ("slope", slope)], "level STRING, value DOUBLE")
     return (
         line.selectExpr("'line' AS term", "level", _WEIGHT.format("value"))
         .union(by_filters.selectExpr("'filters'", "*"))

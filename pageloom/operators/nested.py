@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from pageloom.operators.columns import MAX_COLUMNS
-from pageloom.storage import collect_bounded
+from pageloom.storage import collect_bounded, small_frame
 
 
 class _Node(NamedTuple):
@@ -47,15 +47,15 @@ def describe_columns(wide: DataFrame, id_column: str) -> DataFrame:
     """One row per column: its exact name, place in code point order, type, `filled` cells and lowest `first_id`."""
     paths = column_paths(wide)
     ranks = {path: rank for rank, path in enumerate(sorted(paths))}
-    described = wide.sparkSession.createDataFrame(
+    described = small_frame(
+        wide.sparkSession,
         [(place, path, ranks[path], wide.schema[place].dataType.simpleString()) for place, path in enumerate(paths)],
         "place INT, column_name STRING, column_pos INT, column_type STRING",
     )
-    filled_places = ", ".join(f"nvl2(c{place}, {place}, NULL)" for place in range(len(paths)))
+    filled_places = ", ".join(f"if(c{place} IS NULL, -1, {place})" for place in range(len(paths)))
     counts = (
         wide.toDF(*(f"c{place}" for place in range(len(paths))))
-        .selectExpr(f"c{paths.index(id_column)} AS id", f"explode(array({filled_places})) AS place")
-        .where("place IS NOT NULL")
+        .selectExpr(f"c{paths.index(id_column)} AS id", f"explode(array_remove(array({filled_places}), -1)) AS place")
         .groupBy("place")
         .agg(F.count("*").alias("filled"), F.min("id").alias("first_id"))
     )

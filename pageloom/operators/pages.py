@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.functions import json_tokens as J
+from pageloom.functions import json_text as J
 from pageloom.functions.urls import next_link
 from pageloom.operators.skew import totals_before
 from pageloom.sources.tables import PAGE_KEY
@@ -15,10 +17,17 @@ from pageloom.sources.tables import PAGE_KEY
 PAGE_CALL = ["request_id", "url"]
 PAGE_REPLY = [*PAGE_CALL, "attempt"]
 
+# The integers under `metadata` that make a manifest or a page well-formed.
+MANIFEST_TOTALS = ("total_records", "page_limit", "total_pages")
+PAGE_COUNTERS = ("current_page", "total_pages")
 
-def successful_body() -> Column:
-    """A reply's body if its status is under 400, so that error pages are never parsed."""
-    return F.expr("if(status < 400, body, NULL)")
+# Error pages are never parsed.
+SUCCESSFUL_BODY = "if(status < 400, body, NULL)"
+
+_LINKS = {"_links": {"next": {"href": None}, "last": {"href": None}}}
+_MANIFEST = {"report_id": None, "metadata": dict.fromkeys(MANIFEST_TOTALS), **_LINKS}
+_PAGE = {"transactions": [{}], "metadata": dict.fromkeys(PAGE_COUNTERS), **_LINKS}
+_FEED_PAGE_AS_ARRAY = r"if(body RLIKE r'^\s*\[', body, concat('[', body, ']'))"
 
 
 def with_manifest(replies: DataFrame) -> DataFrame:
@@ -26,45 +35,42 @@ def with_manifest(replies: DataFrame) -> DataFrame:
 
     A report of several pages starts at the manifest's next link, and any other at its last link.
     """
-    totals = ("total_records", "page_limit", "total_pages")
-    fields = {name: J.as_number(f"_metadata.{name}", "bigint") for name in totals}
-    fields = {"report_id": J.as_string("_envelope.report_id"), **fields}
-    first_url = F.when(fields["total_pages"] > 1, _link("next")).otherwise(_link("last"))
-    manifest = _struct_if_complete(fields, {"first_url": first_url})
-    return _with_envelope(replies, "report_id", totals).withColumn("manifest", manifest).drop("_envelope", "_metadata")
+    totals = {name: J.as_integer(f"_envelope.metadata.{name}") for name in MANIFEST_TOTALS}
+    required = {"report_id": J.as_string("_envelope.report_id"), **totals}
+    first_url = F.when(totals["total_pages"] > 1, _link("next")).otherwise(_link("last"))
+    fields = [value.alias(name) for name, value in required.items()] + [first_url.alias("first_url")]
+    manifest = F.when(reduce(and_, map(F.isnotnull, required.values())), F.struct(*fields))
+    parsed = replies.withColumn("_envelope", J.once(J.read(SUCCESSFUL_BODY, _MANIFEST)))
+    return parsed.withColumn("manifest", manifest).drop("_envelope")
 
 
 def with_page(replies: DataFrame) -> DataFrame:
     """Add the decoded columns of a report page; all are null unless the reply succeeded and is well-formed.
 
-    They are `current_page`, `total_pages`, `items` (the records, as JSON tokens), `records` (their number),
-    `next_href`, `last_href`, and `link`, the one to follow: next before the final page, last beyond it.
+    They are `current_page`, `total_pages`, the number of `records`, `next_href`, `last_href`, and `link`,
+    the one to follow: next before the final page, last beyond it. The records are counted, not decoded.
     """
-    counters = {name: J.as_number(f"_metadata.{name}", "bigint") for name in ("current_page", "total_pages")}
-    current, total = counters.values()
-    well_formed = J.is_array("_envelope.transactions") & current.isNotNull() & total.isNotNull()
-    next_href, last_href = _link("next"), _link("last")
-    decoded = {
-        **counters,
-        "items": J.elements("_envelope.transactions"),
-        "records": J.length("_envelope.transactions"),
-        "next_href": next_href,
-        "last_href": last_href,
-        "link": F.when(current < total, next_href).when(current > total, last_href),
-    }
+    decoded = {name: J.as_integer(f"_envelope.metadata.{name}") for name in PAGE_COUNTERS}
+    decoded["records"] = F.expr("bigint(array_size(_envelope.transactions))")
+    well_formed = reduce(and_, map(F.isnotnull, decoded.values()))
+    decoded |= {"next_href": _link("next"), "last_href": _link("last")}
+    link = "CASE WHEN current_page < total_pages THEN next_href WHEN current_page > total_pages THEN last_href END"
     return (
-        _with_envelope(replies, "transactions", list(counters))
-        .withColumn("_well_formed", well_formed)
-        .withColumns({name: F.when(F.col("_well_formed"), value) for name, value in decoded.items()})
-        .drop("_envelope", "_metadata", "_well_formed")
+        replies.withColumn("_envelope", J.once(J.read(SUCCESSFUL_BODY, _PAGE)))
+        .withColumn("_page", J.once(F.when(well_formed, F.struct(*(c.alias(name) for name, c in decoded.items())))))
+        .select(*replies.columns, "_page.*")
+        .withColumn("link", F.expr(link))
     )
 
 
-def with_transactions(pages: DataFrame) -> DataFrame:
-    """Add a landed page's records, as the tokens `items` and as the JSON array `page_json`."""
-    token = J.member(J.marked(F.ltrim("body", F.lit(" \t\r\n"))), "transactions")
-    parsed = pages.withColumn("_token", J.once(token))
-    return parsed.withColumns({"items": J.elements("_token"), "page_json": J.as_json("_token")}).drop("_token")
+def page_items() -> Column:
+    """The JSON texts of the records in `body`, which has to be a well-formed page."""
+    return J.elements("body", "transactions")
+
+
+def page_json() -> Column:
+    """The same records as one JSON array."""
+    return J.array_member("body", "transactions")
 
 
 def parse_report_pages(replies: DataFrame) -> DataFrame:
@@ -81,38 +87,30 @@ def parse_report_pages(replies: DataFrame) -> DataFrame:
 
 def parse_link_pages(replies: DataFrame) -> DataFrame:
     """Add `next_url` from the `Link` header and the number of `records`, which is null for an invalid body."""
-    records = F.when(J.is_json("body"), F.size(feed_items("body")).cast("bigint"))
+    records = F.when(J.is_json("body"), J.length(_FEED_PAGE_AS_ARRAY))
     return replies.withColumns({"next_url": next_link("link_header"), "records": records})
 
 
-def feed_items(body: Column | str) -> Column:
-    """The records of a valid feed page as JSON tokens: an array's elements, or any other value alone."""
-    as_array = F.when(F.rlike(body, F.lit(r"^\s*\[")), F.concat(body)).otherwise(F.concat(F.lit("["), body, F.lit("]")))
-    return J.elements(J.marked(as_array))
+def feed_items() -> Column:
+    """The JSON texts of the records in a feed page's valid `body`: an array's elements, or any other value alone."""
+    return J.elements(_FEED_PAGE_AS_ARRAY)
 
 
 def first_good_pages(replies: DataFrame) -> DataFrame:
-    """For each call, `current_page` and `items` of its earliest attempt that brought a page."""
+    """For each call, `current_page` and `body` of its earliest attempt that brought a page."""
     good = with_page(replies).where("current_page IS NOT NULL")
-    first = good.groupBy(*PAGE_CALL).agg(F.expr("min_by(struct(current_page, items), attempt) AS page"))
+    first = good.groupBy(*PAGE_CALL).agg(F.expr("min_by(struct(current_page, body), attempt) AS page"))
     return first.select(*PAGE_CALL, "page.*")
 
 
-def explode_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per element of a page's `items`, with `record_pos`, `kind`, `record_id` and the JSON `record`."""
-    items = pages.select(*keep, F.posexplode_outer("items").alias("record_pos", "_item"))
-    return items.where("record_pos IS NOT NULL").select(
-        *keep,
-        "record_pos",
-        J.kind("_item").alias("kind"),
-        item_id("_item").alias("record_id"),
-        J.as_json("_item").alias("record"),
-    )
+def explode_records(pages: DataFrame, items: Column, keep: Sequence[str]) -> DataFrame:
+    """One row per element of a page's `items`, with its `record_pos` from 0 and its JSON text in `record`."""
+    return pages.select(*keep, F.posexplode(items).alias("record_pos", "record"))
 
 
-def item_id(item: Column | str) -> Column:
-    """The top-level id of a record's token if it is a string, else null."""
-    return J.string_at(item, "id")
+def fetched_records(replies: DataFrame) -> DataFrame:
+    """The records of each call's first good page, in order and with duplicates."""
+    return explode_records(first_good_pages(replies), page_items(), [*PAGE_CALL, "current_page"])
 
 
 def concat_pages(landed_records: DataFrame, page_replies: DataFrame) -> DataFrame:
@@ -142,16 +140,5 @@ def concat_pages(landed_records: DataFrame, page_replies: DataFrame) -> DataFram
     )
 
 
-def _with_envelope(replies: DataFrame, payload: str, counters: Sequence[str]) -> DataFrame:
-    envelope = J.read_object(successful_body(), payload, "metadata", "_links")
-    parsed = replies.withColumn("_envelope", J.once(envelope))
-    return parsed.withColumn("_metadata", J.once(J.members("_envelope.metadata", *counters)))
-
-
 def _link(relation: str) -> Column:
-    return J.string_at("_envelope._links", relation, "href")
-
-
-def _struct_if_complete(required: dict[str, Column], optional: dict[str, Column]) -> Column:
-    complete = F.forall(F.array(*(value.isNotNull() for value in required.values())), lambda present: present)
-    return F.when(complete, F.struct(*(value.alias(name) for name, value in (required | optional).items())))
+    return J.as_string(f"_envelope._links.{relation}.href")

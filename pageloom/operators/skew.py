@@ -18,6 +18,20 @@ _MAX_SALTED_KEYS = 10_000
 _NUMBERS_PER_BLOCK_LOG2 = 16
 
 
+def is_broadcastable(df: DataFrame) -> bool:
+    """Whether Spark's size estimate for `df` is within the session's broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into the session's full number of partitions, however few bytes there are.
+
+    For rows that each cause much work, which adaptive execution would pack into a few tasks by their size.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -25,15 +39,19 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to `other` (inner, left, semi or anti).
 
-    A hot key is split into as many shares as its size calls for, by a hash of `spread_by`, and only its
-    own rows of `other` are repeated. The largest `_MAX_SALTED_KEYS` keys are split, which bounds the
-    broadcast; any others join unsplit, with the same result. Pass `key_counts` (the keys and `count`,
-    estimates will do) when computing `rows` a second time would be costly.
+    A small `other` is broadcast. Otherwise a hot key is split into as many shares as its size calls for, by
+    a hash of `spread_by`, and only its own rows of `other` are repeated. The largest `_MAX_SALTED_KEYS` keys
+    are split, which bounds their list; any others join unsplit, with the same result. Pass `key_counts`
+    (the keys and `count`, estimates will do) when computing `rows` a second time would be costly, and
+    `fan_out` when a row may find that many partners, so that tasks are sized by their output.
     """
+    if is_broadcastable(other):
+        return (spread(rows, *spread_by) if fan_out > 1 else rows).join(F.broadcast(other), list(keys), how)
+    rows_per_task = max(1, ROWS_PER_TASK // fan_out)
     counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
     hot = F.broadcast(
         counts.where(f"count > {rows_per_task}")
@@ -44,6 +62,8 @@ def salted_join(
     shares = F.expr("coalesce(_shares, 1)")
     split = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
     repeated = other.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    if fan_out > 1:
+        split = spread(split, *keys, "_salt")
     return split.drop("_shares").join(repeated.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
 
 

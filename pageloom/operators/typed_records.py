@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.functions import json_tokens as J
+from pageloom.functions import json_text as J
 from pageloom.functions.dates import exact_date, exact_time
 
 TRANSACTION_FIELDS = {
@@ -32,30 +32,21 @@ def with_typed_fields(records: DataFrame, fields: Mapping[str, str]) -> DataFram
     is null as well and has its column's name listed in `problem`. For a record that is no JSON object,
     `problem` is 'invalid_json' or 'not_object'.
     """
-    top_level = dict.fromkeys(path.split(".")[0] for path in fields)
-    tokens = {
-        name: J.member(f"_fields.{path.split('.')[0]}", *path.split(".")[1:]).alias(name)
-        for name, path in zip(flat_names(fields), fields)
-    }
-    typed = {name: _convert(f"_tokens.{name}", sql_type) for name, sql_type in zip(tokens, fields.values())}
-    misfits = ", ".join(f"if({name} IS NULL AND _tokens.{name} IS NOT NULL, '{name}', NULL)" for name in sorted(typed))
+    scalars = {name: "_fields.`" + path.replace(".", "`.`") + "`" for name, path in zip(flat_names(fields), fields)}
+    typed = {name: _convert(scalars[name], sql_type) for name, sql_type in zip(scalars, fields.values())}
+    misfits = (F.when(F.isnull(name) & J.is_present(scalars[name]), name) for name in sorted(typed))
     problem = (
-        F.when(F.isnotnull("_fields"), F.expr(f"nullif(concat_ws(',', {misfits}), '')"))
+        F.when(F.isnotnull("_fields"), F.nullif(F.concat_ws(",", *misfits), F.lit("")))
         .when(J.is_json("record"), "not_object")
         .otherwise("invalid_json")
     )
-    return (
-        records.withColumn("_fields", J.once(J.read_object("record", *top_level)))
-        .withColumn("_tokens", J.once(F.struct(*tokens.values())))
-        .withColumns(typed)
-        .withColumn("problem", problem)
-        .drop("_fields", "_tokens")
-    )
+    parsed = records.withColumn("_fields", J.once(J.read("record", J.shape_of(fields))))
+    return parsed.withColumns(typed).withColumn("problem", problem).drop("_fields")
 
 
 def with_record_id(records: DataFrame) -> DataFrame:
     """Add `record_id`: the top-level id of a JSON object if it is a string, else null."""
-    parsed = records.withColumn("_fields", J.once(J.read_object("record", "id")))
+    parsed = records.withColumn("_fields", J.once(J.read("record", {"id": None})))
     return parsed.withColumn("record_id", J.as_string("_fields.id")).drop("_fields")
 
 
@@ -64,13 +55,18 @@ def identified_records(records: DataFrame) -> DataFrame:
     return with_record_id(records).where("record_id IS NOT NULL")
 
 
-def _convert(token: str, sql_type: str) -> Column:
-    if sql_type == "string":
-        return J.as_string(token)
-    if sql_type == "boolean":
-        return J.as_boolean(token)
-    if sql_type == "date":
-        return exact_date(J.as_string(token))
-    if sql_type == "timestamp_ntz":
-        return exact_time(J.as_string(token))
-    return J.as_number(token, sql_type)
+def _convert(scalar: str, sql_type: str) -> Column:
+    match sql_type:
+        case "string":
+            return J.as_string(scalar)
+        case "boolean":
+            return J.as_boolean(scalar)
+        case "date":
+            return exact_date(J.as_string(scalar))
+        case "timestamp_ntz":
+            return exact_time(J.as_string(scalar))
+        case "int" | "bigint":
+            return J.as_integer(scalar).try_cast(sql_type)
+        case _ if sql_type.startswith(("double", "decimal")):
+            return J.as_number(scalar, sql_type)
+    raise ValueError(f"no JSON reading is defined for {sql_type}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.functions import csv_text, json_trees
-from pageloom.functions import json_tokens as J
+from pageloom.functions import json_text as J
 from pageloom.functions.dates import is_before
 from pageloom.operators.flatten import distinct_records, valid_records
 from pageloom.operators.requests import resolve_export_targets
@@ -69,7 +69,7 @@ def rerun_exports(spark: SparkSession, data_dir: str, output: str | None = None)
     targets = resolve_export_targets(
         read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "export_folders")
     )
-    exports.export(targets.where("error IS NULL"), _landed_pages(spark, data_dir))
+    exports.export(targets.where("error IS NULL"), materialize(_landed_pages(spark, data_dir), "pages"))
 
     is_header = F.expr("row_no = 0")
     records = F.when(is_header, 0).when(F.expr("export_format = 'csv'"), 1).otherwise(J.length("line"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pageloom.functions.json_text import kind
 from pageloom.operators import call_logs, pages
 from pageloom.operators.pages import PAGE_CALL, PAGE_REPLY
+from pageloom.operators.typed_records import with_record_id
 from pageloom.sources.tables import read_for_parsing, read_table
 from pageloom.storage import scratch_folder, write_table
 
@@ -26,9 +30,8 @@ def parse_report_pages(spark: SparkSession, data_dir: str, output: str | None =
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each call's first good page, in order and with duplicates."""
-    good = pages.first_good_pages(read_for_parsing(spark, data_dir, "page_replies"))
-    records = pages.explode_records(good, [*PAGE_CALL, "current_page"])
-    return records.select(*PAGE_CALL, "record_pos", "current_page", "kind", "record_id", "record")
+    records = with_record_id(pages.fetched_records(read_for_parsing(spark, data_dir, "page_replies")))
+    return records.select(*PAGE_CALL, "record_pos", "current_page", kind("record").alias("kind"), "record_id", "record")
 
 
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +58,15 @@ def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_logs.call_latency(_attempts(spark, data_dir))
 
 
-def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return call_logs.all_attempts({source: read_table(spark, data_dir, f"{source}_replies") for source in SOURCES})
+def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each host and port stopped answering, to tell a network fault from a fault of one report."""
+    return call_logs.endpoint_outages(_attempts(spark, data_dir, ("page", "link")))
+
+
+def report_call_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run cost in calls, retries and time, to find the schedules that use up a rate limit."""
+    return call_logs.report_call_costs(_attempts(spark, data_dir, ("token", "open", "page")))
+
+
+def _attempts(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> DataFrame:
+    return call_logs.all_attempts({source: read_table(spark, data_dir, f"{source}_replies") for source in sources})

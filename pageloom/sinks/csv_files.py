@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.commits import CommitLog
-from pageloom.functions.csv_text import split_rows
+from pageloom.functions.csv_text import split_own_rows
 from pageloom.operators.columns import MAX_COLUMNS, header
 from pageloom.operators.flatten import widen
-from pageloom.operators.skew import totals_before
+from pageloom.operators.skew import number_block, totals_before
 from pageloom.sources.tables import RECORD_KEY
+from pageloom.storage import materialize
 
 ROWS_PER_FILE = 100_000
 
@@ -74,13 +75,14 @@ def read_csv_lines(spark: SparkSession, target: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True).select(
         F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("task"),
         F.regexp_extract("_metadata.file_name", r"-c(\d+)\.\w+$", 1).cast("int").alias("file"),
-        split_rows("value").alias("lines"),
+        "value",
     )
-    sizes = files.select("task", "file", F.expr("size(lines) - 1 AS rows")).where("rows > 0")
-    offsets = totals_before(sizes, [], ["task", "file"], {"rows_before": F.col("rows")})
+    lines = split_own_rows("value")
+    sizes = materialize(files.select("task", "file", (F.size(lines) - 1).alias("rows")), "csv-sizes").where("rows > 0")
+    offsets = totals_before(sizes, [], ["task", "file"], {"rows_before": F.col("rows")}, number_block("task"))
     return (
-        files.join(offsets, ["task", "file"])
-        .selectExpr("rows_before", "posexplode(lines) AS (place, line)")
+        files.join(materialize(offsets, "csv-offsets"), ["task", "file"])
+        .select("rows_before", F.posexplode(lines).alias("place", "line"))
         .where("place > 0 OR rows_before = 0")
         .selectExpr("rows_before + place AS row_no", "line")
     )

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pageloom.functions import json_tokens as J
-from pageloom.operators.pages import item_id
+from pageloom.functions import json_text as J
 from pageloom.sources.tables import PAGE_KEY, RECORD_KEY
 
 _NON_ASCII_ESCAPE = re.compile(r"\\\\|(\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f])....)", re.IGNORECASE)
@@ -60,12 +59,12 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_pages(pages: DataFrame) -> DataFrame:
     """Each page with the number of `records` in its `page_json` and the ids of the first and the last."""
-    parsed = pages.withColumn("items", J.once(J.elements(J.marked("page_json"))))
-    return parsed.select(
+    ids = J.read("""concat('{"records":', page_json, '}')""", {"records": [{"id": None}]})["records"]["id"]
+    return pages.withColumn("ids", J.once(ids)).select(
         *PAGE_KEY,
-        F.size("items").cast("bigint").alias("records"),
-        item_id(F.try_element_at("items", F.lit(1))).alias("first_id"),
-        item_id(F.try_element_at("items", F.lit(-1))).alias("last_id"),
+        F.size("ids").cast("bigint").alias("records"),
+        J.as_string("try_element_at(ids, 1)").alias("first_id"),
+        J.as_string("try_element_at(ids, -1)").alias("last_id"),
         "page_json",
     )
 

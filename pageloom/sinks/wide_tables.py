@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from pageloom import storage
 from pageloom.operators.columns import MAX_COLUMNS, infer_column_types, safe_column_names
@@ -34,7 +33,7 @@ def write_inferred_table(records: DataFrame, folder: str, max_columns: int = MAX
 
 def key_paths(spark: SparkSession) -> DataFrame:
     """The record key's column names as paths, to keep a record's own fields from taking them."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(RECORD_KEY)).alias("path"))
+    return storage.small_frame(spark, [(name,) for name in RECORD_KEY], "path STRING")
 
 
 def wide_rows(records: DataFrame, columns: Sequence[Row], types: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from urllib.parse import urlencode
 
 from pageloom.functions.json_trees import reject_constant, without_lone_surrogates
 from pageloom.functions.urls import LINK_ENTRY, ORIGIN
+from pageloom.operators.pages import MANIFEST_TOTALS, PAGE_COUNTERS
 from pageloom.sources.service import MAX_RETRIES, RESET_WAIT_SECONDS, RETRY_WAIT_SECONDS
 
 # The media types of the report service and of its token endpoint.
@@ -207,12 +208,11 @@ def _has_counters(document: Any, *names: str) -> bool:
 
 
 def _is_manifest(document: Any) -> bool:
-    has_id = _at(document, str, "report_id") is not None
-    return has_id and _has_counters(document, "total_records", "page_limit", "total_pages")
+    return _at(document, str, "report_id") is not None and _has_counters(document, *MANIFEST_TOTALS)
 
 
 def _is_page(document: Any) -> bool:
-    return _at(document, list, "transactions") is not None and _has_counters(document, "current_page", "total_pages")
+    return _at(document, list, "transactions") is not None and _has_counters(document, *PAGE_COUNTERS)
 
 
 def _same_origin(url: str, home: str) -> bool:

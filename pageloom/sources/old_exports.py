@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pageloom.functions import csv_text
-from pageloom.functions import json_tokens as J
+from pageloom.functions import json_text as J
 from pageloom.functions.json_trees import reject_constant
 from pageloom.operators.pages import explode_records
+from pageloom.operators.typed_records import with_record_id
 
 _DOCUMENTS = pa.struct({"documents": pa.list_(pa.string()), "file_damaged": pa.bool_()})
 
@@ -62,10 +63,10 @@ def json_records(files: DataFrame) -> DataFrame:
     file = ["file_id", "file_damaged"]
     pages = (
         files.select(*file, F.posexplode("documents").alias("doc_pos", "document"))
-        .select(*file, "doc_pos", F.posexplode(J.elements(J.marked("document"))).alias("page_pos", "page"))
-        .withColumns({"doc_no": F.expr("doc_pos + 1"), "page_seq": F.expr("page_pos + 1L"), "items": J.elements("page")})
+        .select(*file, "doc_pos", F.posexplode(J.elements("document")).alias("page_pos", "page"))
+        .withColumns({"doc_no": F.expr("doc_pos + 1"), "page_seq": F.expr("page_pos + 1L")})
     )
-    return explode_records(pages, [*file, "doc_no", "page_seq"]).select(
+    return with_record_id(explode_records(pages, J.elements("page"), [*file, "doc_no", "page_seq"])).select(
         "file_id", "doc_no", "page_seq", "record_pos", "record_id", "file_damaged", "record"
     )
 

@@ -14,9 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.functions import json_tokens as J
+from pageloom.functions import json_text as J
 from pageloom.operators.chains import Chains
-from pageloom.operators.pages import PAGE_CALL, PAGE_REPLY, parse_link_pages, successful_body, with_manifest, with_page
+from pageloom.operators.pages import PAGE_CALL, PAGE_REPLY, SUCCESSFUL_BODY, parse_link_pages, with_manifest, with_page
 from pageloom.operators.skew import salted_join
 from pageloom.sources.service import MAX_RETRIES, Walks, as_manifests
 from pageloom.sources.tables import read_for_parsing, read_table
@@ -162,7 +162,7 @@ class RecordedService:
 
     def _sign_ins(self) -> DataFrame:
         replies = read_table(self.spark, self.data_dir, "token_replies")
-        replies = replies.withColumn("grant", J.once(J.read_object(successful_body(), "access_token")))
+        replies = replies.withColumn("grant", J.once(J.read(SUCCESSFUL_BODY, {"access_token": None})))
         replies = replies.withColumn("has_token", J.as_string("grant.access_token").isNotNull())
         outcome = f"if(attempt BETWEEN 1 AND {self.max_retries + 1}, {_decision('has_token')}, NULL)"
         return _first_decisive(replies, ["request_id"], outcome, []).fillna({"outcome": "failed"})
@@ -183,7 +183,7 @@ class RecordedService:
 
     def _with_bodies(self, pages: DataFrame, table: str, reply: list[str], shared_by: str | None = None) -> DataFrame:
         """An outer join to a unique key, which Catalyst removes when `body` goes unused."""
-        replies = read_table(self.spark, self.data_dir, table).where("status < 400")
+        replies = read_for_parsing(self.spark, self.data_dir, table).where("status < 400")
         bodies = replies.groupBy(*reply).agg(F.any_value("body").alias("body"))
         return salted_join(pages, bodies, reply, [shared_by], "left") if shared_by else pages.join(bodies, reply, "left")
 

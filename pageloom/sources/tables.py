@@ -35,11 +35,11 @@ SCHEMAS = {
         spec_id BIGINT, index_name STRING, table_name STRING, key_columns ARRAY<STRING>, if_not_exists BOOLEAN""",
 }
 
-# Tables of raw text, where parsing outweighs reading, and the keys that their rows are usually grouped by.
+# Tables of raw text, where parsing outweighs reading, and the keys that identify their rows.
 _TEXT_TABLE_KEYS = {
     "landed_records": RECORD_KEY,
-    "page_replies": ["request_id", "url"],
-    "link_replies": ["url"],
+    "page_replies": ["request_id", "url", "attempt"],
+    "link_replies": ["url", "attempt"],
     "export_files": ["file_id"],
 }
 _SMALL_BYTES_PER_CORE = 2 << 20

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +14,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pageloom import storage
 from pageloom.commits import CommitLog
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its repeats come. Only the keys are kept in state.
+
+    A streaming `dropDuplicates` has no map-side step, so repeats are first thinned out within each Arrow
+    batch. A flood of copies of one row then never piles up in the task that owns its key.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch.select(key)).append_column("_row", pa.array(range(len(batch)), pa.int64()))
+            firsts = rows.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
 
 class StreamJob(ABC):
     """A job that keeps its output and its checkpoint in `folder`; starting it again there resumes it."""
@@ -45,7 +70,8 @@ class StreamJob(ABC):
         """Start the job. `trigger` goes to `DataStreamWriter.trigger`; by default batches run back to back."""
         writer = self.prepare(*streams).writeStream.foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_on_disk(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last stop, then stop again."""
@@ -69,3 +95,16 @@ class StreamJob(ABC):
                     storage.move(self.spark, delivery, f"{inbox}/arrived-{number}")
             self.catch_up(*streams)
         return self.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, not on the heap, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

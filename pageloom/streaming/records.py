@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 from pageloom import storage
 from pageloom.commits import MergedTable
 from pageloom.operators.columns import MAX_COLUMNS, distinct_paths, safe_column_names
-from pageloom.operators.flatten import distinct_records, invalid_records, leaf_paths, widen
+from pageloom.operators.flatten import invalid_records, leaf_paths, widen
 from pageloom.operators.versions import IS_VERSION, latest_versions, with_version
 from pageloom.sinks import csv_files
 from pageloom.sinks.wide_tables import key_paths, wide_rows
 from pageloom.sources.tables import RECORD_KEY
-from pageloom.streaming.job import StreamJob
+from pageloom.streaming.job import StreamJob, drop_repeats
 
 _KEY = "request_id BIGINT, page_seq BIGINT, record_pos INT"
 _REGISTRY = "path STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, first_request_id BIGINT"
@@ -36,7 +36,7 @@ class FlatCsvStream(StreamJob):
         self.paths = paths
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return distinct_records(records)
+        return drop_repeats(records, RECORD_KEY)
 
     def write(self, batch: DataFrame, folder: str) -> None:
         with storage.cached(batch):
@@ -93,7 +93,7 @@ class EvolvingTable(StreamJob):
         self.max_columns = max_columns
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return distinct_records(records)
+        return drop_repeats(records, RECORD_KEY)
 
     def write(self, batch: DataFrame, folder: str) -> None:
         columns = self.columns()

@@ -13,8 +13,16 @@ from pageloom import storage
 from pageloom.commits import MergedTable
 from pageloom.functions.dates import hour_start
 from pageloom.functions.urls import host
-from pageloom.operators.pages import PAGE_REPLY, explode_records, parse_report_pages, with_manifest, with_page
-from pageloom.streaming.job import StreamJob
+from pageloom.operators.pages import (
+    PAGE_REPLY,
+    explode_records,
+    page_items,
+    parse_report_pages,
+    with_manifest,
+    with_page,
+)
+from pageloom.operators.typed_records import with_record_id
+from pageloom.streaming.job import StreamJob, drop_repeats
 
 _REPLY = "request_id BIGINT, url STRING, attempt INT"
 _RECORDS = f"{_REPLY}, record_pos INT, current_page BIGINT, record_id STRING, record STRING"
@@ -39,15 +47,14 @@ class ReportRecordsStream(StreamJob):
     """Append the records of every good page reply once, and set the other replies aside with the reason."""
 
     def prepare(self, replies: DataFrame) -> DataFrame:
-        return replies.dropDuplicates(PAGE_REPLY)
+        return drop_repeats(replies, PAGE_REPLY)
 
     def write(self, batch: DataFrame, folder: str) -> None:
-        parsed = parse_report_pages(batch).selectExpr(
-            *PAGE_REPLY, "status", "error", "current_page", "items", "nvl2(error, body, NULL) AS body"
-        )
+        parsed = parse_report_pages(batch).select(*PAGE_REPLY, "status", "error", "current_page", "body")
         with storage.cached(parsed):
-            explode_records(parsed, [*PAGE_REPLY, "current_page"]).drop("kind").write.parquet(f"{folder}/records")
-            parsed.where("error IS NOT NULL").drop("current_page", "items").write.parquet(f"{folder}/quarantine")
+            records = explode_records(parsed.where("error IS NULL"), page_items(), [*PAGE_REPLY, "current_page"])
+            with_record_id(records).write.parquet(f"{folder}/records")
+            parsed.where("error IS NOT NULL").drop("current_page").write.parquet(f"{folder}/quarantine")
 
     def read(self) -> DataFrame:
         return self.log.read("records", _RECORDS)
@@ -64,7 +71,7 @@ class CallHealthStream(StreamJob):
         self.table = MergedTable(self.log, _HEALTH, _add_up_hours)
 
     def prepare(self, replies: DataFrame) -> DataFrame:
-        return replies.select(*PAGE_REPLY, "received_at", "elapsed_ms", "status").dropDuplicates(PAGE_REPLY)
+        return drop_repeats(replies.select(*PAGE_REPLY, "received_at", "elapsed_ms", "status"), PAGE_REPLY)
 
     def write(self, batch: DataFrame, folder: str) -> None:
         hours = batch.groupBy(host("url").alias("host"), hour_start("received_at").alias("hour_start"))

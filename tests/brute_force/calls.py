@@ -4,6 +4,7 @@ import datetime
 import json
 import re
 from collections import Counter
+from itertools import groupby
 
 from tests.brute_force.common import (
     INVALID,
@@ -325,6 +326,28 @@ def retry_yield(tables):
         yield *group, len(entries), len(retried), recovered, recovered / len(retried) if retried else None
 
 
+def report_call_costs(tables):
+    recorded = [(source, attempts) for source in ("token", "open", "page") for attempts in calls(tables, source).values()]
+    for request_id, own in grouped(recorded, lambda call: call[1][0]["request_id"]).items():
+        rows = [row for _, attempts in own for row in attempts]
+        times, waits = [row["received_at"] for row in rows], [row["elapsed_ms"] for row in rows]
+        waited = None if set(waits) == {None} else sum(filter(None, waits))
+        page_calls = sum(source == "page" for source, _ in own)
+        yield request_id, len(own), page_calls, len(rows) - len(own), waited, min(times), max(times)
+
+
+def endpoint_outages(tables):
+    attempts = sorted(replies(tables, "page") + replies(tables, "link"), key=lambda row: row["received_at"])
+    for name, rows in grouped(attempts, lambda row: origin(row["url"])).items():
+        minutes = grouped(rows, lambda row: row["received_at"].replace(second=0, microsecond=0))
+        statuses = [(minute, [row["status"] for row in own]) for minute, own in minutes.items()]
+        for is_down, stretch in groupby(statuses, lambda entry: all(s is None or s >= 500 for s in entry[1])):
+            seen = dict(stretch)
+            failures = sum(seen.values(), [])
+            if name and is_down and len(failures) >= 2:
+                yield name, min(seen), max(seen), len(failures), failures.count(None)
+
+
 def next_url(header):
     entries, closer = [[""]], None
     for character in header or "":

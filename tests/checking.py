@@ -1,28 +1,16 @@
 """Find the plans, and compare a plan's rows with those of its brute-force version."""
 
-import importlib
-import inspect
 import json
-import pkgutil
 from collections import Counter
 from functools import cache
 
 import pyarrow.parquet as pq
 
-import pageloom.plans
 from pageloom.sources.tables import SCHEMAS
 from tests.brute_force import calls, estimates, records, transactions
 from tests.brute_force.common import SameJson
 
 
-def all_plans():
-    plans = {}
-    for found in pkgutil.iter_modules(pageloom.plans.__path__, "pageloom.plans."):
-        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-        plans |= {name: plan for name, plan in functions if plan.__module__ == found.name and name[0] != "_"}
-    return plans
-
-
 @cache
 def load_tables(data_dir):
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
