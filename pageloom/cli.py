@@ -25,6 +25,8 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `pageloom.plans`, by name."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if module.name.endswith("_sql"):
+            continue
         functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         found |= {name: plan for name, plan in functions if plan.__module__ == module.name and name[0] != "_"}
     return found

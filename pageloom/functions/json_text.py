@@ -19,9 +19,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How deeply nested a text may be. The parser can skip over deeper values than it can copy out as text.
+MAX_DEPTH = 10_000
+MAX_COPY_DEPTH = 1_000
+
 _END = f"end{uuid.uuid4().hex}"
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged',
-    'maxNestingDepth', '100000', 'maxNumLen', '100000', 'maxStringLen', '2147483647')"""
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+    "maxNumLen": 100_000,
+    "maxStringLen": 2**31 - 1,
+}
 
 # A shape is None for a scalar, a dict of shapes for an object, or a list of one shape for an array.
 Shape = dict | list | None
@@ -49,14 +58,15 @@ def is_json(text: str) -> Column:
     return F.expr(f"if(startswith({text}, '{{'), {_only_object(text, {})} IS NOT NULL, {is_any_value})")
 
 
-def read(text: str, shape: dict) -> Column:
+def read(text: str, shape: dict, max_depth: int = MAX_DEPTH) -> Column:
     """A struct of the given shape; null unless `text` is exactly one strict JSON object.
 
     Scalars are VARIANT, for `as_string` and its siblings. An object or array that is missing, or is
     something else in the text, is null. A repeated key means its last value.
     """
-    level_by_level = f"if({_only_object(text, {})} IS NULL, NULL, {_object_by_levels(_marked(text), shape | {_END: None})})"
-    return F.expr(f"coalesce({_only_object(text, shape)}, {level_by_level})")
+    is_object = f"{_only_object(text, {}, max_depth)} IS NOT NULL"
+    by_levels = _object_by_levels(_marked(text), shape | {_END: None})
+    return F.expr(f"coalesce({_only_object(text, shape, max_depth)}, if({is_object}, {by_levels}, NULL))")
 
 
 def is_present(scalar: str) -> Column:
@@ -93,9 +103,8 @@ def kind(text: str) -> Column:
 
 
 def length(array: str) -> Column:
-    """The number of elements of a valid JSON array."""
-    # json_array_length only skips over the elements, but gives up on very deep ones.
-    return F.expr(f"bigint(coalesce(json_array_length({array}), size({_parse(array, 'ARRAY<STRING>')})))")
+    """The number of elements of a valid JSON array; null if it is nested beyond `MAX_COPY_DEPTH`."""
+    return F.expr(f"bigint(json_array_length({array}))")
 
 
 def array_member(text: str, name: str) -> Column:
@@ -114,9 +123,10 @@ def elements(text: str, name: str | None = None) -> Column:
     return F.expr(f"if({only_objects}, {of_objects}, {of_any})")
 
 
-def _parse(text: str, schema: str) -> str:
+def _parse(text: str, schema: str, max_depth: int = MAX_DEPTH) -> str:
     escaped = schema.replace("\\", "\\\\").replace("'", "\\'")
-    return f"from_json({text}, '{escaped}', {_STRICT})"
+    options = ", ".join(f"'{name}', '{value}'" for name, value in (_STRICT | {"maxNestingDepth": max_depth}).items())
+    return f"from_json({text}, '{escaped}', map({options}))"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -134,15 +144,16 @@ def _sql_type(shape: Shape) -> str:
     return "VARIANT" if shape is None else f"ARRAY<{_sql_type(shape[0])}>"
 
 
-def _with_end(text: str, value_type: str) -> str:
+def _with_end(text: str, value_type: str, max_depth: int = MAX_DEPTH) -> str:
     """The values in `text` and then the end value; null after an error of syntax or shape."""
     end = f'"{_END}"' if value_type == "STRING" else f'{{"{_END}":true}}'
-    parsed = _parse(f"""concat('{{"found":[', {text}, ',{end}]}}')""", f"found ARRAY<{value_type}>, damaged STRING")
+    wrapped = f"""concat('{{"found":[', {text}, ',{end}]}}')"""
+    parsed = _parse(wrapped, f"found ARRAY<{value_type}>, damaged STRING", max_depth)
     return _let("parsed", parsed, "if(parsed.damaged IS NULL, parsed.found, NULL)")
 
 
-def _only_object(text: str, shape: dict) -> str:
-    values = _with_end(text, _sql_type(shape | {_END: None}))
+def _only_object(text: str, shape: dict, max_depth: int = MAX_DEPTH) -> str:
+    values = _with_end(text, _sql_type(shape | {_END: None}), max_depth)
     return _let("found", values, f"if(get(found, 1).{_END} IS NULL, NULL, found[0])")
 
 

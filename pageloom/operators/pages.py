@@ -56,7 +56,7 @@ def with_page(replies: DataFrame) -> DataFrame:
     decoded |= {"next_href": _link("next"), "last_href": _link("last")}
     link = "CASE WHEN current_page < total_pages THEN next_href WHEN current_page > total_pages THEN last_href END"
     return (
-        replies.withColumn("_envelope", J.once(J.read(SUCCESSFUL_BODY, _PAGE)))
+        replies.withColumn("_envelope", J.once(J.read(SUCCESSFUL_BODY, _PAGE, J.MAX_COPY_DEPTH)))
         .withColumn("_page", J.once(F.when(well_formed, F.struct(*(c.alias(name) for name, c in decoded.items())))))
         .select(*replies.columns, "_page.*")
         .withColumn("link", F.expr(link))

@@ -1,15 +1,25 @@
-"""Find the plans, and compare a plan's rows with those of its brute-force version."""
+"""Run plans and compare their rows with what is expected."""
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
+from pageloom.cli import all_plans
 from pageloom.sources.tables import SCHEMAS
 from tests.brute_force import calls, estimates, records, transactions
 from tests.brute_force.common import SameJson
 
+# Settings that send small tables down the paths of large ones: no broadcasts, many partitions, short Arrow batches.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 @cache
 def load_tables(data_dir):
@@ -20,6 +30,27 @@ def rows_of(df):
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def run_plans(request, spark, data_dir):
+    """Futures of (columns, rows) for the plans that the module's selected tests name.
+
+    Small plans mostly wait on Spark's scheduler, so several run at once.
+    """
+    plans = all_plans()
+
+    def run(name):
+        df = plans[name](spark, data_dir)
+        return df.columns, rows_of(df)
+
+    own_tests = (item for item in request.session.items if item.module is request.module and "plan" in item.fixturenames)
+    with ThreadPoolExecutor(4, initializer=SparkSession.builder.getOrCreate) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(t.callspec.params["plan"] for t in own_tests)}
+
+
+def plan_text(df):
+    """The physical plan, as it finally ran if `df` has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual, expected):
     """Equal as bags. Floats agree to 12 digits, and JSON texts by the values they decode to."""
     expected = list(expected)

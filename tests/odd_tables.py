@@ -199,7 +199,7 @@ class _Maker(random.Random):
         starts = [*self.choices(urls, k=40), urls[0], urls[0], "https://feed.invalid/unrecorded"]
         feeds = [{"feed_id": number, "added_at": NOON, "url": url} for number, url in enumerate(starts)]
         unreachable = {"url": "https://down.invalid/", "attempt": 1, "received_at": NOON, "raises": "connection"}
-        return {"link_replies": [*replies, unreachable], "link_feeds": feeds}
+        return {"link_replies": [*replies, unreachable, unreachable | {"attempt": 2}], "link_feeds": feeds}
 
     def transactions(self):
         def maybe(value):
