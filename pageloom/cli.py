@@ -1,4 +1,4 @@
-"""Run the jobs from a shell or through `spark-submit`."""
+"""Run the plans from a shell or through `spark-submit`."""
 
 from __future__ import annotations
 
@@ -13,12 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom import plans
-from pageloom.jobs.feeds import ingest_feeds
-from pageloom.jobs.reports import export_reports
 from pageloom.session import cluster_session
 from pageloom.sources.client import Connection
 from pageloom.sources.live import LiveService
-from pageloom.sources.tables import read_table
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -39,38 +36,41 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, plan in sorted(all_plans().items()):
             print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
         return
-    if options.command == "run" and options.output:
-        if "output" not in inspect.signature(all_plans()[options.plan]).parameters:
-            parser.error(f"{options.plan} writes no tables of its own; use --save for its result")
-    result = _run(SparkSession.getActiveSession() or cluster_session(), options)
+    plan, parameters = all_plans()[options.plan], _plan_parameters(options)
+    if unknown := parameters.keys() - inspect.signature(plan).parameters.keys():
+        parser.error(f"{options.plan} takes no {', '.join(sorted(unknown))}")
+    result = plan(SparkSession.getActiveSession() or cluster_session(), options.data_dir, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(truncate=60)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.command == "run":
-        return all_plans()[options.plan](spark, options.data_dir, **{"output": options.output} if options.output else {})
-    service = LiveService(Connection(**tomllib.loads(options.connection.read_text("utf-8"))))
-    if options.command == "ingest-feeds":
-        return ingest_feeds(read_table(spark, options.data_dir, "link_feeds"), service, options.output)
-    requests, folders = (read_table(spark, options.data_dir, name) for name in ("report_requests", "export_folders"))
-    return export_reports(requests, folders, service, options.output)
+def _plan_parameters(options: argparse.Namespace) -> dict:
+    parameters = {name: value for setting in options.set for name, value in setting.items()}
+    if options.output:
+        parameters["output"] = options.output
+    if options.connection:
+        parameters["service"] = LiveService(Connection(**tomllib.loads(options.connection.read_text("utf-8"))))
+    return parameters
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pageloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the plans")
-    run = commands.add_parser("run", help="run a plan on stored tables and recorded replies")
+    run = commands.add_parser("run", help="run a plan")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
-    export = commands.add_parser("export-reports", help="fetch every requested report from the live service and export it")
-    ingest = commands.add_parser("ingest-feeds", help="follow every feed on the live service and land its records")
-    for command in (run, export, ingest):
-        command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--output", required=command is not run, help="the folder for the job's tables and files")
-        command.add_argument("--save", help="write the result to this new Parquet table instead of showing its top")
-    for command in (export, ingest):
-        command.add_argument("--connection", type=Path, required=True, help="a TOML file of connection settings")
+    run.add_argument("data_dir", help="the folder of the input tables")
+    run.add_argument("--output", help="the folder for the plan's tables and files; by default a new scratch folder")
+    run.add_argument("--save", help="write the result to this new Parquet table instead of showing its top")
+    run.add_argument("--connection", type=Path, help="call the live service, with the settings in this TOML file")
+    run.add_argument(
+        "--set",
+        type=tomllib.loads,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="another parameter of the plan, written as in TOML, such as start=2024-01-01",
+    )
     return parser

@@ -55,7 +55,8 @@ def shape_of(paths: Iterable[str]) -> dict:
 def is_json(text: str) -> Column:
     """Whether `text` is exactly one strict JSON value. Null and empty text are not."""
     is_any_value = f"get({_with_end(text, 'STRING')}, 1) <=> '{_END}'"
-    return F.expr(f"if(startswith({text}, '{{'), {_only_object(text, {})} IS NOT NULL, {is_any_value})")
+    opens_object = rf"startswith(ltrim(' \t\r\n', {text}), '{{')"
+    return F.expr(f"if({opens_object}, {_only_object(text, {})} IS NOT NULL, {is_any_value})")
 
 
 def read(text: str, shape: dict, max_depth: int = MAX_DEPTH) -> Column:
@@ -161,9 +162,9 @@ def _object_by_levels(marked: str, shape: dict) -> str:
     if not shape:
         return "struct()"
     spaced = {name: _quoted(f" {name}") for name in shape}
-    values = (f"{_value_by_levels(f'members.{spaced[name]}', inner)} AS {_quoted(name)}" for name, inner in shape.items())
+    values = {_quoted(name): _value_by_levels(f"members.{spaced[name]}", inner) for name, inner in shape.items()}
     members = _parse(marked, ", ".join(f"{name} STRING" for name in spaced.values()))
-    return _let("members", members, f"struct({', '.join(values)})")
+    return _let("members", members, f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})")
 
 
 def _value_by_levels(marked: str, shape: Shape) -> str:

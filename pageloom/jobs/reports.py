@@ -14,7 +14,6 @@ from pageloom.operators.requests import resolve_export_targets
 from pageloom.operators.skew import salted_join
 from pageloom.operators.typed_records import TRANSACTION_FIELDS, flat_names, with_typed_fields
 from pageloom.sinks.exports import ExportRoot
-from pageloom.sinks.keyed import write_keyed
 from pageloom.sources.service import MANIFESTS, REPORT_PAGES, REPORT_POSITIONS, Service, Walks, report_starts
 from pageloom.sources.tables import PAGE_KEY, RECORD_KEY
 from pageloom.storage import materialize
@@ -123,9 +122,8 @@ def export_reports(requests: DataFrame, folders: DataFrame, service: Service, ou
 def write_flat_table(landing: ReportLanding, start: datetime.date, end: datetime.date, folder: str) -> DataFrame:
     """Type the records of the complete reports and write those ordered in the range to `<folder>/transactions`.
 
-    The table is sorted by line of business, so that a filter on `lob` reads only its own files. Folder
-    partitions would not do: they turn an empty `lob` into null and let a stray value name a folder.
-    Records with a problem go to `<folder>/quarantine`.
+    Each line of business gets a folder, `lob_folder=<lob>`, that can be read alone. Values that make no safe
+    folder name share `lob_folder=_other`. Records with a problem go to `<folder>/quarantine`.
     """
     pages = landing.pages_with_ending().where("ending = 'complete'")
     typed = with_typed_fields(explode_records(pages, page_items(), PAGE_KEY), TRANSACTION_FIELDS)
@@ -133,5 +131,6 @@ def write_flat_table(landing: ReportLanding, start: datetime.date, end: datetime
     typed = materialize(typed.selectExpr(*columns, "problem", "nvl2(problem, record, NULL) AS record"), "typed")
     typed.where("problem IS NOT NULL").select(*RECORD_KEY, "problem", "record").write.parquet(f"{folder}/quarantine")
     kept = filter_dates(typed.where("problem IS NULL"), start, end).select(columns)
-    write_keyed(kept, f"{folder}/transactions", ["lob", "order_date"], spread_by=RECORD_KEY)
-    return typed.sparkSession.read.schema(kept.schema).parquet(f"{folder}/transactions")
+    by_lob = kept.withColumn("lob_folder", F.expr(r"if(lob RLIKE r'^[a-z]{1,64}\z', lob, '_other')"))
+    by_lob.write.partitionBy("lob_folder").parquet(f"{folder}/transactions")
+    return typed.sparkSession.read.schema(by_lob.schema).parquet(f"{folder}/transactions").select(columns)

@@ -26,6 +26,7 @@ from pageloom.storage import materialize
 
 _DOUBLINGS_PER_PASS = 2
 _PAGES_PER_VISIT = 1_000
+_NO_LIMIT = "CAST(NULL AS BIGINT) AS page_limit"
 
 
 class Chains:
@@ -39,7 +40,8 @@ class Chains:
         order = [*scope, *near, "url"]
         schema = StructType(list(pages.schema)).add("run", "string").add("depth", "long")
         neighbours = pages.repartitionByRange(*order).sortWithinPartitions(*order)
-        self.pages = materialize(neighbours.mapInArrow(partial(_cut_into_runs, self.scope), schema), "runs")
+        runs = neighbours.mapInArrow(partial(_cut_into_runs, self.scope), schema)
+        self.pages = materialize(runs, "runs", lasting=True)
 
     def walk(self, starts: DataFrame, key: str, already_read: DataFrame | None = None) -> DataFrame:
         """The pages that each walk reads, each once, with `key` and `page_seq`.
@@ -50,7 +52,7 @@ class Chains:
         """
         walk = list(dict.fromkeys([key, *self.scope]))
         run = [*self.scope, "run"]
-        limit = "page_limit" if "page_limit" in starts.columns else "CAST(NULL AS BIGINT) AS page_limit"
+        limit = "page_limit" if "page_limit" in starts.columns else _NO_LIMIT
         entries = starts.join(self.pages.select(*run, "url", "depth"), [*self.scope, "url"])
         visits = self._all_visits(
             entries.selectExpr(*walk, limit, "run", "depth AS entry", "pages + depth AS through", "0L AS hops"), walk
@@ -73,15 +75,11 @@ class Chains:
         return materialize(cut.where("repeat_at IS NULL OR page_seq < repeat_at").drop("repeat_at"), "trail")
 
     def reachable(self, starts: DataFrame) -> DataFrame:
-        """The pages that a walk from any of `starts` (scope, url) reads. No single walk is listed page by page."""
+        """The pages that a walk from any of `starts` (scope, url) reads. All starts advance as one walk."""
         run = [*self.scope, "run"]
         entries = self.pages.join(starts.select(*self.scope, "url").distinct(), [*self.scope, "url"])
-        first_visits = (
-            entries.groupBy(*run)
-            .agg(F.max("depth").alias("entry"))
-            .selectExpr("*", "run AS origin", "CAST(NULL AS BIGINT) AS page_limit", "entry AS through", "0L AS hops")
-        )
-        visits = self._all_visits(first_visits, ["origin", *self.scope])
+        first_visits = entries.selectExpr(*run, _NO_LIMIT, "depth AS entry", "depth AS through", "0L AS hops")
+        visits = self._all_visits(first_visits, walk=self.scope)
         highest = visits.groupBy(*run).agg(F.max("entry").alias("entry"))
         return self.pages.join(highest, run).where("depth <= entry").drop("run", "depth", "entry")
 

@@ -18,7 +18,7 @@ from pageloom.storage import collect_bounded, materialize
 MAX_COLUMNS = 10_000
 MAX_NAME_LENGTH = 100
 
-# One bit for each type that a leaf can have; a column's type follows from the bits of all its leaves.
+# A column's type follows from the union of its leaves' bits. Those of double include that of bigint.
 _TYPE_BITS = {"void": 0, "boolean": 1, "bigint": 2, "double": 6, "date": 8, "timestamp": 16, "string": 32}
 
 
@@ -74,10 +74,11 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     Copies of a record change neither, so the input needs no deduplication.
     """
     value, bits = F.col("value"), _TYPE_BITS
+    fits_bigint = "kind = 'number' AND NOT contains(value, '.') AND try_cast(value AS BIGINT) IS NOT NULL"
     leaf_bits = (
         F.when(value.isNull(), bits["void"])
         .when(F.expr("kind = 'boolean'"), bits["boolean"])
-        .when(F.expr("kind = 'number' AND NOT contains(value, '.')") & value.try_cast("long").isNotNull(), bits["bigint"])
+        .when(F.expr(fits_bigint), bits["bigint"])
         .when(F.expr("kind = 'number'"), bits["double"])
         .when(exact_date(value).isNotNull(), bits["date"])
         .when(exact_time(value).isNotNull(), bits["timestamp"])
@@ -114,7 +115,8 @@ def safe_column_names(paths: DataFrame, taken: DataFrame | None = None) -> DataF
     named = paths.withColumn("is_new", F.lit(True))
     if taken is not None:
         named = named.unionByName(taken.selectExpr("path", "false AS is_new"), allowMissingColumns=True)
-    placed = totals_before(named.withColumn("base", base_name("path")), ["base"], ["is_new", "path"], {"place": F.lit(1)})
+    named = named.withColumn("base", base_name("path"))
+    placed = totals_before(named, ["base"], ["is_new", "path"], {"place": F.lit(1)})
     clashes = placed.groupBy("base").count()
     return (
         salted_join(placed, clashes, ["base"], ["path"], key_counts=clashes)

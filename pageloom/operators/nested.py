@@ -78,9 +78,9 @@ def _open_collections(df: DataFrame, nodes: list[_Node], max_columns: int) -> li
         elif isinstance(node.data_type, MapType):
             labels[place] = F.map_keys(node.value).cast("array<string>")
     by_place = F.create_map(*(part for place, found in labels.items() for part in (F.lit(place), found)))
-    occurring = df.select(F.explode(by_place).alias("place", "labels")).selectExpr("place", "explode(labels)").distinct()
+    occurring = df.select(F.explode(by_place).alias("place", "labels")).selectExpr("place", "explode(labels)")
     found = defaultdict(list)
-    for place, label in collect_bounded(occurring, max_columns, "flat columns"):
+    for place, label in collect_bounded(occurring.distinct(), max_columns, "flat columns"):
         found[place].append(label)
 
     opened = []

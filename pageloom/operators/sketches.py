@@ -82,6 +82,6 @@ def key_ranges(df: DataFrame, keys: Sequence[str], ranges: int, rank_error: floa
         .where(f"_place % {step} = 0")
     )
     ranked = totals_before(summary, [], keys, {"_before": F.lit(step)})
-    target = f"((boundary_no * {rows}L - 1) DIV {ranges})"
-    boundaries = f"filter(sequence(0, {ranges - 1}), boundary_no -> boundary_no > 0 AND _before = {target} DIV {step} * {step})"
+    rows_before_boundary = f"(n * {rows}L - 1) DIV {ranges} DIV {step} * {step}"
+    boundaries = f"filter(sequence(0, {ranges - 1}), n -> n > 0 AND _before = {rows_before_boundary})"
     return ranked.selectExpr(f"explode({boundaries}) AS boundary_no", *keys)

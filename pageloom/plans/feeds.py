@@ -1,4 +1,7 @@
-"""Plans over feeds that are paged by `Link` headers."""
+"""Plans over feeds that are paged by `Link` headers.
+
+Those that fetch call the given `service`, and without one use the replies recorded in `data_dir`.
+"""
 
 from __future__ import annotations
 
@@ -9,34 +12,37 @@ from pageloom.operators import pages
 from pageloom.operators.call_logs import unreached_pages
 from pageloom.operators.skew import salted_join
 from pageloom.sources.recorded import RecordedService
-from pageloom.sources.service import feed_starts
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.service import Service, feed_starts
+from pageloom.sources.tables import read_spread, read_table
 from pageloom.storage import scratch_folder
 
 
 def parse_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next URL in each reply's `Link` header and the number of records in its body."""
-    parsed = pages.parse_link_pages(read_for_parsing(spark, data_dir, "link_replies"))
+    parsed = pages.parse_link_pages(read_spread(spark, data_dir, "link_replies"))
     return parsed.select("url", "attempt", "next_url", "records").distinct()
 
 
-def fetch_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every recorded feed call ends when only dropped connections are retried."""
+def fetch_link_pages(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+    """How each feed call in the log ends when only dropped connections are retried."""
     urls = read_table(spark, data_dir, "link_replies").select("url").distinct()
-    return RecordedService(spark, data_dir).fetch_link_pages(urls)
+    return (service or RecordedService(spark, data_dir)).fetch_link_pages(urls)
 
 
-def link_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_scan(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
     """The pages of every feed in link order, with how each walk ended."""
-    walks = RecordedService(spark, data_dir).walk_feeds(feed_starts(read_table(spark, data_dir, "link_feeds")))
+    service = service or RecordedService(spark, data_dir)
+    walks = service.walk_feeds(feed_starts(read_table(spark, data_dir, "link_feeds")))
     read = walks.pages.select("feed_id", "page_seq", "url", "records")
     return salted_join(read, walks.positions.select("feed_id", "ending"), ["feed_id"], ["page_seq"])
 
 
-def link_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def link_feed_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """The records of every feed in one table. Writes `records` and `ended_early`."""
     feeds = read_table(spark, data_dir, "link_feeds")
-    return ingest_feeds(feeds, RecordedService(spark, data_dir), output or scratch_folder(spark, "feeds"))
+    return ingest_feeds(feeds, service or RecordedService(spark, data_dir), output or scratch_folder(spark, "feeds"))
 
 
 def link_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ link_pages AS (
             regexp_extract_all(link_header, '<[^>]*>([^",]|"[^"]*")*'),
             lambda entry: regexp_full_match(entry, '<[^>]*>([^"]|"[^"]*")*; *rel *= *("next"|next) *(;.*)?')
         )[-1], '<([^>]*)', 1) AS next_url,
-        CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', json_array_length(body), 1) END::BIGINT AS records,
+        CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', json_array_length(body), 1)
+            END::BIGINT AS records,
         status IS NULL AND raises IS NOT DISTINCT FROM 'connection' AS is_reset
     FROM link_replies)"""
 
@@ -37,8 +38,8 @@ GROUP BY url, s.is_ok, s.attempt, s.status, s.link_header, s.body"""
 
 WALKED_FEED_PAGES = f"""{_WALKS}
 SELECT feed_id, len(seen) AS page_seq, url, records,
-    arg_max(CASE WHEN next_url IS NULL THEN 'complete' WHEN list_contains(seen, next_url) THEN 'cycle' ELSE 'failed' END,
-        len(seen)) OVER (PARTITION BY feed_id) AS ending
+    last(CASE WHEN next_url IS NULL THEN 'complete' WHEN list_contains(seen, next_url) THEN 'cycle' ELSE 'failed' END)
+        OVER (PARTITION BY feed_id ORDER BY len(seen) ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ending
 FROM steps"""
 
 DELIVERED_FEED_PAGES = f"{_WALKS} SELECT feed_id, len(seen) AS page_seq, url, next_url, records FROM steps"

@@ -16,7 +16,7 @@ from pageloom.operators.typed_records import with_record_id
 from pageloom.sinks import csv_files, json_files
 from pageloom.sinks.exports import ExportRoot
 from pageloom.sources import old_exports
-from pageloom.sources.tables import RECORD_KEY, read_for_parsing, read_records, read_table
+from pageloom.sources.tables import RECORD_KEY, read_records, read_spread, read_table
 from pageloom.storage import materialize, scratch_folder, write_table
 
 
@@ -87,15 +87,16 @@ def rerun_exports(spark: SparkSession, data_dir: str, output: str | None = None)
 def import_csv_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cells of old CSV files, each under its own header. Writes `cells`, and bad rows to `quarantine`."""
     output = output or scratch_folder(spark, "imported-csv")
-    rows = old_exports.csv_rows(read_for_parsing(spark, data_dir, "export_files"))
-    rows.where("problem IS NOT NULL").select("file_id", "row_no", "problem", "line").write.parquet(f"{output}/quarantine")
+    rows = old_exports.csv_rows(read_spread(spark, data_dir, "export_files"))
+    bad_rows = rows.where("problem IS NOT NULL").select("file_id", "row_no", "problem", "line")
+    bad_rows.write.parquet(f"{output}/quarantine")
     return write_table(old_exports.csv_cells(rows), f"{output}/cells")
 
 
 def import_json_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of old JSON files, appended and cut ones included. Writes `records` and `damaged_files`."""
     output = output or scratch_folder(spark, "imported-json")
-    files = materialize(old_exports.json_documents(read_for_parsing(spark, data_dir, "export_files")), "documents")
+    files = materialize(old_exports.json_documents(read_spread(spark, data_dir, "export_files")), "documents")
     damaged = files.where("file_damaged").selectExpr("file_id", "file_path", "size(documents) AS documents_kept")
     damaged.write.parquet(f"{output}/damaged_files")
     return write_table(old_exports.json_records(files), f"{output}/records")

@@ -10,7 +10,7 @@ from pageloom.operators import flatten, nested
 from pageloom.operators.flatten import distinct_records
 from pageloom.operators.typed_records import TRANSACTION_FIELDS, flat_names, with_typed_fields
 from pageloom.sinks.wide_tables import write_inferred_table
-from pageloom.sources.tables import RECORD_KEY, read_records, read_table
+from pageloom.sources.tables import RECORD_KEY, read_records, read_spread
 from pageloom.storage import scratch_folder, write_table
 
 WIDE_PATHS = (
@@ -62,7 +62,7 @@ def parse_typed_records(spark: SparkSession, data_dir: str, output: str | None =
 def flatten_typed_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The columns of the typed transactions once flattened, and how full each is. Writes the table `wide`."""
     output = output or scratch_folder(spark, "wide-transactions")
-    wide = write_table(nested.flatten_columns(read_table(spark, data_dir, "typed_transactions")), f"{output}/wide")
+    wide = write_table(nested.flatten_columns(read_spread(spark, data_dir, "typed_transactions")), f"{output}/wide")
     return nested.describe_columns(wide, "txn_id").withColumnRenamed("first_id", "first_txn_id")
 
 

@@ -12,7 +12,7 @@ from pageloom.jobs.transactions import LatestTransactions, RefreshedTransactions
 from pageloom.operators import completeness, versions
 from pageloom.operators.flatten import distinct_records
 from pageloom.operators.pages import PAGE_CALL, fetched_records
-from pageloom.sources.tables import RECORD_KEY, read_for_parsing, read_records, read_table
+from pageloom.sources.tables import RECORD_KEY, read_records, read_spread, read_table
 from pageloom.storage import materialize, scratch_folder, write_table
 
 
@@ -34,7 +34,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output: str | None =
     """The latest version of each transaction after merging the fetched pages into the landed records."""
     table = LatestTransactions(spark, output or scratch_folder(spark, "latest-transactions"))
     table.merge(read_records(spark, data_dir), RECORD_KEY)
-    fetched = materialize(fetched_records(read_for_parsing(spark, data_dir, "page_replies")), "fetched")
+    fetched = materialize(fetched_records(read_spread(spark, data_dir, "page_replies")), "fetched")
     merged = table.merge(fetched, [*PAGE_CALL, "record_pos"])
     action = F.when(F.col("commit_no") == F.lit(merged), F.col("action")).otherwise("kept")
     return table.read().select("record_id", action.alias("action"), "modified_at", "request_id", "price_total")

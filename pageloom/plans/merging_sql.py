@@ -22,9 +22,11 @@ fetched AS (
 
 REBUFFERED_PAGES = f"""
 WITH {RECORDS},
-contents AS (SELECT request_id, page_seq, list((record_pos, record) ORDER BY record_pos) AS texts FROM records GROUP BY ALL)
+contents AS (
+    SELECT request_id, page_seq, list((record_pos, record) ORDER BY record_pos) AS texts FROM records GROUP BY ALL)
 SELECT p.request_id, p.page_seq, len(p.texts) AS records, p.texts IS NOT DISTINCT FROM b.texts AS is_copy,
-    CASE WHEN NOT is_copy THEN row_number() OVER (PARTITION BY p.request_id, is_copy ORDER BY p.page_seq) END AS clean_seq
+    CASE WHEN NOT is_copy THEN row_number() OVER (PARTITION BY p.request_id, is_copy ORDER BY p.page_seq)
+        END AS clean_seq
 FROM contents p LEFT JOIN contents b ON b.request_id = p.request_id AND b.page_seq = p.page_seq - 1"""
 
 SHIFTED_DUPLICATES = f"""
@@ -43,7 +45,8 @@ changes AS (
         c.price_total
     FROM candidates c LEFT JOIN latest s USING (record_id) WHERE s.modified_at IS NULL OR c.modified_at > s.modified_at)
 SELECT * FROM changes
-UNION ALL SELECT record_id, 'kept', modified_at, request_id, price_total FROM latest ANTI JOIN changes USING (record_id)"""
+UNION ALL
+SELECT record_id, 'kept', modified_at, request_id, price_total FROM latest ANTI JOIN changes USING (record_id)"""
 
 REFRESHED_RECORDS = f"""
 WITH {RECORDS}, {DATED_REQUESTS},

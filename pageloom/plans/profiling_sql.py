@@ -37,7 +37,8 @@ bases AS (
     SELECT path, lower(regexp_replace(path, '[^A-Za-z0-9]+', '_', 'g')) AS plain,
         left(if(regexp_matches(plain, '^[a-z]'), '', 'c') || plain, 100) AS base
     FROM (SELECT DISTINCT path FROM leaves))
-SELECT path, base || coalesce('__' || nullif(row_number() OVER (PARTITION BY base ORDER BY path), 1), '') AS column_name,
+SELECT path,
+    base || coalesce('__' || nullif(row_number() OVER (PARTITION BY base ORDER BY path), 1), '') AS column_name,
     (count(*) OVER (PARTITION BY base))::INTEGER AS clashes
 FROM bases"""
 

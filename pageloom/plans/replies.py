@@ -10,7 +10,7 @@ from pageloom.functions.json_text import kind
 from pageloom.operators import call_logs, pages
 from pageloom.operators.pages import PAGE_CALL, PAGE_REPLY
 from pageloom.operators.typed_records import with_record_id
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.tables import read_spread, read_table
 from pageloom.storage import scratch_folder, write_table
 
 SOURCES = ("token", "open", "page", "link")
@@ -19,7 +19,7 @@ SOURCES = ("token", "open", "page", "link")
 def parse_report_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each page reply's counters, size and next URL, or its error. Writes `pages` and `quarantine`."""
     output = output or scratch_folder(spark, "parsed-pages")
-    parsed = pages.parse_report_pages(read_for_parsing(spark, data_dir, "page_replies")).selectExpr(
+    parsed = pages.parse_report_pages(read_spread(spark, data_dir, "page_replies")).selectExpr(
         *(*PAGE_REPLY, "error", "current_page", "total_pages", "records", "link AS next_url"),
         "nvl2(error, body, NULL) AS body",
     )
@@ -30,21 +30,21 @@ def parse_report_pages(spark: SparkSession, data_dir: str, output: str | None =
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each call's first good page, in order and with duplicates."""
-    records = with_record_id(pages.fetched_records(read_for_parsing(spark, data_dir, "page_replies")))
+    records = with_record_id(pages.fetched_records(read_spread(spark, data_dir, "page_replies")))
     return records.select(*PAGE_CALL, "record_pos", "current_page", kind("record").alias("kind"), "record_id", "record")
 
 
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed and newly fetched pages in one numbered sequence, in arrival order."""
     return pages.concat_pages(
-        read_table(spark, data_dir, "landed_records"), read_for_parsing(spark, data_dir, "page_replies")
+        read_table(spark, data_dir, "landed_records"), read_spread(spark, data_dir, "page_replies")
     )
 
 
 def foreign_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that would carry a careless caller's token to another host."""
     return call_logs.foreign_links(
-        read_for_parsing(spark, data_dir, "page_replies"), read_table(spark, data_dir, "link_replies")
+        read_spread(spark, data_dir, "page_replies"), read_table(spark, data_dir, "link_replies")
     )
 
 

@@ -1,4 +1,7 @@
-"""Plans that fetch reports from the recorded service: sign in, open, walk, land and export."""
+"""Plans that fetch reports: sign in, open, walk, land and export.
+
+Each calls the given `service`, and without one answers its calls from the replies recorded in `data_dir`.
+"""
 
 from __future__ import annotations
 
@@ -15,53 +18,63 @@ from pageloom.operators.requests import export_format
 from pageloom.sinks.exports import ExportRoot
 from pageloom.sinks.json_files import describe_pages
 from pageloom.sources.recorded import RecordedService
-from pageloom.sources.service import report_starts
-from pageloom.sources.tables import PAGE_KEY, read_for_parsing, read_table
+from pageloom.sources.service import Service, report_starts
+from pageloom.sources.tables import PAGE_KEY, read_spread, read_table
 from pageloom.storage import scratch_folder, write_table
 
 
-def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run could sign in, and at which attempt."""
-    return RecordedService(spark, data_dir).authorize(read_table(spark, data_dir, "report_requests"))
+def authorize_requests(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+    """Whether each run could sign in with its client credentials, and at which attempt."""
+    return (service or RecordedService(spark, data_dir)).authorize(_requests(spark, data_dir))
 
 
-def open_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def open_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """Each request's manifest: report id, declared totals and first URL. Lands them, so none is opened twice."""
     landing = ReportLanding(spark, output or scratch_folder(spark, "reports"))
-    landing.open(read_table(spark, data_dir, "report_requests"), RecordedService(spark, data_dir))
+    landing.open(_requests(spark, data_dir), service or RecordedService(spark, data_dir))
     return landing.manifests().drop("api_url")
 
 
-def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every recorded page call ends under the retry policy, with the body of those that succeed."""
+def fetch_pages(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+    """How each page call in the log ends under the retry policy, with the body of those that succeed."""
     calls = read_table(spark, data_dir, "page_replies").select(PAGE_CALL).distinct()
-    return RecordedService(spark, data_dir).fetch_pages(calls)
+    return (service or RecordedService(spark, data_dir)).fetch_pages(calls)
 
 
-def report_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_scan(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """The pages of every opened report in link order, with how each walk ended. Lands the raw pages."""
-    pages = _land_all(spark, data_dir, output or scratch_folder(spark, "reports")).pages_with_ending()
+    pages = _land_all(spark, data_dir, output or scratch_folder(spark, "reports"), service).pages_with_ending()
     return pages.select(*PAGE_KEY, "url", "current_page", "total_pages", "records", "ending")
 
 
-def report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """The whole report job for every request, from checking its target to writing its CSV or JSON."""
     return export_reports(
-        read_table(spark, data_dir, "report_requests"),
+        _requests(spark, data_dir),
         read_table(spark, data_dir, "export_folders"),
-        RecordedService(spark, data_dir),
+        service or RecordedService(spark, data_dir),
         output or scratch_folder(spark, "report-export"),
     )
 
 
-def report_to_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_to_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """Each CSV report, flattened under a header of its own columns, as the lines read back from its files."""
-    return _export_by_request(spark, data_dir, "csv", output).select("request_id", "row_no", "line")
+    return _export_by_request(spark, data_dir, "csv", output, service).select("request_id", "row_no", "line")
 
 
-def report_to_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_to_json(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """Each JSON report, one array per page, as read back from its files. Unknown formats count as JSON."""
-    lines = _export_by_request(spark, data_dir, "json", output)
+    lines = _export_by_request(spark, data_dir, "json", output, service)
     return describe_pages(lines.selectExpr("request_id", "row_no AS page_seq", "line AS page_json"))
 
 
@@ -69,67 +82,79 @@ def reports_to_flat_table(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    service: Service | None = None,
     start: datetime.date = datetime.date(2024, 4, 1),
     end: datetime.date = datetime.date(2024, 9, 30),
 ) -> DataFrame:
     """One typed, flat table of the transactions that complete reports hold for a range of order dates."""
     output = output or scratch_folder(spark, "flat-table")
-    return write_flat_table(_land_all(spark, data_dir, f"{output}/landing"), start, end, output)
+    return write_flat_table(_land_all(spark, data_dir, f"{output}/landing", service), start, end, output)
 
 
 def report_ingest_restart(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    service: Service | None = None,
     stop_at: datetime.date = datetime.date(2024, 12, 9),
 ) -> DataFrame:
     """The pages landed by a run that stops early and two restarts, of which the last finds nothing to do."""
-    output = output or scratch_folder(spark, "reports")
-    requests, service = read_table(spark, data_dir, "report_requests"), RecordedService(spark, data_dir)
+    output, service = output or scratch_folder(spark, "reports"), service or RecordedService(spark, data_dir)
+    requests = _requests(spark, data_dir)
     for run_no, given in enumerate([requests.where(is_before("submitted_at", stop_at)), requests, requests], 1):
         ReportLanding(spark, output).ingest(given, service, run_no)
     return ReportLanding(spark, output).pages().select(*PAGE_KEY, "url", "records", "run_no")
 
 
-def resume_broken_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resume_broken_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """The pages gained by continuing each broken walk later, without opening its report again."""
-    landing = _land_all(spark, data_dir, output or scratch_folder(spark, "reports"))
-    landing.resume(RecordedService(spark, data_dir, any_attempt=True), run_no=2)
+    landing = _land_all(spark, data_dir, output or scratch_folder(spark, "reports"), service)
+    landing.resume(service or RecordedService(spark, data_dir, any_attempt=True), run_no=2)
     return landing.pages_with_ending().where("run_no = 2").select(*PAGE_KEY, "url", "records", "ending")
 
 
-def reconcile_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reconcile_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """What each manifest declared against what a walk from that same manifest read. Writes `completeness`."""
-    output = output or scratch_folder(spark, "reconciled")
-    service, landing = RecordedService(spark, data_dir), ReportLanding(spark, f"{output}/landing")
-    landing.open(read_table(spark, data_dir, "report_requests"), service)
+    output, service = output or scratch_folder(spark, "reconciled"), service or RecordedService(spark, data_dir)
+    landing = ReportLanding(spark, f"{output}/landing")
+    landing.open(_requests(spark, data_dir), service)
     manifests = landing.manifests()
     pages = service.walk_reports(report_starts(manifests)).pages
     return write_table(completeness.reconcile(manifests, pages), f"{output}/completeness")
 
 
 def missing_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of page numbers that no attempt ever brought, to fetch again."""
-    pages = with_page(read_for_parsing(spark, data_dir, "page_replies"))
+    """The runs of page numbers that no logged attempt ever brought, to fetch again."""
+    pages = with_page(read_spread(spark, data_dir, "page_replies"))
     return completeness.missing_page_ranges(open_reports(spark, data_dir), pages)
 
 
-def _land_all(spark: SparkSession, data_dir: str, folder: str) -> ReportLanding:
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "report_requests")
+
+
+def _land_all(spark: SparkSession, data_dir: str, folder: str, service: Service | None) -> ReportLanding:
     landing = ReportLanding(spark, folder)
-    landing.ingest(read_table(spark, data_dir, "report_requests"), RecordedService(spark, data_dir))
+    landing.ingest(_requests(spark, data_dir), service or RecordedService(spark, data_dir))
     return landing
 
 
-def _export_by_request(spark: SparkSession, data_dir: str, wanted: str, output: str | None) -> DataFrame:
+def _export_by_request(
+    spark: SparkSession, data_dir: str, wanted: str, output: str | None, service: Service | None
+) -> DataFrame:
     """Export the reports of one format, each to a target named after its request, and read the lines back."""
     output = output or scratch_folder(spark, f"reports-{wanted}")
     runs = (
-        read_table(spark, data_dir, "report_requests")
+        _requests(spark, data_dir)
         .withColumn("export_format", export_format())
         .where(F.col("export_format") == wanted)
         .withColumn("export_path", F.concat_ws(".", "request_id", "export_format"))
     )
     landing, exports = ReportLanding(spark, f"{output}/landing"), ExportRoot(spark, f"{output}/exports")
-    landing.ingest(runs, RecordedService(spark, data_dir))
+    landing.ingest(runs, service or RecordedService(spark, data_dir))
     landing.export(runs, exports)
     return exports.read_lines()

@@ -32,7 +32,8 @@ openings AS (
 opened AS (
     SELECT * EXCLUDE (outcome), if(outcome = 'ok', coalesce(opening, 'failed'), outcome) AS outcome
     FROM sign_ins LEFT JOIN openings USING (request_id))
-SELECT request_id, outcome, report_id, total_records, page_limit, total_pages, first_url FROM opened WHERE outcome = 'ok'
+SELECT request_id, outcome, report_id, total_records, page_limit, total_pages, first_url
+FROM opened WHERE outcome = 'ok'
 UNION ALL SELECT request_id, outcome, NULL, if(outcome = 'empty', 0, NULL), NULL, if(outcome = 'empty', 0, NULL), NULL
 FROM opened WHERE outcome != 'ok'"""
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.sources.recorded import RecordedService
-from pageloom.sources.tables import read_for_parsing, read_records, read_table
+from pageloom.sources.service import Service
+from pageloom.sources.tables import read_records, read_spread, read_table
 from pageloom.storage import scratch_folder
 from pageloom.streaming.ingest import FeedStream, RequestStream
 from pageloom.streaming.records import ColumnRegistry, EvolvingTable, FlatCsvStream, LatestTransactionsStream
@@ -16,9 +17,11 @@ from pageloom.streaming.replies import CallHealthStream, ReportCompletionStream,
 CSV_PATHS = ("id", "order_date", "customer_name", "price_total", "charges_0_code", "note")
 
 
-def link_page_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def link_page_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """Every feed's pages, from a stream that is stopped after their first pages and restarted."""
-    output, service = output or scratch_folder(spark, "feed-stream"), RecordedService(spark, data_dir)
+    output, service = output or scratch_folder(spark, "feed-stream"), service or RecordedService(spark, data_dir)
     first = FeedStream(spark, output, service, pages_per_batch=1)
     first.subscribe(read_table(spark, data_dir, "link_feeds"))
     first.catch_up(first.positions())
@@ -27,16 +30,18 @@ def link_page_stream(spark: SparkSession, data_dir: str, output: str | None = No
     return restarted.read().drop("body")
 
 
-def stream_request_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_request_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
+) -> DataFrame:
     """The status of every request, each run as it arrived."""
-    job = RequestStream(spark, output or scratch_folder(spark, "request-stream"), RecordedService(spark, data_dir))
-    return job.backfill(read_table(spark, data_dir, "report_requests"))
+    output, service = output or scratch_folder(spark, "request-stream"), service or RecordedService(spark, data_dir)
+    return RequestStream(spark, output, service).backfill(read_table(spark, data_dir, "report_requests"))
 
 
 def stream_report_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of all good page replies, each reply taken once."""
     job = ReportRecordsStream(spark, output or scratch_folder(spark, "record-stream"))
-    return job.backfill(read_for_parsing(spark, data_dir, "page_replies"))
+    return job.backfill(read_spread(spark, data_dir, "page_replies"))
 
 
 def stream_call_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,7 +53,7 @@ def stream_call_health(spark: SparkSession, data_dir: str, output: str | None =
 def stream_report_completion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Which reports are complete, from manifests and pages that arrive in any order."""
     job = ReportCompletionStream(spark, output or scratch_folder(spark, "report-completion"))
-    return job.backfill(read_table(spark, data_dir, "open_replies"), read_for_parsing(spark, data_dir, "page_replies"))
+    return job.backfill(read_table(spark, data_dir, "open_replies"), read_spread(spark, data_dir, "page_replies"))
 
 
 def stream_flatten_csv(

@@ -4,8 +4,8 @@ from pageloom.plans.merging_sql import VERSIONS
 from pageloom.plans.shared_sql import KEY, LEAVES, is_kind
 
 HOURLY_HEALTH = """
-SELECT regexp_extract(url, '://([^/]*)', 1) AS host, date_trunc('hour', received_at) AS hour_start, count(*) AS attempts,
-    count(*) FILTER (attempt > 1) AS retries, count(*) - count(status) AS no_replies,
+SELECT regexp_extract(url, '://([^/]*)', 1) AS host, date_trunc('hour', received_at) AS hour_start,
+    count(*) AS attempts, count(*) FILTER (attempt > 1) AS retries, count(*) - count(status) AS no_replies,
     count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors, count(*) FILTER (status >= 500) AS server_errors,
     avg(elapsed_ms) AS mean_ms
 FROM (SELECT DISTINCT * FROM page_replies) GROUP BY ALL"""

@@ -9,7 +9,7 @@ import hashlib
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -97,7 +97,7 @@ class Database:
     def dialect(self) -> Dialect:
         return {"sqlserver": SqlServer, "derby": Derby}.get(self.url.split(":")[1].lower(), Dialect)()
 
-    def load(self, df: DataFrame, table: str, key_columns: Iterable[str] = ()) -> None:
+    def load(self, df: DataFrame, table: str, key_columns: Collection[str] = ()) -> None:
         """Load `df` as the new `table`, ready for indexes on `key_columns`.
 
         The rows go to a staging table first. A task that is lost just after its commit is run again and
@@ -105,29 +105,32 @@ class Database:
         """
         if self.columns(table):
             raise ValueError(f"table {table!r} exists already")
-        texts = [name for name, sql_type in df.dtypes if sql_type == "string" and name in set(key_columns)]
+        texts = [name for name, sql_type in df.dtypes if sql_type == "string" and name in key_columns]
         rows, *longest = df.agg(F.count("*"), *(F.max(F.octet_length(df[name])) for name in texts)).first()
         widths = {name: size or 1 for name, size in zip(texts, longest) if (size or 1) <= self.dialect.max_key_text}
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex}"
-            writer = df.write.format("jdbc").options(**self._options(staging), batchsize=self.batch_size)
-            writer.option("numPartitions", self.max_connections).save()
+            writer = df.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
+            writer.jdbc(self.url, self.dialect.quote(staging), properties=dict(self.properties))
             if self.count(staging) == rows:
                 self.execute(*self.dialect.publish(staging, table, df.columns, widths))
                 return
             self.execute(f"DROP TABLE {self.dialect.quote(staging)}")
         raise RuntimeError(f"could not load exactly {rows} rows into {table!r}")
 
-    def read(self, table: str, split_on: str) -> DataFrame:
-        """Read a table over parallel connections, by ranges of the integer column `split_on`."""
-        column = self.dialect.quote(split_on)
-        low, high = self._integers(f"MIN({column})", f"MAX({column})", table=table)
-        ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
-        reader = self.spark.read.format("jdbc").options(**self._options(table), **ranges)
-        return reader.options(numPartitions=self.max_connections, fetchsize=self.batch_size).load()
+    def read(self, table: str, split_on: str, boundaries: Iterable[float] = ()) -> DataFrame:
+        """Read a table with one connection for each range that `boundaries` cut a non-null integer column into."""
+        column, cuts = self.dialect.quote(split_on), sorted({int(boundary) for boundary in boundaries})
+        lower, upper = [f"{column} >= {cut}" for cut in cuts], [f"{column} < {cut}" for cut in cuts]
+        ranges = [f"{low} AND {high}" for low, high in zip(["1 = 1", *lower], [*upper, "1 = 1"])]
+        properties = {**self.properties, "fetchsize": str(self.batch_size)}
+        return self.spark.read.jdbc(self.url, self.dialect.quote(table), predicates=ranges, properties=properties)
 
     def count(self, table: str) -> int:
-        return self._integers("SUM(CAST(1 AS BIGINT))", table=table)[0]
+        # COUNT(*) has only 32 bits in some databases.
+        query = f"SELECT SUM(CAST(1 AS BIGINT)) FROM {self.dialect.quote(table)}"
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            return int(_texts(runner.executeQuery(query), 1)[0][0] or 0)
 
     def columns(self, table: str) -> list[str]:
         """The columns of the table with exactly this name; none if there is no such table."""
@@ -186,15 +189,6 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _integers(self, *aggregates: str, table: str) -> list[int]:
-        query = f"SELECT {', '.join(aggregates)} FROM {self.dialect.quote(table)}"
-        with self._connect() as connection, closing(connection.createStatement()) as runner:
-            (values,) = _texts(runner.executeQuery(query), *range(1, len(aggregates) + 1))
-        return [int(value or 0) for value in values]
-
-    def _options(self, table: str) -> dict[str, str]:
-        return {**self.properties, "url": self.url, "dbtable": self.dialect.quote(table)}
-
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         settings = java.util.Properties()
@@ -207,7 +201,8 @@ def publish(database: Database, tables: Mapping[str, DataFrame], specs: Sequence
     """Load the tables that are absent, then apply the specs in order. Returns the action taken for each spec."""
     for table, df in tables.items():
         if not database.columns(table):
-            database.load(df, table, {column for spec in specs if spec.table_name == table for column in spec.key_columns})
+            keys = {column for spec in specs if spec.table_name == table for column in spec.key_columns}
+            database.load(df, table, keys)
     return database.apply_indexes(specs)
 
 

@@ -40,5 +40,5 @@ def wide_rows(records: DataFrame, columns: Sequence[Row], types: Sequence[str])
     """The record key and, for each of `columns` (path, column_name), its value as the matching type."""
     places = [f"c{place}" for place in range(len(columns))]
     texts = widen(records, [column.path for column in columns], names=places)
-    casts = (f"CAST({place} AS {kind}) AS `{column.column_name}`" for place, kind, column in zip(places, types, columns))
-    return texts.selectExpr(*RECORD_KEY, *casts)
+    typed = texts.selectExpr(*RECORD_KEY, *(f"CAST({place} AS {kind})" for place, kind in zip(places, types)))
+    return typed.toDF(*RECORD_KEY, *(column.column_name for column in columns))

@@ -86,7 +86,8 @@ class _FeedStreamReader(SimpleDataSourceStreamReader):
     def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
         if start["ending"] is not None:
             return iter(()), start
-        rows = self._follow(start, start["pages"] + int(self.options.get("pages_per_batch", _PAGES_PER_BATCH)), self.seen)
+        page_limit = start["pages"] + int(self.options.get("pages_per_batch", _PAGES_PER_BATCH))
+        rows = self._follow(start, page_limit, self.seen)
         return iter(list(_page_rows(rows, self.options, self.columns))), rows[-1]
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:

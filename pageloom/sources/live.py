@@ -128,8 +128,8 @@ def follow_report(client: Client, start: dict, seen: set[str]) -> Iterator[dict]
             ending = "stopped" if fetched.outcome == "refused" else "failed"
             break
         seen.add(url)
-        page = fetched.document
-        current, total, count = page["metadata"]["current_page"], page["metadata"]["total_pages"], len(page["transactions"])
+        page, count = fetched.document, len(fetched.document["transactions"])
+        current, total = page["metadata"]["current_page"], page["metadata"]["total_pages"]
         pages, records = pages + 1, records + count
         counters = {"page_seq": pages, "current_page": current, "total_pages": total, "records": count}
         yield {"request_id": start["request_id"], "url": url, "body": fetched.reply.body, **counters}

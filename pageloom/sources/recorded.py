@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pageloom.functions import json_text as J
 from pageloom.operators.chains import Chains
 from pageloom.operators.pages import PAGE_CALL, PAGE_REPLY, SUCCESSFUL_BODY, parse_link_pages, with_manifest, with_page
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import salted_join, spread
 from pageloom.sources.service import MAX_RETRIES, Walks, as_manifests
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.tables import read_spread, read_table
 
 _CONNECTION_ERROR = "status IS NULL AND raises <=> 'connection'"
-_READABLE_FEED_PAGE = "status < 400 AND records IS NOT NULL"
+_FEED_OUTCOME = "if(status < 400 AND records IS NOT NULL, 'ok', 'failed')"
+_RECORDS_PER_PAGE = 100
 
 _REPORT_ENDING = """
     CASE WHEN final.outcome = 'refused' THEN 'stopped'
@@ -168,24 +169,26 @@ class RecordedService:
         return _first_decisive(replies, ["request_id"], outcome, []).fillna({"outcome": "failed"})
 
     def _page_calls(self, payload: Sequence[str]) -> DataFrame:
-        replies = read_for_parsing(self.spark, self.data_dir, "page_replies")
+        replies = read_spread(self.spark, self.data_dir, "page_replies")
         if self.any_attempt:
             return _first_decisive(with_page(replies), PAGE_CALL, "nvl2(current_page, 'ok', NULL)", payload)
         outcome = _decision("current_page IS NOT NULL")
         return _first_decisive(with_page(self._within_retries(replies)), PAGE_CALL, outcome, payload)
 
     def _link_calls(self, payload: Sequence[str]) -> DataFrame:
-        replies = read_for_parsing(self.spark, self.data_dir, "link_replies").where(f"NOT ({_CONNECTION_ERROR})")
-        return _first_decisive(parse_link_pages(replies), ["url"], f"if({_READABLE_FEED_PAGE}, 'ok', 'failed')", payload)
+        replies = read_spread(self.spark, self.data_dir, "link_replies").where(f"NOT ({_CONNECTION_ERROR})")
+        return _first_decisive(parse_link_pages(replies), ["url"], _FEED_OUTCOME, payload)
 
     def _within_retries(self, replies: DataFrame) -> DataFrame:
         return replies.where(f"attempt BETWEEN 1 AND {self.max_retries + 1}")
 
     def _with_bodies(self, pages: DataFrame, table: str, reply: list[str], shared_by: str | None = None) -> DataFrame:
         """An outer join to a unique key, which Catalyst removes when `body` goes unused."""
-        replies = read_for_parsing(self.spark, self.data_dir, table).where("status < 400")
+        replies = read_spread(self.spark, self.data_dir, table).where("status < 400")
         bodies = replies.groupBy(*reply).agg(F.any_value("body").alias("body"))
-        return salted_join(pages, bodies, reply, [shared_by], "left") if shared_by else pages.join(bodies, reply, "left")
+        if shared_by:
+            return salted_join(pages, bodies, reply, [shared_by, "page_seq"], "left", fan_out=_RECORDS_PER_PAGE)
+        return spread(pages, *reply).join(bodies.hint("shuffle_merge"), reply, "left")
 
 
 def _decision(usable: str) -> str:

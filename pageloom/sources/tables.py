@@ -35,12 +35,13 @@ SCHEMAS = {
         spec_id BIGINT, index_name STRING, table_name STRING, key_columns ARRAY<STRING>, if_not_exists BOOLEAN""",
 }
 
-# Tables of raw text, where parsing outweighs reading, and the keys that identify their rows.
-_TEXT_TABLE_KEYS = {
+# The keys of the tables whose rows take far longer to process than to read.
+_ROW_KEYS = {
     "landed_records": RECORD_KEY,
     "page_replies": ["request_id", "url", "attempt"],
     "link_replies": ["url", "attempt"],
     "export_files": ["file_id"],
+    "typed_transactions": ["txn_id"],
 }
 _SMALL_BYTES_PER_CORE = 2 << 20
 
@@ -50,18 +51,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text so that every core gets some of it.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for heavy work, such as parsing, so that every core gets some of it.
 
     Only a table too small to be split among the cores is shuffled; a larger one is read as it lies.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SMALL_BYTES_PER_CORE:
-        return table.repartition(cores, *_TEXT_TABLE_KEYS[name])
+        return table.repartition(cores, *_ROW_KEYS[name])
     return table
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, copies included."""
-    return read_for_parsing(spark, data_dir, "landed_records")
+    return read_spread(spark, data_dir, "landed_records")

@@ -9,13 +9,16 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the session's shared checkpoint folder."""
@@ -35,19 +38,31 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Compute `df` once and cut its lineage.
 
     A Parquet table, unlike a checkpoint, lets later steps prune columns and gives Spark a true size to
-    choose joins by. The folder made here goes away when the application ends.
+    choose joins by. The folder made here goes away with the enclosing `scratch_scope`, or, if there is
+    none or the table is `lasting`, when the application ends.
     """
     path = scratch_folder(df.sparkSession, label)
     table = write_table(df, path)
     file_system, made_here = _locate(df.sparkSession, path)
-    file_system.deleteOnExit(made_here)
+    if (scope := _scratch_scope.get()) and not lasting:
+        scope.callback(file_system.delete, made_here, True)
+    else:
+        file_system.deleteOnExit(made_here)
     return table
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized in the block when it ends, so that a long-running job doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` in the executors' cache during the block. A lost partition is simply computed again."""

@@ -63,7 +63,7 @@ class StreamJob(ABC):
             # The output is there already, but Spark saves a batch's state only when the batch is run.
             batch.write.format("noop").mode("append").save()
             return
-        with self.log.commit(number) as folder:
+        with storage.scratch_scope(), self.log.commit(number) as folder:
             self.write(batch, folder)
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:

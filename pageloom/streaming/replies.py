@@ -78,7 +78,8 @@ class CallHealthStream(StreamJob):
         self.table.stage(hours.agg(*(F.expr(sql).alias(name) for name, sql in _HEALTH_SUMS.items())), folder)
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr("host", "hour_start", *_HEALTH_COUNTS, "try_divide(total_ms, timed) AS mean_ms")
+        mean = F.try_divide("total_ms", "timed")
+        return self.table.read().select("host", "hour_start", *_HEALTH_COUNTS, mean.alias("mean_ms"))
 
 
 class ReportCompletionStream(StreamJob):
@@ -140,5 +141,5 @@ def _count_pages(key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state:
         for page in zip(*(replies[name].tolist() for name in ("current_page", "attempt", "url", "records"))):
             counted[page[0]] = min(page, counted.get(page[0], page))
     state.update((list(counted.values()),))
-    records = sum(page[-1] for page in counted.values())
-    yield pd.DataFrame({"request_id": [key[0]], "pages": len(counted) - pages_before, "records": records - records_before})
+    pages, records = len(counted) - pages_before, sum(page[-1] for page in counted.values()) - records_before
+    yield pd.DataFrame({"request_id": [key[0]], "pages": [pages], "records": [records]})

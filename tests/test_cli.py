@@ -18,6 +18,12 @@ def test_a_plan_writes_its_tables_and_saves_its_result(spark, odd_dir, tmp_path)
     assert_matches_brute_force("validate_requests", rows_of(spark.read.parquet(f"{tmp_path}/result")), odd_dir)
 
 
+def test_other_parameters_are_typed(spark, odd_dir, tmp_path):
+    one_day = ["--set", "start=2024-04-02", "--set", "end=2024-04-02"]
+    cli.main(["run", "filter_dates", odd_dir, *one_day, "--save", f"{tmp_path}/result"])
+    assert {str(row.txn_date) for row in spark.read.parquet(f"{tmp_path}/result").collect()} == {"2024-04-02"}
+
+
 def test_output_is_refused_for_a_plan_that_writes_nothing(odd_dir, tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["run", "filter_lob", odd_dir, "--output", str(tmp_path)])
@@ -25,9 +31,14 @@ def test_output_is_refused_for_a_plan_that_writes_nothing(odd_dir, tmp_path):
 
 def test_connection_settings_come_from_a_file(spark, odd_dir, tmp_path, monkeypatch):
     connections = []
-    monkeypatch.setattr(cli, "LiveService", lambda connection: connections.append(connection) or RecordedService(spark, odd_dir))
+
+    def recorded_instead(connection):
+        connections.append(connection)
+        return RecordedService(spark, odd_dir)
+
+    monkeypatch.setattr(cli, "LiveService", recorded_instead)
     (tmp_path / "service.toml").write_text('timeout_seconds = 9\n[headers]\nAccept = "application/json"\n')
     options = ["--connection", f"{tmp_path}/service.toml", "--output", f"{tmp_path}/out"]
-    cli.main(["ingest-feeds", odd_dir, *options])
+    cli.main(["run", "link_feed_ingest", odd_dir, *options])
     assert [(used.timeout_seconds, used.headers) for used in connections] == [(9, {"Accept": "application/json"})]
     assert_matches_brute_force("link_feed_ingest", rows_of(spark.read.parquet(f"{tmp_path}/out/records")), odd_dir)

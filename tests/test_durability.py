@@ -52,6 +52,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    before = storage.materialize(spark.range(1), "before")
+    with storage.scratch_scope():
+        inside = storage.materialize(spark.range(1), "inside")
+        lasting = storage.materialize(spark.range(1), "lasting", lasting=True)
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in (before, inside, lasting)] == [True, False, True]
+
+
 def test_a_merged_table_reads_the_same_across_snapshots(spark, tmp_path):
     log = CommitLog(spark, f"{tmp_path}/with space")
     table = MergedTable(log, "id BIGINT, n BIGINT", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 3)

@@ -22,7 +22,7 @@ def test_applying_specs_again_sends_nothing(database, people, monkeypatch):
     specs = [IndexSpec('by "name"', "people", ["name", "id"], if_not_exists=True), IndexSpec("id", "people", ["id"])]
     assert publish(database, {"people": people}, specs) == ["created", "created"]
     assert database.indexes("people") == {'by "name"@people': ["name", "id"], "id@people": ["id"]}
-    assert_same_rows(rows_of(database.read("people", split_on="id")), rows_of(people))
+    assert_same_rows(rows_of(database.read("people", "id", [7, 7.5, 30, 99])), rows_of(people))
 
     monkeypatch.setattr(Database, "execute", lambda *statements: pytest.fail(f"sent {statements}"))
     assert publish(database, {"people": people}, specs) == ["skipped", "duplicate"]

@@ -6,7 +6,7 @@ from pageloom.operators import flatten, pages
 from pageloom.operators.typed_records import TRANSACTION_FIELDS, with_typed_fields
 from pageloom.plans import feeds, filtering, replies
 from pageloom.sources import tables
-from pageloom.sources.tables import read_for_parsing, read_table
+from pageloom.sources.tables import read_spread, read_table
 from tests.checking import AS_IF_LARGE, plan_text
 
 
@@ -18,7 +18,7 @@ def as_if_large(configure, monkeypatch):
 
 @pytest.mark.parametrize("operator", [flatten.flatten_leaves, flatten.collapse_leaves, lambda df: flatten.widen(df, ["id"])])
 def test_flattening_is_one_arrow_call_and_no_shuffle(spark, odd_dir, operator):
-    plan = plan_text(operator(read_for_parsing(spark, odd_dir, "landed_records")))
+    plan = plan_text(operator(read_spread(spark, odd_dir, "landed_records")))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
