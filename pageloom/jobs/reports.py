@@ -18,6 +18,7 @@ from pageloom.sources.service import MANIFESTS, REPORT_PAGES, REPORT_POSITIONS,
 from pageloom.sources.tables import PAGE_KEY, RECORD_KEY
 from pageloom.storage import materialize
 
+OUTCOMES = "request_id BIGINT, outcome STRING, report_id STRING, pages BIGINT, records BIGINT"
 EXPORTABLE = "outcome IN ('complete', 'stopped') AND records > 0"
 
 

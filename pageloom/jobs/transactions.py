@@ -94,10 +94,10 @@ class RefreshedTransactions:
         applied = self.log.read("ranges", _RANGES)
         fresh = requests.join(sizes, "request_id").join(applied, "request_id", "anti")
         usable = with_date_range(fresh).where(F.col("date_type").isin(*DATE_TYPES)).select(applied.columns)
-        ranges = materialize(fresh.select("request_id", "count").join(usable, "request_id", "left"), "ranges")
+        ranges = materialize(fresh.select("request_id").join(usable, "request_id", "left"), "ranges")
         if ranges.isEmpty():
             return
-        own = salted_join(distinct_records(records), ranges, ["request_id"], RECORD_KEY, key_counts=ranges)
+        own = salted_join(distinct_records(records), ranges, ["request_id"], RECORD_KEY, key_counts=sizes)
         named_date = " ".join(f"WHEN '{name}' THEN {name}" for name in DATE_TYPES)
         dated = with_typed_fields(own, {"id": "string", **dict.fromkeys(DATE_TYPES, "date")}).selectExpr(
             *(*_SCHEDULE, *RECORD_KEY, "record", "id AS record_id"),
@@ -108,7 +108,7 @@ class RefreshedTransactions:
             dated.write.partitionBy("status").parquet(folder)
             counted = self.log.spark.read.schema(f"{_DAYS}, status STRING").parquet(folder).where("status = 'counted'")
             days = self._live_days().unionByName(counted.drop("status")).drop("request_id").distinct()
-            all_ranges = applied.unionByName(write_table(ranges.drop("count"), f"{folder}/ranges"))
+            all_ranges = applied.unionByName(write_table(ranges, f"{folder}/ranges"))
             _still_live(materialize(days, "days"), all_ranges).write.parquet(f"{folder}/live_days")
 
     def read(self) -> DataFrame:

@@ -8,13 +8,15 @@ number of joins small whatever their length:
 2. The much smaller graph of runs is followed by pointer doubling, so n runs take log2(n) joins.
 
 A run is named by the URL of its last page, and a page's `depth` counts the pages from it to that one.
-Where many chains merge, the narrow joins on the graph of runs are left to adaptive skew handling.
+A *jump* leads from a `run` to a later one, `to_run`, which it enters at depth `to_entry`; `gained` counts
+the pages from the end of the one to the end of the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +39,8 @@ class Chains:
 
     def __init__(self, pages: DataFrame, scope: Sequence[str], near: Sequence[Column | str]):
         self.scope = list(scope)
+        self._page_key, self._run_key = [*scope, "url"], [*scope, "run"]
+        self._jumps_by_level: dict[int, DataFrame] = {}
         order = [*scope, *near, "url"]
         schema = StructType(list(pages.schema)).add("run", "string").add("depth", "long")
         neighbours = pages.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -51,17 +55,14 @@ class Chains:
         or of `already_read` (`key`, `url`). An optional column `page_limit` is the last `page_seq` wanted.
         """
         walk = list(dict.fromkeys([key, *self.scope]))
-        run = [*self.scope, "run"]
         limit = "page_limit" if "page_limit" in starts.columns else _NO_LIMIT
-        entries = starts.join(self.pages.select(*run, "url", "depth"), [*self.scope, "url"])
-        visits = self._all_visits(
-            entries.selectExpr(*walk, limit, "run", "depth AS entry", "pages + depth AS through", "0L AS hops"), walk
-        )
+        entries = salted_join(starts, self.pages.select(*self._run_key, "url", "depth"), self._page_key, [key])
+        first_visits = entries.selectExpr(*walk, limit, "run", "depth AS entry", "pages + depth AS through")
         # A circle enters one run a second time; then only the pages above the first entry are new.
         first_entry = F.lag("entry", 1, 0).over(Window.partitionBy(*walk, "run").orderBy("through"))
-        visits = visits.withColumn("first_entry", first_entry)
+        visits = self._all_visits(first_visits, walk).withColumn("first_entry", first_entry)
         trail = (
-            salted_join(visits, self.pages, run, [key, "run"], fan_out=_PAGES_PER_VISIT)
+            salted_join(visits, self.pages, self._run_key, [key, "run"], fan_out=_PAGES_PER_VISIT)
             .where("depth <= entry AND depth > first_entry")
             .withColumn("page_seq", F.expr("through - depth + 1"))
             .where("page_limit IS NULL OR page_seq <= page_limit")
@@ -76,18 +77,15 @@ class Chains:
 
     def reachable(self, starts: DataFrame) -> DataFrame:
         """The pages that a walk from any of `starts` (scope, url) reads. All starts advance as one walk."""
-        run = [*self.scope, "run"]
-        entries = self.pages.join(starts.select(*self.scope, "url").distinct(), [*self.scope, "url"])
-        first_visits = entries.selectExpr(*run, _NO_LIMIT, "depth AS entry", "depth AS through", "0L AS hops")
-        visits = self._all_visits(first_visits, walk=self.scope)
-        highest = visits.groupBy(*run).agg(F.max("entry").alias("entry"))
-        return self.pages.join(highest, run).where("depth <= entry").drop("run", "depth", "entry")
+        entries = self.pages.join(starts.select(self._page_key).distinct(), self._page_key)
+        first_visits = entries.selectExpr(*self._run_key, _NO_LIMIT, "depth AS entry", "depth AS through")
+        highest = self._all_visits(first_visits, self.scope).groupBy(self._run_key).agg(F.max("entry").alias("entry"))
+        return self.pages.join(highest, self._run_key).where("depth <= entry").drop("run", "depth", "entry")
 
     def ends(self) -> DataFrame:
         """For every page, how a walk from it ends, at which `last_url`, and the `pages_left` until then."""
-        run = [*self.scope, "run"]
-        state = self._exits("left").selectExpr(
-            *run,
+        state = self._exits().selectExpr(
+            *self._run_key,
             "coalesce(to_run, run) AS to_run",
             "coalesce(gained, 0) AS gained",
             """CASE WHEN next_url IS NULL THEN 'complete' WHEN to_run IS NULL THEN 'failed'
@@ -104,50 +102,59 @@ class Chains:
             open_before = open_now
             state = state.where("ending IS NOT NULL").unionByName(self._compose(still_open, state))
         endless = "coalesce(ending, 'cycle') = 'cycle'"
-        return self.pages.join(state, run).selectExpr(
-            *self.scope,
-            "url",
+        return self.pages.join(state, self._run_key).selectExpr(
+            *self._page_key,
             "coalesce(ending, 'cycle') AS ending",
             f"if({endless}, NULL, to_run) AS last_url",
             f"if({endless}, NULL, depth + gained) AS pages_left",
         )
 
-    def _all_visits(self, visits: DataFrame, walk: list[str]) -> DataFrame:
-        """Extend each walk's first visit to every run it enters: at depth `entry`, leaving at page `through`."""
-        jumps = self._exits("inner").selectExpr(*self.scope, "run", "to_run", "gained", "gained AS to_entry")
-        reach = 1
-        while True:
-            for _ in range(_DOUBLINGS_PER_PASS):
-                unfinished = visits.where("page_limit IS NULL OR through < page_limit")
-                further = unfinished.join(jumps, [*self.scope, "run"]).selectExpr(
-                    *walk,
-                    "page_limit",
-                    "to_run AS run",
-                    "to_entry AS entry",
-                    "through + gained AS through",
-                    f"hops + {reach} AS hops",
-                )
-                visits, jumps, reach = visits.unionByName(further), self._compose(jumps, jumps), 2 * reach
-            earliest = [F.min(name).alias(name) for name in ("through", "hops")]
-            visits = materialize(visits.groupBy(*walk, "page_limit", "run", "entry").agg(*earliest), "visits")
-            if visits.where(f"hops = {reach - 1}").isEmpty():
-                return visits
-            jumps = materialize(jumps, "jumps")
-
-    def _exits(self, how: str) -> DataFrame:
-        """For each run, the run that its last page links into and the pages `gained` by reading that to its end."""
-        targets = self.pages.selectExpr(*self.scope, "url AS next_url", "run AS to_run", "depth AS gained")
-        last_pages = self.pages.where("depth = 1").select(*self.scope, "run", "next_url")
-        linked = last_pages.where("next_url IS NOT NULL").join(targets, [*self.scope, "next_url"], how)
-        if how == "inner":
-            return linked
-        return linked.unionByName(last_pages.where("next_url IS NULL"), allowMissingColumns=True)
+    def _all_visits(self, first_visits: DataFrame, walk: list[str]) -> DataFrame:
+        """Extend each walk's first visit to all of them.
+
+        A visit enters a `run` at depth `entry` after `hops` earlier runs, and leaves it at page `through`.
+        Each level doubles the visits known, until no walk has as many as it could.
+        """
+        visits = first_visits.withColumn("hops", F.expr("0L"))
+        for level in count():
+            wanted_run = "if(through >= page_limit, NULL, to_run)"
+            both = f"run, entry, through, hops, {wanted_run}, to_entry, through + gained, hops + {2**level}"
+            visits = (
+                salted_join(visits, self._jumps(level), self._run_key, visits.columns, "left")
+                .selectExpr(*walk, "page_limit", f"stack(2, {both}) AS (run, entry, through, hops)")
+                .where("run IS NOT NULL")
+                .groupBy(*walk, "page_limit", "run", "entry")
+                .agg(F.min("through").alias("through"), F.min("hops").alias("hops"))
+            )
+            if (level + 1) % _DOUBLINGS_PER_PASS == 0:
+                visits = materialize(visits, "visits")
+                if visits.where(f"hops = {2 ** (level + 1) - 1}").isEmpty():
+                    return visits
+
+    def _jumps(self, level: int) -> DataFrame:
+        """The jumps of 2^level runs. Short chains drop out as the level rises. Later walks reuse these tables."""
+        if level not in self._jumps_by_level:
+            if level == 0:
+                jumps = self._exits().where("to_run IS NOT NULL").drop("next_url")
+            else:
+                jumps = self._compose(self._jumps(level - 1), self._jumps(level - 1))
+            self._jumps_by_level[level] = materialize(jumps, "jumps", lasting=True)
+        return self._jumps_by_level[level]
+
+    def _exits(self) -> DataFrame:
+        """Every run with the `next_url` of its last page and, if that is a known page, the jump to it."""
+        targets = self.pages.selectExpr(
+            *self.scope, "url AS next_url", "run AS to_run", "depth AS to_entry", "depth AS gained"
+        )
+        last_pages = self.pages.where("depth = 1").select(*self._run_key, "next_url")
+        return salted_join(last_pages, targets, [*self.scope, "next_url"], ["run"], "left")
 
     def _compose(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """The jumps that take one of `first` and then one of `second`."""
         halfway = first.selectExpr(*self.scope, "run AS from_run", "to_run AS run", "gained AS gained_first")
         whole = {"run": F.col("from_run"), "gained": F.expr("gained_first + gained")}
-        return halfway.join(second, [*self.scope, "run"]).withColumns(whole).drop("from_run", "gained_first")
+        joined = salted_join(halfway, second, self._run_key, ["from_run"])
+        return joined.withColumns(whole).drop("from_run", "gained_first")
 
 
 def _cut_into_runs(scope: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

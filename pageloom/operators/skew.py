@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageloom.storage import materialize
@@ -24,12 +24,17 @@ def is_broadcastable(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the deployment chose, or else one for each core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into the session's full number of partitions, however few bytes there are.
 
     For rows that each cause much work, which adaptive execution would pack into a few tasks by their size.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_width(df.sparkSession), *keys)
 
 
 def salted_join(
@@ -46,7 +51,7 @@ def salted_join(
     A small `other` is broadcast. Otherwise a hot key is split into as many shares as its size calls for, by
     a hash of `spread_by`, and only its own rows of `other` are repeated. The largest `_MAX_SALTED_KEYS` keys
     are split, which bounds their list; any others join unsplit, with the same result. Pass `key_counts`
-    (the keys and `count`, estimates will do) when computing `rows` a second time would be costly, and
+    (every key with its `count`, or an estimate) when computing `rows` a second time would be costly, and
     `fan_out` when a row may find that many partners, so that tasks are sized by their output.
     """
     if is_broadcastable(other):
@@ -60,7 +65,10 @@ def salted_join(
         .select(*keys, F.expr(f"ceil(count / {rows_per_task}) AS _shares"))
     )
     shares = F.expr("coalesce(_shares, 1)")
-    split = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
+    # A row with a null key has no partner, so it may go to any task.
+    has_no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.when(has_no_key, F.xxhash64(*spread_by)).otherwise(F.pmod(F.xxhash64(*spread_by), shares))
+    split = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
     repeated = other.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     if fan_out > 1:
         split = spread(split, *keys, "_salt")

@@ -16,7 +16,7 @@ from pageloom.operators.typed_records import with_record_id
 from pageloom.sinks import csv_files, json_files
 from pageloom.sinks.exports import ExportRoot
 from pageloom.sources import old_exports
-from pageloom.sources.tables import RECORD_KEY, read_records, read_spread, read_table
+from pageloom.sources.tables import RECORD_KEY, read_distinct_records, read_records, read_spread, read_table
 from pageloom.storage import materialize, scratch_folder, write_table
 
 
@@ -35,7 +35,7 @@ def write_json_records(
 ) -> DataFrame:
     """The landed records after two appends to one JSON Lines folder, with their numbers of leaves."""
     output = output or scratch_folder(spark, "json-records")
-    records, is_earlier = read_records(spark, data_dir), is_before("landed_at", first_append_before)
+    records, is_earlier = read_table(spark, data_dir, "landed_records"), is_before("landed_at", first_append_before)
     for batch in (records.where(is_earlier), records.where(~is_earlier)):
         json_files.append_records(valid_records(distinct_records(batch)), output)
     written = with_record_id(json_files.read_records(spark, output))
@@ -103,4 +103,4 @@ def import_json_exports(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_files.group_pages(valid_records(distinct_records(read_records(spark, data_dir))))
+    return json_files.group_pages(valid_records(read_distinct_records(spark, data_dir)))

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.operators import flatten, nested
-from pageloom.operators.flatten import distinct_records
 from pageloom.operators.typed_records import TRANSACTION_FIELDS, flat_names, with_typed_fields
 from pageloom.sinks.wide_tables import write_inferred_table
-from pageloom.sources.tables import RECORD_KEY, read_records, read_spread
+from pageloom.sources.tables import RECORD_KEY, read_distinct_records, read_records, read_spread
 from pageloom.storage import scratch_folder, write_table
 
 WIDE_PATHS = (
@@ -23,24 +22,23 @@ WIDE_PATHS = (
 def flatten_leaves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every landed record as rows of path, kind and value. Writes invalid records to `quarantine`."""
     output = output or scratch_folder(spark, "leaves")
-    records = read_records(spark, data_dir)
-    distinct_records(flatten.invalid_records(records)).write.parquet(f"{output}/quarantine")
-    return flatten.flatten_leaves(distinct_records(records))
+    flatten.invalid_records(read_records(spark, data_dir)).distinct().write.parquet(f"{output}/quarantine")
+    return flatten.flatten_leaves(read_distinct_records(spark, data_dir))
 
 
 def collapse_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record flattened without array positions."""
-    return flatten.collapse_leaves(distinct_records(read_records(spark, data_dir)))
+    return flatten.collapse_leaves(read_distinct_records(spark, data_dir))
 
 
 def widen_leaves(spark: SparkSession, data_dir: str, paths: Sequence[str] = WIDE_PATHS) -> DataFrame:
     """Every landed record aligned to a fixed list of columns."""
-    return flatten.widen(distinct_records(read_records(spark, data_dir)), paths)
+    return flatten.widen(read_distinct_records(spark, data_dir), paths)
 
 
 def split_array_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level arrays of every landed record as child rows."""
-    return flatten.split_array_rows(distinct_records(read_records(spark, data_dir)))
+    return flatten.split_array_rows(read_distinct_records(spark, data_dir))
 
 
 def path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

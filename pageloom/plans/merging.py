@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from pageloom.functions.dates import is_before
 from pageloom.jobs.transactions import LatestTransactions, RefreshedTransactions
 from pageloom.operators import completeness, versions
-from pageloom.operators.flatten import distinct_records
 from pageloom.operators.pages import PAGE_CALL, fetched_records
-from pageloom.sources.tables import RECORD_KEY, read_records, read_spread, read_table
+from pageloom.sources.tables import RECORD_KEY, read_distinct_records, read_records, read_spread, read_table
 from pageloom.storage import materialize, scratch_folder, write_table
 
 
 def drop_rebuffered_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The landed pages, with those that a retry stored twice marked. Writes `pages` and the repaired `records`."""
     output = output or scratch_folder(spark, "repaired")
-    records = read_records(spark, data_dir)
-    pages = write_table(completeness.find_rebuffered_pages(records), f"{output}/pages")
-    completeness.renumber_pages(distinct_records(records), pages).write.parquet(f"{output}/records")
+    pages = write_table(completeness.find_rebuffered_pages(read_records(spark, data_dir)), f"{output}/pages")
+    completeness.renumber_pages(read_distinct_records(spark, data_dir), pages).write.parquet(f"{output}/records")
     return pages
 
 
@@ -48,7 +46,7 @@ def refresh_date_ranges(
 ) -> DataFrame:
     """The records left when each report replaces the days it asked for: a first load, and then a refresh."""
     table = RefreshedTransactions(spark, output or scratch_folder(spark, "refreshed-transactions"))
-    requests, records = read_table(spark, data_dir, "report_requests"), read_records(spark, data_dir)
+    requests, records = read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "landed_records")
     table.refresh(requests.where(is_before("submitted_at", first_load_before)), records)
     table.refresh(requests, records)
     return table.read().select(*RECORD_KEY, "account_id", "txn_date", "record_id")
@@ -62,4 +60,5 @@ def transaction_history(spark: SparkSession, data_dir: str, output: str | None =
 
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions added, removed or changed between consecutive runs of the same report."""
-    return versions.report_diff(read_table(spark, data_dir, "report_requests"), read_records(spark, data_dir))
+    requests, records = read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "landed_records")
+    return versions.report_diff(requests, records)

@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,6 +28,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: s
         .master(f"local[{cores}]")
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions)
         .config("spark.driver.memory", memory)
         .getOrCreate()
     )

@@ -35,14 +35,6 @@ SCHEMAS = {
         spec_id BIGINT, index_name STRING, table_name STRING, key_columns ARRAY<STRING>, if_not_exists BOOLEAN""",
 }
 
-# The keys of the tables whose rows take far longer to process than to read.
-_ROW_KEYS = {
-    "landed_records": RECORD_KEY,
-    "page_replies": ["request_id", "url", "attempt"],
-    "link_replies": ["url", "attempt"],
-    "export_files": ["file_id"],
-    "typed_transactions": ["txn_id"],
-}
 _SMALL_BYTES_PER_CORE = 2 << 20
 
 
@@ -59,10 +51,15 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SMALL_BYTES_PER_CORE:
-        return table.repartition(cores, *_ROW_KEYS[name])
+        return table.repartition(cores)
     return table
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, copies included."""
     return read_spread(spark, data_dir, "landed_records")
+
+
+def read_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed records, one per key."""
+    return read_table(spark, data_dir, "landed_records").dropDuplicates(RECORD_KEY)

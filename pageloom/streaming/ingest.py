@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom import storage
 from pageloom.commits import CommitLog
-from pageloom.jobs.reports import ReportLanding
+from pageloom.jobs.reports import OUTCOMES, ReportLanding
 from pageloom.sources.service import FEED_PAGES, FEED_POSITIONS, Service, feed_starts
 from pageloom.streaming.job import StreamJob
 
@@ -21,12 +20,12 @@ class RequestStream(StreamJob):
         self.landing = ReportLanding(spark, f"{folder}/landing")
 
     def write(self, batch: DataFrame, folder: str) -> None:
-        requests = storage.write_table(batch.dropDuplicates(["request_id"]), f"{folder}/requests")
-        self.landing.ingest(requests, self.service, run_no=len(self.log.numbers()) + 1)
+        self.landing.ingest(batch.dropDuplicates(["request_id"]), self.service, run_no=len(self.log.numbers()) + 1)
+        self.landing.outcomes().join(self.read(), "request_id", "anti").write.parquet(f"{folder}/status")
 
     def read(self) -> DataFrame:
-        """The status of every request."""
-        return self.landing.outcomes()
+        """The status table, with a row for every request."""
+        return self.log.read("status", OUTCOMES)
 
 
 class FeedStream(StreamJob):

@@ -13,28 +13,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pageloom import storage
 from pageloom.commits import CommitLog
+from pageloom.operators.skew import shuffle_width
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each key, however late its repeats come. Only the keys are kept in state.
+def thin_out(stream: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Within each Arrow batch, keep only the first row of each key by `order`.
 
-    A streaming `dropDuplicates` has no map-side step, so repeats are first thinned out within each Arrow
-    batch. A flood of copies of one row then never piles up in the task that owns its key.
+    Stateful streaming operators have no map-side step. This is one, so that a flood of rows with one key
+    never piles up in the task that owns it.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.table(batch.select(key)).append_column("_row", pa.array(range(len(batch)), pa.int64()))
-            firsts = rows.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
+            rows = pa.table(ordered.select(key)).append_column("_row", pa.array(range(len(batch)), pa.int64()))
+            kept = rows.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield ordered.take(kept["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(firsts, stream.schema)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its repeats come. Only the keys are kept in state."""
+    return thin_out(stream, key).dropDuplicates(list(key))
 
 
 class StreamJob(ABC):
@@ -70,7 +77,7 @@ class StreamJob(ABC):
         """Start the job. `trigger` goes to `DataStreamWriter.trigger`; by default batches run back to back."""
         writer = self.prepare(*streams).writeStream.foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -98,11 +105,12 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, not on the heap, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """For queries started in the block, fill in what the session leaves unset: state on disk, over all cores."""
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": shuffle_width(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -22,7 +22,7 @@ from pageloom.operators.pages import (
     with_page,
 )
 from pageloom.operators.typed_records import with_record_id
-from pageloom.streaming.job import StreamJob, drop_repeats
+from pageloom.streaming.job import StreamJob, drop_repeats, thin_out
 
 _REPLY = "request_id BIGINT, url STRING, attempt INT"
 _RECORDS = f"{_REPLY}, record_pos INT, current_page BIGINT, record_id STRING, record STRING"
@@ -97,10 +97,10 @@ class ReportCompletionStream(StreamJob):
     def prepare(self, open_replies: DataFrame, page_replies: DataFrame) -> DataFrame:
         declared = "struct(attempt, manifest.total_pages AS pages, manifest.total_records AS records) AS declared"
         manifests = with_manifest(open_replies).where("manifest IS NOT NULL").selectExpr("request_id", declared)
+        pages = with_page(page_replies).where("current_page IS NOT NULL").select(*PAGE_REPLY, "current_page", "records")
         gains = (
-            with_page(page_replies)
-            .where("current_page IS NOT NULL")
-            .selectExpr(*PAGE_REPLY, "current_page", "records", f"current_page >> {_PAGES_PER_STATE_LOG2} AS block")
+            thin_out(pages, ["request_id", "current_page"], order=["attempt", "url"])
+            .withColumn("block", F.shiftright("current_page", _PAGES_PER_STATE_LOG2))
             .groupBy("request_id", "block")
             .applyInPandasWithState(_count_pages, _GAINS, _COUNTED_PAGES, "append", GroupStateTimeout.NoTimeout)
         )

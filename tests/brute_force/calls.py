@@ -27,7 +27,9 @@ CALL_KEYS = {"token": ["request_id"], "open": ["request_id"], "page": ["request_
 
 def build_requests(tables):
     for row in tables["report_requests"]:
-        body = {name: row[name].split(",") if name == "includes" else row[name] for name in OPTIONS if row[name] is not None}
+        body = {name: row[name] for name in OPTIONS if row[name] is not None}
+        if "includes" in body:
+            body["includes"] = body["includes"].split(",")
         url = row["api_url"] + ("" if row["lob"] == "all" else "/" + row["lob"])
         yield row["request_id"], url, json.dumps(body, separators=(",", ":"), ensure_ascii=False)
 
@@ -303,7 +305,8 @@ def stream_report_completion(tables):
 
 def stream_call_health(tables):
     def host_and_hour(row):
-        return row["url"].partition("://")[2].split("/")[0], row["received_at"].replace(minute=0, second=0, microsecond=0)
+        host = row["url"].partition("://")[2].split("/")[0]
+        return host, row["received_at"].replace(minute=0, second=0, microsecond=0)
 
     for group, rows in grouped(replies(tables, "page"), host_and_hour).items():
         classes = Counter(None if row["status"] is None else min(row["status"] // 100, 5) for row in rows)
@@ -327,7 +330,7 @@ def retry_yield(tables):
 
 
 def report_call_costs(tables):
-    recorded = [(source, attempts) for source in ("token", "open", "page") for attempts in calls(tables, source).values()]
+    recorded = [(source, rows) for source in ("token", "open", "page") for rows in calls(tables, source).values()]
     for request_id, own in grouped(recorded, lambda call: call[1][0]["request_id"]).items():
         rows = [row for _, attempts in own for row in attempts]
         times, waits = [row["received_at"] for row in rows], [row["elapsed_ms"] for row in rows]

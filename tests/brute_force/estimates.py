@@ -43,7 +43,8 @@ def approx_index_selectivity(tables, rows):
         table = contents[spec["table_name"]]
         places = [transactions.PUBLISHED[spec["table_name"]].index(key) for key in spec["key_columns"]]
         for length in range(1, len(places) + 1):
-            expected[spec["spec_id"], length] = len(table), len({tuple(row[i] for i in places[:length]) for row in table})
+            keys = {tuple(row[place] for place in places[:length]) for row in table}
+            expected[spec["spec_id"], length] = len(table), len(keys)
     assert sorted(row[:2] for row in rows) == sorted(expected)
     for spec_id, length, table_rows, estimate in rows:
         assert table_rows == expected[spec_id, length][0]
@@ -75,7 +76,8 @@ def approx_call_latency(tables, rows):
 
 
 def write_keyed(tables, rows):
-    expected = [transactions.pick(row, "txn_id account_id order_date price.total") for row in tables["typed_transactions"]]
+    columns = "txn_id account_id order_date price.total"
+    expected = [transactions.pick(row, columns) for row in tables["typed_transactions"]]
     assert Counter(row[:4] for row in rows) == Counter(expected)
     files = grouped(sorted((row[4], row[1], row[2] or datetime.date.min) for row in rows), lambda row: row[0])
     assert list(files) == list(range(len(files)))
@@ -86,7 +88,8 @@ def report_size_forecast(tables, rows):
     sizes = Counter(key[0] for key, _, _ in landed(tables))
     sides = grouped(records.landed_requests(tables), lambda run: run["submitted_at"] >= datetime.datetime(2024, 9, 1))
     training = [sizes[run["request_id"]] for run in sides[False]]
-    assert sorted(row[:2] for row in rows) == sorted((run["request_id"], sizes[run["request_id"]]) for run in sides[True])
+    held_out = [(run["request_id"], sizes[run["request_id"]]) for run in sides[True]]
+    assert sorted(row[:2] for row in rows) == sorted(held_out)
     assert all(0 <= predicted < math.inf for *_, predicted in rows)
     if min(len(training), len(rows)) >= 200:
         error = sum(abs(math.log1p(predicted) - math.log1p(actual)) for _, actual, predicted in rows)

@@ -31,7 +31,8 @@ WIDE = """id lob is_active order_date customer_name customer_home_city price_tot
 
 
 def flatten_leaves(tables):
-    return [(*key, path, kind(leaf), spell(leaf)) for key, value, _ in valid(tables) for path, leaf in flat(value).items()]
+    for key, value, _ in valid(tables):
+        yield from ((*key, path, kind(leaf), spell(leaf)) for path, leaf in flat(value).items())
 
 
 def collapse_leaves(tables):
@@ -142,7 +143,8 @@ def infer_column_types(tables):
     total = len(valid(tables))
     for path, leaves in by_path(tables).items():
         filled = [leaf[4:] for leaf in leaves if leaf[5] is not None]
-        yield path, next(name for name, fits in tests.items() if all(fits(*leaf) for leaf in filled)), len(filled) < total
+        column_type = next(name for name, fits in tests.items() if all(fits(*leaf) for leaf in filled))
+        yield path, column_type, len(filled) < total
 
 
 def safe_column_names(tables):
@@ -180,8 +182,8 @@ def infer_nested_schema(tables):
 
 
 def shape_conflicts(tables):
-    ranked = sorted(((-row[2], row[1], row[0]) for row in infer_nested_schema(tables) if row[1] != "null"), reverse=True)
-    usual = {location: name for _, name, location in ranked}
+    ranked = sorted((-row[2], row[1], row[0]) for row in infer_nested_schema(tables) if row[1] != "null")
+    usual = {location: name for _, name, location in reversed(ranked)}
     for key, value, _ in valid(tables):
         for (location, name), nodes in shape(value).items():
             if name not in ("null", usual.get(location)):
@@ -189,7 +191,8 @@ def shape_conflicts(tables):
 
 
 def array_widths(tables):
-    arrays = [(at, len(node), key[0]) for key, value, _ in valid(tables) for at, node in located(value) if type(node) is list]
+    nodes = [(location, node, key[0]) for key, value, _ in valid(tables) for location, node in located(value)]
+    arrays = [(location, len(node), request_id) for location, node, request_id in nodes if type(node) is list]
     for location, found in grouped(arrays, lambda array: array[0]).items():
         lengths = sorted(length for _, length, _ in found)
         holder = min(request_id for _, length, request_id in found if length == lengths[-1])
@@ -266,7 +269,8 @@ def transaction_history(tables):
         by_time = grouped(found, lambda entry: entry[0])
         for number, (start, end) in enumerate(zip(by_time, [*list(by_time)[1:], None]), 1):
             seen = by_time[start]
-            yield record_id, number, start, end, len(seen), min(row["landed_at"] for *_, row in seen), price(seen[-1][2])
+            first_landed_at = min(row["landed_at"] for *_, row in seen)
+            yield record_id, number, start, end, len(seen), first_landed_at, price(seen[-1][2])
 
 
 def landed_requests(tables):

@@ -5,7 +5,8 @@ from tests.brute_force.common import date, field, grouped
 
 SCALAR_TYPES = {"txn_id": "bigint", "account_id": "bigint", "is_active": "boolean", "seq": "int"}
 SCALAR_TYPES |= dict.fromkeys(calls.DATE_TYPES, "date") | dict.fromkeys(("total", "tax", "amount"), "decimal(14,2)")
-SECTIONS = "customer.name customer.segment customer.home.city customer.home.country price.total price.tax price.currency"
+SECTIONS = """customer.name customer.segment customer.home.city customer.home.country
+    price.total price.tax price.currency"""
 PUBLISHED = {
     "txn_flat": ["txn_id", "account_id", "lob", "is_active", "order_date", "customer_name", "price_total"],
     "txn_charges": ["txn_id", "charge_pos", "code", "amount"],
@@ -57,10 +58,11 @@ def serve_requests(tables):
 
 
 def flatten_typed_columns(tables):
-    rows = [
-        row | {"custom": dict(row["custom"] or ())} | {name: dict(enumerate(row[name] or ())) for name in ("charges", "tags")}
-        for row in tables["typed_transactions"]
-    ]
+    def all_dicts(row):
+        lists = {name: dict(enumerate(row[name] or ())) for name in ("charges", "tags")}
+        return row | lists | {"custom": dict(row["custom"] or ())}
+
+    rows = list(map(all_dicts, tables["typed_transactions"]))
     fixed = f"txn_id account_id lob is_active {' '.join(calls.DATE_TYPES)} note {SECTIONS}"
     paths = {tuple(path.split(".")) for path in fixed.split()}
     paths |= {("charges", pos, name) for row in rows for pos in row["charges"] for name in ("seq", "code", "amount")}
@@ -73,17 +75,23 @@ def flatten_typed_columns(tables):
 
 def write_typed_json(tables):
     for row in tables["typed_transactions"]:
-        yield *pick(row, "txn_id order_date customer.name price.total note"), *map(size, pick(row, "charges tags custom"))
+        sizes = map(size, pick(row, "charges tags custom"))
+        yield *pick(row, "txn_id order_date customer.name price.total note"), *sizes
 
 
 def publish_with_single_index(tables):
-    return [pick(row, "txn_id account_id order_date customer.name price.total note") for row in tables["typed_transactions"]]
+    for row in tables["typed_transactions"]:
+        yield pick(row, "txn_id account_id order_date customer.name price.total note")
 
 
 def published(tables):
     rows = tables["typed_transactions"]
     flat = [pick(row, "txn_id account_id lob is_active order_date customer.name price.total") for row in rows]
-    charges = [(row["txn_id"], pos, *pick(c, "code amount")) for row in rows for pos, c in enumerate(row["charges"] or ())]
+    charges = [
+        (row["txn_id"], pos, *pick(charge, "code amount"))
+        for row in rows
+        for pos, charge in enumerate(row["charges"] or ())
+    ]
     return {"txn_flat": flat, "txn_charges": charges}
 
 

@@ -41,9 +41,10 @@ def run_plans(request, spark, data_dir):
         df = plans[name](spark, data_dir)
         return df.columns, rows_of(df)
 
-    own_tests = (item for item in request.session.items if item.module is request.module and "plan" in item.fixturenames)
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["plan"] for test in own_tests if "plan" in test.fixturenames)
     with ThreadPoolExecutor(4, initializer=SparkSession.builder.getOrCreate) as pool:
-        return {name: pool.submit(run, name) for name in dict.fromkeys(t.callspec.params["plan"] for t in own_tests)}
+        return {name: pool.submit(run, name) for name in names}
 
 
 def plan_text(df):
@@ -61,7 +62,10 @@ def assert_same_rows(actual, expected):
             cell = SameJson(json.loads(cell))
         return f"{cell:.12g}" if isinstance(cell, float) else repr(cell)
 
-    got, wanted = (Counter(tuple(comparable(*cell) for cell in enumerate(row)) for row in rows) for rows in (actual, expected))
+    def bag(rows):
+        return Counter(tuple(comparable(*cell) for cell in enumerate(row)) for row in rows)
+
+    got, wanted = bag(actual), bag(expected)
     surplus, missing = sorted(got - wanted), sorted(wanted - got)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 

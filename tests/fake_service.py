@@ -43,7 +43,7 @@ def three_page_report():
 
 
 class Script:
-    """Each URL gives its replies in turn within a task, and then keeps giving the last. Calls are logged to `folder`."""
+    """Each URL gives its replies in turn within a task, and then repeats the last. Calls are logged to `folder`."""
 
     def __init__(self, folder, replies):
         self.folder, self.replies = Path(folder), replies

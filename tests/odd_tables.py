@@ -15,7 +15,8 @@ from pageloom.sources.tables import SCHEMAS
 API = "https://reports.invalid/v1"
 NOON = datetime.datetime(2024, 3, 10, 12)
 
-ODD_TEXTS = ["", " x ", 'say "hi", Zoë', 'end" ', "a\\", '\\" b', "1\r\n2\n3\r", "#1", "[7]", "true", "12", "🧳\u2028", "\t"]
+ODD_TEXTS = ["", " x ", 'say "hi", Zoë', 'end" ', "a\\", '\\" b', "1\r\n2\n3\r"]
+ODD_TEXTS += ["#1", "[7]", "true", "12", "🧳\u2028", "\t"]
 ODD_JSON = [
     '{"id":1,"who":{"name":"Zoë","home":{"city":"Köln"}}}',
     '{"legs":[{"to":"AMS","gate":"B"},{"to":"LIS","seat":null}]}',
@@ -41,6 +42,9 @@ NOT_JSON = [
 ]
 ODD_DATES = ["2024-02-30", "17/03/2024", "", "2024-3-1", "2024-03-01\n", "0000-01-01", " 2024-03-01", "２０２４-03-01"]
 ODD_TIMES = ["yesterday", "2024-03-01T24:00:00Z", "2024-02-30T01:00:00Z", "2024-03-01T10:11:12", 5, None]
+ODD_TOTALS = [19.125, -0.005, 1.005, 1e3, "12.5", 999999999999.995, 10**20, None, [1]]
+ODD_DATE_TYPES = ["", "ORDER_DATE", "invoice_date"]
+TARGETS = ["out/", "desk\\", "out/a.csv", "../é %2F"]
 LINK_FORMS = [
     '<{}>; rel="next"',
     '<https://feed.invalid/0>; rel="prev", <{}> ; title="a, b; rel=prev" ;rel = next',
@@ -101,12 +105,13 @@ class _Maker(random.Random):
 
     def moment(self):
         month = self.choice([1, 3, 3, 6, 7, 8, 9, 12, 12])
-        return datetime.datetime(2024, month, self.choice([1, 9, 10]), 2, self.choice([0, 59]), 0, self.choice([0, 999_000]))
+        day, minute, microsecond = self.choice([1, 9, 10]), self.choice([0, 59]), self.choice([0, 999_000])
+        return datetime.datetime(2024, month, day, 2, minute, 0, microsecond)
 
     def record(self):
         if self.random() < 0.2:
             return self.choice(ODD_JSON)
-        total = self.mostly(self.choice([12.5, 7]), 19.125, -0.005, 1.005, 1e3, "12.5", 999999999999.995, 10**20, None, [1])
+        total = self.mostly(self.choice([12.5, 7]), *ODD_TOTALS)
         record = {
             "id": self.mostly(self.choice("ABCDEFGHIJ") + self.choice("123"), "PENDING", "", "12", 12, None),
             "lob": self.mostly("air", "", "Air", None, True),
@@ -126,20 +131,21 @@ class _Maker(random.Random):
         rows = []
         for request_id in range(1, 101):
             start = self.day()
+            end = start + datetime.timedelta(self.choice([-1, 0, 2, 6, 25]))
             options = {
                 "account_id": self.mostly(1, 2, 3, share=0.6),
                 "start_date": self.mostly(str(start), *ODD_DATES, "1999-01-01"),
-                "end_date": self.mostly(str(start + datetime.timedelta(self.choice([-1, 0, 2, 6, 25]))), "", "2030-12-31"),
+                "end_date": self.mostly(str(end), "", "2030-12-31"),
                 "lob": self.mostly(self.choice(["all", "air"]), "ALL", "hotel ", "", 'a/"b'),
                 "includes": self.choice([None, "customer,charges", "customer, charges", "", "charges,"]),
                 "locale": self.choice([None, "", "fr_\tFé\\"]),
-                "date_type": self.mostly(self.choice([None, "order_date", "service_date"]), "", "ORDER_DATE", "invoice_date"),
+                "date_type": self.mostly(self.choice([None, "order_date", "service_date"]), *ODD_DATE_TYPES),
                 "active_records_only": self.choice([None, "TRUE", "false", "yes", " true"]),
             }
             output = {
                 "submitted_at": self.moment(),
                 "response_format": self.choice(["csv", "CSV", "Csv", "json", "JSON", " csv", "xml", None]),
-                "target_path": self.mostly(self.choice(["out/", "desk\\", "out/a.csv", "../é %2F"]), None, "", "gone/", "x" * 300),
+                "target_path": self.mostly(self.choice(TARGETS), None, "", "gone/", "x" * 300),
                 "file_name": self.mostly("tx", None, "", "relevé *"),
             }
             earlier = self.choice(rows[-4:]) if rows and self.random() < 0.4 else {}
@@ -148,14 +154,15 @@ class _Maker(random.Random):
 
     def landed_records(self):
         pool = [self.record() for _ in range(150)]
-        pages = {(900, 1): ODD_JSON, (900, 2): NOT_JSON, (900, 70_000): ["{}"], (61, 1): ["{}", "[]"], (62, 1): ["null", "7"]}
+        pages = {(900, 1): ODD_JSON, (900, 2): NOT_JSON, (900, 70_000): ["{}"]}
+        pages |= {(61, 1): ["{}", "[]"], (62, 1): ["null", "7"]}
         for request_id in range(1, 61):
             page = []
             for page_seq in sorted(self.sample([1, 2, 3, 4, 5, 201], self.randint(1, 5))):
                 fresh = [self.mostly(self.choice(pool), *NOT_JSON, share=0.93) for _ in range(self.randint(1, 5))]
                 page = pages[request_id, page_seq] = self.mostly(fresh, page, page[:-1], page[::-1], share=0.6) or fresh
         return [
-            {"request_id": request_id, "page_seq": page_seq, "record_pos": 2 * pos, "landed_at": self.moment(), "record": text}
+            dict(request_id=request_id, page_seq=page_seq, record_pos=2 * pos, landed_at=self.moment(), record=text)
             for (request_id, page_seq), texts in pages.items()
             for pos, text in enumerate(texts)
         ]
@@ -171,10 +178,11 @@ class _Maker(random.Random):
 
     def report_replies(self):
         tokens, openings, pages = [], [], []
-        not_pages = [page_body([], "1", 1), page_body([], 1.0, 1), page_body([], 2**63, 1), '{"transactions":"[]"}', "[]"]
+        not_pages = [page_body([], current, 1) for current in ("1", 1.0, 2**63)] + ['{"transactions":"[]"}', "[]"]
         for request_id in range(15, 104):
             call, count = {"request_id": request_id}, self.choice([1, 1, 2, 3, 4, 9])
-            urls = [self.mostly(f"{API}/p?n={n}", f"HTTPS://Other.invalid:8/{n}", f"/p{n}", share=0.95) for n in range(count)]
+            prefixes = f"{API}/p?n=", "HTTPS://Other.invalid:8/", "/p"
+            urls = [f"{self.mostly(*prefixes, share=0.95)}{number}" for number in range(count)]
             contents = [[self.record() for _ in range(self.choice([0, 1, 3]))] for _ in urls]
             total = self.mostly(count, 0, count + 2, 2**63 - 1)
             manifest = manifest_body(total, sum(map(len, contents)), next=self.mostly(urls[0], None, 5), last=urls[-1])
@@ -211,6 +219,12 @@ class _Maker(random.Random):
         def text():
             return maybe(self.choice(ODD_TEXTS))
 
+        def charge(seq):
+            return maybe({"seq": seq, "code": text(), "amount": amount()})
+
+        def custom():
+            return maybe([(key, text()) for key in self.sample(keys, self.randrange(3))])
+
         keys = ["Project", "project", "project__2", "dept.code", "部署", "", "a`b", "${x}"]
         return [
             {
@@ -221,9 +235,9 @@ class _Maker(random.Random):
                 **{name: maybe(self.day(60)) for name in ("order_date", "service_date", "invoice_date")},
                 "customer": maybe({"name": text(), "home": maybe({"city": text()})}),
                 "price": maybe({"total": amount(), "tax": amount(), "currency": text()}),
-                "charges": maybe([maybe({"seq": n, "code": text(), "amount": amount()}) for n in range(self.choice([0, 1, 11]))]),
+                "charges": maybe([charge(seq) for seq in range(self.choice([0, 1, 11]))]),
                 "tags": maybe([text() for _ in range(self.randrange(3))]),
-                "custom": maybe([(key, text()) for key in self.sample(keys, self.randrange(3))] + [("unset", None)] * (number == 5)),
+                "custom": [("unset", None)] if number == 5 else custom(),
                 "note": "long é" * 6_000 if number == 3 else text(),
             }
             for number in range(120)
@@ -232,7 +246,8 @@ class _Maker(random.Random):
 
 def _export_files():
     document = "[\n [" + ",\n  ".join(ODD_JSON) + "],\n [],\n [null]\n]"
-    json_files = [document, document + document, f"[] \n{document}\n", document + document[:-9], "[[1]][2][[3]]", "[[1]][[NaN]]"]
+    json_files = [document, document + document, f"[] \n{document}\n", document + document[:-9]]
+    json_files += ["[[1]][2][[3]]", "[[1]][[NaN]]"]
     csv_files = [
         ',"a,b","q""",Note\r\n1,"x\r\ny","""",True\r\n,"", x ,\\\r\n1,2\r\n\r\na"b,c\rd,"e"f,"cut\r\n',
         'only\n""\n\nlast',

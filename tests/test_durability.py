@@ -135,7 +135,8 @@ def test_an_evolving_table_keeps_its_column_names(spark, tmp_path):
     for request_id, record in enumerate([{"note": "first"}, {"Note": "second", "note": "again"}]):
         landed(spark, request_id, record).write.mode("append").parquet(f"{tmp_path}/in")
         job.catch_up(spark.readStream.schema(SCHEMAS["landed_records"]).parquet(f"{tmp_path}/in"))
-    assert sorted(rows_of(job.read().select("request_id", "note", "note__2"))) == [(0, "first", None), (1, "again", "second")]
+    notes = job.read().select("request_id", "note", "note__2")
+    assert sorted(rows_of(notes)) == [(0, "first", None), (1, "again", "second")]
 
 
 def test_a_feed_stream_stops_mid_chain_and_fetches_each_page_once(spark, tmp_path):

@@ -54,7 +54,8 @@ def test_a_load_whose_rows_were_doubled_is_done_again(database, people, monkeypa
 
 def test_every_connection_is_closed(database, people):
     publish(database, {"closing": people}, [IndexSpec("id", "closing", ["id"])])
-    assert database.spark.read.jdbc(database.url, "SYSCS_DIAG.TRANSACTION_TABLE").where("TYPE = 'UserTransaction'").count() == 1
+    open_now = database.spark.read.jdbc(database.url, "SYSCS_DIAG.TRANSACTION_TABLE")
+    assert open_now.where("TYPE = 'UserTransaction'").count() == 1
 
 
 def test_settings_are_passed_through_and_never_printed(spark):

@@ -40,10 +40,8 @@ TRACED = [
 
 _TEXTS = st.text('a_ "\\[]{},1é🧳\n', max_size=4)
 _SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | _TEXTS
-VALUES = st.recursive(
-    _SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("ab") | _TEXTS, inner, max_size=3)
-)
-in_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+_KEYS = st.sampled_from("ab") | _TEXTS
+VALUES = st.recursive(_SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_KEYS, inner, max_size=3))
 
 
 def frame(spark, texts):
@@ -71,8 +69,8 @@ def test_very_deep_records_are_valid_and_flatten(spark):
 
 
 def test_a_page_too_deep_to_unnest_is_rejected_instead_of_losing_its_records(spark):
-    replies = frame(spark, [page_body([nested(depth)], 1, 1) for depth in (990, 2_000)]).selectExpr("200 status", "record body")
-    parsed = parse_report_pages(replies)
+    bodies = frame(spark, [page_body([nested(depth)], 1, 1) for depth in (990, 2_000)])
+    parsed = parse_report_pages(bodies.selectExpr("200 AS status", "record AS body"))
     assert rows_of(parsed.select("error", "records")) == [(None, 1), ("bad_envelope", None)]
     assert rows_of(parsed.where("error IS NULL").select(page_items())) == [([nested(990)],)]
 
@@ -95,16 +93,19 @@ def test_spark_and_python_agree_on_every_one_character_damage(spark):
     assert_same_rows(rows_of(found), expected)
 
 
-@in_batches
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(values=st.lists(VALUES, min_size=40, max_size=40), escaped=st.booleans())
 def test_any_value_flattens_reads_and_unnests(spark, values, escaped):
     records = frame(spark, [json.dumps(value, ensure_ascii=escaped) for value in values])
-    leaves = [(n, path, kind(leaf), spell(leaf)) for n, value in enumerate(values) for path, leaf in flat(value).items()]
+    leaves = [(n, path, kind(leaf), spell(leaf)) for n, v in enumerate(values) for path, leaf in flat(v).items()]
     assert_same_rows(rows_of(flatten_leaves(records, ["n"])), leaves)
 
     parsed = records.withColumn("fields", J.read("record", J.shape_of(["a", "b.a"])))
     read = parsed.select("n", J.as_string("fields.a"), J.as_boolean("fields.a"), J.as_string("fields.b.a"))
-    wanted = [(n, field(v, "a", of=str), field(v, "a", of=bool), field(v, "b", "a", of=str)) for n, v in enumerate(values)]
+    wanted = [
+        (n, field(value, "a", of=str), field(value, "a", of=bool), field(value, "b", "a", of=str))
+        for n, value in enumerate(values)
+    ]
     assert_same_rows(rows_of(read), wanted)
 
     items = frame(spark, [json.dumps(values, ensure_ascii=escaped)]).select(F.posexplode(J.elements("record")))

@@ -32,7 +32,8 @@ def twins(spark, tmp_path_factory):
     rows = odd_rows(seed=5)
     for reply in {id(row): row for row in rows["open_replies"] + rows["page_replies"]}.values():
         own = f"https://reports.invalid/{reply['request_id']}/"
-        reply |= {"url": own + reply.get("url", ""), "body": (reply.get("body") or "").replace('"href": "', f'"href": "{own}')}
+        reply["url"] = own + reply.get("url", "")
+        reply["body"] = (reply.get("body") or "").replace('"href": "', f'"href": "{own}')
     ids = range(1, 101)
     rows["report_requests"] = [request(n, api_url=f"https://reports.invalid/{n}/") for n in ids]
     rows["token_replies"] = [{"request_id": n, "attempt": 1, "received_at": NOON, **grant()._asdict()} for n in ids]
@@ -60,7 +61,8 @@ def test_sign_ins_openings_and_report_walks_agree(twins):
 
 def test_single_fetches_agree(twins):
     live, recorded, table = twins
-    page_calls, urls = table("page_replies").select("request_id", "url").distinct(), table("link_replies").select("url").distinct()
+    page_calls = table("page_replies").select("request_id", "url").distinct()
+    urls = table("link_replies").select("url").distinct()
     assert_same(live.fetch_pages(page_calls), recorded.fetch_pages(page_calls))
     settled = "outcome != 'unreachable'"
     assert_same(live.fetch_link_pages(urls).where(settled), recorded.fetch_link_pages(urls).where(settled))
@@ -68,23 +70,27 @@ def test_single_fetches_agree(twins):
 
 def test_feed_walks_agree(spark, twins, tmp_path):
     _, recorded, table = twins
-    settled = {row[0]: [Reply(row[4], row[6], row[5])] for row in calls.fetch_link_pages(load_tables(recorded.data_dir))}
+    fetched = calls.fetch_link_pages(load_tables(recorded.data_dir))
+    settled = {url: [Reply(status, body, link_header)] for url, *_, status, link_header, body in fetched}
     live, starts = LiveService(Script(tmp_path, settled).connection()), feed_starts(table("link_feeds"))
     paused = starts.selectExpr("*", "2L AS page_limit")
     first = live.walk_feeds(paused)
     rest = first.positions.where("ending IS NULL"), first.pages
-    for ours, theirs in zip((*first, *live.walk_feeds(*rest)), (*recorded.walk_feeds(paused), *recorded.walk_feeds(*rest))):
+    for ours, theirs in zip(first + live.walk_feeds(*rest), recorded.walk_feeds(paused) + recorded.walk_feeds(*rest)):
         assert_same(ours, theirs)
 
 
 def test_export_calls_once_skips_bad_targets_and_stores_no_secret(spark, tmp_path):
     script = Script(tmp_path, three_page_report())
-    requests = [request(1, target_path="out/a", response_format="CSV", includes="a, b"), request(2, target_path="gone/")]
-    data_dir = write_tables(tmp_path, report_requests=requests)
+    sound = request(1, target_path="out/a", response_format="CSV", includes="a, b")
+    data_dir = write_tables(tmp_path, report_requests=[sound, request(2, target_path="gone/")])
     inputs = [read_table(spark, data_dir, name) for name in ("report_requests", "export_folders")]
     for _ in range(2):
         outcomes = export_reports(*inputs, LiveService(script.connection()), f"{tmp_path}/root")
-        assert sorted(rows_of(outcomes)) == [(1, "complete", 3, 3, "csv", "out/a.csv"), (2, "bad_target", 0, 0, "json", None)]
+        assert sorted(rows_of(outcomes)) == [
+            (1, "complete", 3, 3, "csv", "out/a.csv"),
+            (2, "bad_target", 0, 0, "json", None),
+        ]
 
     (opening,) = [call for call in script.calls() if call.url == API]
     assert json.loads(opening.body) == {"start_date": "2024-04-01", "end_date": "2024-04-30", "includes": ["a", " b"]}
@@ -112,9 +118,11 @@ def test_report_format(spark, tmp_path):
     register_formats(spark, Script(tmp_path, replies).connection())
 
     def read(*lobs, **options):
-        return spark.read.format("rest_report").load(each=json.dumps([{"lob": lob} for lob in lobs]), **REPORT, **options)
+        each = json.dumps([{"lob": lob} for lob in lobs])
+        return spark.read.format("rest_report").load(each=each, **REPORT, **options)
 
-    assert rows_of(read("rail", "all").select("request_id", "page_seq", "body")) == [(2, n, page(n).body) for n in (1, 2, 3)]
+    pages = read("rail", "all").select("request_id", "page_seq", "body")
+    assert rows_of(pages) == [(2, n, page(n).body) for n in (1, 2, 3)]
     assert read("car", "all", on_error="stop").count() == 3
     with pytest.raises(Exception, match="ended 'refused'"):
         read("car").collect()

@@ -16,7 +16,9 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(tables, "_SMALL_BYTES_PER_CORE", 0)
 
 
-@pytest.mark.parametrize("operator", [flatten.flatten_leaves, flatten.collapse_leaves, lambda df: flatten.widen(df, ["id"])])
+@pytest.mark.parametrize(
+    "operator", [flatten.flatten_leaves, flatten.collapse_leaves, lambda df: flatten.widen(df, ["id"])]
+)
 def test_flattening_is_one_arrow_call_and_no_shuffle(spark, odd_dir, operator):
     plan = plan_text(operator(read_spread(spark, odd_dir, "landed_records")))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

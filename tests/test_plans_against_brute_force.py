@@ -18,7 +18,8 @@ def outcome(request, spark, odd_dir, tmp_path_factory):
     elif request.param == "sf0.01":
         data_dir = f"{request.getfixturevalue('sample_data')}/sf0.01"
     else:
-        data_dir = write_tables(tmp_path_factory.mktemp("tables"), **{} if request.param == "empty" else odd_rows(seed=2))
+        rows = {} if request.param == "empty" else odd_rows(seed=2)
+        data_dir = write_tables(tmp_path_factory.mktemp("tables"), **rows)
     settings = OTHER_SETTINGS if "other settings" in request.param else {}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():

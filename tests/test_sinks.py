@@ -14,7 +14,14 @@ from pageloom.sources.tables import read_table
 from pageloom.storage import small_frame
 from tests.checking import assert_same_rows, plan_text, rows_of
 
-RECORDS = ['{"id":1,"note":"say \\"hi\\", Zoë","tags":["a","b"]}', '{"id":2,"note":null}', '{"id":3,"Z":" x ","note":""}', "{}"]
+RECORDS = [
+    '{"id":1,"note":"say \\"hi\\", Zoë","tags":["a","b"]}',
+    '{"id":2,"note":null}',
+    '{"id":3,"Z":" x ","note":""}',
+    "{}",
+]
+RUNS = "request_id BIGINT, submitted_at TIMESTAMP_NTZ, export_path STRING, export_format STRING"
+PAGES = "request_id BIGINT, page_seq BIGINT, records BIGINT, page_json STRING"
 
 
 def records(spark, texts):
@@ -72,14 +79,8 @@ def test_typed_json_loses_nothing(spark, odd_dir, tmp_path):
 
 def export(exports, request_id, day, path, *pages):
     run = (request_id, datetime.datetime(2024, 1, day), path, path.rpartition(".")[2])
-    exports.export(
-        small_frame(exports.spark, [run], "request_id LONG, submitted_at TIMESTAMP_NTZ, export_path STRING, export_format STRING"),
-        small_frame(
-            exports.spark,
-            [(request_id, seq, len(page), json.dumps(page)) for seq, page in enumerate(pages, 1)],
-            "request_id LONG, page_seq LONG, records LONG, page_json STRING",
-        ),
-    )
+    rows = [(request_id, seq, len(page), json.dumps(page)) for seq, page in enumerate(pages, 1)]
+    exports.export(small_frame(exports.spark, [run], RUNS), small_frame(exports.spark, rows, PAGES))
 
 
 def current(exports):
@@ -93,7 +94,8 @@ def test_the_last_csv_run_replaces_the_others_whatever_order_they_come_in(spark,
     export(exports, 3, 2, "../t.csv", [{"late": 1}])
     export(exports, 4, 4, "../t.csv", [])
     assert current(exports) == ['a,b\n"1\n2",\n,\n', "a,b\n,é\n"]
-    assert sorted(rows_of(exports.read_lines().select("row_no", "line"))) == list(enumerate(["a,b", '"1\n2",', ",", ",é"]))
+    lines = exports.read_lines().select("row_no", "line")
+    assert sorted(rows_of(lines)) == list(enumerate(["a,b", '"1\n2",', ",", ",é"]))
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
 
 
@@ -132,6 +134,6 @@ def test_few_keys_are_pushed_into_the_scan_and_many_are_joined(spark, tmp_path,
 def test_inferred_table_has_types_and_names_that_never_clash(spark, tmp_path):
     texts = ['{"A":1,"a":"2024-03-01","request id":true,"9":1.5}', '{"9":2,"t":"2024-03-01T10:11:12Z"}', "cut {"]
     table = write_inferred_table(records(spark, texts), f"{tmp_path}/wide")
-    expected = [("c9", "double"), ("a", "bigint"), ("a__2", "date"), ("request_id__2", "boolean"), ("t", "timestamp_ntz")]
-    assert table.dtypes[3:] == expected
+    expected = {"c9": "double", "a": "bigint", "a__2": "date", "request_id__2": "boolean", "t": "timestamp_ntz"}
+    assert table.dtypes[3:] == list(expected.items())
     assert rows_of(spark.read.parquet(f"{tmp_path}/wide/quarantine").select("record")) == [("cut {",)]

@@ -29,7 +29,8 @@ def lopsided(spark):
 def test_salted_join_equals_a_plain_join(spark, lopsided, monkeypatch, how):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
     other = spark.range(60).selectExpr("id % 30 AS key", "id AS label")
-    assert_same_rows(rows_of(skew.salted_join(lopsided, other, ["key"], ["id"], how)), rows_of(lopsided.join(other, "key", how)))
+    salted = skew.salted_join(lopsided, other, ["key"], ["id"], how)
+    assert_same_rows(rows_of(salted), rows_of(lopsided.join(other, "key", how)))
 
 
 def test_salted_join_spreads_a_hot_key(spark, lopsided, monkeypatch):
@@ -42,7 +43,8 @@ def test_salted_join_spreads_a_hot_key(spark, lopsided, monkeypatch):
 def test_salted_join_broadcasts_only_what_is_small(spark, lopsided, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
     for rows, salted in [(10, False), (10_000, True)]:
-        assert ("_salt" in plan_text(skew.salted_join(lopsided, spark.range(rows).toDF("key"), ["key"], ["id"]))) == salted
+        joined = skew.salted_join(lopsided, spark.range(rows).toDF("key"), ["key"], ["id"])
+        assert ("_salt" in plan_text(joined)) == salted
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -73,7 +75,10 @@ def test_chains_across_partitions_in_helpful_and_in_random_order(spark, near):
     assert_same_rows(rows_of(chains.reachable(starts).select("url")), {row[2:] for row in expected})
 
     del walks["unknown"]
-    ends = [(url, end, *((None, None) if end == "cycle" else (list(read)[-1], len(read)))) for url, (end, read) in walks.items()]
+    ends = [
+        (url, ending, None, None) if ending == "cycle" else (url, ending, list(read)[-1], len(read))
+        for url, (ending, read) in walks.items()
+    ]
     assert_same_rows(rows_of(chains.ends()), ends)
 
 
