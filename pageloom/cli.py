@@ -55,6 +55,13 @@ def _plan_parameters(options: argparse.Namespace) -> dict:
     return parameters
 
 
+def _setting(text: str) -> dict:
+    try:
+        return tomllib.loads(text)
+    except tomllib.TOMLDecodeError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE in TOML; text needs quotes") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pageloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -67,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--connection", type=Path, help="call the live service, with the settings in this TOML file")
     run.add_argument(
         "--set",
-        type=tomllib.loads,
+        type=_setting,
         action="append",
         default=[],
         metavar="NAME=VALUE",

@@ -61,7 +61,7 @@ class CommitLog:
 
 
 class MergedTable:
-    """A keyed table that is updated at the cost of the change, not of the table.
+    """A keyed table that is updated without being rewritten.
 
     An update stores only its own rows, and reading folds them into the earlier ones with `merge`, an
     aggregation whose output has the shape of its input. Every `compact_every` updates, the folded table

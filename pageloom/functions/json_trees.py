@@ -156,7 +156,7 @@ def page_as_csv(page: Column | str, header: Column | str) -> Column:
         places = {path: place for place, path in enumerate(json.loads(header_json))}
         return "\n".join(row(record, places) for record in records)
 
-    return _for_each_record(visit, _TEXT, page, header)
+    return F.coalesce(_for_each_record(visit, _TEXT, page, header), F.raise_error("a page could not be decoded"))
 
 
 def reject_constant(name: str) -> None:

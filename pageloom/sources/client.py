@@ -120,7 +120,7 @@ class Client:
         settings = self._connection
         if not (settings.auth_url and settings.client_id and settings.client_secret_env):
             raise ValueError("signing in needs auth_url, client_id and client_secret_env")
-        login = base64.b64encode(f"{settings.client_id}:{os.environ[settings.client_secret_env]}".encode()).decode()
+        login = base64.b64encode(f"{settings.client_id}:{_secret(settings.client_secret_env)}".encode()).decode()
         form = urlencode({"grant_type": "client_credentials", "client_id": settings.client_id})
         call = Call("POST", settings.auth_url, {**FORM_HEADERS, "Authorization": f"Basic {login}"}, form)
         settled = self._with_retries(call, lambda grant: _at(grant, str, "access_token") is not None)
@@ -141,7 +141,7 @@ class Client:
         settings = self._connection
         headers = dict(settings.headers)
         if settings.bearer_token_env:
-            headers["Authorization"] = f"Bearer {os.environ[settings.bearer_token_env]}"
+            headers["Authorization"] = f"Bearer {_secret(settings.bearer_token_env)}"
         call = Call("GET", url, headers if _same_origin(url, home) else {})
         for attempt, reply in self._attempts(call, settings.max_resets, settings.reset_wait_seconds):
             if reply.status is not None or reply.raises != "connection":
@@ -187,6 +187,12 @@ def header_next_link(link_header: str | None) -> str | None:
     return bracketed[-1][1:-1] if bracketed else None
 
 
+def _secret(variable: str) -> str:
+    if variable not in os.environ:
+        raise LookupError(f"the environment variable {variable} is not set on this executor")
+    return os.environ[variable]
+
+
 def _decode(reply: Reply) -> Any:
     if reply.status is None or reply.status >= 400:
         return _INVALID

@@ -85,7 +85,7 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def backfill(self, *tables: DataFrame, batches: int = 3) -> DataFrame:
-        """Stream stored tables through a new job, and return its result.
+        """Stream stored tables through the job, and return its result. Calling it again finishes a broken run.
 
         Every row is dealt into one of `batches` deliveries. The job is stopped after each and restarted from
         its checkpoint for the next, like a job on a schedule, and later deliveries hold earlier times too.
@@ -93,8 +93,10 @@ class StreamJob(ABC):
         inboxes = [f"{self.folder}/_inbox/{place}" for place in range(len(tables))]
         streams = []
         for table, inbox in zip(tables, inboxes):
-            dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
-            dealt.write.partitionBy("delivery").parquet(f"{inbox}/waiting")
+            if not storage.exists(self.spark, f"{inbox}/waiting"):
+                dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
+                with storage.staged(self.spark, f"{inbox}/waiting") as waiting:
+                    dealt.write.partitionBy("delivery").parquet(waiting)
             streams.append(self.spark.readStream.schema(table.schema).parquet(f"{inbox}/arrived-*"))
         for number in range(batches):
             for inbox in inboxes:

@@ -130,6 +130,16 @@ def test_a_batch_replayed_after_its_commit_adds_nothing_and_still_reaches_the_st
     assert "RocksDB" in (tmp_path / "job/_checkpoint/offsets/0").read_text()
 
 
+def test_a_broken_backfill_is_finished_by_running_it_again(spark, tmp_path, stop_before_commit):
+    records = landed(spark, 1, *({"id": str(number)} for number in range(6))).coalesce(1)
+    job = FlatCsvStream(spark, str(tmp_path), ["id"])
+    stop_before_commit(1)
+    with pytest.raises(Exception, match="stopped before the commit"):
+        job.backfill(records, batches=2)
+    assert job.read().count() == 3
+    assert sorted(row.id for row in job.backfill(records, batches=2).collect()) == list("012345")
+
+
 def test_an_evolving_table_keeps_its_column_names(spark, tmp_path):
     job = EvolvingTable(spark, f"{tmp_path}/job")
     for request_id, record in enumerate([{"note": "first"}, {"Note": "second", "note": "again"}]):
