@@ -28,10 +28,17 @@ class CommitLog:
     def folder(self, number: int) -> str:
         return f"{self.root}/commit-{number:09d}"
 
-    def numbers(self, table: str = "*") -> list[int]:
-        """The ascending numbers of the commits that hold `table`."""
-        paths = storage.find(self.spark, self.root, f"commit-*/{table}")
-        return sorted({int(path.split("/")[-2].removeprefix("commit-")) for path in paths})
+    def numbers(self, table: str | None = None) -> list[int]:
+        """The ascending numbers of all commits, or of those that hold `table`."""
+        paths = storage.find(self.spark, self.root, f"commit-*/{table}" if table else "commit-*")
+        return [int(path.rpartition("/commit-")[2].partition("/")[0]) for path in paths]
+
+    def holds(self, number: int, table: str) -> bool:
+        return storage.exists(self.spark, f"{self.folder(number)}/{table}")
+
+    def latest(self, table: str) -> list[int]:
+        """The number of the last commit that holds `table`, if there is one. Older commits are not looked into."""
+        return next(([number] for number in reversed(self.numbers()) if self.holds(number, table)), [])
 
     def next_number(self) -> int:
         return max(self.numbers(), default=0) + 1
@@ -57,7 +64,7 @@ class CommitLog:
 
     def read_latest(self, table: str, schema: StructType | str) -> DataFrame:
         """`table` as the last commit that holds it left it."""
-        return self.read(table, schema, self.numbers(table)[-1:])
+        return self.read(table, schema, self.latest(table))
 
 
 class MergedTable:
@@ -81,7 +88,7 @@ class MergedTable:
         self.compact_every = compact_every
 
     def stage(self, changes: DataFrame, folder: str) -> None:
-        """Write `changes` into the folder of an open commit."""
+        """Write `changes` into the folder of an open commit. Every commit of the log has to do so."""
         if len(self._live_commits()[1]) + 1 < self.compact_every:
             changes.write.parquet(f"{folder}/changes")
         else:
@@ -97,5 +104,5 @@ class MergedTable:
         return self.merge(self.unmerged())
 
     def _live_commits(self) -> tuple[list[int], list[int]]:
-        snapshot = self.log.numbers("snapshot")[-1:]
-        return snapshot, [number for number in self.log.numbers("changes") if number > max(snapshot, default=-1)]
+        snapshot = self.log.latest("snapshot")
+        return snapshot, [number for number in self.log.numbers() if number > max(snapshot, default=-1)]

@@ -86,7 +86,7 @@ class ReportLanding:
 
     def _without(self, rows: DataFrame, table: str) -> DataFrame | None:
         """The rows whose request is not in `table` yet; None if an earlier run has left nothing to do."""
-        if not self.log.numbers(table):
+        if not self.log.latest(table):
             return rows
         remaining = rows.join(self.log.read(table, "request_id BIGINT"), "request_id", "anti")
         return None if remaining.isEmpty() else remaining

@@ -64,7 +64,7 @@ def current_folder(spark: SparkSession, target: str) -> str | None:
     """The folder with the files last written to `target`; None if there are none."""
     log = CommitLog(spark, target)
     latest = log.next_number() - 1
-    return f"{log.folder(latest)}/csv" if latest in log.numbers("csv") else None
+    return f"{log.folder(latest)}/csv" if log.holds(latest, "csv") else None
 
 
 def read_csv_lines(spark: SparkSession, target: str) -> DataFrame:

@@ -102,7 +102,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under `folder` that match a glob pattern."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    statuses = file_system.globStatus(location)
+    if not statuses:
+        return []
+    # Fetched as one text, "{a,b}", since fetching the paths one by one would take several calls for each.
+    apache = spark._jvm.org.apache
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    return sorted(re.split(r",(?=[\w+.-]+:/)", listed[1:-1]))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

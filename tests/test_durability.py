@@ -61,7 +61,7 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
 
 
 def test_a_merged_table_reads_the_same_across_snapshots(spark, tmp_path):
-    log = CommitLog(spark, f"{tmp_path}/with space")
+    log = CommitLog(spark, f"{tmp_path}/with space, and comma")
     table = MergedTable(log, "id BIGINT, n BIGINT", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 3)
     for _ in range(7):
         with log.commit() as folder:
