@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import logging
 import math
 import os
 import re
@@ -25,6 +26,7 @@ FORM_HEADERS = {"Content-Type": "application/x-www-form-urlencoded"}
 
 _RENEW_AFTER_SHARE_OF_LIFETIME = 0.9
 _INVALID = Ellipsis
+_log = logging.getLogger(__name__)
 
 
 class Call(NamedTuple):
@@ -175,7 +177,12 @@ class Client:
         for attempt in range(1, retries + 2):
             if attempt > 1:
                 time.sleep(wait_seconds)
-            yield attempt, self._send(call)
+            reply = self._send(call)
+            if reply.status is None or reply.status >= 400:
+                # A login or a query in the URL may be secret.
+                address = re.sub(r"(?<=://)[^/]*@|[?#].*", "", call.url)
+                _log.warning("%s %s, attempt %d: %s", call.method, address, attempt, reply.status or reply.raises)
+            yield attempt, reply
 
 
 def body_link(page: Any, relation: str) -> str | None:
