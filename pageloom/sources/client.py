@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import json
 import logging
 import math
 import os
@@ -12,10 +11,11 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any, NamedTuple
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urljoin
 
-from pageloom.functions.json_trees import reject_constant, without_lone_surrogates
+from pageloom.functions.json_scanner import INVALID, Scanner
 from pageloom.functions.urls import LINK_ENTRY, ORIGIN
 from pageloom.operators.pages import MANIFEST_TOTALS, PAGE_COUNTERS
 from pageloom.sources.service import MAX_RETRIES, RESET_WAIT_SECONDS, RETRY_WAIT_SECONDS
@@ -25,7 +25,9 @@ REPORT_HEADERS = {"Accept": "application/hal+json", "Content-Type": "application
 FORM_HEADERS = {"Content-Type": "application/x-www-form-urlencoded"}
 
 _RENEW_AFTER_SHARE_OF_LIFETIME = 0.9
-_INVALID = Ellipsis
+_SAME_METHOD_REDIRECTS = (307, 308)
+_REDIRECTS = (301, 302, 303, *_SAME_METHOD_REDIRECTS)
+_MAX_REDIRECTS = 30
 _log = logging.getLogger(__name__)
 
 
@@ -43,6 +45,7 @@ class Reply(NamedTuple):
     body: str | None = None
     link_header: str | None = None
     raises: str | None = None
+    location: str | None = None
 
 
 class Settled(NamedTuple):
@@ -68,14 +71,17 @@ def http_transport(timeout_seconds: float) -> Iterator[Transport]:
     def send(call: Call) -> Reply:
         data = None if call.body is None else call.body.encode()
         try:
-            reply = session.request(call.method, call.url, headers=call.headers, data=data, timeout=timeout_seconds)
+            reply = session.request(
+                call.method, call.url, headers=call.headers, data=data, timeout=timeout_seconds, allow_redirects=False
+            )
         except requests.Timeout:
             return Reply(raises="timeout")
         except (requests.ConnectionError, requests.exceptions.ChunkedEncodingError):
             return Reply(raises="connection")
         except (requests.RequestException, ValueError):
             return Reply(raises="invalid_call")
-        return Reply(reply.status_code, reply.content.decode("utf-8-sig", "replace"), reply.headers.get("Link"))
+        body = reply.content.decode("utf-8-sig", "replace")
+        return Reply(reply.status_code, body, reply.headers.get("Link"), location=reply.headers.get("Location"))
 
     with requests.Session() as session:
         yield send
@@ -87,6 +93,7 @@ class Connection:
 
     Secrets are given as the names of environment variables on the executors, so they never appear in a
     plan, an event log or a table. Reports use the OAuth2 client; feeds use `headers` and the bearer token.
+    With `max_resets=None`, a feed call is repeated for as long as its connection keeps dropping.
     """
 
     auth_url: str | None = None
@@ -99,7 +106,7 @@ class Connection:
     max_retries: int = MAX_RETRIES
     retry_wait_seconds: float = RETRY_WAIT_SECONDS
     retry_client_errors: tuple[int, ...] = ()
-    max_resets: int = 10
+    max_resets: int | None = 10
     reset_wait_seconds: float = RESET_WAIT_SECONDS
     transport: Callable[[float], AbstractContextManager[Transport]] = field(default=http_transport, repr=False)
 
@@ -135,11 +142,11 @@ class Client:
     def open_report(self, url: str, body: str) -> Settled:
         return self._with_token(Call("POST", url, REPORT_HEADERS, body), _is_manifest, may_be_empty=True)
 
-    def fetch_page(self, url: str, home: str) -> Settled:
+    def fetch_page(self, url: str, home: str | None) -> Settled:
         call = Call("GET", url, REPORT_HEADERS)
         return self._with_token(call, _is_page) if _same_origin(url, home) else self._with_retries(call, _is_page)
 
-    def fetch_link_page(self, url: str, home: str) -> Settled:
+    def fetch_link_page(self, url: str, home: str | None) -> Settled:
         settings = self._connection
         headers = dict(settings.headers)
         if settings.bearer_token_env:
@@ -148,7 +155,7 @@ class Client:
         for attempt, reply in self._attempts(call, settings.max_resets, settings.reset_wait_seconds):
             if reply.status is not None or reply.raises != "connection":
                 document = _decode(reply)
-                return Settled("failed" if document is _INVALID else "ok", attempt, reply, document)
+                return Settled("failed" if document is INVALID else "ok", attempt, reply, document)
         return Settled("unreachable")
 
     def _with_token(self, call: Call, usable: Callable[[Any], bool], may_be_empty: bool = False) -> Settled:
@@ -173,17 +180,33 @@ class Client:
                 return Settled("ok", attempt, reply, document)
         return Settled("failed")
 
-    def _attempts(self, call: Call, retries: int, wait_seconds: float) -> Iterator[tuple[int, Reply]]:
-        for attempt in range(1, retries + 2):
+    def _attempts(self, call: Call, retries: int | None, wait_seconds: float) -> Iterator[tuple[int, Reply]]:
+        for attempt in count(1) if retries is None else range(1, retries + 2):
             if attempt > 1:
                 time.sleep(wait_seconds)
-            reply = self._send(call)
+            reply = self._follow_redirects(call)
             if reply.status is None or reply.status >= 400:
                 # A login or a query in the URL may be secret.
                 address = re.sub(r"(?<=://)[^/]*@|[?#].*", "", call.url)
                 _log.warning("%s %s, attempt %d: %s", call.method, address, attempt, reply.status or reply.raises)
             yield attempt, reply
 
+    def _follow_redirects(self, call: Call) -> Reply:
+        """A hop to another origin leaves behind the body and all headers but the media types, for good."""
+        for _ in range(_MAX_REDIRECTS):
+            reply = self._send(call)
+            if reply.status not in _REDIRECTS or reply.location is None:
+                return reply
+            try:
+                url = urljoin(call.url, reply.location)
+            except ValueError:
+                break
+            if not _same_origin(url, call.url):
+                harmless = {name: value for name, value in call.headers.items() if name in REPORT_HEADERS}
+                call = call._replace(headers=harmless, body=None)
+            call = call._replace(url=url) if reply.status in _SAME_METHOD_REDIRECTS else Call("GET", url, call.headers)
+        return Reply(raises="invalid_call")
+
 
 def body_link(page: Any, relation: str) -> str | None:
     return _at(page, str, "_links", relation, "href")
@@ -202,11 +225,9 @@ def _secret(variable: str) -> str:
 
 def _decode(reply: Reply) -> Any:
     if reply.status is None or reply.status >= 400:
-        return _INVALID
-    try:
-        return json.loads(without_lone_surrogates(reply.body or ""), parse_constant=reject_constant)
-    except (ValueError, RecursionError):
-        return _INVALID
+        return INVALID
+    # No counter is longer than this, and Python refuses to convert very long integers.
+    return Scanner(lambda digits: int(digits) if len(digits) <= 20 else float(digits), float).decode(reply.body)
 
 
 def _at(document: Any, kind: type, *path: str) -> Any:
@@ -228,6 +249,6 @@ def _is_page(document: Any) -> bool:
     return _at(document, list, "transactions") is not None and _has_counters(document, *PAGE_COUNTERS)
 
 
-def _same_origin(url: str, home: str) -> bool:
-    theirs, ours = re.match(ORIGIN, url), re.match(ORIGIN, home)
+def _same_origin(url: str, home: str | None) -> bool:
+    theirs, ours = re.match(ORIGIN, url), re.match(ORIGIN, home or "")
     return bool(theirs and ours) and theirs[0].lower() == ours[0].lower()
