@@ -24,6 +24,8 @@ from pageloom.storage import scratch_folder
 SETTINGS_PREFIX = "spark.pageloom.jdbc."
 
 _LOAD_ATTEMPTS = 3
+_LEAST_KEY_WIDTH = 64
+_INDEX_ALIASES = "pageloom_index_aliases"
 _log = logging.getLogger(__name__)
 
 
@@ -31,7 +33,7 @@ class Dialect:
     """Standard SQL as PostgreSQL speaks it, where an index name has to be unique in the whole schema."""
 
     max_name_bytes = 63
-    max_key_text = 0
+    max_key_text = 2_692
 
     def quote(self, name: str) -> str:
         return '"' + name.replace('"', '""') + '"'
@@ -102,12 +104,16 @@ class Database:
 
         The rows go to a staging table first. A task that is lost just after its commit is run again and
         would double its rows, so the staging table is published only if its count is right.
+        Raises, before it loads anything, if a key column holds text that is too long for the database to index.
         """
         if self.columns(table):
             raise ValueError(f"table {table!r} exists already")
         texts = [name for name, sql_type in df.dtypes if sql_type == "string" and name in key_columns]
         rows, *longest = df.agg(F.count("*"), *(F.max(F.octet_length(df[name])) for name in texts)).first()
-        widths = {name: size or 1 for name, size in zip(texts, longest) if (size or 1) <= self.dialect.max_key_text}
+        widths = {name: max(size or 0, _LEAST_KEY_WIDTH) for name, size in zip(texts, longest)}
+        for name, width in widths.items():
+            if width > (most := self.dialect.max_key_text):
+                raise ValueError(f"{name!r} of {table!r} can't be indexed: it has a text of {width} bytes, over {most}")
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex}"
             writer = df.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
@@ -118,19 +124,41 @@ class Database:
             self.execute(f"DROP TABLE {self.dialect.quote(staging)}")
         raise RuntimeError(f"could not load exactly {rows} rows into {table!r}")
 
-    def read(self, table: str, split_on: str, boundaries: Iterable[float] = ()) -> DataFrame:
-        """Read a table with one connection for each range that `boundaries` cut a non-null integer column into."""
-        column, cuts = self.dialect.quote(split_on), sorted({int(boundary) for boundary in boundaries})
+    def upsert(self, df: DataFrame, table: str, key: str, version: Sequence[str]) -> None:
+        """Merge `df`, with one row per `key`, into `table`, which keeps its indexes and is created if it is absent.
+
+        A row replaces the stored one only if it is greater in the non-null `version` columns, taken in order. Rows
+        are staged in parallel and merged in one transaction, so a stop changes nothing and a repeat does no harm.
+        """
+        is_new = not self.columns(table)
+        loaded = table if is_new else f"changes_{uuid.uuid4().hex}"
+        self.load(df, loaded, [key])
+        self.apply_indexes([IndexSpec("by_key", name, [key], if_not_exists=True) for name in {table, loaded}])
+        if is_new:
+            return
+        quote = self.dialect.quote
+        old, new, columns = quote(table), quote(loaded), ", ".join(map(quote, df.columns))
+        same_key, is_newer = f"{new}.{quote(key)} = {old}.{quote(key)}", "1 = 0"
+        for name in map(quote, reversed(version)):
+            is_newer = f"({new}.{name} > {old}.{name} OR {new}.{name} = {old}.{name} AND {is_newer})"
+        self.execute(
+            f"DELETE FROM {old} WHERE EXISTS (SELECT 1 FROM {new} WHERE {same_key} AND {is_newer})",
+            f"INSERT INTO {old} ({columns}) SELECT {columns} FROM {new} "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {old} WHERE {same_key})",
+            f"DROP TABLE {new}",
+        )
+
+    def read(self, table: str, split_on: str, boundaries: Iterable[float | str] = ()) -> DataFrame:
+        """Read a table with a connection for each range that `boundaries` cut a non-null integer or text into."""
+        column, cuts = self.dialect.quote(split_on), list(map(_literal, sorted(boundaries)))
         lower, upper = [f"{column} >= {cut}" for cut in cuts], [f"{column} < {cut}" for cut in cuts]
         ranges = [f"{low} AND {high}" for low, high in zip(["1 = 1", *lower], [*upper, "1 = 1"])]
-        properties = {**self.properties, "fetchsize": str(self.batch_size)}
+        properties = {**self.properties, "fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
         return self.spark.read.jdbc(self.url, self.dialect.quote(table), predicates=ranges, properties=properties)
 
     def count(self, table: str) -> int:
         # COUNT(*) has only 32 bits in some databases.
-        query = f"SELECT SUM(CAST(1 AS BIGINT)) FROM {self.dialect.quote(table)}"
-        with self._connect() as connection, closing(connection.createStatement()) as runner:
-            return int(_texts(runner.executeQuery(query), 1)[0][0] or 0)
+        return int(self._query(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {self.dialect.quote(table)}", 1)[0][0] or 0)
 
     def columns(self, table: str) -> list[str]:
         """The columns of the table with exactly this name; none if there is no such table."""
@@ -139,13 +167,16 @@ class Database:
             return [column for owner, column in _texts(found, "TABLE_NAME", "COLUMN_NAME") if owner == table]
 
     def indexes(self, table: str) -> dict[str, list[str]]:
-        """The key columns of each index that the catalog lists for the table, by stored name."""
+        """The key columns of each index that the table has, by stored name."""
         keys = defaultdict(list)
         with self._connect() as connection:
             found = connection.getMetaData().getIndexInfo(None, connection.getSchema(), table, False, True)
             for index, column in _texts(found, "INDEX_NAME", "COLUMN_NAME"):
                 if index is not None:
                     keys[index].append(column)
+        if self.columns(_INDEX_ALIASES):
+            aliases = self._query(f"SELECT * FROM {self.dialect.quote(_INDEX_ALIASES)}", 3)
+            keys |= {alias: keys[index] for owner, alias, index in aliases if owner == table and index in keys}
         return dict(keys)
 
     def create_index(self, spec: IndexSpec) -> None:
@@ -172,6 +203,7 @@ class Database:
             except Py4JJavaError as error:
                 _log.warning("index %r was rejected: %s", spec.index_name, error.java_exception.getMessage())
                 return "failed"
+            self._record_if_folded(spec)
             taken.add(name)
             return "created"
 
@@ -189,6 +221,20 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _record_if_folded(self, spec: IndexSpec) -> None:
+        """Derby lets an existing index on the same columns stand for a new one. Its second name is kept in a table."""
+        indexes, name = self.indexes(spec.table_name), self.dialect.stored_index_name(spec.table_name, spec.index_name)
+        if name not in indexes:
+            same = min(index for index, columns in indexes.items() if columns == list(spec.key_columns))
+            aliases = self.dialect.quote(_INDEX_ALIASES)
+            create = f"CREATE TABLE {aliases} (table_name VARCHAR(128), alias VARCHAR(128), index_name VARCHAR(128))"
+            insert = f"INSERT INTO {aliases} VALUES ({', '.join(map(_literal, (spec.table_name, name, same)))})"
+            self.execute(*([insert] if self.columns(_INDEX_ALIASES) else [create, insert]))
+
+    def _query(self, query: str, columns: int) -> list[tuple]:
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            return _texts(runner.executeQuery(query), *range(1, columns + 1))
+
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         settings = java.util.Properties()
@@ -201,7 +247,8 @@ def publish(database: Database, tables: Mapping[str, DataFrame], specs: Sequence
     """Load the tables that are absent, then apply the specs in order. Returns the action taken for each spec."""
     for table, df in tables.items():
         if not database.columns(table):
-            keys = {column for spec in specs if spec.table_name == table for column in spec.key_columns}
+            sound = [spec for spec in specs if spec.table_name == table and spec.fits(df.columns)]
+            keys = {column for spec in sound for column in spec.key_columns}
             database.load(df, table, keys)
     return database.apply_indexes(specs)
 
@@ -234,6 +281,10 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
             Database(spark, f"{url};shutdown=true", settings).execute()
 
 
+def _literal(value: float | str) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(int(value))
+
+
 def _texts(result_set, *columns: str | int) -> list[tuple]:
     with closing(result_set):
         return [tuple(result_set.getString(column) for column in columns) for _ in iter(result_set.next, False)]

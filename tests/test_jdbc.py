@@ -4,6 +4,7 @@ import pytest
 
 from pageloom.operators.indexes import IndexSpec
 from pageloom.sinks.jdbc import Database, Dialect, SqlServer, configured_database, publish
+from pageloom.storage import small_frame
 from tests.checking import assert_same_rows, rows_of
 
 
@@ -37,6 +38,36 @@ def test_a_rejected_index_does_not_stop_the_next(database, people):
         database.load(people, "long texts")
 
 
+def test_a_second_index_on_the_same_columns_is_remembered_by_its_own_name(database, people):
+    specs = [IndexSpec(name, "twins", ["id"], if_not_exists=True) for name in ("first", "o'second")]
+    assert publish(database, {"twins": people}, specs) == ["created", "created"]
+    assert database.apply_indexes(specs) == ["skipped", "skipped"]
+
+
+def test_a_key_too_long_to_index_is_refused_before_loading(database, spark):
+    with pytest.raises(ValueError, match="'name' of 'essays' can't be indexed"):
+        database.load(spark.sql("SELECT repeat('x', 40000) AS name"), "essays", ["name"])
+    assert database.columns("essays") == []
+
+
+def test_an_upsert_keeps_the_greatest_version_and_survives_a_stop(database, spark, monkeypatch):
+    def upsert(*rows):
+        database.upsert(small_frame(spark, rows, "id STRING, day INT, place INT"), "latest", "id", ["day", "place"])
+        return sorted(rows_of(database.read("latest", "id", ["b"])))
+
+    def fail_after_deleting(self, *statements):
+        execute(self, *((statements[0], "NOT A STATEMENT") if statements[0].startswith("DELETE") else statements))
+
+    first, second, execute = [("a", 2, 2), ("b", 2, 2)], [("a", 2, 3), ("b", 1, 9), ("longer", 0, 0)], Database.execute
+    assert upsert(*first) == first
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="Syntax error"):
+        patched.setattr(Database, "execute", fail_after_deleting)
+        upsert(*second)
+    assert upsert() == first
+    assert upsert(*second) == upsert(*first) == [second[0], first[1], second[2]]
+    assert database.indexes("latest") == {"by_key@latest": ["id"]}
+
+
 def test_a_load_whose_rows_were_doubled_is_done_again(database, people, monkeypatch):
     count, doubled = Database.count, []
 
