@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pageloom.functions.json_trees import scalars, spell
+
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
@@ -14,11 +19,6 @@ def split_rows(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(rf"\G(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"), 1)
 
 
-def split_own_rows(content: Column | str) -> Column:
-    """A quicker `split_rows` for files written here, where LF ends every row and quotes always come in pairs."""
-    return F.regexp_extract_all(content, F.lit(r'\G([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+)\n'), 1)
-
-
 def split_cells(row: Column | str) -> Column:
     """A row's cells as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_CELL})"), 1)
@@ -36,11 +36,35 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, quoted, 2))).otherwise(cell)
 
 
-def join_cells(cells: Column | str) -> Column:
-    """One CSV line from an array of texts, quoted only where needed. A lone empty cell is written as two quotes."""
+class CsvLayout:
+    """Turns decoded records into CSV lines inside a task, under the given paths in code point order."""
+
+    def __init__(self, paths: Iterable[str]):
+        self._places = {path: place for place, path in enumerate(sorted(paths))}
+        self.header = _line(list(map(_quoted, self._places)))
+
+    def row(self, record: Any) -> str:
+        cells = [""] * len(self._places)
+        for path, value in scalars(record):
+            cells[self._places[path]] = _quoted(value) if type(value) is str else spell(value) or ""
+        return _line(cells)
+
+
+def rows_of_lines(lines: Iterable[str]) -> Iterator[str]:
+    """Join up the lines that `CsvLayout` wrote as one row: a row goes on while one of its quotes is open."""
+    held, quotes = [], 0
+    for line in lines:
+        held.append(line)
+        if (quotes := quotes + line.count('"')) % 2 == 0:
+            yield "\n".join(held)
+            held = []
+
+
+def _quoted(cell: str) -> str:
+    needs_quotes = "," in cell or '"' in cell or "\n" in cell or "\r" in cell
+    return '"' + cell.replace('"', '""') + '"' if needs_quotes else cell
 
-    def quote(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[,"\r\n]') | ((cell == "") & (F.size(cells) == 1)), quoted).otherwise(cell)
 
-    return F.array_join(F.transform(cells, quote), ",")
+def _line(cells: list[str]) -> str:
+    """A lone empty cell is written as two quotes, which tells it from a row without cells."""
+    return '""' if cells == [""] else ",".join(cells)

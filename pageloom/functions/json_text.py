@@ -1,35 +1,35 @@
-"""Read known fields of raw JSON with Spark's own parser: strict about syntax, lenient about shape.
+"""Read known fields of raw JSON: strict about syntax, lenient about shape, and without limits.
 
-`from_json` does the work, with two additions that raw replies need:
-
-* It ignores text after the first value. So an end value is appended, which turns up in second place only
-  if the text held exactly one.
-* A value of the wrong shape can spoil its neighbours. The rare text that this happens to is parsed again,
-  one level at a time, with every field as STRING. A space put after each opening quote then tells the
-  string "12" from the number 12.
+`from_json` reads the usual text. It ignores whatever follows the first value, so an end value is appended, which
+turns up in second place only if the text held exactly one. It also gives up on valid texts that are nested very
+deeply, have a very long key or hold a value of an unexpected shape. So the few texts that it rejects, and only
+those, go to `json_scanner`, which decides whether they are JSON and cuts them down to the fields that are wanted.
 
 Texts are given as column names or SQL expressions.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
+from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How deeply nested a text may be. The parser can skip over deeper values than it can copy out as text.
-MAX_DEPTH = 10_000
-MAX_COPY_DEPTH = 1_000
+from pageloom.functions.json_scanner import INVALID, Scanner
 
-_END = f"end{uuid.uuid4().hex}"
+# No text can know this name, so none can pass itself off as the wrapper or as the end value.
+_SECRET = f"own{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-    "maxNumLen": 100_000,
-    "maxStringLen": 2**31 - 1,
+    "columnNameOfCorruptRecord": f"{_SECRET}_damaged",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
 # A shape is None for a scalar, a dict of shapes for an object, or a list of one shape for an array.
@@ -52,22 +52,26 @@ def shape_of(paths: Iterable[str]) -> dict:
     return shape
 
 
-def is_json(text: str) -> Column:
-    """Whether `text` is exactly one strict JSON value. Null and empty text are not."""
-    is_any_value = f"get({_with_end(text, 'STRING')}, 1) <=> '{_END}'"
-    opens_object = rf"startswith(ltrim(' \t\r\n', {text}), '{{')"
-    return F.expr(f"if({opens_object}, {_only_object(text, {})} IS NOT NULL, {is_any_value})")
+def with_fields(rows: DataFrame, text: str, shape: dict | list[dict]) -> DataFrame:
+    """Add `_is_json`, whether `text` is exactly one strict JSON value, and `_fields`, that value in the given shape.
 
+    Scalars are VARIANT, for `as_string` and its siblings. An object or array that is missing, or is something
+    else in the text, is null, and so is `_fields` itself. A repeated key means its last value.
+    """
 
-def read(text: str, shape: dict, max_depth: int = MAX_DEPTH) -> Column:
-    """A struct of the given shape; null unless `text` is exactly one strict JSON object.
+    @F.arrow_udf("string")
+    def cut_down(texts: pa.Array) -> pa.Array:
+        values = map(Scanner().decode, texts.drop_null().to_pylist())
+        pruned = pa.array([None if value is INVALID else _pruned(value, shape) for value in values], pa.string())
+        return pc.replace_with_mask(pa.nulls(len(texts), pa.string()), texts.is_valid(), pruned)
 
-    Scalars are VARIANT, for `as_string` and its siblings. An object or array that is missing, or is
-    something else in the text, is null. A repeated key means its last value.
-    """
-    is_object = f"{_only_object(text, {}, max_depth)} IS NOT NULL"
-    by_levels = _object_by_levels(_marked(text), shape | {_END: None})
-    return F.expr(f"coalesce({_only_object(text, shape, max_depth)}, if({is_object}, {by_levels}, NULL))")
+    tried = rows.withColumn("_fields", once(_parse(F.expr(text), shape)))
+    judged = tried.withColumn("_pruned", cut_down.asNondeterministic()(F.when(F.isnull("_fields"), F.expr(text))))
+    verdict = {
+        "_is_json": F.expr("_fields IS NOT NULL OR _pruned IS NOT NULL"),
+        "_fields": F.coalesce("_fields", _parse(F.col("_pruned"), shape)),
+    }
+    return judged.withColumns(verdict).drop("_pruned")
 
 
 def is_present(scalar: str) -> Column:
@@ -91,8 +95,9 @@ def as_integer(scalar: str) -> Column:
 
 
 def as_number(scalar: str, sql_type: str) -> Column:
-    """Any JSON number as a DOUBLE or DECIMAL, halves going away from zero; null for other kinds and on overflow."""
-    return F.expr(f"try_cast(to_json({scalar}) AS {sql_type})")
+    """A JSON number as a DOUBLE or DECIMAL, halves going away from zero; null for other kinds or if it can't fit."""
+    digits = f"if(schema_of_variant({scalar}) = 'DOUBLE', string({scalar}), to_json({scalar}))"
+    return F.expr(f"try_cast({digits} AS {sql_type})")
 
 
 def kind(text: str) -> Column:
@@ -103,87 +108,52 @@ def kind(text: str) -> Column:
     )
 
 
-def length(array: str) -> Column:
-    """The number of elements of a valid JSON array; null if it is nested beyond `MAX_COPY_DEPTH`."""
-    return F.expr(f"bigint(json_array_length({array}))")
-
-
-def array_member(text: str, name: str) -> Column:
-    """The JSON text of the array `name` in a valid object."""
-    return F.expr(f"{_parse(text, f'{_quoted(name)} STRING')}.{_quoted(name)}")
+def elements(text: str, member: str | None = None) -> Column:
+    """The original texts of the elements of a valid array, or of the array `member` of a valid object.
 
+    Spark's parser would respell the numbers and refuse deep elements, so they are cut out by the scanner.
+    """
 
-def elements(text: str, name: str | None = None) -> Column:
-    """The JSON texts of the elements of a valid array, or of the array `name` in a valid object."""
-    if name is None:
-        return elements(f"""concat('{{"items":', {text}, '}}')""", "items")
-    plain, spaced = _quoted(name), _quoted(f" {name}")
-    only_objects = f"{_parse(text, f'{plain} {_sql_type([{}])}, damaged STRING')}.damaged IS NULL"
-    of_objects = f"transform({_parse(text, f'{plain} ARRAY<STRING>')}.{plain}, item -> coalesce(item, 'null'))"
-    of_any = f"transform({_parse(_marked(text), f'{spaced} ARRAY<STRING>')}.{spaced}, item -> {_unmarked('item')})"
-    return F.expr(f"if({only_objects}, {of_objects}, {of_any})")
-
+    @F.arrow_udf("array<string>")
+    def cut_out(texts: pa.Array) -> pa.Array:
+        scanner = Scanner()
+        return pa.array([text and scanner.elements(text, member) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-def _parse(text: str, schema: str, max_depth: int = MAX_DEPTH) -> str:
-    escaped = schema.replace("\\", "\\\\").replace("'", "\\'")
-    options = ", ".join(f"'{name}', '{value}'" for name, value in (_STRICT | {"maxNestingDepth": max_depth}).items())
-    return f"from_json({text}, '{escaped}', map({options}))"
+    # Declared nondeterministic only so that Catalyst never copies the call into a pushed-down filter.
+    return cut_out.asNondeterministic()(F.expr(text))
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """`body`, with `value` computed once however often `name` occurs in it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _parse(text: Column, shape: dict | list[dict]) -> Column:
+    """The value of `text`; null if it isn't alone there, or after any error of syntax or shape."""
+    is_array = isinstance(shape, list)
+    marked = (shape[0] if is_array else shape) | {_SECRET: None}
+    marked, end = ([marked], [{_SECRET: True}]) if is_array else (marked, {_SECRET: True})
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{json.dumps(end)}]}}"))
+    parsed = F.from_json(wrapped, f"{_SECRET} {_sql_type([marked])}, {_SECRET}_damaged STRING", _STRICT)
 
+    def only_value(wrapper: Column) -> Column:
+        second = F.get(wrapper[_SECRET], 1)
+        ends_there = (F.get(second, 0) if is_array else second)[_SECRET].isNotNull()
+        return F.when(ends_there & wrapper[f"{_SECRET}_damaged"].isNull(), F.get(wrapper[_SECRET], 0))
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    # The lambda names the parsed value, so that it is computed once.
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def _sql_type(shape: Shape) -> str:
     if isinstance(shape, dict):
-        return f"STRUCT<{', '.join(f'{_quoted(name)}: {_sql_type(inner)}' for name, inner in shape.items())}>"
+        fields = (f"`{name.replace('`', '``')}`: {_sql_type(inner)}" for name, inner in shape.items())
+        return f"STRUCT<{', '.join(fields)}>"
     return "VARIANT" if shape is None else f"ARRAY<{_sql_type(shape[0])}>"
 
 
-def _with_end(text: str, value_type: str, max_depth: int = MAX_DEPTH) -> str:
-    """The values in `text` and then the end value; null after an error of syntax or shape."""
-    end = f'"{_END}"' if value_type == "STRING" else f'{{"{_END}":true}}'
-    wrapped = f"""concat('{{"found":[', {text}, ',{end}]}}')"""
-    parsed = _parse(wrapped, f"found ARRAY<{value_type}>, damaged STRING", max_depth)
-    return _let("parsed", parsed, "if(parsed.damaged IS NULL, parsed.found, NULL)")
-
-
-def _only_object(text: str, shape: dict, max_depth: int = MAX_DEPTH) -> str:
-    values = _with_end(text, _sql_type(shape | {_END: None}), max_depth)
-    return _let("found", values, f"if(get(found, 1).{_END} IS NULL, NULL, found[0])")
-
-
-def _object_by_levels(marked: str, shape: dict) -> str:
-    if not shape:
-        return "struct()"
-    spaced = {name: _quoted(f" {name}") for name in shape}
-    values = {_quoted(name): _value_by_levels(f"members.{spaced[name]}", inner) for name, inner in shape.items()}
-    members = _parse(marked, ", ".join(f"{name} STRING" for name in spaced.values()))
-    return _let("members", members, f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})")
-
-
-def _value_by_levels(marked: str, shape: Shape) -> str:
-    if isinstance(shape, dict):
-        return f"if(startswith({marked}, '{{'), {_object_by_levels(marked, shape)}, NULL)"
-    if isinstance(shape, list):
-        items = f"transform({_parse(marked, 'ARRAY<STRING>')}, item -> {_value_by_levels('item', shape[0])})"
-        return f"if(startswith({marked}, '['), {items}, NULL)"
-    # All that matters of a container in a scalar's place is that it is there.
-    return f"try_parse_json(if(left({marked}, 1) IN ('{{', '['), '[]', {_unmarked(marked)}))"
-
-
-def _marked(text: str) -> str:
-    """A space after every quote that is not escaped. After a closing quote it is mere white space."""
-    return rf"""replace(replace({text}, '"', '" '), r'\" ', r'\"')"""
-
-
-def _unmarked(value: str) -> str:
-    """The JSON text of a STRING field that was parsed from marked text."""
-    return rf"""CASE WHEN {value} IS NULL THEN 'null'
-        WHEN startswith({value}, ' ') THEN btrim(to_json(array(substr({value}, 2))), '[]')
-        ELSE replace(replace({value}, r'\"', r'\" '), '" ', '"') END"""
+def _pruned(value: Any, shape: Shape) -> str:
+    """JSON text with only those parts of `value` that `shape` asks for and that have their expected shape."""
+    if shape is None:
+        # All that matters of a container in a scalar's place is that it is there.
+        return "[]" if type(value) in (dict, list) else value.decode() if type(value) is bytes else json.dumps(value)
+    if type(value) is not type(shape):
+        return "null"
+    if type(shape) is list:
+        return f"[{','.join(_pruned(item, shape[0]) for item in value)}]"
+    return f"{{{','.join(f'{json.dumps(name)}:{_pruned(value.get(name), inner)}' for name, inner in shape.items())}}}"

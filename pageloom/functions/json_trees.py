@@ -7,8 +7,6 @@ the text is not exactly one strict JSON value; unnesting, grouping and ordering
 
 from __future__ import annotations
 
-import json
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
@@ -19,12 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from pageloom.functions.json_scanner import INVALID, Scanner
+
 # Integers are decoded to the bytes of their digits, which keeps them exact and apart from strings.
 _KINDS = {str: "string", bytes: "number", float: "number", bool: "boolean", type(None): "null"}
 _KINDS |= {dict: "object", list: "array"}
 _LITERALS = {True: "true", False: "false", None: None}
-_SURROGATE_ESCAPES = re.compile(r"(\\\\|\\u(?i:d[89ab]..)\\u(?i:d[c-f]..))|\\u(?i:d[89a-f][0-9a-f]{2})")
-_NEEDS_CSV_QUOTES = re.compile(r'[,"\r\n]')
 
 _TEXT, _INT = pa.string(), pa.int32()
 # Results become Arrow data in small chunks, so that Python's garbage collector has few live objects to visit.
@@ -39,9 +37,9 @@ def leaves(text: Column | str, keep_shadowed: bool = False) -> Column:
     """
 
     def visit(tree: Any) -> list:
-        found = _scalars(tree) if keep_shadowed else dict(_scalars(tree)).items()
+        found = scalars(tree) if keep_shadowed else dict(scalars(tree)).items()
         return [
-            (path, "string", value) if type(value) is str else (path, _KINDS[type(value)], _spell(value))
+            (path, "string", value) if type(value) is str else (path, _KINDS[type(value)], spell(value))
             for path, value in found
         ]
 
@@ -50,32 +48,36 @@ def leaves(text: Column | str, keep_shadowed: bool = False) -> Column:
 
 def leaf_paths(text: Column | str) -> Column:
     """The record's distinct leaf paths."""
-    return _for_each_record(lambda tree: list(dict(_scalars(tree))), pa.list_(_TEXT), text)
+    return _for_each_record(lambda tree: list(dict(scalars(tree))), pa.list_(_TEXT), text)
 
 
 def leaf_counts(text: Column | str) -> Column:
     """A struct of `leaves`, the number of distinct leaf paths, and `null_leaves`, those that hold null."""
 
     def visit(tree: Any) -> tuple:
-        values = list(dict(_scalars(tree)).values())
+        values = list(dict(scalars(tree)).values())
         return len(values), values.count(None)
 
     return _for_each_record(visit, pa.struct({"leaves": _INT, "null_leaves": _INT}), text)
 
 
-def cells(text: Column | str, paths: Sequence[str]) -> Column:
-    """A struct of `cells`, the values at `paths`, and `other_leaves`, the number of remaining paths."""
+def cells(text: Column | str, paths: Sequence[str], keep_others: bool = False) -> Column:
+    """A struct of `cells`, the values at `paths`, and `other_leaves`, the number of remaining paths.
+
+    With `keep_others`, `other_leaves` is instead a map from those paths to their values, or null if there are none.
+    """
     places = {path: place for place, path in enumerate(paths)}
     if len(places) != len(paths):
         raise ValueError("a path is listed twice")
 
     def visit(tree: Any) -> tuple:
-        row, found = [None] * len(places), dict(_scalars(tree))
+        row, found = [None] * len(places), dict(scalars(tree))
         for path in found.keys() & places.keys():
-            row[places[path]] = _spell(found.pop(path))
-        return row, len(found)
+            row[places[path]] = spell(found.pop(path))
+        return row, [(path, spell(value)) for path, value in found.items()] or None if keep_others else len(found)
 
-    return _for_each_record(visit, pa.struct({"cells": pa.list_(_TEXT), "other_leaves": _INT}), text)
+    others = pa.map_(_TEXT, _TEXT) if keep_others else _INT
+    return _for_each_record(visit, pa.struct({"cells": pa.list_(_TEXT), "other_leaves": others}), text)
 
 
 def array_leaves(text: Column | str) -> Column:
@@ -83,11 +85,11 @@ def array_leaves(text: Column | str) -> Column:
 
     def visit(tree: Any) -> list:
         return [
-            (name, element_pos, path, _spell(value))
+            (name, element_pos, path, spell(value))
             for name, array in (tree.items() if type(tree) is dict else ())
             if type(array) is list
             for element_pos, element in enumerate(array)
-            for path, value in dict(_scalars(element)).items()
+            for path, value in dict(scalars(element)).items()
         ]
 
     return _for_each_record(visit, _rows(array_name=_TEXT, element_pos=_INT, path=_TEXT, value=_TEXT), text)
@@ -109,7 +111,7 @@ def collapsed_leaves(text: Column | str) -> Column:
                     claims.setdefault(key, enumerate(items))
             else:
                 claims.setdefault(path, ((-1, node),))
-        return [(path, item_pos, _spell(value)) for path, items in claims.items() for item_pos, value in items]
+        return [(path, item_pos, spell(value)) for path, items in claims.items() for item_pos, value in items]
 
     return _for_each_record(visit, _rows(path=_TEXT, item_pos=_INT, value=_TEXT), text)
 
@@ -133,58 +135,35 @@ def array_lengths(text: Column | str) -> Column:
     return _for_each_record(visit, _rows(location=_TEXT, length=_INT), text)
 
 
-def page_paths(page: Column | str) -> Column:
-    """The distinct leaf paths of all records in a page, which is a JSON array."""
+def page_paths(page: Column | str, member: str | None = None) -> Column:
+    """The distinct leaf paths of all records in a page: a JSON array, or an object with the array `member`."""
 
-    def visit(records: list) -> list:
-        return list({path: None for record in records for path, _ in _scalars(record)})
+    def visit(tree: Any) -> list:
+        return list({path: None for record in (tree[member] if member else tree) for path, _ in scalars(record)})
 
     return _for_each_record(visit, pa.list_(_TEXT), page)
 
 
-def page_as_csv(page: Column | str, header: Column | str) -> Column:
-    """A page's records as CSV rows under `header`, a JSON array of paths that may differ from page to page."""
-
-    def row(record: Any, places: dict[str, int]) -> str:
-        line = [""] * len(places)
-        for path, value in _scalars(record):
-            cell = _spell(value) or ""
-            line[places[path]] = '"' + cell.replace('"', '""') + '"' if _NEEDS_CSV_QUOTES.search(cell) else cell
-        return '""' if line == [""] else ",".join(line)
-
-    def visit(records: list, header_json: str) -> str:
-        places = {path: place for place, path in enumerate(json.loads(header_json))}
-        return "\n".join(row(record, places) for record in records)
-
-    return F.coalesce(_for_each_record(visit, _TEXT, page, header), F.raise_error("a page could not be decoded"))
+def tree_scanner() -> Scanner:
+    """A scanner whose values `scalars` and `spell` understand."""
+    return Scanner(parse_float=float)
 
 
-def reject_constant(name: str) -> None:
-    """A `parse_constant` hook: NaN and Infinity are not JSON."""
-    raise ValueError(f"{name} is not JSON")
-
-
-def without_lone_surrogates(text: str) -> str:
-    """Turn escapes of half a surrogate pair, which UTF-8 can't hold, into '?' as Spark's parser does."""
-    return _SURROGATE_ESCAPES.sub(lambda match: match[1] or "?", text) if "\\u" in text else text
-
-
-def _scalars(tree: Any) -> Iterator[tuple[str, Any]]:
-    """Every (path, scalar) in document order."""
+def scalars(tree: Any) -> Iterator[tuple[str, Any]]:
+    """Every (path, scalar) of a decoded record in document order."""
     top_level = tree.items() if type(tree) is dict else enumerate(tree) if type(tree) is list else [("", tree)]
-    paths, values, open_containers = [], [], [("", iter(top_level))]
+    paths, values, prefix, open_containers = [], [], "", [(0, iter(top_level))]
     while open_containers:
-        prefix, children = open_containers[-1]
-        for key, child in children:
+        for key, child in open_containers[-1][1]:
             child_type = type(child)
             if child_type is dict or child_type is list:
-                inner = iter(child.items()) if child_type is dict else enumerate(child)
-                open_containers.append((f"{prefix}{key}_", inner))
+                open_containers.append((len(prefix), iter(child.items()) if child_type is dict else enumerate(child)))
+                prefix = f"{prefix}{key}_"
                 break
             paths.append(f"{prefix}{key}")
             values.append(child)
         else:
-            open_containers.pop()
+            prefix = prefix[: open_containers.pop()[0]]
     return zip(paths, values)
 
 
@@ -198,7 +177,7 @@ def _nodes(tree: Any) -> list[tuple[str, Any]]:
     return found
 
 
-def _spell(value: Any) -> str | None:
+def spell(value: Any) -> str | None:
     """A scalar as text. A float is its shortest decimal, with a fraction and without an exponent."""
     if type(value) is str:
         return value
@@ -216,22 +195,13 @@ def _rows(**fields: pa.DataType) -> pa.DataType:
     return pa.list_(pa.struct(fields))
 
 
-def _for_each_record(visit: Callable, result_type: pa.DataType, *inputs: Column | str) -> Column:
-    def walk_chunk(columns: list[pa.Array]) -> pa.Array:
-        decode = json.JSONDecoder(parse_int=str.encode, parse_constant=reject_constant).decode
-        results = []
-        for text, *arguments in zip(*(column.to_pylist() for column in columns)):
-            try:
-                tree = decode(without_lone_surrogates(text or ""))
-            except (ValueError, RecursionError):
-                results.append(None)
-            else:
-                results.append(visit(tree, *arguments))
-        return pa.array(results, result_type)
-
-    def walk_records(*columns: pa.Array) -> pa.Array:
-        starts = range(0, len(columns[0]) or 1, _RECORDS_PER_CHUNK)
-        return pa.concat_arrays([walk_chunk([c.slice(start, _RECORDS_PER_CHUNK) for c in columns]) for start in starts])
+def _for_each_record(visit: Callable, result_type: pa.DataType, text: Column | str) -> Column:
+    def walk_records(texts: pa.Array) -> pa.Array:
+        decode, chunks = tree_scanner().decode, []
+        for start in range(0, len(texts) or 1, _RECORDS_PER_CHUNK):
+            trees = map(decode, texts.slice(start, _RECORDS_PER_CHUNK).to_pylist())
+            chunks.append(pa.array([None if tree is INVALID else visit(tree) for tree in trees], result_type))
+        return pa.concat_arrays(chunks)
 
     # Declared nondeterministic only so that Catalyst never copies the call into a pushed-down filter.
-    return F.arrow_udf(walk_records, from_arrow_type(result_type)).asNondeterministic()(*inputs)
+    return F.arrow_udf(walk_records, from_arrow_type(result_type)).asNondeterministic()(text)

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.commits import CommitLog
 from pageloom.operators.filters import filter_dates
-from pageloom.operators.pages import explode_records, page_items, page_json
+from pageloom.operators.pages import PAGE_RECORDS, explode_records, page_items
 from pageloom.operators.requests import resolve_export_targets
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import skew_join, totals_before
 from pageloom.operators.typed_records import TRANSACTION_FIELDS, flat_names, with_typed_fields
 from pageloom.sinks.exports import ExportRoot
-from pageloom.sources.service import MANIFESTS, REPORT_PAGES, REPORT_POSITIONS, Service, Walks, report_starts
+from pageloom.sources.service import MANIFESTS, REPORT_PAGES, REPORT_POSITIONS, Service, report_starts
 from pageloom.sources.tables import PAGE_KEY, RECORD_KEY
-from pageloom.storage import materialize
+from pageloom.storage import materialize, scratch_scope
 
+LANDED_PAGES = f"{REPORT_PAGES}, run_no INT"
 OUTCOMES = "request_id BIGINT, outcome STRING, report_id STRING, pages BIGINT, records BIGINT"
 EXPORTABLE = "outcome IN ('complete', 'stopped') AND records > 0"
 
@@ -27,6 +29,7 @@ class ReportLanding:
 
     Manifests are committed before any page is fetched, and pages together with their positions. So after a
     stop at any point, the next run neither opens a landed report again nor shows or repeats a half-written walk.
+    Calls are committed in waves of the service's `wave_size`, so a stop or a lost task repeats at most one wave.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,28 +37,25 @@ class ReportLanding:
 
     def open(self, requests: DataFrame, service: Service) -> None:
         """Open the reports that have no manifest yet."""
-        unopened = self._without(requests, "manifests")
-        if unopened is not None:
-            with self.log.commit() as folder:
-                service.open_reports(unopened).write.parquet(f"{folder}/manifests")
+        for wave in _waves(self._without(requests, "manifests"), service.wave_size):
+            with scratch_scope(), self.log.commit() as folder:
+                service.open_reports(wave).write.parquet(f"{folder}/manifests")
 
     def ingest(self, requests: DataFrame, service: Service, run_no: int = 1) -> None:
         """Open and walk every request that has no outcome yet. `run_no` labels the pages that this lands."""
         self.open(requests, service)
-        unwalked = self._without(report_starts(self.manifests()), "positions")
-        if unwalked is not None:
-            self._land(service.walk_reports(unwalked), run_no)
+        self._walk(self._without(report_starts(self.manifests()), "positions"), service, run_no)
 
     def resume(self, service: Service, run_no: int) -> None:
         """Continue the walks that broke off, from the URL where they broke."""
         broken = self.positions().where("ending != 'complete' AND url IS NOT NULL")
-        self._land(service.walk_reports(broken, already_read=self.pages()), run_no)
+        self._walk(broken, service, run_no, already_read=self.pages())
 
     def manifests(self) -> DataFrame:
         return self.log.read("manifests", MANIFESTS)
 
     def pages(self) -> DataFrame:
-        return self.log.read("pages", f"{REPORT_PAGES}, run_no INT")
+        return self.log.read("pages", LANDED_PAGES)
 
     def positions(self) -> DataFrame:
         """Where each walk stands now."""
@@ -66,7 +66,7 @@ class ReportLanding:
         return positions.drop("commit_no")
 
     def pages_with_ending(self) -> DataFrame:
-        return salted_join(self.pages(), self.positions().select("request_id", "ending"), ["request_id"], ["page_seq"])
+        return skew_join(self.pages(), self.positions().select("request_id", "ending"), ["request_id"])
 
     def outcomes(self) -> DataFrame:
         """For each settled request, the opening's outcome or else the walk's ending, and what was landed."""
@@ -82,7 +82,7 @@ class ReportLanding:
     def export(self, runs: DataFrame, exports: ExportRoot) -> None:
         """Export those of `runs` whose report ended complete or stopped and has a record."""
         exportable = self.positions().withColumnRenamed("ending", "outcome").where(EXPORTABLE)
-        exports.export(runs.join(exportable, "request_id", "semi"), self.pages().withColumn("page_json", page_json()))
+        exports.export(runs.join(exportable, "request_id", "semi"), self.pages(), PAGE_RECORDS)
 
     def _without(self, rows: DataFrame, table: str) -> DataFrame | None:
         """The rows whose request is not in `table` yet; None if an earlier run has left nothing to do."""
@@ -91,11 +91,24 @@ class ReportLanding:
         remaining = rows.join(self.log.read(table, "request_id BIGINT"), "request_id", "anti")
         return None if remaining.isEmpty() else remaining
 
-    def _land(self, walks: Walks, run_no: int) -> None:
-        number = self.log.next_number()
-        with self.log.commit(number) as folder:
-            walks.pages.withColumn("run_no", F.lit(run_no)).write.parquet(f"{folder}/pages")
-            walks.positions.withColumn("commit_no", F.lit(number).cast("bigint")).write.parquet(f"{folder}/positions")
+    def _walk(
+        self, starts: DataFrame | None, service: Service, run_no: int, already_read: DataFrame | None = None
+    ) -> None:
+        for wave in _waves(starts, service.wave_size):
+            number = self.log.next_number()
+            with scratch_scope(), self.log.commit(number) as folder:
+                pages, positions = service.walk_reports(wave, already_read)
+                pages.withColumn("run_no", F.lit(run_no)).write.parquet(f"{folder}/pages")
+                positions.withColumn("commit_no", F.lit(number).cast("bigint")).write.parquet(f"{folder}/positions")
+
+
+def _waves(rows: DataFrame | None, size: int | None) -> Iterator[DataFrame]:
+    """All the rows, `size` at a time in order of request, or at once if there is no size."""
+    if rows is None or size is None:
+        return iter([] if rows is None else [rows])
+    numbered = materialize(totals_before(rows, [], ["request_id"], {"_place": F.lit(1)}), "waves")
+    firsts = range(0, numbered.count(), size)
+    return (numbered.where(F.col("_place").between(first, first + size - 1)).drop("_place") for first in firsts)
 
 
 def export_reports(requests: DataFrame, folders: DataFrame, service: Service, output_root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pageloom.commits import CommitLog, MergedTable
 from pageloom.operators.date_ranges import join_ranges
 from pageloom.operators.flatten import distinct_records
 from pageloom.operators.requests import DATE_TYPES, with_date_range
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import skew_join
 from pageloom.operators.typed_records import with_typed_fields
 from pageloom.operators.versions import IS_VERSION, latest_versions, with_version
 from pageloom.sources.tables import RECORD_KEY
@@ -44,8 +44,11 @@ class LatestTransactions:
         `key` identifies the batch's records and breaks ties among them. Records that are no version are
         quarantined, each once.
         """
-        number, parsed = self.log.next_number(), with_version(records)
-        candidates = latest_versions(parsed.where(IS_VERSION), key)
+        # Records that are no version are grouped by their origin, so one pass picks candidates and drops copies.
+        origin = F.when(F.expr(f"NOT ({IS_VERSION})"), F.to_json(F.struct(*key)))
+        parsed = latest_versions(with_version(records).withColumn("origin", origin), key, ["record_id", "origin"])
+        number, parsed = self.log.next_number(), materialize(parsed, "candidates")
+        candidates = parsed.where("origin IS NULL")
         stored = self.table.unmerged().groupBy("record_id").agg(F.max("modified_at").alias("stored_at"))
         changes = (
             candidates.join(stored, "record_id", "left")
@@ -56,8 +59,8 @@ class LatestTransactions:
                 f"{number}L AS commit_no",
             )
         )
-        rejected = parsed.where(f"NOT ({IS_VERSION})").select(F.to_json(F.struct(*key)).alias("origin"), "record")
-        rejected = rejected.distinct().join(self.quarantine(), "origin", "anti")
+        rejected = parsed.where("origin IS NOT NULL").select("origin", "record")
+        rejected = rejected.join(self.quarantine(), "origin", "anti")
         if number > 1:
             changes = materialize(changes, "changes")
             if changes.isEmpty() and rejected.isEmpty():
@@ -90,14 +93,13 @@ class RefreshedTransactions:
 
         A record without a real date inside its request's range is quarantined.
         """
-        sizes = records.groupBy("request_id").count()
         applied = self.log.read("ranges", _RANGES)
-        fresh = requests.join(sizes, "request_id").join(applied, "request_id", "anti")
+        fresh = requests.join(records.select("request_id").distinct(), "request_id").join(applied, "request_id", "anti")
         usable = with_date_range(fresh).where(F.col("date_type").isin(*DATE_TYPES)).select(applied.columns)
         ranges = materialize(fresh.select("request_id").join(usable, "request_id", "left"), "ranges")
         if ranges.isEmpty():
             return
-        own = salted_join(distinct_records(records), ranges, ["request_id"], RECORD_KEY, key_counts=sizes)
+        own = distinct_records(skew_join(records, ranges, ["request_id"]))
         named_date = " ".join(f"WHEN '{name}' THEN {name}" for name in DATE_TYPES)
         dated = with_typed_fields(own, {"id": "string", **dict.fromkeys(DATE_TYPES, "date")}).selectExpr(
             *(*_SCHEDULE, *RECORD_KEY, "record", "id AS record_id"),
@@ -113,7 +115,7 @@ class RefreshedTransactions:
 
     def read(self) -> DataFrame:
         records, live = self.log.read("status=counted", _DATED_RECORDS), self._live_days()
-        return salted_join(records, live, ["request_id", "txn_date"], RECORD_KEY, "semi")
+        return skew_join(records, live, ["request_id", "txn_date"], "semi")
 
     def quarantine(self) -> DataFrame:
         return self.log.read("status=quarantined", _DATED_RECORDS).select(*RECORD_KEY, "txn_date", "record")

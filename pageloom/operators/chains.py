@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import salted_join, skew_join
 from pageloom.storage import materialize
 
 _DOUBLINGS_PER_PASS = 2
@@ -56,7 +56,7 @@ class Chains:
         """
         walk = list(dict.fromkeys([key, *self.scope]))
         limit = "page_limit" if "page_limit" in starts.columns else _NO_LIMIT
-        entries = salted_join(starts, self.pages.select(*self._run_key, "url", "depth"), self._page_key, [key])
+        entries = skew_join(starts, self.pages.select(*self._run_key, "url", "depth"), self._page_key)
         first_visits = entries.selectExpr(*walk, limit, "run", "depth AS entry", "pages + depth AS through")
         # A circle enters one run a second time; then only the pages above the first entry are new.
         first_entry = F.lag("entry", 1, 0).over(Window.partitionBy(*walk, "run").orderBy("through"))
@@ -72,7 +72,7 @@ class Chains:
         if already_read is None:
             return trail
         repeats = trail.join(already_read, [key, "url"], "semi").groupBy(key).agg(F.min("page_seq").alias("repeat_at"))
-        cut = salted_join(trail, repeats, [key], ["page_seq"], "left")
+        cut = skew_join(trail, repeats, [key], "left")
         return materialize(cut.where("repeat_at IS NULL OR page_seq < repeat_at").drop("repeat_at"), "trail")
 
     def reachable(self, starts: DataFrame) -> DataFrame:
@@ -113,14 +113,16 @@ class Chains:
         """Extend each walk's first visit to all of them.
 
         A visit enters a `run` at depth `entry` after `hops` earlier runs, and leaves it at page `through`.
-        Each level doubles the visits known, until no walk has as many as it could.
+        Each level doubles the visits known, until no walk has as many as it could or no jump is that long.
         """
         visits = first_visits.withColumn("hops", F.expr("0L"))
         for level in count():
+            if self._jumps(level).isEmpty():
+                return visits
             wanted_run = "if(through >= page_limit, NULL, to_run)"
             both = f"run, entry, through, hops, {wanted_run}, to_entry, through + gained, hops + {2**level}"
             visits = (
-                salted_join(visits, self._jumps(level), self._run_key, visits.columns, "left")
+                skew_join(visits, self._jumps(level), self._run_key, "left")
                 .selectExpr(*walk, "page_limit", f"stack(2, {both}) AS (run, entry, through, hops)")
                 .where("run IS NOT NULL")
                 .groupBy(*walk, "page_limit", "run", "entry")
@@ -147,13 +149,13 @@ class Chains:
             *self.scope, "url AS next_url", "run AS to_run", "depth AS to_entry", "depth AS gained"
         )
         last_pages = self.pages.where("depth = 1").select(*self._run_key, "next_url")
-        return salted_join(last_pages, targets, [*self.scope, "next_url"], ["run"], "left")
+        return skew_join(last_pages, targets, [*self.scope, "next_url"], "left")
 
     def _compose(self, first: DataFrame, second: DataFrame) -> DataFrame:
         """The jumps that take one of `first` and then one of `second`."""
         halfway = first.selectExpr(*self.scope, "run AS from_run", "to_run AS run", "gained AS gained_first")
         whole = {"run": F.col("from_run"), "gained": F.expr("gained_first + gained")}
-        joined = salted_join(halfway, second, self._run_key, ["from_run"])
+        joined = skew_join(halfway, second, self._run_key)
         return joined.withColumns(whole).drop("from_run", "gained_first")
 
 

@@ -1,7 +1,6 @@
 """The flat columns that a table of JSON records calls for: their order, profile, types and database names.
 
-Records may have free keys, so the paths are treated as a table of any size. Only `header` brings them out
-of the cluster, under a limit.
+Records may have free keys, so the paths are treated as a table of any size.
 """
 
 from __future__ import annotations
@@ -12,10 +11,12 @@ from pyspark.sql import functions as F
 from pageloom.functions import json_trees
 from pageloom.functions.dates import exact_date, exact_time
 from pageloom.operators.flatten import flatten_leaves, leaf_paths
-from pageloom.operators.skew import salted_join, totals_before
-from pageloom.storage import collect_bounded, materialize
+from pageloom.operators.skew import skew_join, totals_before
+from pageloom.storage import materialize
 
-MAX_COLUMNS = 10_000
+# A wide table gives this many paths a column of their own, and keeps all others together in one more.
+MAX_COLUMNS = 1_000
+OVERFLOW = "_more"
 MAX_NAME_LENGTH = 100
 
 # A column's type follows from the union of its leaves' bits. Those of double include that of bigint.
@@ -26,9 +27,12 @@ def distinct_paths(records: DataFrame) -> DataFrame:
     return leaf_paths(records, key=[]).distinct()
 
 
-def header(records: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
-    """All paths in code point order. Raises if there are more than a wide table can hold."""
-    return sorted(row.path for row in collect_bounded(distinct_paths(records), max_columns, "flat columns"))
+def shortest_paths(paths: DataFrame, room: int) -> DataFrame:
+    """The rows of those paths that get a column of their own in a wide table with `room` for no more than that.
+
+    The tails of long arrays and deep branches have the longest paths, so they are the ones left to share a column.
+    """
+    return paths.orderBy(F.length("path"), "path").limit(max(room, 0))
 
 
 def discover_columns(records: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def safe_column_names(paths: DataFrame, taken: DataFrame | None = None) -> DataF
     placed = totals_before(named, ["base"], ["is_new", "path"], {"place": F.lit(1)})
     clashes = placed.groupBy("base").count()
     return (
-        salted_join(placed, clashes, ["base"], ["path"], key_counts=clashes)
+        skew_join(placed, clashes, ["base"])
         .where("is_new")
         .selectExpr(
             *paths.columns,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.operators.skew import number_block, salted_join, totals_before, with_neighbour
+from pageloom.operators.skew import number_block, skew_join, totals_before, with_neighbour
 from pageloom.operators.typed_records import identified_records
 from pageloom.sources.tables import PAGE_KEY, RECORD_KEY
 from pageloom.storage import materialize
@@ -39,7 +39,7 @@ def missing_page_ranges(manifests: DataFrame, pages: DataFrame) -> DataFrame:
     expected = manifests.where("outcome = 'ok' AND total_pages > 0").select("request_id", "total_pages")
     arrived = materialize(pages.where("current_page > 0").select("request_id", "current_page").distinct(), "numbers")
     marks = (
-        salted_join(arrived, expected, ["request_id"], ["current_page"])
+        skew_join(arrived, expected, ["request_id"])
         .where("current_page <= total_pages")
         .unionByName(expected.withColumn("current_page", F.lit(0)))
     )

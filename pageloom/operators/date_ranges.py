@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import salted_join, skew_join
+from pageloom.storage import materialize
 
 _DAYS_PER_BUCKET_LOG2 = 4
 _RANGES_PER_ROW = 100
@@ -23,11 +24,11 @@ def join_ranges(
     the data it covers. Hot buckets are salted by `spread_by`.
     """
     rows = dated.where(f"{day} IS NOT NULL").withColumn("_bucket", F.expr(_bucket(day)))
-    counts = rows.groupBy(*keys, "_bucket").count()
+    counts = materialize(rows.groupBy(*keys, "_bucket").count(), "bucket-sizes")
     occupied = counts.groupBy(*keys).agg(F.collect_list("_bucket").alias("_buckets"))
     covered = f"filter(_buckets, b -> b BETWEEN {_bucket('first_day')} AND {_bucket('last_day')})"
     pieces = (
-        salted_join(ranges, occupied, keys, ranges.columns)
+        skew_join(ranges, occupied, keys)
         .withColumn("_bucket", F.explode(F.expr(covered)))
         .drop("_buckets")
     )

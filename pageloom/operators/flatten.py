@@ -22,11 +22,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def valid_records(records: DataFrame) -> DataFrame:
-    return records.withColumn("_valid", J.once(J.is_json("record"))).where("_valid").drop("_valid")
+    return J.with_fields(records, "record", {}).where("_is_json").select(records.columns)
 
 
 def invalid_records(records: DataFrame) -> DataFrame:
-    return records.withColumn("_valid", J.once(J.is_json("record"))).where("NOT _valid").drop("_valid")
+    return J.with_fields(records, "record", {}).where("NOT _is_json").select(records.columns)
 
 
 def flatten_leaves(records: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
@@ -57,13 +57,19 @@ def split_array_rows(records: DataFrame, key: Sequence[str] = RECORD_KEY) -> Dat
 
 
 def widen(
-    records: DataFrame, paths: Sequence[str], key: Sequence[str] = RECORD_KEY, names: Sequence[str] | None = None
+    records: DataFrame,
+    paths: Sequence[str],
+    key: Sequence[str] = RECORD_KEY,
+    names: Sequence[str] | None = None,
+    keep_others: bool = False,
 ) -> DataFrame:
     """One row per record with a text column for each path, and `other_leaves`, the number of paths left out.
 
-    The columns are called `names`, by default the paths themselves.
+    The columns are called `names`, by default the paths themselves. With `keep_others`, `other_leaves` is a map of
+    the paths left out, so that no value is lost.
     """
-    aligned = records.select(*key, json_trees.cells("record", paths).alias("_row")).where("_row IS NOT NULL")
+    row = json_trees.cells("record", paths, keep_others)
+    aligned = records.select(*key, row.alias("_row")).where("_row IS NOT NULL")
     cells = [f"_row.cells[{place}]" for place in range(len(paths))]
     wide = aligned.selectExpr(*key, *cells, "_row.other_leaves")
     return wide.toDF(*key, *(paths if names is None else names), "other_leaves")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.dates import exact_date
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import skew_join
 from pageloom.storage import materialize, small_frame
 
 _SHRINKAGE = 0.5
@@ -35,7 +35,7 @@ def train(history: DataFrame) -> DataFrame:
     effect = F.expr(_WEIGHT.format(f"sum(left_over) / (sum(requests) + {_SHRINKAGE})"))
     by_filters = cells.groupBy("filters").agg(effect)
     by_account = (
-        salted_join(cells, by_filters, ["filters"], ["account"])
+        skew_join(cells, by_filters, ["filters"])
         .withColumn("left_over", F.expr("left_over - requests * weight"))
         .groupBy("account")
         .agg(effect)
@@ -54,7 +54,7 @@ def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
     scored = _features(requests)
     for term in ("filters", "account"):
         weights = model.where(F.col("term") == term).selectExpr(f"level AS {term}", f"weight AS {term}_effect")
-        scored = salted_join(scored, weights, [term], ["request_id"], "left")
+        scored = skew_join(scored, weights, [term], "left")
     effects = F.zeroifnull("filters_effect") + F.zeroifnull("account_effect")
     log_size = F.col("log_days") * float(line["slope"]) + float(line["intercept"]) + effects
     predicted = F.expm1(F.least(F.greatest(log_size, F.lit(0.0)), F.lit(_MAX_LOG_SIZE)))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from pageloom.operators.columns import MAX_COLUMNS
-from pageloom.storage import collect_bounded, small_frame
+from pageloom.operators.columns import MAX_COLUMNS, OVERFLOW
+from pageloom.operators.skew import totals_before
+from pageloom.storage import small_frame
 
 
 class _Node(NamedTuple):
@@ -26,25 +28,31 @@ def flatten_columns(df: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     greatest lengths and the keys. Where two scalars get one path, the later non-null one wins. Spark can't
     store names that differ only in case, so the later ones gain `__2`, `__3` and so on, and keep their
     exact path in the column's metadata; see `column_paths`.
+
+    If the positions and keys would exceed `max_columns`, the scalars under the later ones are kept in a last column,
+    `_more`, as an array of (`path`, `type`, `value` as text).
     """
     positional = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
     nodes = [_Node(field.name, F.col(f"c{place}"), field.dataType) for place, field in enumerate(df.schema)]
+    overflow = []
     while True:
         nodes = [leaf for node in nodes for leaf in _open_structs(node)]
-        if len(nodes) > max_columns:
-            raise ValueError(f"more than {max_columns} flat columns")
-        if not any(isinstance(node.data_type, (ArrayType, MapType)) for node in nodes):
-            return positional.select(*_named_columns(nodes))
-        nodes = _open_collections(positional, nodes, max_columns)
+        scalars = sum(not isinstance(node.data_type, (ArrayType, MapType)) for node in nodes)
+        if scalars == len(nodes):
+            more = [F.concat(*overflow).alias(OVERFLOW)] if overflow else []
+            return positional.select(*_named_columns(nodes), *more)
+        nodes, left_over = _open_collections(positional, nodes, max(0, max_columns - scalars))
+        overflow += left_over
 
 
 def column_paths(wide: DataFrame) -> list[str]:
-    """The exact path of each column of a flattened table."""
-    return [field.metadata.get("path", field.name) for field in wide.schema]
+    """The exact path of each column of a flattened table, `_more` aside."""
+    scalars = (field for field in wide.schema if not isinstance(field.dataType, ArrayType))
+    return [field.metadata.get("path", field.name) for field in scalars]
 
 
 def describe_columns(wide: DataFrame, id_column: str) -> DataFrame:
-    """One row per column: its exact name, place in code point order, type, `filled` cells and lowest `first_id`."""
+    """One row per path: its exact name, place in code point order, type, `filled` cells and lowest `first_id`."""
     paths = column_paths(wide)
     ranks = {path: rank for rank, path in enumerate(sorted(paths))}
     described = small_frame(
@@ -52,14 +60,25 @@ def describe_columns(wide: DataFrame, id_column: str) -> DataFrame:
         [(place, path, ranks[path], wide.schema[place].dataType.simpleString()) for place, path in enumerate(paths)],
         "place INT, column_name STRING, column_pos INT, column_type STRING",
     )
+    positional = wide.toDF(*(f"c{place}" for place in range(len(wide.columns))))
+    row_id = f"c{paths.index(id_column)} AS id"
     filled_places = ", ".join(f"if(c{place} IS NULL, -1, {place})" for place in range(len(paths)))
     counts = (
-        wide.toDF(*(f"c{place}" for place in range(len(paths))))
-        .selectExpr(f"c{paths.index(id_column)} AS id", f"explode(array_remove(array({filled_places}), -1)) AS place")
+        positional.selectExpr(row_id, f"explode(array_remove(array({filled_places}), -1)) AS place")
         .groupBy("place")
         .agg(F.count("*").alias("filled"), F.min("id").alias("first_id"))
     )
-    return described.join(counts, "place", "left").fillna({"filled": 0}).drop("place")
+    described = described.join(counts, "place", "left").fillna({"filled": 0}).drop("place")
+    if len(paths) == len(wide.columns):
+        return described
+    more = (
+        positional.selectExpr(row_id, f"inline(c{len(paths)}) AS (column_name, column_type, value)")
+        .groupBy("column_name", "column_type")
+        .agg(F.count("value").alias("filled"), F.expr("min(nvl2(value, id, NULL)) AS first_id"))
+    )
+    together = described.drop("column_pos").unionByName(more)
+    ranked = totals_before(together, [], ["column_name"], {"column_pos": F.lit(1)})
+    return ranked.withColumn("column_pos", F.col("column_pos").cast("int")).select(described.columns)
 
 
 def _open_structs(node: _Node) -> list[_Node]:
@@ -69,8 +88,11 @@ def _open_structs(node: _Node) -> list[_Node]:
     return [leaf for field in fields for leaf in _open_structs(field)]
 
 
-def _open_collections(df: DataFrame, nodes: list[_Node], max_columns: int) -> list[_Node]:
-    """Replace each array and map by its elements, after one scan for the positions and keys that occur."""
+def _open_collections(df: DataFrame, nodes: list[_Node], room: int) -> tuple[list[_Node], list[Column]]:
+    """Replace each array and map by its elements, after one scan for the positions and keys that occur.
+
+    At most `room` elements are opened, the lowest positions and shortest keys first. Any others are returned too.
+    """
     labels = {}
     for place, node in enumerate(nodes):
         if isinstance(node.data_type, ArrayType):
@@ -79,11 +101,12 @@ def _open_collections(df: DataFrame, nodes: list[_Node], max_columns: int) -> li
             labels[place] = F.map_keys(node.value).cast("array<string>")
     by_place = F.create_map(*(part for place, found in labels.items() for part in (F.lit(place), found)))
     occurring = df.select(F.explode(by_place).alias("place", "labels")).selectExpr("place", "explode(labels)")
+    first = occurring.distinct().orderBy(F.length("col"), "col", "place").take(room + 1)
     found = defaultdict(list)
-    for place, label in collect_bounded(occurring.distinct(), max_columns, "flat columns"):
+    for place, label in first[:room]:
         found[place].append(label)
 
-    opened = []
+    opened, left_over = [], []
     for place, (path, value, data_type) in enumerate(nodes):
         if isinstance(data_type, ArrayType):
             opened += [_Node(f"{path}_{i}", F.get(value, i), data_type.elementType) for i in range(len(found[place]))]
@@ -93,7 +116,29 @@ def _open_collections(df: DataFrame, nodes: list[_Node], max_columns: int) -> li
                 opened.append(_Node(f"{path}_{key}", F.try_element_at(by_text, F.lit(key)), data_type.valueType))
         else:
             opened.append(nodes[place])
-    return opened
+        if place in labels and len(first) > room:
+            left_over.append(_entries(F.lit(path), value, data_type, skip=found[place]))
+    return opened, left_over
+
+
+def _entries(path: Column, value: Column, data_type: DataType, skip: Sequence[str] = ()) -> Column:
+    """An array of (path, type, value) for the scalars in `value`, except under the positions or keys in `skip`."""
+
+    def below(label: Column | str, inner: Column, inner_type: DataType) -> Column:
+        return _entries(F.concat_ws("_", path, F.lit(label)), inner, inner_type)
+
+    if isinstance(data_type, StructType):
+        return F.concat(*(below(field.name, value[field.name], field.dataType) for field in data_type))
+    if isinstance(data_type, ArrayType):
+        members = F.transform(value, lambda item, position: F.struct(position.alias("key"), item.alias("value")))
+        inner_type = data_type.elementType
+    elif isinstance(data_type, MapType):
+        members, inner_type = F.map_entries(value), data_type.valueType
+    else:
+        sql_type = F.lit(data_type.simpleString())
+        return F.array(F.struct(path.alias("path"), sql_type.alias("type"), value.cast("string").alias("value")))
+    others = F.filter(F.coalesce(members, F.array()), lambda member: ~member["key"].cast("string").isin(list(skip)))
+    return F.flatten(F.transform(others, lambda member: below(member["key"], member["value"], inner_type)))
 
 
 def _named_columns(nodes: list[_Node]) -> list[Column]:

@@ -20,14 +20,17 @@ PAGE_REPLY = [*PAGE_CALL, "attempt"]
 # The integers under `metadata` that make a manifest or a page well-formed.
 MANIFEST_TOTALS = ("total_records", "page_limit", "total_pages")
 PAGE_COUNTERS = ("current_page", "total_pages")
+# The array of a page's records.
+PAGE_RECORDS = "transactions"
 
 # Error pages are never parsed.
 SUCCESSFUL_BODY = "if(status < 400, body, NULL)"
 
 _LINKS = {"_links": {"next": {"href": None}, "last": {"href": None}}}
 _MANIFEST = {"report_id": None, "metadata": dict.fromkeys(MANIFEST_TOTALS), **_LINKS}
-_PAGE = {"transactions": [{}], "metadata": dict.fromkeys(PAGE_COUNTERS), **_LINKS}
-_FEED_PAGE_AS_ARRAY = r"if(body RLIKE r'^\s*\[', body, concat('[', body, ']'))"
+_PAGE = {PAGE_RECORDS: [{}], "metadata": dict.fromkeys(PAGE_COUNTERS), **_LINKS}
+_IS_ARRAY = r"body RLIKE r'^\s*\['"
+_FEED_PAGE_AS_ARRAY = f"if({_IS_ARRAY}, body, concat('[', body, ']'))"
 
 
 def with_manifest(replies: DataFrame) -> DataFrame:
@@ -35,13 +38,12 @@ def with_manifest(replies: DataFrame) -> DataFrame:
 
     A report of several pages starts at the manifest's next link, and any other at its last link.
     """
-    totals = {name: J.as_integer(f"_envelope.metadata.{name}") for name in MANIFEST_TOTALS}
-    required = {"report_id": J.as_string("_envelope.report_id"), **totals}
+    totals = {name: J.as_integer(f"_fields.metadata.{name}") for name in MANIFEST_TOTALS}
+    required = {"report_id": J.as_string("_fields.report_id"), **totals}
     first_url = F.when(totals["total_pages"] > 1, _link("next")).otherwise(_link("last"))
     fields = [value.alias(name) for name, value in required.items()] + [first_url.alias("first_url")]
     manifest = F.when(reduce(and_, map(F.isnotnull, required.values())), F.struct(*fields))
-    parsed = replies.withColumn("_envelope", J.once(J.read(SUCCESSFUL_BODY, _MANIFEST)))
-    return parsed.withColumn("manifest", manifest).drop("_envelope")
+    return J.with_fields(replies, SUCCESSFUL_BODY, _MANIFEST).select(*replies.columns, manifest.alias("manifest"))
 
 
 def with_page(replies: DataFrame) -> DataFrame:
@@ -50,45 +52,37 @@ def with_page(replies: DataFrame) -> DataFrame:
     They are `current_page`, `total_pages`, the number of `records`, `next_href`, `last_href`, and `link`,
     the one to follow: next before the final page, last beyond it. The records are counted, not decoded.
     """
-    decoded = {name: J.as_integer(f"_envelope.metadata.{name}") for name in PAGE_COUNTERS}
-    decoded["records"] = F.expr("bigint(array_size(_envelope.transactions))")
-    well_formed = reduce(and_, map(F.isnotnull, decoded.values()))
-    decoded |= {"next_href": _link("next"), "last_href": _link("last")}
-    link = "CASE WHEN current_page < total_pages THEN next_href WHEN current_page > total_pages THEN last_href END"
-    return (
-        replies.withColumn("_envelope", J.once(J.read(SUCCESSFUL_BODY, _PAGE, J.MAX_COPY_DEPTH)))
-        .withColumn("_page", J.once(F.when(well_formed, F.struct(*(c.alias(name) for name, c in decoded.items())))))
-        .select(*replies.columns, "_page.*")
-        .withColumn("link", F.expr(link))
-    )
+    return parse_report_pages(replies).drop("error")
 
 
 def page_items() -> Column:
     """The JSON texts of the records in `body`, which has to be a well-formed page."""
-    return J.elements("body", "transactions")
-
-
-def page_json() -> Column:
-    """The same records as one JSON array."""
-    return J.array_member("body", "transactions")
+    return J.elements("body", PAGE_RECORDS)
 
 
 def parse_report_pages(replies: DataFrame) -> DataFrame:
-    """`with_page`, and an `error` that says why a reply holds no page."""
-    error = (
-        F.when(F.isnotnull("current_page"), None)
-        .when(F.isnull("status"), "no_reply")
-        .when(F.expr("status >= 400"), "http_error")
-        .when(J.is_json("body"), "bad_envelope")
-        .otherwise("invalid_json")
+    """The columns of `with_page`, and an `error` that says why a reply holds no page."""
+    decoded = {name: J.as_integer(f"_fields.metadata.{name}") for name in PAGE_COUNTERS}
+    decoded["records"] = F.expr(f"bigint(array_size(_fields.{PAGE_RECORDS}))")
+    well_formed = reduce(and_, map(F.isnotnull, decoded.values()))
+    decoded |= {"next_href": _link("next"), "last_href": _link("last")}
+    link = "CASE WHEN current_page < total_pages THEN next_href WHEN current_page > total_pages THEN last_href END"
+    error = """CASE WHEN current_page IS NOT NULL THEN NULL WHEN status IS NULL THEN 'no_reply'
+        WHEN status >= 400 THEN 'http_error' WHEN _is_json THEN 'bad_envelope' ELSE 'invalid_json' END"""
+    return (
+        J.with_fields(replies, SUCCESSFUL_BODY, _PAGE)
+        .withColumn("_page", J.once(F.when(well_formed, F.struct(*(c.alias(name) for name, c in decoded.items())))))
+        .select(*replies.columns, "_is_json", "_page.*")
+        .withColumns({"link": F.expr(link), "error": F.expr(error)})
+        .drop("_is_json")
     )
-    return with_page(replies).withColumn("error", error)
 
 
 def parse_link_pages(replies: DataFrame) -> DataFrame:
     """Add `next_url` from the `Link` header and the number of `records`, which is null for an invalid body."""
-    records = F.when(J.is_json("body"), J.length(_FEED_PAGE_AS_ARRAY))
-    return replies.withColumns({"next_url": next_link("link_header"), "records": records})
+    records = F.expr(f"if({_IS_ARRAY} OR array_size(_fields) = 1, bigint(array_size(_fields)), NULL) AS records")
+    parsed = J.with_fields(replies, _FEED_PAGE_AS_ARRAY, [{}])
+    return parsed.select(*replies.columns, next_link("link_header").alias("next_url"), records)
 
 
 def feed_items() -> Column:
@@ -141,4 +135,4 @@ def concat_pages(landed_records: DataFrame, page_replies: DataFrame) -> DataFram
 
 
 def _link(relation: str) -> Column:
-    return J.as_string(f"_envelope._links.{relation}.href")
+    return J.as_string(f"_fields._links.{relation}.href")

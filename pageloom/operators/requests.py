@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageloom.functions.dates import exact_date, file_name_stamp
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import skew_join
 
 # The service's vocabulary: the line of business that means every one, and the fields of a request body.
 ALL_LOBS = "all"
@@ -67,7 +67,7 @@ def resolve_export_targets(requests: DataFrame, folders: DataFrame) -> DataFrame
         "error": error,
         "export_path": F.when(error.isNull(), F.concat("target_path", name, F.lit("."), export_format())),
     }
-    checked = salted_join(requests, known, ["target_path"], ["request_id"], "left")
+    checked = skew_join(requests, known, ["target_path"], "left")
     return checked.withColumns(resolved).drop("folder_exists")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pageloom.storage import materialize
 
 ROWS_PER_TASK = 200_000
-_MAX_SALTED_KEYS = 10_000
 _NUMBERS_PER_BLOCK_LOG2 = 16
 
 
@@ -37,42 +36,43 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_width(df.sparkSession), *keys)
 
 
+def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, which may have hot keys, to `other`, which has few rows a key (inner, left, semi or anti).
+
+    A small `other` is broadcast. Otherwise adaptive execution splits every oversized partition, which it does
+    only if both sides come straight from a shuffle. An extra key, always 0, keeps Spark from reusing the
+    partitioning of an earlier aggregation instead.
+    """
+    if is_broadcastable(other):
+        return rows.join(F.broadcast(other), list(keys), how)
+    rows, other = (side.withColumn("_route", F.hash(*keys) % 1) for side in (rows, other))
+    return rows.join(other, [*keys, "_route"], how).drop("_route")
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
+    fan_out: int,
     how: str = "inner",
     key_counts: DataFrame | None = None,
-    fan_out: int = 1,
 ) -> DataFrame:
-    """Join `rows`, which may have hot keys, to `other` (inner, left, semi or anti).
+    """An inner or left join in which a row may find `fan_out` partners, so that tasks must be sized by their output.
 
-    A small `other` is broadcast. Otherwise a hot key is split into as many shares as its size calls for, by
-    a hash of `spread_by`, and only its own rows of `other` are repeated. The largest `_MAX_SALTED_KEYS` keys
-    are split, which bounds their list; any others join unsplit, with the same result. Pass `key_counts`
-    (every key with its `count`, or an estimate) when computing `rows` a second time would be costly, and
-    `fan_out` when a row may find that many partners, so that tasks are sized by their output.
+    Adaptive execution sees only a join's input. Here every hot key is split into as many shares as its size calls
+    for, by a hash of `spread_by`, and only its own rows of `other` are repeated. The keys of `rows` are read once
+    more to count them, unless `key_counts` has every key with its `count`. A small `other` is broadcast instead.
     """
     if is_broadcastable(other):
-        return (spread(rows, *spread_by) if fan_out > 1 else rows).join(F.broadcast(other), list(keys), how)
-    rows_per_task = max(1, ROWS_PER_TASK // fan_out)
+        return spread(rows, *spread_by).join(F.broadcast(other), list(keys), how)
     counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
-    hot = F.broadcast(
-        counts.where(f"count > {rows_per_task}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(_MAX_SALTED_KEYS)
-        .select(*keys, F.expr(f"ceil(count / {rows_per_task}) AS _shares"))
-    )
-    shares = F.expr("coalesce(_shares, 1)")
-    # A row with a null key has no partner, so it may go to any task.
-    has_no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.when(has_no_key, F.xxhash64(*spread_by)).otherwise(F.pmod(F.xxhash64(*spread_by), shares))
-    split = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
-    repeated = other.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    if fan_out > 1:
-        split = spread(split, *keys, "_salt")
-    return split.drop("_shares").join(repeated.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+    needed = counts.select(*keys, F.expr(f"ceil(count * {fan_out} / {ROWS_PER_TASK}) AS _shares"))
+    hot, shares = materialize(needed.where("_shares > 1"), "hot-keys"), F.expr("coalesce(_shares, 1)")
+    split = skew_join(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
+    repeated = skew_join(other, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = spread(split.drop("_shares"), *keys, "_salt")
+    return dealt.join(repeated.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
 
 
 def number_block(number: Column | str) -> Column:
@@ -112,14 +112,22 @@ def with_neighbour(
     name: str,
     previous: bool = False,
     block: Column | None = None,
+    number: str | None = None,
 ) -> DataFrame:
-    """Add `name`, the non-null column `value` of the group's next (or previous) row; null at the group's end."""
+    """Add `name`, the non-null column `value` of the group's next (or previous) row; null at the group's end.
+
+    If `number` is given, the same pass numbers each group's rows from 1 in a column of that name.
+    """
     shift, nearest = (F.lag, F.max_by) if previous else (F.lead, F.min_by)
     blocked = _in_blocks(df, keys, order, block)
-    edges = blocked.groupBy("_block").agg(nearest(value, F.struct(*order)).alias("_edge"))
-    beyond = edges.select("_block", shift("_edge").over(_across_blocks(keys)).alias("_beyond"))
-    inside = shift(value).over(Window.partitionBy("_block").orderBy(*order))
-    return blocked.join(beyond, "_block").withColumn(name, F.coalesce(inside, "_beyond")).drop("_block", "_beyond")
+    edges = blocked.groupBy("_block").agg(nearest(value, F.struct(*order)).alias("_edge"), F.count("*").alias("_rows"))
+    across, inside = _across_blocks(keys), Window.partitionBy("_block").orderBy(*order)
+    carried = F.struct(shift("_edge").over(across).alias("edge"), F.sum("_rows").over(across).alias("end"), "_rows")
+    added = {name: F.coalesce(shift(value).over(inside), "_carried.edge")}
+    if number:
+        added[number] = F.expr("_carried.end - _carried._rows") + F.row_number().over(inside)
+    joined = blocked.join(edges.select("_block", carried.alias("_carried")), "_block")
+    return joined.withColumns(added).drop("_block", "_carried")
 
 
 def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None) -> DataFrame:

@@ -37,17 +37,17 @@ def with_typed_fields(records: DataFrame, fields: Mapping[str, str]) -> DataFram
     misfits = (F.when(F.isnull(name) & J.is_present(scalars[name]), name) for name in sorted(typed))
     problem = (
         F.when(F.isnotnull("_fields"), F.nullif(F.concat_ws(",", *misfits), F.lit("")))
-        .when(J.is_json("record"), "not_object")
+        .when(F.col("_is_json"), "not_object")
         .otherwise("invalid_json")
     )
-    parsed = records.withColumn("_fields", J.once(J.read("record", J.shape_of(fields))))
-    return parsed.withColumns(typed).withColumn("problem", problem).drop("_fields")
+    parsed = J.with_fields(records, "record", J.shape_of(fields))
+    return parsed.withColumns(typed).withColumn("problem", problem).drop("_fields", "_is_json")
 
 
 def with_record_id(records: DataFrame) -> DataFrame:
     """Add `record_id`: the top-level id of a JSON object if it is a string, else null."""
-    parsed = records.withColumn("_fields", J.once(J.read("record", {"id": None})))
-    return parsed.withColumn("record_id", J.as_string("_fields.id")).drop("_fields")
+    parsed = J.with_fields(records, "record", {"id": None})
+    return parsed.withColumn("record_id", J.as_string("_fields.id")).drop("_fields", "_is_json")
 
 
 def identified_records(records: DataFrame) -> DataFrame:

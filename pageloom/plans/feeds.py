@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageloom.functions.urls import origin
 from pageloom.jobs.feeds import ingest_feeds
 from pageloom.operators import pages
 from pageloom.operators.call_logs import unreached_pages
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import skew_join
 from pageloom.sources.recorded import RecordedService
 from pageloom.sources.service import Service, feed_starts
 from pageloom.sources.tables import read_spread, read_table
@@ -24,8 +25,15 @@ def parse_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_link_pages(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
-    """How each feed call in the log ends when only dropped connections are retried."""
+    """How each feed call in the log ends when only dropped connections are retried.
+
+    A live call carries credentials only if some feed starts at the same origin.
+    """
     urls = read_table(spark, data_dir, "link_replies").select("url").distinct()
+    if service:
+        homes = read_table(spark, data_dir, "link_feeds").select(origin("url").alias("origin")).distinct()
+        homes = homes.withColumn("feed_url", homes.origin)
+        urls = skew_join(urls.withColumn("origin", origin("url")), homes, ["origin"], "left").drop("origin")
     return (service or RecordedService(spark, data_dir)).fetch_link_pages(urls)
 
 
@@ -34,7 +42,7 @@ def link_scan(spark: SparkSession, data_dir: str, service: Service | None = None
     service = service or RecordedService(spark, data_dir)
     walks = service.walk_feeds(feed_starts(read_table(spark, data_dir, "link_feeds")))
     read = walks.pages.select("feed_id", "page_seq", "url", "records")
-    return salted_join(read, walks.positions.select("feed_id", "ending"), ["feed_id"], ["page_seq"])
+    return skew_join(read, walks.positions.select("feed_id", "ending"), ["feed_id"])
 
 
 def link_feed_ingest(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.functions import csv_text, json_trees
-from pageloom.functions import json_text as J
 from pageloom.functions.dates import is_before
 from pageloom.operators.flatten import distinct_records, valid_records
 from pageloom.operators.requests import resolve_export_targets
@@ -63,21 +62,25 @@ def write_typed_json(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
-def rerun_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What each shared target holds after all its scheduled runs: CSV runs replace, JSON runs append."""
+def rerun_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_batch_before: datetime.date = datetime.date(2024, 7, 1),
+) -> DataFrame:
+    """What each shared target holds after two batches of scheduled runs: CSV runs replace, JSON runs append."""
     exports = ExportRoot(spark, output or scratch_folder(spark, "exports"))
-    targets = resolve_export_targets(
-        read_table(spark, data_dir, "report_requests"), read_table(spark, data_dir, "export_folders")
-    )
-    exports.export(targets.where("error IS NULL"), materialize(_landed_pages(spark, data_dir), "pages"))
+    requests, folders = (read_table(spark, data_dir, name) for name in ("report_requests", "export_folders"))
+    targets = resolve_export_targets(requests, folders).where("error IS NULL")
+    pages = materialize(_landed_pages(spark, data_dir).withColumnRenamed("page_json", "body"), "pages")
+    for batch in (targets.where(is_before("submitted_at", first_batch_before)), targets):
+        exports.export(batch, pages)
 
-    is_header = F.expr("row_no = 0")
-    records = F.when(is_header, 0).when(F.expr("export_format = 'csv'"), 1).otherwise(J.length("line"))
     names = F.when(F.expr("line = ''"), 0).otherwise(F.size(csv_text.split_cells("line")))
     contents = (
-        exports.read_lines()
+        exports.read(split_pages=True)
         .groupBy("export_path")
-        .agg(F.sum(records).alias("records"), F.max(F.when(is_header, names)).alias("csv_columns"))
+        .agg(F.expr("count_if(row_no > 0) AS records"), F.max(F.when(F.expr("row_no = 0"), names)).alias("csv_columns"))
     )
     last_run = F.expr("max(struct(submitted_at, request_id)).request_id AS last_request_id")
     runs = exports.runs().groupBy("export_path", "export_format").agg(F.count("*").alias("runs"), last_run)
@@ -87,19 +90,36 @@ def rerun_exports(spark: SparkSession, data_dir: str, output: str | None = None)
 def import_csv_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cells of old CSV files, each under its own header. Writes `cells`, and bad rows to `quarantine`."""
     output = output or scratch_folder(spark, "imported-csv")
-    rows = old_exports.csv_rows(read_spread(spark, data_dir, "export_files"))
-    bad_rows = rows.where("problem IS NOT NULL").select("file_id", "row_no", "problem", "line")
-    bad_rows.write.parquet(f"{output}/quarantine")
+    rows = _old_csv_rows(spark, data_dir, f"{output}/quarantine")
     return write_table(old_exports.csv_cells(rows), f"{output}/cells")
 
 
 def import_json_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of old JSON files, appended and cut ones included. Writes `records` and `damaged_files`."""
     output = output or scratch_folder(spark, "imported-json")
+    files = _old_json_files(spark, data_dir, f"{output}/damaged_files")
+    return write_table(old_exports.json_records(files), f"{output}/records")
+
+
+def old_exports_to_leaves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Old CSV and JSON files as one table of `leaves`. Also writes `quarantine` and `damaged_files`."""
+    output = output or scratch_folder(spark, "old-leaves")
+    of_json = old_exports.json_leaves(_old_json_files(spark, data_dir, f"{output}/damaged_files"))
+    of_csv = old_exports.csv_leaves(_old_csv_rows(spark, data_dir, f"{output}/quarantine"))
+    return write_table(of_json.unionByName(of_csv), f"{output}/leaves")
+
+
+def _old_csv_rows(spark: SparkSession, data_dir: str, quarantine: str) -> DataFrame:
+    rows = old_exports.csv_rows(read_spread(spark, data_dir, "export_files"))
+    rows.where("problem IS NOT NULL").select("file_id", "row_no", "problem", "line").write.parquet(quarantine)
+    return rows
+
+
+def _old_json_files(spark: SparkSession, data_dir: str, damaged_files: str) -> DataFrame:
     files = materialize(old_exports.json_documents(read_spread(spark, data_dir, "export_files")), "documents")
     damaged = files.where("file_damaged").selectExpr("file_id", "file_path", "size(documents) AS documents_kept")
-    damaged.write.parquet(f"{output}/damaged_files")
-    return write_table(old_exports.json_records(files), f"{output}/records")
+    damaged.write.parquet(damaged_files)
+    return files
 
 
 def _landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

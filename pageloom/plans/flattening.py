@@ -21,9 +21,9 @@ WIDE_PATHS = (
 
 def flatten_leaves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every landed record as rows of path, kind and value. Writes invalid records to `quarantine`."""
-    output = output or scratch_folder(spark, "leaves")
-    flatten.invalid_records(read_records(spark, data_dir)).distinct().write.parquet(f"{output}/quarantine")
-    return flatten.flatten_leaves(read_distinct_records(spark, data_dir))
+    output, records = output or scratch_folder(spark, "leaves"), read_distinct_records(spark, data_dir)
+    flatten.invalid_records(records).write.parquet(f"{output}/quarantine")
+    return flatten.flatten_leaves(records)
 
 
 def collapse_leaves(spark: SparkSession, data_dir: str) -> DataFrame:

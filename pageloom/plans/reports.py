@@ -15,6 +15,8 @@ from pageloom.jobs.reports import ReportLanding, export_reports, write_flat_tabl
 from pageloom.operators import completeness
 from pageloom.operators.pages import PAGE_CALL, with_page
 from pageloom.operators.requests import export_format
+from pageloom.operators.skew import skew_join
+from pageloom.operators.typed_records import with_record_id
 from pageloom.sinks.exports import ExportRoot
 from pageloom.sinks.json_files import describe_pages
 from pageloom.sources.recorded import RecordedService
@@ -38,8 +40,13 @@ def open_reports(
 
 
 def fetch_pages(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
-    """How each page call in the log ends under the retry policy, with the body of those that succeed."""
+    """How each page call in the log ends under the retry policy, with the body of those that succeed.
+
+    A live call carries the token only if it goes to the origin of its request's `api_url`.
+    """
     calls = read_table(spark, data_dir, "page_replies").select(PAGE_CALL).distinct()
+    if service:
+        calls = skew_join(calls, _requests(spark, data_dir).select("request_id", "api_url"), ["request_id"], "left")
     return (service or RecordedService(spark, data_dir)).fetch_pages(calls)
 
 
@@ -63,6 +70,25 @@ def report_export(
     )
 
 
+def deliver_named_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: Service | None = None,
+    first_run_before: datetime.date = datetime.date(2024, 12, 9),
+) -> DataFrame:
+    """The CSV rows and JSON records found under each export's own name after two runs into one root."""
+    output, service = output or scratch_folder(spark, "named-exports"), service or RecordedService(spark, data_dir)
+    requests, folders = _requests(spark, data_dir), read_table(spark, data_dir, "export_folders")
+    is_early = is_before("submitted_at", first_run_before)
+    first, second = (export_reports(requests.where(run), folders, service, output) for run in (is_early, ~is_early))
+    paths = first.union(second).where("export_path IS NOT NULL")
+    found = ExportRoot(spark, f"{output}/exports").read(paths, split_pages=True)
+    is_csv = F.col("export_path").endswith(".csv")
+    split = found.withColumns({"line": F.when(is_csv, F.col("line")), "record": F.when(~is_csv, F.col("line"))})
+    return with_record_id(split).select("export_path", "row_no", "location", "line", "record_id", "record")
+
+
 def report_to_csv(
     spark: SparkSession, data_dir: str, output: str | None = None, service: Service | None = None
 ) -> DataFrame:
@@ -157,4 +183,4 @@ def _export_by_request(
     landing, exports = ReportLanding(spark, f"{output}/landing"), ExportRoot(spark, f"{output}/exports")
     landing.ingest(runs, service or RecordedService(spark, data_dir))
     landing.export(runs, exports)
-    return exports.read_lines()
+    return exports.read().withColumn("request_id", F.expr("bigint(substring_index(export_path, '.', 1))"))

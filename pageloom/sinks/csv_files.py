@@ -1,21 +1,27 @@
-"""Write JSON records as one flattened CSV data set."""
+"""Write JSON records as one flattened CSV data set. See `targets` for the layout of its folder."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.commits import CommitLog
-from pageloom.functions.csv_text import split_own_rows
-from pageloom.operators.columns import MAX_COLUMNS, header
-from pageloom.operators.flatten import widen
-from pageloom.operators.skew import number_block, totals_before
+from pageloom import storage
+from pageloom.functions.csv_text import CsvLayout
+from pageloom.functions.json_scanner import INVALID
+from pageloom.functions.json_trees import tree_scanner
+from pageloom.operators.columns import distinct_paths
+from pageloom.operators.flatten import distinct_records
+from pageloom.operators.tasks import map_rows
+from pageloom.sinks.targets import FILE_BYTES, FILES, Targets
 from pageloom.sources.tables import RECORD_KEY
-from pageloom.storage import materialize
-
-ROWS_PER_FILE = 100_000
 
-# Spark's defaults would trim cells, escape with a backslash, quote empty text and quote a leading '#'.
+# For Spark's own CSV writer, whose defaults would trim cells, escape with a backslash, and quote '' and '#'.
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -27,68 +33,31 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 
-def write_csv(
-    records: DataFrame,
-    target: str,
-    ordered: bool = True,
-    max_columns: int = MAX_COLUMNS,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> str | None:
-    """Replace the data set at `target` by the valid records, flattened under the sorted union of their paths.
+def write_csv(records: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> None:
+    """Replace the data set at `target` by the distinct valid records, under the sorted union of their flat paths.
 
-    Returns the folder of the new files, or None if there are no records. Each file carries the header, and
-    with `ordered` the files in name order follow the record key. The new data set supersedes the last one
-    in a single step; see `current_folder`.
+    Each file carries the header, and the files in name order follow the record key. There may be any number of
+    paths: they are a table that each task reads, not columns of a frame. The text is shuffled once.
     """
     spark = records.sparkSession
-    paths = header(records, max_columns)
-    rows = records.select(*RECORD_KEY, "record").dropDuplicates(RECORD_KEY)
-    if ordered:
-        rows = rows.repartitionByRange(*RECORD_KEY).sortWithinPartitions(*RECORD_KEY)
-    places = [f"c{place}" for place in range(len(paths))]
-    wide = widen(rows, paths, key=[], names=places)
-    with CommitLog(spark, target).commit() as folder:
-        if paths:
-            lone_cell = {"emptyValue": '""', "nullValue": ""} if len(paths) == 1 else {}
-            cells = wide.select(places).fillna("") if lone_cell else wide.select(places)
-            writer = cells.toDF(*paths).write.options(**WRITE_OPTIONS | lone_cell, maxRecordsPerFile=rows_per_file)
-            writer.csv(f"{folder}/csv")
-        elif wide.isEmpty():
-            wide.limit(0).write.parquet(f"{folder}/empty")
-        else:
-            _write_blank_rows(wide, f"{folder}/csv")
-    return current_folder(spark, target)
+    targets = Targets(storage.as_uri(spark, target), file_bytes)
+    run = f"run={datetime.now(UTC):%Y_%m_%d-%H_%M_%S}-{uuid.uuid4().hex[:12]}"
+    distinct_paths(records).write.parquet(f"{target}/{run}/_paths")
 
+    def write_range(rows: Iterator[dict]) -> Iterator[dict]:
+        layout = CsvLayout(pq.read_table(f"{targets.uri}/{run}/_paths")["path"].to_pylist())
+        trees = map(tree_scanner().decode, (row["record"] for row in rows))
+        lines = ((layout.row(tree), 1) for tree in trees if tree is not INVALID)
+        return targets.write("", f"{run}/part-{TaskContext.get().partitionId():09d}-{{}}.csv", layout.header, lines)
 
-def current_folder(spark: SparkSession, target: str) -> str | None:
-    """The folder with the files last written to `target`; None if there are none."""
-    log = CommitLog(spark, target)
-    latest = log.next_number() - 1
-    return f"{log.folder(latest)}/csv" if log.holds(latest, "csv") else None
+    ranged = records.select(*RECORD_KEY, "record").repartitionByRange(*RECORD_KEY)
+    ordered = distinct_records(ranged).sortWithinPartitions(*RECORD_KEY)
+    files = map_rows(ordered.select("record"), write_range, FILES)
+    even_if_none = storage.small_frame(spark, [(None, None, None)], FILES)
+    targets.point_to(files.union(even_if_none).withColumn("location", F.lit("")), ["file"])
 
 
 def read_csv_lines(spark: SparkSession, target: str) -> DataFrame:
     """The rows of the data set as text: `row_no` 0 is the header, given once, and the others follow in file order."""
-    folder = current_folder(spark, target)
-    if folder is None:
-        return spark.createDataFrame([], "row_no BIGINT, line STRING")
-    files = spark.read.text(folder, wholetext=True).select(
-        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("task"),
-        F.regexp_extract("_metadata.file_name", r"-c(\d+)\.\w+$", 1).cast("int").alias("file"),
-        "value",
-    )
-    lines = split_own_rows("value")
-    sizes = materialize(files.select("task", "file", (F.size(lines) - 1).alias("rows")), "csv-sizes").where("rows > 0")
-    offsets = totals_before(sizes, [], ["task", "file"], {"rows_before": F.col("rows")}, number_block("task"))
-    return (
-        files.join(materialize(offsets, "csv-offsets"), ["task", "file"])
-        .select("rows_before", F.posexplode(lines).alias("place", "line"))
-        .where("place > 0 OR rows_before = 0")
-        .selectExpr("rows_before + place AS row_no", "line")
-    )
-
-
-def _write_blank_rows(rows: DataFrame, folder: str) -> None:
-    """Records without any leaf make an empty header and empty rows, which Spark's CSV writer refuses."""
-    starts_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
-    rows.selectExpr(f"if({starts_file}, '\\n', '')").write.text(folder)
+    itself = storage.small_frame(spark, [("",)], "location STRING")
+    return Targets(storage.as_uri(spark, target)).read(itself).drop("location")

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import json
-import re
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pageloom.functions import json_text as J
+from pageloom.functions.json_scanner import as_line
 from pageloom.sources.tables import PAGE_KEY, RECORD_KEY
 
-_NON_ASCII_ESCAPE = re.compile(r"\\\\|(\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f])....)", re.IGNORECASE)
 _KEY_TYPES = {"request_id": "bigint", "page_seq": "bigint", "record_pos": "int"}
 
 
@@ -59,12 +56,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_pages(pages: DataFrame) -> DataFrame:
     """Each page with the number of `records` in its `page_json` and the ids of the first and the last."""
-    ids = J.read("""concat('{"records":', page_json, '}')""", {"records": [{"id": None}]})["records"]["id"]
-    return pages.withColumn("ids", J.once(ids)).select(
-        *PAGE_KEY,
-        F.size("ids").cast("bigint").alias("records"),
-        J.as_string("try_element_at(ids, 1)").alias("first_id"),
-        J.as_string("try_element_at(ids, -1)").alias("last_id"),
+    return J.with_fields(pages, "page_json", [{"id": None}]).select(
+        *(name for name in pages.columns if name != "page_json"),
+        F.array_size("_fields").cast("bigint").alias("records"),
+        J.as_string("try_element_at(_fields, 1).id").alias("first_id"),
+        J.as_string("try_element_at(_fields, -1).id").alias("last_id"),
         "page_json",
     )
 
@@ -94,7 +90,4 @@ def _read_keyed_lines(spark: SparkSession, folder: str, key: list[str], text: st
 
 
 def _unescape(texts: pa.Array) -> pa.Array:
-    def character(match: re.Match) -> str:
-        return json.loads(f'"{match[1]}"') if match[1] else match[0]
-
-    return pa.array([text and _NON_ASCII_ESCAPE.sub(character, text) for text in texts.to_pylist()], pa.string())
+    return pa.array([text and as_line(text) for text in texts.to_pylist()], pa.string())

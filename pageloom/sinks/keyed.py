@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom import storage
-from pageloom.operators.skew import salted_join
+from pageloom.operators.skew import skew_join
 
 MAX_PUSHED_KEYS = 1_000
 
@@ -20,12 +21,15 @@ def write_keyed(
     if_not_exists: bool = False,
     spread_by: Sequence[str] = (),
     files: int | None = None,
+    distinct: bool = False,
 ) -> bool:
     """Store `df` sorted by `keys`, with a key range of its own for each file. Returns whether it wrote.
 
     Lookups skip files and row groups by their statistics and by a Bloom filter on the first key. Equal
     keys share a file, unless `spread_by` names further columns along which a hot key may span several.
-    Without `files`, Spark sizes them from the data. The table appears whole or not at all.
+    With `distinct`, rows that are equal in both are copies and are stored once, at no extra shuffle.
+    Without `files`, there is one for every `spark.sql.adaptive.advisoryPartitionSizeInBytes` of input, and at
+    least one for each core. The table appears whole or not at all.
     """
     spark = df.sparkSession
     if storage.exists(spark, path):
@@ -33,7 +37,11 @@ def write_keyed(
             return False
         raise FileExistsError(path)
     order = [*keys, *spread_by]
-    ranged = df.repartitionByRange(*order) if files is None else df.repartitionByRange(files, *order)
+    if files is None:
+        df, files = _sized(df)
+    ranged = df.repartitionByRange(files, *order)
+    if distinct:
+        ranged = ranged.dropDuplicates(order)
     bloom_filter = {f"parquet.bloom.filter.enabled#{keys[0]}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
     with storage.staged(spark, path) as folder:
         ranged.sortWithinPartitions(*order).write.options(**bloom_filter, maxRecordsPerFile=0).parquet(folder)
@@ -46,7 +54,7 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("file_no", file_no)
 
 
-def look_up(table: DataFrame, wanted: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+def look_up(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a keyed table whose `key` occurs in `wanted`.
 
     A short list of keys is pushed into the scan, so that only their row groups are read. A long one
@@ -56,4 +64,16 @@ def look_up(table: DataFrame, wanted: DataFrame, key: str, spread_by: Sequence[s
     few = keys.take(MAX_PUSHED_KEYS + 1)
     if len(few) <= MAX_PUSHED_KEYS:
         return table.where(F.col(key).isin([row[key] for row in few]))
-    return salted_join(table, keys, [key], spread_by, "semi")
+    return skew_join(table, keys, [key], "semi")
+
+
+def _sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """The rows and the number of files that the size of their sources calls for. Rows of unknown size are stored."""
+    spark = df.sparkSession
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [sources.apply(place).stats().sizeInBytes() for place in range(sources.size())]
+    if max(sizes) >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
+        return _sized(storage.materialize(df, "unsized"))
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    file_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return df, max(math.ceil(sum(sizes) / file_bytes), spark.sparkContext.defaultParallelism)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from pageloom import storage
-from pageloom.operators.columns import MAX_COLUMNS, infer_column_types, safe_column_names
+from pageloom.operators.columns import MAX_COLUMNS, OVERFLOW, infer_column_types, safe_column_names, shortest_paths
 from pageloom.operators.flatten import distinct_records, invalid_records, widen
 from pageloom.sources.tables import RECORD_KEY
 
@@ -17,13 +17,13 @@ _STORED_TYPES = {"void": "string", "timestamp": "timestamp_ntz"}
 def write_inferred_table(records: DataFrame, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Write `<folder>/table`, with a row per valid record and a typed column per path, and return it.
 
-    `<folder>/columns` maps each path to its column, and `<folder>/quarantine` holds the invalid records.
+    Paths beyond `max_columns` are kept as text in the map column `_more`. `<folder>/columns` names the column of
+    every other path, and `<folder>/quarantine` holds the invalid records.
     """
     spark = records.sparkSession
     with storage.staged(spark, folder) as staging:
-        named = safe_column_names(infer_column_types(records), taken=key_paths(spark))
-        columns = storage.collect_bounded(storage.write_table(named, f"{staging}/columns"), max_columns, "flat columns")
-        columns.sort(key=lambda column: column.path)
+        named = safe_column_names(shortest_paths(infer_column_types(records), max_columns), taken=key_paths(spark))
+        columns = sorted(storage.write_table(named, f"{staging}/columns").collect(), key=lambda column: column.path)
         types = [_STORED_TYPES.get(column.column_type, column.column_type) for column in columns]
         table = wide_rows(distinct_records(records), columns, types)
         table.write.parquet(f"{staging}/table")
@@ -37,8 +37,9 @@ def key_paths(spark: SparkSession) -> DataFrame:
 
 
 def wide_rows(records: DataFrame, columns: Sequence[Row], types: Sequence[str]) -> DataFrame:
-    """The record key and, for each of `columns` (path, column_name), its value as the matching type."""
+    """The record key, for each of `columns` (path, column_name) its value as the matching type, and `_more`."""
     places = [f"c{place}" for place in range(len(columns))]
-    texts = widen(records, [column.path for column in columns], names=places)
-    typed = texts.selectExpr(*RECORD_KEY, *(f"CAST({place} AS {kind})" for place, kind in zip(places, types)))
-    return typed.toDF(*RECORD_KEY, *(column.column_name for column in columns))
+    texts = widen(records, [column.path for column in columns], names=places, keep_others=True)
+    casts = (f"CAST({place} AS {kind})" for place, kind in zip(places, types))
+    typed = texts.selectExpr(*RECORD_KEY, *casts, "other_leaves")
+    return typed.toDF(*RECORD_KEY, *(column.column_name for column in columns), OVERFLOW)

@@ -3,11 +3,10 @@
     register_formats(spark, connection)
     spark.read.format("rest_report").load(api_url=..., start_date=..., end_date=..., lob="air")
     spark.read.format("rest_links").load(url=...)
-    spark.readStream.format("rest_links").load(url=...)
 
 The option `each`, a JSON array of objects that override the other options, reads several chains, one per
 partition. A chain that ends early raises, unless `on_error` is 'stop'. Every action calls the service again,
-so write the pages out once. For a table of requests or feeds, use `LiveService`.
+so write the pages out once. For a table of requests or feeds, use `LiveService`, and for a stream, `FeedStream`.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from pageloom.operators.requests import ALL_LOBS, BODY_FIELDS
@@ -24,8 +23,6 @@ from pageloom.sources.client import Client, Connection, body_link
 from pageloom.sources.live import follow_feed, follow_report
 from pageloom.sources.service import FEED_PAGES, REPORT_PAGES
 
-_PAGES_PER_BATCH = 100
-
 
 def register_formats(spark: SparkSession, connection: Connection) -> None:
     """Make the formats `rest_report` and `rest_links` read through `connection` in this session."""
@@ -52,9 +49,6 @@ def register_formats(spark: SparkSession, connection: Connection) -> None:
         def reader(self, schema: StructType) -> DataSourceReader:
             return _ChainReader(connection, _read_feed, dict(self.options), schema.names)
 
-        def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-            return _FeedStreamReader(connection, dict(self.options), schema.names)
-
     spark.dataSource.register(ReportFormat)
     spark.dataSource.register(LinksFormat)
 
@@ -73,31 +67,6 @@ class _ChainReader(DataSourceReader):
             yield from _page_rows(self.walk(client, number, options), options, self.columns)
 
 
-class _FeedStreamReader(SimpleDataSourceStreamReader):
-    """One feed, with its position as the offset. A circle is noticed among the pages read since the last start."""
-
-    def __init__(self, connection: Connection, options: dict[str, str], columns: list[str]):
-        self.connection, self.options, self.columns = connection, options, columns
-        self.seen: set[str] = set()
-
-    def initialOffset(self) -> dict:
-        return _feed_start(1, self.options)
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        if start["ending"] is not None:
-            return iter(()), start
-        page_limit = start["pages"] + int(self.options.get("pages_per_batch", _PAGES_PER_BATCH))
-        rows = self._follow(start, page_limit, self.seen)
-        return iter(list(_page_rows(rows, self.options, self.columns))), rows[-1]
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return _page_rows(self._follow(start, end["pages"], set()), {}, self.columns)
-
-    def _follow(self, start: dict, page_limit: int, seen: set[str]) -> list[dict]:
-        with self.connection.client() as client:
-            return list(follow_feed(client, start | {"page_limit": page_limit}, seen))
-
-
 def _read_report(client: Client, number: int, options: Mapping[str, str]) -> Iterable[dict]:
     api_url, lob = options["api_url"], options.get("lob", ALL_LOBS)
     body = {name: options[name] for name in BODY_FIELDS if name in options}
@@ -112,16 +81,13 @@ def _read_report(client: Client, number: int, options: Mapping[str, str]) -> Ite
 
 
 def _read_feed(client: Client, number: int, options: Mapping[str, str]) -> Iterable[dict]:
-    return follow_feed(client, _feed_start(number, options), set())
-
-
-def _feed_start(number: int, options: Mapping[str, str]) -> dict:
-    return {"feed_id": number, "feed_url": options["url"], "url": options["url"], "pages": 0, "ending": None}
+    start = {"feed_id": number, "feed_url": options["url"], "url": options["url"], "pages": 0}
+    return follow_feed(client, start, set())
 
 
 def _page_rows(walk: Iterable[dict], options: Mapping[str, str], columns: list[str]) -> Iterator[tuple]:
     for row in walk:
         if "page_seq" in row:
             yield tuple(row[name] for name in columns)
-        elif row["ending"] not in (None, "complete") and options.get("on_error") != "stop":
+        elif row["ending"] != "complete" and options.get("on_error") != "stop":
             raise RuntimeError(f"a chain ended {row['ending']!r} after {row['pages']} pages")

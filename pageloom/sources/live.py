@@ -10,22 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pageloom.operators.pages import with_manifest
 from pageloom.operators.requests import build_requests
+from pageloom.operators.tasks import map_rows
 from pageloom.sources import service
 from pageloom.sources.client import Client, Connection, Settled, body_link, header_next_link
 from pageloom.sources.service import Walks
 from pageloom.storage import materialize
 
 _SETTLED = "outcome STRING, attempt INT, status INT"
-_BATCH_CHARACTERS = 8 << 20
-_BATCH_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +30,7 @@ class LiveService:
     """The `Service` behind a `Connection`."""
 
     connection: Connection
+    wave_size: int | None = 1_000
 
     def authorize(self, requests: DataFrame) -> DataFrame:
         def sign_in(client: Client, rows: Iterable[dict]) -> Iterator[dict]:
@@ -49,20 +47,18 @@ class LiveService:
         return service.as_manifests(with_manifest(replies))
 
     def fetch_pages(self, calls: DataFrame) -> DataFrame:
-        """If `calls` has an `api_url`, only that origin gets the token; otherwise every listed URL does."""
-
         def fetch(client: Client, rows: Iterable[dict]) -> Iterator[dict]:
-            return (row | _columns(client.fetch_page(row["url"], row.get("api_url", row["url"]))) for row in rows)
+            return (row | _columns(client.fetch_page(row["url"], row.get("api_url"))) for row in rows)
 
         return self._call(self._dealt(calls), fetch, f"request_id BIGINT, url STRING, {_SETTLED}, body STRING")
 
     def fetch_link_pages(self, urls: DataFrame) -> DataFrame:
         def fetch(client: Client, rows: Iterable[dict]) -> Iterator[dict]:
-            return (row | _columns(client.fetch_link_page(row["url"], row["url"])) for row in rows)
+            return (row | _columns(client.fetch_link_page(row["url"], row.get("feed_url"))) for row in rows)
 
         schema = f"url STRING, {_SETTLED}, link_header STRING, body STRING"
-        resets = f"coalesce(attempt - 1, {self.connection.max_resets + 1}) AS resets"
-        fetched = self._call(self._dealt(urls.select("url")), fetch, schema)
+        resets = f"coalesce(attempt - 1, {(self.connection.max_resets or 0) + 1}) AS resets"
+        fetched = self._call(self._dealt(urls), fetch, schema)
         return fetched.selectExpr("url", "outcome", resets, "attempt", "status", "link_header", "body")
 
     def walk_reports(self, starts: DataFrame, already_read: DataFrame | None = None) -> Walks:
@@ -102,20 +98,11 @@ class LiveService:
         return calls.repartition(self.connection.max_concurrent_calls, *calls.columns[:2])
 
     def _call(self, calls: DataFrame, work: Callable[[Client, Iterable[dict]], Iterator[dict]], ddl: str) -> DataFrame:
-        connection, arrow_schema = self.connection, to_arrow_schema(StructType.fromDDL(ddl))
-
-        def make_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with connection.client() as client:
-                results, characters = [], 0
-                for result in work(client, (row for batch in batches for row in batch.to_pylist())):
-                    results.append(result)
-                    characters += len(result.get("body") or "")
-                    if characters >= _BATCH_CHARACTERS or len(results) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(results, arrow_schema)
-                        results, characters = [], 0
-                yield pa.RecordBatch.from_pylist(results, arrow_schema)
-
-        return materialize(calls.mapInArrow(make_calls, ddl), "replies")
+        def make_calls(rows: Iterator[dict]) -> Iterator[dict]:
+            with self.connection.client() as client:
+                yield from work(client, rows)
+
+        return materialize(map_rows(calls, make_calls, ddl, bulky="body"), "replies")
 
 
 def follow_report(client: Client, start: dict, seen: set[str]) -> Iterator[dict]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +9,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from pageloom.functions import csv_text
 from pageloom.functions import json_text as J
-from pageloom.functions.json_trees import reject_constant
+from pageloom.functions.json_scanner import Scanner, skip_space
+from pageloom.operators.flatten import flatten_leaves
 from pageloom.operators.pages import explode_records
 from pageloom.operators.typed_records import with_record_id
 
+_LEAF_COLUMNS = ["file_id", "record_no", "path", "export_format", "record_id", "kind", "value"]
 _DOCUMENTS = pa.struct({"documents": pa.list_(pa.string()), "file_damaged": pa.bool_()})
 
 
@@ -71,15 +71,48 @@ def json_records(files: DataFrame) -> DataFrame:
     )
 
 
+def json_leaves(files: DataFrame) -> DataFrame:
+    """The leaves of the records of `json_documents`, which `record_no` counts from 1 through each file."""
+
+    @F.arrow_udf("array<string>")
+    def all_records(files: pa.Array) -> pa.Array:
+        split = Scanner().elements
+        pages = ([page for document in documents for page in split(document)] for documents in files.to_pylist())
+        return pa.array([[record for page in own for record in split(page)] for own in pages], pa.list_(pa.string()))
+
+    records = files.select("file_id", F.posexplode(all_records("documents")).alias("place", "record"))
+    numbered = with_record_id(records).withColumns({"record_no": F.expr("place + 1L"), "export_format": F.lit("json")})
+    return flatten_leaves(numbered, ["file_id", "record_no", "export_format", "record_id"]).select(_LEAF_COLUMNS)
+
+
+def csv_leaves(rows: DataFrame) -> DataFrame:
+    """The non-empty cells of the sound `csv_rows`, in the form of `json_leaves`. The rightmost of a name wins.
+
+    Old exports wrote booleans as True and False. What kind any other cell was can't be told, so its kind is null.
+    """
+    named = rows.where("problem IS NULL").withColumn("texts", F.transform("cells", csv_text.unquote))
+    leaf = """if(text IN ('True', 'False'), named_struct('path', name, 'kind', 'boolean', 'value', lower(text)),
+        named_struct('path', name, 'kind', string(NULL), 'value', text))"""
+    from_right = f"reverse(filter(zip_with(header, texts, (name, text) -> {leaf}), cell -> cell.value != ''))"
+    filled = named.withColumn("filled", J.once(F.expr(from_right))).withColumn("names", J.once(F.col("filled.path")))
+    return filled.selectExpr(
+        "file_id",
+        "row_no AS record_no",
+        "'csv' AS export_format",
+        "get(filled, int(array_position(names, 'id')) - 1).value AS record_id",
+        "inline(filter(filled, (cell, place) -> array_position(names, cell.path) = place + 1))",
+    ).select(_LEAF_COLUMNS)
+
+
 def _split_documents(contents: pa.Array) -> pa.Array:
-    decoder = json.JSONDecoder(parse_int=len, parse_constant=reject_constant)
+    scanner = Scanner()
 
     def split(content: str) -> tuple[list[str], bool]:
         documents, end = [], 0
-        while (start := json.decoder.WHITESPACE.match(content, end).end()) < len(content):
+        while (start := skip_space(content, end)) < len(content):
             try:
-                pages, end = decoder.raw_decode(content, start)
-            except (ValueError, RecursionError):
+                pages, end = scanner.value_at(content, start)
+            except ValueError:
                 return documents, True
             if type(pages) is not list or any(type(page) is not list for page in pages):
                 return documents, True

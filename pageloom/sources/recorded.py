@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pageloom.functions import json_text as J
 from pageloom.operators.chains import Chains
 from pageloom.operators.pages import PAGE_CALL, PAGE_REPLY, SUCCESSFUL_BODY, parse_link_pages, with_manifest, with_page
-from pageloom.operators.skew import salted_join, spread
+from pageloom.operators.skew import is_broadcastable, salted_join, skew_join, spread
 from pageloom.sources.service import MAX_RETRIES, Walks, as_manifests
 from pageloom.sources.tables import read_spread, read_table
+from pageloom.storage import materialize
 
 _CONNECTION_ERROR = "status IS NULL AND raises <=> 'connection'"
 _FEED_OUTCOME = "if(status < 400 AND records IS NOT NULL, 'ok', 'failed')"
@@ -43,6 +44,7 @@ class RecordedService:
     data_dir: str
     max_retries: int = MAX_RETRIES
     any_attempt: bool = False
+    wave_size: int | None = None
 
     def authorize(self, requests: DataFrame) -> DataFrame:
         return requests.select("request_id").join(self._sign_ins(), "request_id", "left").fillna({"outcome": "not_run"})
@@ -68,7 +70,7 @@ class RecordedService:
         settled_at = replies.where(f"NOT ({_CONNECTION_ERROR})").groupBy("url").agg(F.min("attempt").alias("settled"))
         errors = replies.where(_CONNECTION_ERROR).select("url", "attempt").distinct()
         resets = (
-            salted_join(errors, settled_at, ["url"], ["attempt"], "left")
+            skew_join(errors, settled_at, ["url"], "left")
             .where("settled IS NULL OR attempt < settled")
             .groupBy("url")
             .agg(F.count("*").cast("int").alias("resets"))
@@ -100,6 +102,7 @@ class RecordedService:
             .join(chains.pages, PAGE_CALL, "left")
         )
         steps = trail.selectExpr(*step, "false AS is_last").union(last_links.selectExpr(*step, "true"))
+        steps = materialize(steps, "steps")
 
         summary = steps.groupBy("request_id").agg(
             F.expr("count(records) AS new_pages"),
@@ -142,7 +145,7 @@ class RecordedService:
         readable = chains.pages.selectExpr("url", "true AS readable")
         ending = """CASE WHEN url IS NULL THEN 'complete' WHEN paused THEN NULL
                          WHEN readable THEN 'cycle' ELSE 'failed' END"""
-        positions = salted_join(stops, readable, ["url"], ["feed_id"], "left").selectExpr(
+        positions = skew_join(stops, readable, ["url"], "left").selectExpr(
             "feed_id", "feed_url", "url", "pages", f"{ending} AS ending"
         )
         pages = self._with_bodies(trail, "link_replies", ["url", "attempt"], shared_by="feed_id")
@@ -163,8 +166,8 @@ class RecordedService:
 
     def _sign_ins(self) -> DataFrame:
         replies = read_table(self.spark, self.data_dir, "token_replies")
-        replies = replies.withColumn("grant", J.once(J.read(SUCCESSFUL_BODY, {"access_token": None})))
-        replies = replies.withColumn("has_token", J.as_string("grant.access_token").isNotNull())
+        replies = J.with_fields(replies, SUCCESSFUL_BODY, {"access_token": None})
+        replies = replies.withColumn("has_token", J.as_string("_fields.access_token").isNotNull())
         outcome = f"if(attempt BETWEEN 1 AND {self.max_retries + 1}, {_decision('has_token')}, NULL)"
         return _first_decisive(replies, ["request_id"], outcome, []).fillna({"outcome": "failed"})
 
@@ -183,11 +186,16 @@ class RecordedService:
         return replies.where(f"attempt BETWEEN 1 AND {self.max_retries + 1}")
 
     def _with_bodies(self, pages: DataFrame, table: str, reply: list[str], shared_by: str | None = None) -> DataFrame:
-        """An outer join to a unique key, which Catalyst removes when `body` goes unused."""
+        """An outer join to a unique key, which Catalyst removes when `body` goes unused.
+
+        For a few pages, only their own bodies are shuffled.
+        """
         replies = read_table(self.spark, self.data_dir, table).where("status < 400")
+        if is_broadcastable(wanted := pages.select(reply)):
+            replies = replies.join(F.broadcast(wanted), reply, "semi")
         bodies = replies.groupBy(*reply).agg(F.any_value("body").alias("body"))
         if shared_by:
-            return salted_join(pages, bodies, reply, [shared_by, "page_seq"], "left", fan_out=_RECORDS_PER_PAGE)
+            return salted_join(pages, bodies, reply, [shared_by, "page_seq"], _RECORDS_PER_PAGE, "left")
         return spread(pages, *reply).join(bodies.hint("shuffle_merge"), reply, "left")
 
 

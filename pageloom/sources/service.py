@@ -45,6 +45,9 @@ class Walks(NamedTuple):
 
 
 class Service(Protocol):
+    wave_size: int | None
+    """How many requests a job should run between two commits; None if repeating a call costs nothing."""
+
     def authorize(self, requests: DataFrame) -> DataFrame:
         """Sign in for every request: request_id, outcome, attempt, status. Tokens never leave their task."""
 
@@ -52,10 +55,16 @@ class Service(Protocol):
         """Sign in and open a report for every request, as `MANIFESTS`. Status 204 gives outcome 'empty'."""
 
     def fetch_pages(self, calls: DataFrame) -> DataFrame:
-        """Fetch each (request_id, url), adding outcome, attempt, status and, if 'ok', the body."""
+        """Fetch each (request_id, url), adding outcome, attempt, status and, if 'ok', the body.
+
+        A call carries credentials only if it goes to the origin of the optional column `api_url`.
+        """
 
     def fetch_link_pages(self, urls: DataFrame) -> DataFrame:
-        """Fetch each url, adding outcome, resets, attempt, status and, if 'ok', link_header and body."""
+        """Fetch each url, adding outcome, resets, attempt, status and, if 'ok', link_header and body.
+
+        A call carries credentials only if it goes to the origin of the optional column `feed_url`.
+        """
 
     def walk_reports(self, starts: DataFrame, already_read: DataFrame | None = None) -> Walks:
         """Walk from `REPORT_POSITIONS`, never fetching a (request_id, url) of `already_read`."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageloom import storage
+from pageloom.operators.skew import skew_join
 
 RECORD_KEY = ["request_id", "page_seq", "record_pos"]
 PAGE_KEY = ["request_id", "page_seq"]
@@ -48,11 +50,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Only a table too small to be split among the cores is shuffled; a larger one is read as it lies.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SMALL_BYTES_PER_CORE:
-        return table.repartition(cores)
-    return table
+    return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +59,21 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed records, one per key."""
-    return read_table(spark, data_dir, "landed_records").dropDuplicates(RECORD_KEY)
+    """The landed records, one per key.
+
+    Copies are found from the key columns alone, and dropped by their place in the files. The text is therefore
+    shuffled only if the repeated keys are too many to broadcast.
+    """
+    table = read_table(spark, data_dir, "landed_records")
+    placed = table.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS place")
+    keys = placed.groupBy(RECORD_KEY).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    repeated = storage.materialize(keys.where("copies > 1").drop("copies"), "repeated-keys")
+    marked = skew_join(_on_all_cores(placed, data_dir, "landed_records"), repeated, RECORD_KEY, "left")
+    return marked.where("first IS NULL OR place = first").select(table.columns)
+
+
+def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -93,6 +94,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return quote(file_system.makeQualified(location).toUri().toString(), safe="%/:@").rstrip("/")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -1,32 +1,50 @@
-"""Streaming jobs that call the service: reports as their requests arrive, and feeds page by page."""
+"""Streaming jobs that call the service: reports as their requests arrive, and feeds page by page.
+
+A batch of either job never reads the files of requests or feeds that have finished.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom import storage
 from pageloom.commits import CommitLog
-from pageloom.jobs.reports import OUTCOMES, ReportLanding
+from pageloom.jobs.reports import LANDED_PAGES, OUTCOMES, ReportLanding
+from pageloom.operators.skew import skew_join
 from pageloom.sources.service import FEED_PAGES, FEED_POSITIONS, Service, feed_starts
-from pageloom.streaming.job import StreamJob
+from pageloom.streaming.job import StreamJob, drop_repeats
+
+_VISITED = "feed_id BIGINT, url STRING"
 
 
 class RequestStream(StreamJob):
-    """Open and walk each report when its request arrives. A request that comes again is not run again."""
+    """Open and walk each report when its request arrives. A request that comes again is not run again.
+
+    The ids seen are kept in Spark's state store, and every batch has a landing of its own, which its replay resumes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, service: Service):
         super().__init__(spark, folder)
         self.service = service
-        self.landing = ReportLanding(spark, f"{folder}/landing")
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return drop_repeats(requests, ["request_id"])
 
     def write(self, batch: DataFrame, folder: str) -> None:
-        self.landing.ingest(batch.dropDuplicates(["request_id"]), self.service, run_no=len(self.log.numbers()) + 1)
-        self.landing.outcomes().join(self.read(), "request_id", "anti").write.parquet(f"{folder}/status")
+        landing = ReportLanding(self.spark, f"{self.folder}/landing/batch-{self.batch_no:09d}")
+        landing.ingest(storage.materialize(batch, "requests"), self.service, run_no=self.batch_no + 1)
+        landing.outcomes().write.parquet(f"{folder}/status")
 
     def read(self) -> DataFrame:
         """The status table, with a row for every request."""
         return self.log.read("status", OUTCOMES)
 
+    def pages(self) -> DataFrame:
+        """The raw pages of all batches."""
+        folders = storage.find(self.spark, self.folder, "landing/batch-*/commit-*/pages")
+        return self.spark.read.schema(LANDED_PAGES).parquet(*folders)
+
 
 class FeedStream(StreamJob):
     """Deliver the pages of many feeds, a stretch of each per batch, and resume where a stop left them.
@@ -34,6 +52,8 @@ class FeedStream(StreamJob):
     The job feeds itself: its input is the stream of saved `positions()`. A batch advances the feeds that it
     finds there, and commits their pages together with their new positions, which trigger the next batch.
     A feed gets `pages_per_batch` pages, or as many as it has had so far, so even a very long one takes few batches.
+    To notice circles, each batch hands the URLs of the feeds that are still open on to the next; thanks to that
+    doubling, they are at most twice the pages it delivered.
     """
 
     def __init__(self, spark: SparkSession, folder: str, service: Service, pages_per_batch: int = 1_000):
@@ -65,10 +85,14 @@ class FeedStream(StreamJob):
             super().process(batch, number)
 
     def write(self, batch: DataFrame, folder: str) -> None:
+        last = self.log.latest("visited")
+        visited = self.log.read("visited", _VISITED, last)
         starts = batch.withColumn("page_limit", F.expr(f"pages + greatest(pages, {self.pages_per_batch})"))
-        walks = self.service.walk_feeds(starts, already_read=self.read() if self.log.numbers() else None)
-        walks.pages.write.parquet(f"{folder}/pages")
-        walks.positions.write.parquet(f"{folder}/positions")
+        walks = self.service.walk_feeds(starts, already_read=visited if last else None)
+        pages = storage.write_table(walks.pages, f"{folder}/pages")
+        still_open = storage.write_table(walks.positions, f"{folder}/positions").where("ending IS NULL")
+        visited = visited.unionByName(pages.select(visited.columns))
+        skew_join(visited, still_open, ["feed_id"], "semi").write.parquet(f"{folder}/visited")
 
     def read(self) -> DataFrame:
         """Every page delivered so far, with its body."""

@@ -51,6 +51,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.log = CommitLog(spark, folder)
+        self.batch_no: int | None = None
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, with any state that Spark keeps between batches."""
@@ -70,6 +71,7 @@ class StreamJob(ABC):
             # The output is there already, but Spark saves a batch's state only when the batch is run.
             batch.write.format("noop").mode("append").save()
             return
+        self.batch_no = number
         with storage.scratch_scope(), self.log.commit(number) as folder:
             self.write(batch, folder)
 

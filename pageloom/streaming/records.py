@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from pageloom import storage
 from pageloom.commits import MergedTable
-from pageloom.operators.columns import MAX_COLUMNS, distinct_paths, safe_column_names
+from pageloom.operators.columns import MAX_COLUMNS, OVERFLOW, distinct_paths, safe_column_names, shortest_paths
 from pageloom.operators.flatten import invalid_records, leaf_paths, widen
 from pageloom.operators.versions import IS_VERSION, latest_versions, with_version
 from pageloom.sinks import csv_files
@@ -86,6 +86,7 @@ class EvolvingTable(StreamJob):
     """Append records to a wide Parquet table that gains a text column for every new path.
 
     A column keeps its name for good, and old files are never rewritten: they read as null in newer columns.
+    Once there are `max_columns`, further paths are kept in the map column `_more`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_columns: int = MAX_COLUMNS):
@@ -98,11 +99,12 @@ class EvolvingTable(StreamJob):
     def write(self, batch: DataFrame, folder: str) -> None:
         columns = self.columns()
         with storage.cached(batch):
-            new_paths = storage.materialize(distinct_paths(batch).join(columns, "path", "anti"), "new-paths")
+            unknown = distinct_paths(batch).join(columns, "path", "anti")
+            new_paths = storage.materialize(shortest_paths(unknown, self.max_columns - columns.count()), "new-paths")
             if not new_paths.isEmpty():
                 added = safe_column_names(new_paths, taken=key_paths(self.spark).union(columns.select("path")))
                 columns = storage.write_table(columns.union(added.select(columns.columns)), f"{folder}/columns")
-            listed = self._listed(columns)
+            listed = sorted(columns.collect())
             wide_rows(batch, listed, ["string"] * len(listed)).write.parquet(f"{folder}/rows")
             invalid_records(batch).write.parquet(f"{folder}/quarantine")
 
@@ -112,12 +114,9 @@ class EvolvingTable(StreamJob):
 
     def read(self) -> DataFrame:
         schema = StructType.fromDDL(_KEY)
-        for column in self._listed(self.columns()):
+        for column in sorted(self.columns().collect()):
             schema.add(column.column_name, "string")
-        return self.log.read("rows", schema)
-
-    def _listed(self, columns: DataFrame) -> list[Row]:
-        return sorted(storage.collect_bounded(columns, self.max_columns, "flat columns"))
+        return self.log.read("rows", schema.add(OVERFLOW, MapType(StringType(), StringType())))
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:

@@ -23,18 +23,25 @@ class SameJson:
         return self.text
 
 
+class Spelled(float):
+    """A float that remembers how it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
 def decode(text):
     def refuse(name):
         raise ValueError(name)
 
     try:
-        return json.loads(text or "", parse_constant=refuse)
+        return json.loads(text or "", parse_float=Spelled, parse_constant=refuse)
     except ValueError:
         return INVALID
 
 
 def kind(value):
-    return KINDS.get(type(value), "null")
+    return KINDS.get(float if type(value) is Spelled else type(value), "null")
 
 
 def field(value, *path, of=None):
@@ -44,7 +51,7 @@ def field(value, *path, of=None):
 
 
 def spell(value):
-    if type(value) is float:
+    if isinstance(value, float):
         return np.format_float_positional(value, trim="0")
     return value if value is None or type(value) is str else json.dumps(value)
 

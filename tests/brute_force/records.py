@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
+from hashlib import sha256
 
 from tests.brute_force import calls
 from tests.brute_force.common import (
@@ -79,7 +80,7 @@ def path_collisions(tables):
 def money(number):
     if kind(number) != "number" or abs(number) >= 10**13:
         return None
-    cents = Decimal(str(number)).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
+    cents = Decimal(getattr(number, "text", number)).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
     return cents if abs(cents) < 10**12 else None
 
 
@@ -161,11 +162,11 @@ def flatten_to_inferred_table(tables):
     columns = [(path, readers.get(name, spell)) for path, name, _ in sorted(infer_column_types(tables))]
     for key, value, _ in valid(tables):
         leaves = flat(value)
-        yield *key, *(None if leaves.get(path) is None else read(leaves[path]) for path, read in columns)
+        yield *key, *(None if leaves.get(path) is None else read(leaves[path]) for path, read in columns), None
 
 
 def stream_evolving_table(tables):
-    return [row[:-1] for row in widen_leaves(tables, sorted(by_path(tables)))]
+    return [(*row[:-1], None) for row in widen_leaves(tables, sorted(by_path(tables)))]
 
 
 def shape(value):
@@ -377,3 +378,43 @@ def import_csv_exports(tables):
         for row_no, row in enumerate(rows, 1):
             if len(row) == len(names):
                 yield from ((file["file_id"], row_no, pos, names[pos], cell) for pos, cell in enumerate(row) if cell)
+
+
+def old_exports_to_leaves(tables):
+    for file_id, rows in grouped(import_json_exports(tables), lambda row: row[0]).items():
+        for record_no, (*_, record_id, _, record) in enumerate(rows, 1):
+            for path, leaf in flat(json.loads(record.text)).items():
+                yield file_id, record_no, path, "json", record_id, kind(leaf), spell(leaf)
+    for place, cells in grouped(import_csv_exports(tables), lambda cell: cell[:2]).items():
+        typed_cells = {
+            name: ("boolean", text.lower()) if text in ("True", "False") else (None, text) for *_, name, text in cells
+        }
+        record_id = typed_cells.get("id", (None, None))[1]
+        yield from ((*place, name, "csv", record_id, *leaf) for name, leaf in typed_cells.items())
+
+
+def deliver_named_exports(tables):
+    walks, times = calls.report_walks(tables), {r["request_id"]: r["submitted_at"] for r in tables["report_requests"]}
+    exported = sorted((times[row[0]], row[0], row[-1]) for row in calls.report_export(tables) if row[-1])
+    for path, runs in grouped(exported, lambda run: run[2]).items():
+        is_plain = all(re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]{0,254}", piece) for piece in path.split("/"))
+        escaped = f"+{sha256(path.encode()).hexdigest()[:32]}_{re.sub('[^A-Za-z0-9.-]+', '_', path)[-120:]}"
+        location = path if is_plain else escaped
+        held = [[item for body in walks[run[1]][1].values() for item in body["transactions"]] for run in runs]
+        if path.endswith(".csv"):
+            yield from ((path, n, location, line, None, None) for n, line in enumerate(csv_lines(held[-1])))
+        else:
+            for n, record in enumerate(sum(held, []), 1):
+                yield path, n, location, None, field(record, "id", of=str), SameJson(record)
+
+
+def sync_reports_to_database(tables):
+    accounts = {request["request_id"]: request["account_id"] for request in tables["report_requests"]}
+    fetched = [
+        ((request_id, page_seq, pos), record, None)
+        for request_id, (ending, read) in calls.report_walks(tables).items()
+        for page_seq, body in enumerate(read.values() if ending == "complete" else (), 1)
+        for pos, record in enumerate(body["transactions"])
+    ]
+    for record_id, (*_, (modified_at, key, value, _)) in versions(fetched).items():
+        yield record_id, modified_at, key[0], accounts[key[0]], *typed(value)[1:-1]

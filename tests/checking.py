@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 import pyarrow.parquet as pq
@@ -21,6 +22,18 @@ AS_IF_LARGE = {
 }
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @cache
 def load_tables(data_dir):
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
@@ -55,7 +68,7 @@ def plan_text(df):
 def assert_same_rows(actual, expected):
     """Equal as bags. Floats agree to 12 digits, and JSON texts by the values they decode to."""
     expected = list(expected)
-    json_places = {place for row in expected[:1] for place, cell in enumerate(row) if isinstance(cell, SameJson)}
+    json_places = {place for row in expected for place, cell in enumerate(row) if isinstance(cell, SameJson)}
 
     def comparable(place, cell):
         if place in json_places and isinstance(cell, str):

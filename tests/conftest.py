@@ -30,7 +30,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("set TEST_DATA_DIR to the folder of the sample data")
 
 
 @pytest.fixture(scope="session")

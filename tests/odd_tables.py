@@ -32,6 +32,10 @@ ODD_JSON = [
     '{"id":"\\u0022 q\\u00e9\\ud83e\\uddf3\\/\\\\u00e9"," id":"spaced","end":true,"values":[1],"damaged":"x"}',
     '{"day":"2024-02-29","at":"2024-03-10T02:30:00Z","never":null,"flag":false}',
     ' \r\n{\n  "id" : "W",\t"lob" : [ "air" ] }\n',
+    '{"id":1e400,"tiny":-1e-400}',
+    '{"id":"P","order_date":"2024-04-02","price":{"total":2.67499999999999999999}}',
+    '{"id":"P ","modified_at":"2024-03-10T01:30:00Z","price":{"total":-1e400}}',
+    "1e400",
     '{"deep":' + '[{"d":' * 20 + "1" + "}]" * 20 + "}",
     *["{}", "[]", "7", "null", "true", '""', '"{\\"id\\":\\"A\\"}"', '"[]"', '"end"', '[5,{"k":6}]', '[{"id":"A"}]'],
 ]
@@ -39,6 +43,7 @@ NOT_JSON = [
     *[None, "", " ", "<html>", '{"id":"A"', '{"id":"A"} x', '{"id":"A"}{"id":"B"}', '{"id":"A"},{"end":true}', "1,2"],
     *["{'id':'A'}", '{"id":"A",}', '{"id":"A","n":NaN}', '{"id":"A","n":01}', '{"id":"a\nb"}', '{"id":"a\\qb"}'],
     *['{"id":"A","x":"\\q"}', '{"id":"A","price":{"total":tru}}', '{}],"x":[1', '1,"end"]}', "\ufeff{}", "[1,]", "+1"],
+    *['{"id":"x"}],"found":[{"id":"smuggled"}', "{}],[{}", "[{}],[{}]"],
 ]
 ODD_DATES = ["2024-02-30", "17/03/2024", "", "2024-3-1", "2024-03-01\n", "0000-01-01", " 2024-03-01", "２０２４-03-01"]
 ODD_TIMES = ["yesterday", "2024-03-01T24:00:00Z", "2024-02-30T01:00:00Z", "2024-03-01T10:11:12", 5, None]
@@ -252,6 +257,7 @@ def _export_files():
         ',"a,b","q""",Note\r\n1,"x\r\ny","""",True\r\n,"", x ,\\\r\n1,2\r\n\r\na"b,c\rd,"e"f,"cut\r\n',
         'only\n""\n\nlast',
         "a,b\r\n1,",
+        'id,x,id,x\r\n1,False,2,\r\n"True",true,"",y\r\n',
         '"cut header\r\n1\r\n',
     ]
     files = [("a.csv.json", content) for content in [*json_files, "{}", " ", "", None]]

@@ -4,18 +4,20 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pageloom import storage
 from pageloom.commits import CommitLog, MergedTable
 from pageloom.jobs.reports import ReportLanding
 from pageloom.jobs.transactions import LatestTransactions, RefreshedTransactions
+from pageloom.sources.client import Reply
 from pageloom.sources.live import LiveService
 from pageloom.sources.tables import RECORD_KEY, SCHEMAS, read_table
-from pageloom.streaming.ingest import FeedStream
+from pageloom.streaming.ingest import FeedStream, RequestStream
 from pageloom.streaming.records import EvolvingTable, FlatCsvStream
 from tests.checking import rows_of
-from tests.fake_service import Script, feed_page, page_url, three_page_report
+from tests.fake_service import AUTH, Script, feed_page, grant, page_url, three_page_report
 from tests.odd_tables import API, NOON, request, write_tables
 
 
@@ -38,6 +40,19 @@ def stop_before_commit(monkeypatch):
     return doomed.append
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """The input files of every frame that gets written."""
+    files, start_writer = set(), DataFrameWriter.__init__
+
+    def note_and_start(writer, df):
+        files.update(df.inputFiles())
+        start_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start)
+    return files
+
+
 def landed(spark, request_id, *records):
     rows = [(request_id, 1, pos, NOON, json.dumps(record)) for pos, record in enumerate(records)]
     return storage.small_frame(spark, rows, SCHEMAS["landed_records"])
@@ -87,6 +102,45 @@ def test_a_half_written_walk_is_invisible_and_its_report_is_not_opened_again(spa
     assert len(script.calls()) == len(calls) and sum(call.url == API for call in calls) == 1
 
 
+def test_a_stop_repeats_only_the_unfinished_wave_of_live_calls(spark, tmp_path, stop_before_commit):
+    lobs = ["air", "car", "fees", "hotel", "rail"]
+    script = Script(tmp_path, {AUTH: [grant()], **{f"{API}/{lob}": [Reply(204)] for lob in lobs}})
+    data_dir = write_tables(tmp_path, report_requests=[request(n, lob=lob) for n, lob in enumerate(lobs)])
+    landing, service = ReportLanding(spark, f"{tmp_path}/landing"), LiveService(script.connection(), wave_size=2)
+    stop_before_commit(2)
+    with pytest.raises(Stop):
+        landing.open(read_table(spark, data_dir, "report_requests"), service)
+    landing.open(read_table(spark, data_dir, "report_requests"), service)
+    assert [sum(call.url == f"{API}/{lob}" for call in script.calls()) for lob in lobs] == [1, 1, 2, 2, 1]
+    assert landing.manifests().count() == len(lobs)
+
+
+def test_a_late_batch_of_requests_reads_nothing_of_the_settled_ones(spark, tmp_path, files_read):
+    script = Script(tmp_path, three_page_report())
+    requests = read_table(spark, write_tables(tmp_path, report_requests=[request(1), request(2)]), "report_requests")
+    job = RequestStream(spark, f"{tmp_path}/job", LiveService(script.connection()))
+    for arriving in (requests.where("request_id = 1"), requests):
+        earlier = {file.as_uri() for file in tmp_path.glob("job/**/*.parquet")}
+        files_read.clear()
+        arriving.write.mode("append").parquet(f"{tmp_path}/in")
+        job.catch_up(spark.readStream.schema(requests.schema).parquet(f"{tmp_path}/in"))
+    assert earlier and any(tmp_path.as_uri() in file for file in files_read) and not earlier & files_read
+    assert sorted(rows_of(job.read())) == [(n, "complete", "r3", 3, 3) for n in (1, 2)]
+    assert job.pages().count() == 6 and sum(call.url == API for call in script.calls()) == 2
+
+
+def test_a_late_batch_of_feeds_reads_nothing_of_the_finished_ones(spark, tmp_path, files_read):
+    script = Script(tmp_path, {page_url(n): [feed_page(n)] for n in (1, 2)})
+    job = FeedStream(spark, f"{tmp_path}/job", LiveService(script.connection()))
+    for feed_id in (1, 2):
+        job.subscribe(storage.small_frame(spark, [(feed_id, page_url(feed_id))], "feed_id BIGINT, url STRING"))
+        files_read.clear()
+        job.drain()
+    delivered = [file for file in files_read if "/delivered/commit-" in file]
+    assert spark.read.schema("feed_id BIGINT").parquet(*delivered).where("feed_id = 1").isEmpty()
+    assert sorted(rows_of(job.read().select("feed_id"))) == [(1,), (2,)]
+
+
 def test_an_upsert_survives_a_stop_and_a_repeat(spark, tmp_path, stop_before_commit):
     table = LatestTransactions(spark, str(tmp_path))
     table.merge(landed(spark, 1, version("A", 2), version("B", 2)), RECORD_KEY)

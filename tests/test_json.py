@@ -2,21 +2,24 @@
 
 import json
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pageloom.functions import json_text as J
 from pageloom.functions import json_trees
-from pageloom.operators.flatten import collapse_leaves, flatten_leaves
-from pageloom.operators.nested import column_paths, flatten_columns
-from pageloom.operators.pages import page_items, parse_report_pages
-from pageloom.operators.typed_records import with_record_id
+from pageloom.functions.json_scanner import Scanner
+from pageloom.operators.flatten import collapse_leaves, flatten_leaves, valid_records
+from pageloom.operators.nested import column_paths, describe_columns, flatten_columns
+from pageloom.operators.typed_records import with_record_id, with_typed_fields
+from pageloom.plans import feeds, files, replies, reports
+from pageloom.sources.client import Reply
+from pageloom.sources.tables import read_table
 from pageloom.storage import small_frame
 from tests.brute_force.common import INVALID, SameJson, decode, field, flat, kind, spell
 from tests.checking import assert_same_rows, rows_of
-from tests.odd_tables import page_body
+from tests.fake_service import Script, grant
+from tests.odd_tables import NOON, NOT_JSON, ODD_JSON, manifest_body, page_body, request, write_tables
 
 # Record, its leaves, and its leaves without array positions.
 TRACED = [
@@ -58,32 +61,75 @@ def test_hand_traced_records(spark):
     assert list(zip(flattened, collapsed)) == [case[1:] for case in TRACED]
 
 
-def nested(depth):
-    return '{"id":"A","d":' + "[" * depth + "1" + "]" * depth + "}"
+def nested(depth, inner="1"):
+    return '{"id":"A","d":' + "[" * depth + inner + "]" * depth + "}"
 
 
-def test_very_deep_records_are_valid_and_flatten(spark):
-    records = frame(spark, [nested(2_000)])
-    assert rows_of(flatten_leaves(records, []).select("path")) == [("id",), ("d" + "_0" * 2_000,)]
-    assert rows_of(with_record_id(records).select(J.is_json("record"), "record_id")) == [(True, "A")]
+# Records beyond the limits of Spark's parser or of Python's, with the path of their second leaf.
+EXTREME = {nested(depth): "d" + "_0" * depth for depth in (990, 1_100, 9_990, 12_000)}
+EXTREME[f'{{"id":"A","{"k" * 60_000}":1}}'] = "k" * 60_000
 
 
-def test_a_page_too_deep_to_unnest_is_rejected_instead_of_losing_its_records(spark):
-    bodies = frame(spark, [page_body([nested(depth)], 1, 1) for depth in (990, 2_000)])
-    parsed = parse_report_pages(bodies.selectExpr("200 AS status", "record AS body"))
-    assert rows_of(parsed.select("error", "records")) == [(None, 1), ("bad_envelope", None)]
-    assert rows_of(parsed.where("error IS NULL").select(page_items())) == [([nested(990)],)]
+def test_extreme_records_are_valid_and_flatten(spark):
+    records = frame(spark, EXTREME)
+    leaves = [(n, *leaf) for n, path in enumerate(EXTREME.values()) for leaf in (("id", "A"), (path, "1"))]
+    assert_same_rows(rows_of(flatten_leaves(records, ["n"]).drop("kind")), leaves)
+    assert rows_of(with_record_id(valid_records(records)).select("record_id")) == [("A",)] * len(EXTREME)
+    misshapen = frame(spark, [f'{{"id":{nested(50_000)},"n":{"7" * 200_000}}}', nested(12_000)[:-2] + "}"])
+    assert rows_of(with_typed_fields(misshapen, {"id": "string"}).select("problem")) == [("id",), ("invalid_json",)]
 
 
-def test_spark_and_python_agree_on_every_one_character_damage(spark):
-    # The damaged texts are made up: one sound record, with each character dropped, replaced or made the last.
-    sound = '{"a":"x\\"y","b":{"a":[1.5e3,true,{"k":null}]},"c":[{"a":-1},"z"]}'
+def test_extreme_records_survive_fetching_unnesting_and_export(spark, tmp_path):
+    texts, reply = [*EXTREME, "7" * 5_000], {"attempt": 1, "received_at": NOON, "status": 200}
+    bodies = {"token": grant().body, "open": manifest_body(1, 6, last="u"), "page": page_body(texts, 1, 1)}
+    data_dir = write_tables(
+        tmp_path,
+        report_requests=[request(1, response_format="csv"), request(2, response_format="json")],
+        link_feeds=[{"feed_id": 1, "url": "u"}],
+        link_replies=[reply | {"url": "u", "body": f"[{','.join(texts)}]"}],
+        export_files=[{"file_id": 1, "file_path": "a.json", "content": f"[[{','.join(texts)}]]"}],
+        **{
+            f"{name}_replies": [reply | {"request_id": n, "url": "u", "body": body} for n in (1, 2)]
+            for name, body in bodies.items()
+        },
+    )
+    for plan in (replies.explode_records, feeds.link_feed_ingest, files.import_json_exports):
+        assert set(rows_of(plan(spark, data_dir).select("record_pos", "record"))) == set(enumerate(texts))
+    assert rows_of(reports.report_to_json(spark, data_dir)) == [(2, 1, 6, "A", None, f"[{','.join(texts)}]")]
+    header, *rows = (line.split(",") for *_, line in sorted(rows_of(reports.report_to_csv(spark, data_dir))))
+    cells = [{name: cell for name, cell in zip(header, row) if cell} for row in rows]
+    assert cells == [*({"id": "A", path: "1"} for path in EXTREME.values()), {"": texts[-1]}]
+    with Script(tmp_path, {"u": [Reply(200, bodies["page"])]}).connection().client() as client:
+        assert client.fetch_page("u", home=None).outcome == "ok"
+
+
+def damaged_texts():
+    """Made up for the tests: one sound record, with each character dropped, replaced or made the last."""
+    sound = '{"a":"x\\"y","b":{"a":[1.5e3,true,{"k":null}]},"c":[{"a":-1},"z",[ ],{}]}'
     texts = [sound[:at] + patch + sound[at + 1 :] for at in range(len(sound)) for patch in ["", *'"\\,:{}[]0 x']]
-    texts += [sound[:at] for at in range(len(sound))]
-    parsed = frame(spark, texts).withColumn("fields", J.read("record", {"a": None, "b": {"a": None}, "c": [{}]}))
+    return texts + [sound[:at] for at in range(len(sound))]
+
+
+def test_the_scanner_judges_alike_with_and_without_recursion(monkeypatch):
+    texts = [*damaged_texts(), *ODD_JSON, *NOT_JSON]
+    expected = [Scanner().decode(text) for text in texts]
+    monkeypatch.setattr(Scanner, "value_at", Scanner._deep_value_at)
+    assert repr([Scanner().decode(text) for text in texts]) == repr(expected)
+
+
+def test_elements_are_cut_out_exactly_as_written(spark):
+    items = [text.strip() for text in ODD_JSON]
+    page = f' {{ "a" : [1], "b":"]", "\\u0061" : [ {" , ".join(items)} ] , "c": {{"a": []}} }} '
+    pages = frame(spark, [page, '{"a":[ ]}', None])
+    assert rows_of(pages.select(J.elements("record", "a"))) == [(items,), ([],), (None,)]
+
+
+def test_spark_and_python_agree_on_every_one_character_damage(spark):
+    texts = damaged_texts()
+    parsed = J.with_fields(frame(spark, texts), "record", {"a": None, "b": {"a": None}, "c": [{}]})
     found = parsed.select(
-        *("n", J.is_json("record"), json_trees.leaf_paths("record").isNotNull(), F.isnotnull("fields")),
-        *(J.as_string("fields.a"), J.is_present("fields.b.a"), F.array_size("fields.c")),
+        *("n", "_is_json", json_trees.leaf_paths("record").isNotNull(), F.isnotnull("_fields")),
+        *(J.as_string("_fields.a"), J.is_present("_fields.b.a"), F.array_size("_fields.c")),
     )
     expected = []
     for n, value in enumerate(map(decode, texts)):
@@ -100,8 +146,8 @@ def test_any_value_flattens_reads_and_unnests(spark, values, escaped):
     leaves = [(n, path, kind(leaf), spell(leaf)) for n, v in enumerate(values) for path, leaf in flat(v).items()]
     assert_same_rows(rows_of(flatten_leaves(records, ["n"])), leaves)
 
-    parsed = records.withColumn("fields", J.read("record", J.shape_of(["a", "b.a"])))
-    read = parsed.select("n", J.as_string("fields.a"), J.as_boolean("fields.a"), J.as_string("fields.b.a"))
+    parsed = J.with_fields(records, "record", J.shape_of(["a", "b.a"]))
+    read = parsed.select("n", J.as_string("_fields.a"), J.as_boolean("_fields.a"), J.as_string("_fields.b.a"))
     wanted = [
         (n, field(value, "a", of=str), field(value, "a", of=bool), field(value, "b", "a", of=str))
         for n, value in enumerate(values)
@@ -122,6 +168,10 @@ def test_typed_flattening_opens_collections_inside_collections(spark):
     assert rows_of(wide) == [(1.5, 2.5, 3.5, "1", 1, 2), (None, None, None, "late", None, None)]
 
 
-def test_typed_flattening_refuses_too_many_columns(spark):
-    with pytest.raises(ValueError, match="more than 5 flat columns"):
-        flatten_columns(spark.sql("SELECT sequence(1, 6) AS a"), max_columns=5)
+def test_typed_flattening_keeps_what_has_no_column_of_its_own(spark, odd_dir):
+    wide = flatten_columns(spark.sql("SELECT sequence(1, 10001) AS a"), max_columns=5)
+    ((*cells, more),) = wide.collect()
+    assert cells == [1, 2, 3, 4, 5] and more == [(f"a_{n}", "int", str(n + 1)) for n in range(5, 10_001)]
+    transactions = read_table(spark, odd_dir, "typed_transactions")
+    narrow, whole = (describe_columns(flatten_columns(transactions, limit), "txn_id") for limit in (20, 1_000))
+    assert_same_rows(rows_of(narrow), rows_of(whole))

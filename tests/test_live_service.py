@@ -1,12 +1,11 @@
 """Calls made from executor tasks give what the recorded service gives for the same replies."""
 
 import json
-from pathlib import Path
 
 import pytest
 
 from pageloom.jobs.reports import ReportLanding, export_reports
-from pageloom.sinks.exports import ExportRoot
+from pageloom.plans import feeds, reports
 from pageloom.sources.client import Reply
 from pageloom.sources.formats import register_formats
 from pageloom.sources.live import LiveService
@@ -95,8 +94,7 @@ def test_export_calls_once_skips_bad_targets_and_stores_no_secret(spark, tmp_pat
     (opening,) = [call for call in script.calls() if call.url == API]
     assert json.loads(opening.body) == {"start_date": "2024-04-01", "end_date": "2024-04-30", "includes": ["a", " b"]}
     assert sum(call.method == "GET" for call in script.calls()) == 3
-    (part,) = ExportRoot(spark, f"{tmp_path}/root/exports").catalog().collect()
-    assert [file.read_text() for file in Path(part.folder).glob("part-*")] == ["id\nT1\nT2\nT3\n"]
+    assert [file.read_text() for file in tmp_path.glob("root/exports/out/a.csv/*/part-*")] == ["id\nT1\nT2\nT3\n"]
     stored = [spark.read.parquet(str(file)).collect() for file in (tmp_path / "root").rglob("part-*.parquet")]
     assert "made-up" not in repr(stored)
 
@@ -128,18 +126,24 @@ def test_report_format(spark, tmp_path):
         read("car").collect()
 
 
-def test_links_format_reads_and_streams_across_a_restart(spark, tmp_path):
+def test_links_format(spark, tmp_path):
     replies = {page_url(n): [feed_page(n, n + 1 if n < 5 else None)] for n in range(1, 6)}
     register_formats(spark, Script(tmp_path, replies).connection())
-    pages = spark.readStream.format("rest_links").load(url=page_url(1), pages_per_batch=2)
-
-    def writer():
-        return pages.writeStream.options(path=f"{tmp_path}/pages", checkpointLocation=f"{tmp_path}/checkpoint")
-
-    writer().trigger(availableNow=True).start().awaitTermination()
-    assert 0 < spark.read.parquet(f"{tmp_path}/pages").count() < 5
-    query = writer().start()
-    query.processAllAvailable()
-    query.stop()
-    assert_same(spark.read.parquet(f"{tmp_path}/pages"), spark.read.format("rest_links").load(url=page_url(1)))
-    assert spark.read.parquet(f"{tmp_path}/pages").count() == 5
+    pages = spark.read.format("rest_links").load(url=page_url(1))
+    assert rows_of(pages.select("page_seq", "url")) == list(enumerate(replies, 1))
+
+
+def test_fetching_a_table_of_urls_sends_no_secret_to_a_foreign_host(spark, tmp_path):
+    urls = [page_url(1), "https://other.invalid/1"]
+    data_dir = write_tables(
+        tmp_path,
+        report_requests=[request(1)],
+        link_feeds=[{"feed_id": 1, "url": page_url(2)}],
+        page_replies=[{"request_id": 1, "url": url} for url in urls] + [{"request_id": 2, "url": urls[1]}],
+        link_replies=[{"url": url} for url in urls],
+    )
+    script = Script(tmp_path, {AUTH: [grant()], **dict.fromkeys(urls, [page(1)])})
+    service = LiveService(script.connection(bearer_token_env="TEST_FEED_TOKEN", headers={"X-Key": "made-up-key"}))
+    for plan in (reports.fetch_pages, feeds.fetch_link_pages):
+        assert {row.outcome for row in plan(spark, data_dir, service=service).collect()} == {"ok"}
+    assert [call.url for call in script.calls() if "made-up" in repr(call.headers)] == [page_url(1)] * 2

@@ -1,10 +1,14 @@
 """Properties of the physical plans that matter at scale."""
 
+import re
+from collections import Counter
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pageloom.operators import flatten, pages
 from pageloom.operators.typed_records import TRANSACTION_FIELDS, with_typed_fields
-from pageloom.plans import feeds, filtering, replies
+from pageloom.plans import feeds, files, filtering, flattening, publishing, replies, reports
 from pageloom.sources import tables
 from pageloom.sources.tables import read_spread, read_table
 from tests.checking import AS_IF_LARGE, plan_text
@@ -24,10 +28,48 @@ def test_flattening_is_one_arrow_call_and_no_shuffle(spark, odd_dir, operator):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_known_fields_are_read_without_python_or_a_shuffle(spark, odd_dir):
+def test_known_fields_are_read_without_a_shuffle_and_only_rejected_texts_reach_python(spark, odd_dir):
     typed = with_typed_fields(read_table(spark, odd_dir, "landed_records"), TRANSACTION_FIELDS)
     for parsed in (typed, pages.parse_report_pages(read_table(spark, odd_dir, "page_replies"))):
-        assert "Python" not in plan_text(parsed) and "Exchange" not in plan_text(parsed)
+        (python,) = (line for line in plan_text(parsed).splitlines() if "Python" in line)
+        assert "cut_down(CASE WHEN isnull(_fields" in python and "Exchange" not in plan_text(parsed)
+
+
+@pytest.fixture
+def passes_over(spark, odd_dir, configure, monkeypatch):
+    """How often a whole plan, its writes included, scans a column and shuffles it."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.enabled": "false"})
+    frames, start_writer = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, df: frames.append(df) or start_writer(writer, df))
+
+    def nodes_with(column, node):
+        children = node.children()
+        if re.search(rf"\b{column}#", node.output().toString()):
+            yield node.nodeName().split()[0]
+        for place in range(children.size()):
+            yield from nodes_with(column, children.apply(place))
+
+    def count(plan, column):
+        frames.append(plan(spark, odd_dir))
+        nodes = Counter(name for df in frames for name in nodes_with(column, df._jdf.queryExecution().executedPlan()))
+        return nodes["Scan"], nodes["Exchange"]
+
+    return count
+
+
+@pytest.mark.parametrize(
+    ("plan", "column", "scans", "shuffles"),
+    [
+        (flattening.collapse_leaves, "record", 1, 0),
+        (flattening.flatten_leaves, "record", 2, 0),
+        (files.write_csv, "record", 2, 1),
+        (publishing.keyed_lookup, "record", 1, 1),
+        (reports.report_scan, "body", 4, 1),
+        (reports.report_export, "body", 6, 2),
+    ],
+)
+def test_bulky_text_is_scanned_and_shuffled_no_more_than_it_has_to_be(passes_over, plan, column, scans, shuffles):
+    assert passes_over(plan, column) == (scans, shuffles)
 
 
 def test_a_filter_on_a_decoded_field_does_not_parse_again(spark, odd_dir):

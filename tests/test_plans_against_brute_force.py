@@ -4,7 +4,7 @@ import pytest
 
 from pageloom.cli import all_plans
 from pageloom.plans.requests import report_size_forecast
-from tests.checking import AS_IF_LARGE, assert_matches_brute_force, rows_of, run_plans
+from tests.checking import AS_IF_LARGE, assert_matches_brute_force, rows_of, run_plans, session_settings
 from tests.odd_tables import odd_rows, write_tables
 
 OTHER_SETTINGS = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": "false"}
@@ -20,14 +20,8 @@ def outcome(request, spark, odd_dir, tmp_path_factory):
     else:
         rows = {} if request.param == "empty" else odd_rows(seed=2)
         data_dir = write_tables(tmp_path_factory.mktemp("tables"), **rows)
-    settings = OTHER_SETTINGS if "other settings" in request.param else {}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    results = run_plans(request, spark, data_dir)
-    for name, value in before.items():
-        spark.conf.set(name, value)
-    return request.param, data_dir, results
+    with session_settings(spark, OTHER_SETTINGS if "other settings" in request.param else {}):
+        return request.param, data_dir, run_plans(request, spark, data_dir)
 
 
 @pytest.mark.parametrize("plan", all_plans())

@@ -12,6 +12,7 @@ from pageloom.sinks.exports import ExportRoot
 from pageloom.sinks.wide_tables import write_inferred_table
 from pageloom.sources.tables import read_table
 from pageloom.storage import small_frame
+from pageloom.streaming.records import EvolvingTable
 from tests.checking import assert_same_rows, plan_text, rows_of
 
 RECORDS = [
@@ -21,7 +22,7 @@ RECORDS = [
     "{}",
 ]
 RUNS = "request_id BIGINT, submitted_at TIMESTAMP_NTZ, export_path STRING, export_format STRING"
-PAGES = "request_id BIGINT, page_seq BIGINT, records BIGINT, page_json STRING"
+PAGES = "request_id BIGINT, page_seq BIGINT, records BIGINT, body STRING"
 
 
 def records(spark, texts):
@@ -33,6 +34,12 @@ def contents(folder):
     return [file.read_bytes().decode() for file in sorted(Path(folder).glob("part-*")) if file.stat().st_size]
 
 
+def current(location):
+    """The texts of a target's files, found as a tool without this library would find them."""
+    names = [line.split("\t")[0] for line in (location / "_current").read_text().splitlines()]
+    return [(location / name).read_bytes().decode() for name in names]
+
+
 @pytest.mark.parametrize(
     ("texts", "expected"),
     [
@@ -43,24 +50,33 @@ def contents(folder):
     ],
 )
 def test_csv_bytes(spark, tmp_path, texts, expected):
-    assert contents(csv_files.write_csv(records(spark, texts), str(tmp_path))) == [expected]
+    csv_files.write_csv(records(spark, texts), str(tmp_path))
+    assert current(tmp_path) == [expected]
     lines = sorted(rows_of(csv_files.read_csv_lines(spark, str(tmp_path))))
     assert lines == list(enumerate(expected.split("\n")[:-1]))
 
 
 def test_csv_files_follow_each_other_and_a_rewrite_supersedes_them(spark, tmp_path):
-    target = str(tmp_path)
-    folder = csv_files.write_csv(records(spark, [f'{{"n":{n}}}' for n in range(1, 6)]), target, rows_per_file=2)
-    assert contents(folder) == ["n\n1\n2\n", "n\n3\n4\n", "n\n5\n"]
-    assert sorted(rows_of(csv_files.read_csv_lines(spark, target))) == list(enumerate("n12345"))
-    assert contents(csv_files.write_csv(records(spark, ['{"m":1}']), target)) == ["m\n1\n"]
-    assert csv_files.write_csv(records(spark, ["cut {"]), target) is None
-    assert csv_files.read_csv_lines(spark, target).count() == 0
-
-
-def test_csv_refuses_too_many_columns(spark, tmp_path):
-    with pytest.raises(ValueError, match="more than 2 flat columns"):
-        csv_files.write_csv(records(spark, ["[1,2,3]"]), str(tmp_path), max_columns=2)
+    target = tmp_path / "é 100%"
+    csv_files.write_csv(records(spark, [f'{{"n":{n}}}' for n in range(100, 200)]), str(target), file_bytes=20)
+    assert max(map(len, current(target))) == 22
+    assert current(target) == contents(next(target.glob("run=*")))
+    lines = sorted(rows_of(csv_files.read_csv_lines(spark, str(target))))
+    assert lines == list(enumerate(["n", *map(str, range(100, 200))]))
+    csv_files.write_csv(records(spark, ['{"m":1}']), str(target))
+    assert current(target) == ["m\n1\n"]
+    csv_files.write_csv(records(spark, ["cut {"]), str(target))
+    assert current(target) == [] and csv_files.read_csv_lines(spark, str(target)).count() == 0
+
+
+def test_a_very_long_array_stops_no_sink_and_loses_no_value(spark, tmp_path):
+    rows, cells = records(spark, [json.dumps(list(range(10_001)))]), sorted(map(str, range(10_001)))
+    csv_files.write_csv(rows, f"{tmp_path}/csv")
+    assert current(tmp_path / "csv") == [f"{','.join(cells)}\n" * 2]
+    streamed = EvolvingTable(spark, f"{tmp_path}/stream").backfill(rows, batches=1)
+    for table in (streamed, write_inferred_table(rows, f"{tmp_path}/wide", max_columns=10)):
+        (row,) = table.collect()
+        assert sorted(map(str, [*row[3:-1], *row["_more"].values()])) == cells
 
 
 def test_json_lines_are_nested_unescaped_and_appended(spark, tmp_path):
@@ -83,29 +99,46 @@ def export(exports, request_id, day, path, *pages):
     exports.export(small_frame(exports.spark, [run], RUNS), small_frame(exports.spark, rows, PAGES))
 
 
-def current(exports):
-    return [text for part in exports.catalog().orderBy("part").collect() for text in contents(part.folder)]
-
-
 def test_the_last_csv_run_replaces_the_others_whatever_order_they_come_in(spark, tmp_path):
-    exports = ExportRoot(spark, f"{tmp_path}/root", pages_per_file=1)
-    export(exports, 1, 1, "../t.csv", [{"old": 1}])
-    export(exports, 2, 3, "../t.csv", [], [{"a": "1\n2"}, {}], [{"b": "é"}])
-    export(exports, 3, 2, "../t.csv", [{"late": 1}])
-    export(exports, 4, 4, "../t.csv", [])
-    assert current(exports) == ['a,b\n"1\n2",\n,\n', "a,b\n,é\n"]
-    lines = exports.read_lines().select("row_no", "line")
+    exports = ExportRoot(spark, str(tmp_path), pages_per_part=1)
+    export(exports, 1, 1, "team/t.csv", [{"old": 1}])
+    assert current(tmp_path / "team/t.csv") == ["old\n1\n"]
+    export(exports, 2, 3, "team/t.csv", [], [{"a": "1\n2"}, {}], [{"b": "é"}])
+    export(exports, 3, 2, "team/t.csv", [{"late": 1}])
+    export(exports, 4, 4, "team/t.csv", [])
+    assert current(tmp_path / "team/t.csv") == ['a,b\n"1\n2",\n,\n', "a,b\n,é\n"]
+    lines = exports.read().select("row_no", "line")
     assert sorted(rows_of(lines)) == list(enumerate(["a,b", '"1\n2",', ",", ",é"]))
-    assert [path.name for path in tmp_path.iterdir()] == ["root"]
 
 
-def test_json_runs_add_up_once_each(spark, tmp_path):
-    exports = ExportRoot(spark, str(tmp_path), pages_per_file=2)
-    export(exports, 2, 2, "t.json", [{"a": "é🧳"}], [], [None])
+def test_json_runs_add_up_once_each_in_files_bounded_by_bytes(spark, tmp_path):
+    exports = ExportRoot(spark, str(tmp_path), file_bytes=20)
+    export(exports, 2, 2, "t.json", [{"a": "é🧳"}], [], [None, 5])
     export(exports, 1, 1, "t.json", [1])
     export(exports, 1, 1, "t.json", [1])
-    assert current(exports) == ["[1]\n", '[{"a": "é🧳"}]\n[]\n', "[null]\n"]
-    assert sorted(rows_of(exports.read_lines().select("request_id", "row_no"))) == [(1, 1), (2, 1), (2, 2), (2, 3)]
+    assert current(tmp_path / "t.json") == ["[1]\n", '[{"a": "é🧳"}]\n[]\n', "[null,5]\n"]
+    lines = exports.read(split_pages=True).select("row_no", "line")
+    assert sorted(rows_of(lines)) == list(enumerate(["1", '{"a": "é🧳"}', "null", "5"], 1))
+
+
+def test_no_target_leaves_the_root_or_meets_another(spark, tmp_path):
+    paths = ["../t.json", f"{tmp_path}/t.json", "a//t.json", "a/./t.json", "a\\t.json", "_log/t.json"]
+    paths += ["x" * 300 + ".json", "a/t.json", "a/t.json/t.json"]
+    runs = [(n, datetime.datetime(2024, 1, 1), path, "json") for n, path in enumerate(paths)]
+    exports = ExportRoot(spark, f"{tmp_path}/root")
+    exports.export(small_frame(spark, runs, RUNS), small_frame(spark, [(n, 1, 1, f"[{n}]") for n, *_ in runs], PAGES))
+    found = rows_of(exports.read().select("export_path", "line"))
+    assert_same_rows(found, [(path, f"[{n}]") for n, path in enumerate(paths)])
+    assert [path.name for path in tmp_path.iterdir()] == ["root"]
+
+
+def test_keyed_files_grow_in_number_with_the_data(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
+    files = 3 * spark.sparkContext.defaultParallelism
+    keyed.write_keyed(spark.range(1024 * files).selectExpr("hash(id) AS key"), f"{tmp_path}/keyed", ["key"])
+    keys = [pq.read_table(file)["key"].to_pylist() for file in sorted(tmp_path.glob("keyed/part-*"))]
+    assert len(keys) == files and all(max(low) < min(high) for low, high in zip(keys, keys[1:]))
+    assert keyed.write_keyed(spark.createDataFrame([(1,)], "key INT"), f"{tmp_path}/of unknown size", ["key"])
 
 
 def test_keyed_files_are_sorted_disjoint_and_written_once(spark, tmp_path):
@@ -126,7 +159,7 @@ def test_keyed_files_are_sorted_disjoint_and_written_once(spark, tmp_path):
 @pytest.mark.parametrize(("wanted", "is_pushed"), [(20, True), (keyed.MAX_PUSHED_KEYS + 1, False)])
 def test_few_keys_are_pushed_into_the_scan_and_many_are_joined(spark, tmp_path, wanted, is_pushed):
     keyed.write_keyed(spark.range(3_000), f"{tmp_path}/keyed", ["id"])
-    found = keyed.look_up(keyed.read_keyed(spark, f"{tmp_path}/keyed"), spark.range(wanted), "id", ["id"])
+    found = keyed.look_up(keyed.read_keyed(spark, f"{tmp_path}/keyed"), spark.range(wanted), "id")
     assert found.count() == wanted
     assert ("PushedFilters: [In(id" in plan_text(found)) == is_pushed
 
@@ -135,5 +168,5 @@ def test_inferred_table_has_types_and_names_that_never_clash(spark, tmp_path):
     texts = ['{"A":1,"a":"2024-03-01","request id":true,"9":1.5}', '{"9":2,"t":"2024-03-01T10:11:12Z"}', "cut {"]
     table = write_inferred_table(records(spark, texts), f"{tmp_path}/wide")
     expected = {"c9": "double", "a": "bigint", "a__2": "date", "request_id__2": "boolean", "t": "timestamp_ntz"}
-    assert table.dtypes[3:] == list(expected.items())
+    assert table.dtypes[3:] == [*expected.items(), ("_more", "map<string,string>")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/wide/quarantine").select("record")) == [("cut {",)]

@@ -26,25 +26,42 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_a_plain_join(spark, lopsided, monkeypatch, how):
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+def test_skew_join_equals_a_plain_join_and_is_split_even_after_an_aggregation(spark, lopsided, configure, how):
+    settings = {"advisoryPartitionSizeInBytes": "2k", "skewJoin.skewedPartitionThresholdInBytes": "2k"}
+    settings |= {"skewJoin.skewedPartitionFactor": "2", "forceOptimizeSkewedJoin": "false"}
+    configure({f"spark.sql.adaptive.{name}": value for name, value in settings.items()})
+    other = spark.range(60).groupBy(F.expr("id % 30 AS key")).count()
+    joined = skew.skew_join(lopsided, other, ["key"], how)
+    assert_same_rows(joined.collect(), lopsided.join(other, "key", how).collect())
+    assert "skew=true" in plan_text(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_a_plain_join(spark, lopsided, how):
     other = spark.range(60).selectExpr("id % 30 AS key", "id AS label")
-    salted = skew.salted_join(lopsided, other, ["key"], ["id"], how)
+    salted = skew.salted_join(lopsided, other, ["key"], ["id"], skew.ROWS_PER_TASK // 50, how)
     assert_same_rows(rows_of(salted), rows_of(lopsided.join(other, "key", how)))
 
 
-def test_salted_join_spreads_a_hot_key(spark, lopsided, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
-    joined = skew.salted_join(lopsided, spark.range(50).toDF("key"), ["key"], ["id"])
+def test_salted_join_spreads_a_hot_key(spark, lopsided):
+    joined = skew.salted_join(lopsided, spark.range(50).toDF("key"), ["key"], ["id"], skew.ROWS_PER_TASK // 20)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
 
 
-def test_salted_join_broadcasts_only_what_is_small(spark, lopsided, configure):
+def test_salted_join_splits_any_number_of_hot_keys(spark):
+    rows, keys = spark.range(240_000).selectExpr("id", "id % 12000 AS key"), spark.range(12_000).toDF("key")
+    joined = skew.salted_join(rows, keys, ["key"], ["id"], skew.ROWS_PER_TASK)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 12_000
+
+
+def test_joins_broadcast_only_what_is_small(spark, lopsided, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
-    for rows, salted in [(10, False), (10_000, True)]:
-        joined = skew.salted_join(lopsided, spark.range(rows).toDF("key"), ["key"], ["id"])
-        assert ("_salt" in plan_text(joined)) == salted
+    for rows, is_small in [(10, True), (10_000, False)]:
+        other = spark.range(rows).toDF("key")
+        assert ("_salt" in plan_text(skew.salted_join(lopsided, other, ["key"], ["id"], 10))) != is_small
+        assert ("Broadcast" in plan_text(skew.skew_join(lopsided, other, ["key"]))) == is_small
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -53,9 +70,9 @@ def test_block_windows_equal_plain_windows(lopsided, keys, block):
     block, window = block and F.expr(block), Window.partitionBy(*keys).orderBy("id")
     found = skew.totals_before(lopsided, keys, ["id"], {"before": F.col("id")}, block)
     found = skew.with_neighbour(found, keys, ["id"], "id", "next", block=block)
-    found = skew.with_neighbour(found, keys, ["id"], "id", "previous", previous=True, block=block)
+    found = skew.with_neighbour(found, keys, ["id"], "id", "previous", previous=True, block=block, number="n")
     plain = [F.sum("id").over(window) - F.col("id"), F.lead("id").over(window), F.lag("id").over(window)]
-    assert_same_rows(rows_of(found), rows_of(lopsided.select("*", *plain)))
+    assert_same_rows(rows_of(found), rows_of(lopsided.select("*", *plain, F.row_number().over(window))))
 
 
 @pytest.mark.parametrize("near", ["place", "hash(url)"])
