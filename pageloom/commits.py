@@ -16,11 +16,12 @@ from pageloom import storage
 
 
 class CommitLog:
-    """The folders `<root>/commit-<number>/<table>`, written by one job at a time."""
+    """The folders `<root>/commit-<number>/<table>`, numbered from 0 or 1 without gaps, by one job at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_seen = 0
 
     def __contains__(self, number: int) -> bool:
         return storage.exists(self.spark, self.folder(number))
@@ -38,10 +39,17 @@ class CommitLog:
 
     def latest(self, table: str) -> list[int]:
         """The number of the last commit that holds `table`, if there is one. Older commits are not looked into."""
-        return next(([number] for number in reversed(self.numbers()) if self.holds(number, table)), [])
+        return next(([number] for number in reversed(range(self.next_number())) if self.holds(number, table)), [])
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=0) + 1
+        """Found by looking ahead of the last commit seen, so a long history is never listed for it."""
+        stride = 1
+        while stride:
+            if self._last_seen + stride in self:
+                self._last_seen, stride = self._last_seen + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._last_seen + 1
 
     def commit(self, number: int | None = None) -> AbstractContextManager[str]:
         """A block that yields a folder to write tables into and publishes them together when it ends."""
@@ -105,4 +113,5 @@ class MergedTable:
 
     def _live_commits(self) -> tuple[list[int], list[int]]:
         snapshot = self.log.latest("snapshot")
-        return snapshot, [number for number in self.log.numbers() if number > max(snapshot, default=-1)]
+        since = range(max(snapshot, default=-1) + 1, self.log.next_number())
+        return snapshot, [number for number in since if number > 0 or number in self.log]

@@ -133,7 +133,9 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder to write to; it becomes `path` only if the block succeeds."""
     parent, slash, _ = path.rstrip("/").rpartition("/")
     staging = f"{parent}{slash}_staging/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, staging)
     yield staging
+    file_system.mkdirs(location)  # in case the block wrote nothing
     move(spark, staging, path)
 
 

@@ -80,11 +80,9 @@ class FeedStream(StreamJob):
         finally:
             query.stop()
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        if not batch.isEmpty():
-            super().process(batch, number)
-
     def write(self, batch: DataFrame, folder: str) -> None:
+        if batch.isEmpty():
+            return
         last = self.log.latest("visited")
         visited = self.log.read("visited", _VISITED, last)
         starts = batch.withColumn("page_limit", F.expr(f"pages + greatest(pages, {self.pages_per_batch})"))

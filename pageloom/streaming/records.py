@@ -103,8 +103,8 @@ class EvolvingTable(StreamJob):
             new_paths = storage.materialize(shortest_paths(unknown, self.max_columns - columns.count()), "new-paths")
             if not new_paths.isEmpty():
                 added = safe_column_names(new_paths, taken=key_paths(self.spark).union(columns.select("path")))
-                columns = storage.write_table(columns.union(added.select(columns.columns)), f"{folder}/columns")
-            listed = sorted(columns.collect())
+                columns = columns.union(added.select(columns.columns))
+            listed = sorted(storage.write_table(columns, f"{folder}/columns").collect())
             wide_rows(batch, listed, ["string"] * len(listed)).write.parquet(f"{folder}/rows")
             invalid_records(batch).write.parquet(f"{folder}/quarantine")
 
