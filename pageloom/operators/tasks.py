@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
+import posixpath
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_CHARACTERS = 8 << 20
 _BATCH_ROWS = 4_096
+_BUFFER_BYTES = 1 << 18
 
 
 def map_rows(df: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], ddl: str, bulky: str = "") -> DataFrame:
@@ -28,3 +34,21 @@ def map_rows(df: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], dd
         yield pa.RecordBatch.from_pylist(results, schema)
 
     return df.mapInArrow(run, ddl)
+
+
+def open_file(uri: str, *names: str) -> io.BufferedReader:
+    """The bytes of the file at `uri`, or at the given names below it."""
+    file_system, root = FileSystem.from_uri(uri)
+    return io.BufferedReader(file_system.open_input_stream(posixpath.join(root, *names), None), _BUFFER_BYTES)
+
+
+@contextmanager
+def create_file(uri: str, *names: str) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden file that gets its name only when the block has succeeded, so a lost task leaves no half."""
+    file_system, root = FileSystem.from_uri(uri)
+    path = posixpath.join(root, *names)
+    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    file_system.create_dir(posixpath.dirname(path))
+    with file_system.open_output_stream(unfinished, None, _BUFFER_BYTES) as stream:
+        yield stream
+    file_system.move(unfinished, path)
