@@ -59,15 +59,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in equally large shards that are clustered by source, language and length."""
-    payload = or_empty("text").cast("binary")
-    listing = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id",
-        *SHARD_DIMENSIONS,
-        (F.length(payload).cast("long") + 1).alias("size"),
-        F.crc32(payload).alias("text_crc32"),
-    )
-    return sharding.hilbert_shards(listing, SHARD_DIMENSIONS, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
+    checksum = F.crc32(or_empty("text").cast("binary")).alias("text_crc32")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    listing = docs.select("doc_id", *SHARD_DIMENSIONS, sharding.line_bytes().alias("size"), checksum)
+    return sharding.hilbert_shards(listing, SHARD_DIMENSIONS, SHARDS, F.col("size")).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
 
 

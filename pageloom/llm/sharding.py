@@ -11,23 +11,26 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from pageloom.llm.frames import column, row_hash, stored
-from pageloom.operators.skew import totals_before
+from pageloom.llm.frames import column, or_empty, row_hash, stored
+from pageloom.operators.skew import shuffle_width, totals_before
 
 _MAX_DIMENSIONS = 5
 _MAX_BITS = 12
-_ROW_BITS = 33  # monotonically_increasing_id() has the partition above these bits and the row's place in them
 _RESULTS = ("curve_index", "shard", "slot")
+_ORDER = ["curve_index", "tie", "origin"]
 
 
-def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
+def hilbert_shards(
+    docs: DataFrame, dimensions: Sequence[str], shards: int, size: Column | None = None, bits: int = 8
+) -> DataFrame:
     """All rows and columns of `docs`, with `curve_index`, `shard` (from 0) and `slot` (gapless from 0 per shard).
 
-    Shards are consecutive runs of the curve whose row counts are at most one apart, so some stay empty only if
-    there are fewer rows than shards. Dimensions may be of any sortable type and get 2 ** `bits` cells each;
-    null is their least value. Rows of one cell are ordered by a hash of their content, so reruns agree, and a
-    cell or a repeated row that fills many tasks is split among them. Every copy of a row gets its own slot.
-    Input columns named like the three results are replaced. The rows are shuffled once.
+    Shards are consecutive runs of the curve. Their totals of `size`, in which null and values under 1 count as 1,
+    differ from the mean by at most the largest row; without `size`, their row counts are at most one apart.
+    Dimensions may be of any sortable type and get 2 ** `bits` cells each; null is their least value. Rows of one
+    cell are ordered by a hash of their content, so reruns agree, and a cell or a repeated row that fills many
+    tasks is split among them. Every copy of a row gets its own slot, and an empty table gives no rows. Input
+    columns named like the three results are replaced. The rows are shuffled once.
     """
     if shards < 1 or not 1 <= len(dimensions) <= _MAX_DIMENSIONS or not 1 <= bits <= _MAX_BITS:
         raise ValueError(f"need at least one shard, 1 to {_MAX_DIMENSIONS} dimensions and 1 to {_MAX_BITS} bits")
@@ -37,19 +40,29 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits
     rows = docs.select(
         *(column(name).alias(alias) for name, alias in zip([*carried, *dimensions], [*aliases, *axes])),
         row_hash(docs).alias("tie"),
-        F.spark_partition_id().alias("origin"),
+        F.spark_partition_id().cast("long").alias("origin"),
+        F.greatest(F.lit(size).cast("long"), F.lit(1)).alias("size"),
     )
-    cells = rows.withColumns(_quantisers(rows.select(*axes), bits))
-    on_curve = cells.withColumn("curve_index", hilbert_index(axes, bits)).drop(*axes)
-    placed, total = _in_order(on_curve, ["curve_index", "tie", "origin"])
-    return placed.withColumn("shard", F.expr(f"position * {shards} div {max(total, 1)}")).select(
+    points = stored(rows.drop(*aliases), "points")
+    cells, curve_index = _quantisers(points.select(*axes), bits), hilbert_index(axes, bits)
+    rows, points = (df.withColumns(cells).withColumn("curve_index", curve_index).drop(*axes) for df in (rows, points))
+    total = points.agg(F.sum("size")).first()[0] or 1
+    # A row goes to the shard in which its middle falls.
+    placed = _in_order(rows, points, total).withColumn("shard", _share("2 * size_before + size", 2 * total, shards))
+    firsts = F.broadcast(placed.groupBy("shard").agg(F.min("position").alias("first")))  # one row per shard
+    return placed.join(firsts, "shard").select(
         *(F.col(alias).alias(name) for name, alias in zip(carried, aliases)),
         "curve_index",
-        F.col("shard").cast("int"),
-        F.expr(f"position - (shard * {total} + {shards - 1}) div {shards} AS slot"),
+        "shard",
+        F.expr("position - first AS slot"),
     )
 
 
+def line_bytes(text_col: str = "text") -> Column:
+    """The usual `size` of a document: the UTF-8 bytes of its text, none if it is null, and one for a separator."""
+    return F.octet_length(or_empty(text_col)).cast("long") + 1
+
+
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write a new folder per shard. A file holds a stretch of the curve, so its Parquet statistics are narrow."""
     ordered = sharded.sortWithinPartitions("shard", "slot")
@@ -101,33 +114,50 @@ def _quantisers(points: DataFrame, bits: int) -> dict[str, Column]:
     axes = points.columns
     one_at_a_time = points.groupingSets([[axis] for axis in axes], *axes)
     counts = stored(one_at_a_time.agg(F.grouping_id().alias("axis"), F.count("*").alias("rows")), "value-counts")
-    total = (counts.agg(F.sum("rows")).first()[0] or 0) // len(axes)
     ranked = totals_before(counts, ["axis"], axes, {"below": F.col("rows")})
-    cell = F.expr(f"int(shiftleft(below, {bits}) div {max(total, 1)}) AS cell")
+    cell = _share("below", points.count() or 1, 1 << bits).alias("cell")
     edges = ranked.groupBy(cell).agg(*(F.min(axis).alias(axis) for axis in axes)).orderBy("cell").collect()
     return {axis: _cell_of(axis, [edge for edge in edges if edge[axis] is not None]) for axis in axes}
 
 
 def _cell_of(axis: str, edges: list[Row]) -> Column:
-    """Binary search for the last cell whose least value is reached."""
-    if not edges:
-        return F.lit(0)
-    least_values, cells = F.lit([edge[axis] for edge in edges]), F.lit([0, *(edge.cell for edge in edges)])
-    strides = F.lit([1 << power for power in reversed(range(len(edges).bit_length()))])
+    reached = _bisect(F.lit([edge[axis] for edge in edges]), len(edges), F.col(axis))
+    return F.get(F.lit([0, *(edge.cell for edge in edges)]), reached)
 
-    def advance(reached: Column, stride: Column) -> Column:
-        return F.when(F.get(least_values, reached + stride - 1) <= F.col(axis), reached + stride).otherwise(reached)
 
-    return F.get(cells, F.aggregate(strides, F.lit(0), advance))
+def _in_order(rows: DataFrame, points: DataFrame, total: int) -> DataFrame:
+    """The rows sorted, each with its `position` in the whole and the `size_before` it.
 
+    Spark's own range partitioning evens out rows, but the curve brings long texts together. So the ranges are cut
+    by size, on `points`, which are the same rows without their bulky columns.
+    """
+    tasks = shuffle_width(rows.sparkSession)
+    laid = totals_before(points, [], _ORDER, {"size_before": F.col("size")})
+    firsts = laid.groupBy(_share("size_before", total, tasks)).agg(F.min(F.array(*_ORDER)).alias("first")).collect()
+    cuts = ["array({}L, {}L, {}L)".format(*first) for first in sorted(row.first for row in firsts)[1:]]
+    dealt = rows.withColumn("run", _bisect(F.expr(f"array({', '.join(cuts)})"), len(cuts), F.array(*_ORDER)))
+    so_far = Window.partitionBy("run").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = {"position": F.row_number().over(so_far) - 1, "size_before": F.sum("size").over(so_far) - F.col("size")}
+    runs = stored(dealt.repartitionById(len(cuts) + 1, "run").withColumns(within), "curve-order")
 
-def _in_order(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows sorted, with their `position` in the whole, and their number."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    runs = stored(ranged.withColumn("serial", F.monotonically_increasing_id()), "curve-order")
-    runs = runs.withColumn("run", F.shiftright("serial", _ROW_BITS))
-    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition, which bounds both the window and the broadcast.
-    starts = runs.groupBy("run").count().select("run", F.zeroifnull(F.sum("count").over(earlier)).alias("start"))
-    position = F.col("start") + F.col("serial") % (1 << _ROW_BITS)
-    return runs.join(F.broadcast(starts), "run").withColumn("position", position), runs.count()
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    totals = runs.groupBy("run").agg(F.count("*").alias("position"), F.sum("size").alias("size_before"))
+    starts = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in within)).alias("start")
+    joined = runs.join(F.broadcast(totals.select("run", starts)), "run")
+    return joined.withColumns({name: F.col("start")[name] + F.col(name) for name in within})
+
+
+def _share(part: str, whole: int, steps: int) -> Column:
+    """floor(part / whole * steps), without rounding or overflow."""
+    return F.expr(f"int(cast({part} AS DECIMAL(20)) * {steps} div {whole})")
+
+
+def _bisect(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of the array are at most `value`, by binary search; 0 for null."""
+
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, reached + stride - 1) <= value, reached + stride).otherwise(reached)
+
+    strides = [1 << power for power in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance) if length else F.lit(0)

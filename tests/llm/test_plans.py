@@ -54,9 +54,9 @@ def test_exact_duplicates(spark, data_dir):
 
 def test_shard_assignments(spark, data_dir, texts):
     result = plans.shard_assignments(spark, data_dir)
-    assert_even_runs(result, 8)
+    assert_even_runs(result, 8, "size")
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
-    expected = Counter((n, len(data) + 1, zlib.crc32(data), "rows", None) for n, data in encoded.items())
+    expected = Counter((n, len(data) + 1, zlib.crc32(data), "bytes", None) for n, data in encoded.items())
     assert bag(result, "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
 
 

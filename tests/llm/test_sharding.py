@@ -4,18 +4,19 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from pageloom.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from pageloom.llm.sharding import hilbert_index, hilbert_shards, line_bytes, write_shards
 from tests.llm.corpus import bag, documents, odd_documents, with_clashing_columns
 
 DIMENSIONS = ["source", "lang", "n_chars"]
 
 
-def assert_even_runs(sharded, shards):
-    places = sorted(sharded.select("shard", "slot", "curve_index").collect())
-    sizes = Counter(place.shard for place in places)
-    assert max(sizes.values()) - min(sizes[shard] for shard in range(shards)) <= 1
-    assert [place[:2] for place in places] == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+def assert_even_runs(sharded, shards, size="1"):
+    places = sorted(sharded.selectExpr("shard", "slot", "curve_index", f"{size} AS size").collect())
+    rows = Counter(place.shard for place in places)
+    assert [place[:2] for place in places] == [(shard, slot) for shard in range(shards) for slot in range(rows[shard])]
     assert all(one.curve_index <= other.curve_index for one, other in pairwise(places))
+    totals = [sum(place.size for place in places if place.shard == shard) for shard in range(shards)]
+    assert all(abs(total - sum(totals) / shards) < max(place.size for place in places) for total in totals)
 
 
 @pytest.mark.parametrize("width, bits", [(1, 4), (2, 4), (3, 3), (4, 3), (5, 2)])
@@ -40,6 +41,14 @@ def test_odd_rows_are_all_placed_and_reruns_agree(spark):
     assert bag(reruns[0]) == bag(reruns[1])
 
 
+def test_shards_and_tasks_are_even_in_bytes_although_the_curve_sorts_by_length(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS n", "repeat('é', int(n * n / 9000)) AS text")
+    sharded = hilbert_shards(docs, ["n"], 5, line_bytes())
+    assert_even_runs(sharded, 5, "octet_length(text) + 1")
+    tasks = [pq.read_table(file, columns=["size"])["size"].to_numpy().sum() for file in sharded.inputFiles()]
+    assert len(tasks) > 1 and max(tasks) < 1.1 * min(tasks)
+
+
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     points = spark.range(4096).selectExpr("exp(id % 64) AS skewed", "date_add('2024-01-01', int(id div 64)) AS day")
