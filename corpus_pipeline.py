@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeats included, its own `shard` and `slot`; these and `curve_index` replace namesakes."""
-    return sharding.hilbert_shards(docs, plans.SHARD_DIMENSIONS, plans.SHARDS)
+    return sharding.hilbert_shards(docs, plans.SHARD_DIMENSIONS, plans.SHARDS, sharding.line_bytes())
 
 
 STAGES = [
