@@ -52,7 +52,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count words and n-grams by language. Rows with a null label or no letter teach nothing.
 
-    The counts come from at most `max_rows_per_language` whole texts of each language, chosen by a hash of the
+    The counts come from at most `max_rows_per_language` distinct texts of each language, chosen by a hash of the
     text. The model keeps the most frequent features of each language and length, at most `max_entries` in all,
     which bounds what is collected and broadcast.
     """
@@ -100,7 +100,7 @@ def _sample(examples: DataFrame, rows_per_language: int) -> DataFrame:
     buckets = max(1, min(_SAMPLE_BUCKETS, rows_per_language // 16))
     rates = examples.groupBy("label").agg((F.lit(rows_per_language) / F.count("*")).alias("rate"))
     drawn = examples.join(stored(rates, "language-rates"), "label").withColumn("draw", F.xxhash64("text"))
-    thinned = drawn.where(F.shiftrightunsigned("draw", 32) < F.col("rate") * 2.0**32)
+    thinned = drawn.where(F.shiftrightunsigned("draw", 32) < F.col("rate") * 2.0**32).distinct()
     place = F.row_number().over(Window.partitionBy("label", F.pmod("draw", buckets)).orderBy("draw"))
     return thinned.withColumn("place", place).where(f"place <= {rows_per_language // buckets}").select("label", "text")
 
