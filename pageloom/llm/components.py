@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.llm.frames import stored
+from pageloom.operators.skew import ROWS_PER_TASK
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node of the two-column table `links`: `node`, and as `component` some node that it can reach.
 
-    In every round each node joins the first of its neighbours, or itself, in a fresh pseudo-random order. That
-    shrinks any graph by a constant factor on average, so even a long chain needs few rounds. A node's
-    neighbours are only ever aggregated, never gathered, and each round is stored.
+    In every step each node joins the first of its neighbours, or itself, in a fresh pseudo-random order. That
+    shrinks any graph by a constant factor on average, so even a long chain needs few steps. A node's
+    neighbours are only ever aggregated, never gathered, and each step is stored. The number of tasks
+    shrinks with the graph.
     """
     links = stored(links.toDF("one", "other"), "links")
-    rounds = []
-    while not links.isEmpty():
+    steps = []
+    while tasks := math.ceil(links.count() / ROWS_PER_TASK):
+        links = links.coalesce(tasks)
         ends = links.selectExpr("explode(array(one, other)) AS node", "one", "other")
-        draws = [F.struct(F.xxhash64(F.lit(len(rounds)), end), F.col(end).alias("node")) for end in ("one", "other")]
-        leaders = stored(ends.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("component")), "leaders")
+        draws = [F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("node")) for end in ("one", "other")]
+        chosen = ends.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("component"))
+        leaders = stored(chosen.coalesce(tasks), "leaders")
         merged = _renamed(_renamed(links, "one", leaders), "other", leaders).where("one != other")
         ordered = merged.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-        links = stored(ordered.distinct(), "links")
-        rounds.append(leaders)
-    components = rounds.pop() if rounds else links.toDF("node", "component")
-    for leaders in reversed(rounds):
+        links = stored(ordered.distinct().coalesce(tasks), "links")
+        steps.append(leaders)
+    components = steps.pop() if steps else links.toDF("node", "component")
+    for leaders in reversed(steps):
         components = _renamed(leaders, "component", components)
     return components.select("node", "component")
 
