@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from pageloom.llm.batches import ranges, run_starts
+from pageloom.llm.batches import run_starts
 
 _PENDING = -1
 _LEAST_LOOKAHEAD = 256
@@ -20,14 +20,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return np.zeros(1, np.int64)
     smaller = _smaller_than_next(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    is_leftmost = np.zeros(len(text), bool)
-    is_leftmost[leftmost] = True
-    rough = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    in_order = rough[is_leftmost[rough]]
-    names = _substring_names(text, leftmost, in_order)
-    if names.max() + 1 < len(leftmost):
-        in_order = leftmost[suffix_array(names)]
-    return _induce(text, smaller, in_order)
+    in_order, is_new = _sort_substrings(2 * text.astype(np.int64) + smaller, leftmost)
+    if not is_new.all():
+        names = np.empty(len(leftmost), np.min_scalar_type(np.count_nonzero(is_new)))
+        names[in_order] = np.cumsum(is_new) - 1
+        in_order = suffix_array(names)
+    return _induce(text, smaller, leftmost[in_order])
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -62,18 +60,27 @@ def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(symbols[:-1] < symbols[1:], True), np.diff(starts, append=len(text)))
 
 
-def _substring_names(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
-    """The dense rank of each substring from one leftmost-smaller position to the next, in text order."""
-    by_position = np.empty(len(text), np.int32)
-    by_position[leftmost] = np.diff(leftmost, append=len(text) - 1) + 1
-    lengths = by_position[in_order]
-    is_new = lengths[1:] != lengths[:-1]
-    alike = np.flatnonzero(~is_new)
-    positions = ranges(in_order[alike], lengths[alike])
-    owners = np.repeat(alike, lengths[alike])
-    is_new[owners[text[positions] != text[positions + np.diff(in_order)[owners]]]] = True
-    by_position[in_order] = np.append(0, np.cumsum(is_new))
-    return by_position[leftmost]
+def _sort_substrings(typed: np.ndarray, leftmost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the substrings from one leftmost-smaller position to the next, as many symbols at a time as fit a word.
+
+    `typed` has each symbol with its type as the lowest bit, so no substring is a prefix of another. Returns their
+    numbers in order, and whether each differs from the one before it.
+    """
+    bits = int(typed.max()).bit_length()
+    lengths = np.diff(leftmost, append=len(typed) - 1) + 1
+    in_order, tied = np.arange(len(leftmost)), np.arange(len(leftmost))
+    is_new, compared = np.zeros(len(leftmost), bool), 0
+    while len(tied):
+        keys, positions = np.cumsum(is_new[tied]), leftmost[in_order[tied]]
+        for _ in range((63 - int(keys[-1]).bit_length()) // bits):
+            keys = keys << bits | typed.take(positions + compared, mode="clip")
+            compared += 1
+        order = keys.argsort()
+        in_order[tied] = in_order[tied[order]]
+        is_new[tied[run_starts(keys[order])]] = True
+        is_alone = is_new[tied] & np.append(is_new[tied[1:]], True)
+        tied = tied[~is_alone & (lengths[in_order[tied]] > compared)]
+    return in_order, is_new
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -97,21 +104,20 @@ def _sweep(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarra
     free = np.cumsum(sizes + seed_sizes) - sizes - seed_sizes
     slots = np.full(sizes.sum() + len(seeds), _PENDING)
     slots[np.cumsum(sizes)[text[seeds]] + np.arange(len(seeds))] = seeds
+    # For each suffix, the bucket of its predecessor; `top` for one that is not wanted, which sorts those last.
+    top = len(sizes)
+    buckets_before = np.roll(np.where(wanted, text, np.array(top, np.min_scalar_type(top))), 1)
     steps = np.arange(len(slots))
     scanned, lookahead = 0, _LEAST_LOOKAHEAD
     while scanned < len(slots):
         ready = slots[scanned : scanned + lookahead]
         if ready[gap := ready.argmin()] == _PENDING:
             ready = ready[:gap]
-        scanned, lookahead = scanned + len(ready), max(_LEAST_LOOKAHEAD, 4 * len(ready))
-        induced = ready - 1
-        induced = induced[wanted[induced]]
-        induced = induced[text[induced].argsort(kind="stable")]
-        buckets = text[induced]
-        starts = run_starts(buckets)
-        filled = buckets[starts]
-        free[filled] -= starts
-        slots[free[buckets] + steps[: len(induced)]] = induced
-        free[filled[:-1]] += starts[1:]
-        free[filled[-1:]] += len(induced)
+        scanned, lookahead = scanned + len(ready), max(_LEAST_LOOKAHEAD, lookahead // 2, 3 * len(ready))
+        buckets = buckets_before.take(ready)
+        order = buckets.argsort(kind="stable")[: np.count_nonzero(buckets != top)]
+        buckets, turns = buckets.take(order).astype(np.intp), steps[: len(order)]
+        # Each suffix takes its bucket's first free slot, or else the slot after the suffix before it.
+        slots[np.maximum.accumulate(free.take(buckets) - turns) + turns] = ready.take(order) - 1
+        np.add.at(free, buckets, 1)
     return slots
