@@ -35,7 +35,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_bytes: int = 1 << 20,
-    pieces_per_anchor: int = 1024,
+    pieces_per_anchor: int = 256,
 ) -> DataFrame:
     """One row per input row: its id, `n_bytes`, the `removed` spans (`start`, `end`) and the bytes that are `kept`.
 
@@ -51,8 +51,7 @@ def remove_repeated_passages(
     texts = docs.select(row_key(id_col, text_col).alias("key"), or_empty(text_col).cast("binary").alias("data"))
     search = _Search(min_bytes, shard_bytes, pieces_per_anchor)
     stretches = search.repeats(texts.withColumn("copies", F.lit(1).cast("long")), max(1, min_bytes // 4))
-    spans = stretches.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    spans = stored(_with_merged(spans).select("key", "removed"), "repeated-spans")
+    spans = stored(_merged(stretches), "repeated-spans")
     judged = texts.join(spans, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
     return judged.select(
         F.col("key.id").alias(id_col),
@@ -69,7 +68,7 @@ class _Search:
     pieces_per_anchor: int
 
     def repeats(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
-        """(`key`, `start`, `end`) of the runs of repeated windows in `texts`, which has `key`, `data` and `copies`."""
+        """(`key`, `start`, `end`) of spans that cover the repeats in `texts`, which has `key`, `data` and `copies`."""
         pieces = stored(self._outline(texts, anchor_bytes), "pieces")
         uses = pieces.groupBy("anchor").agg(F.sum("sightings").alias("sightings"), F.count("*").alias("pieces"))
         shared = uses.where("sightings > 1").selectExpr("anchor", f"pieces > {self.pieces_per_anchor} AS crowded")
@@ -86,7 +85,8 @@ class _Search:
         else:
             # An anchor is now a whole window, so its pieces were all alike and have become one.
             inner = self._search_shards(distinct.withColumn("start", F.lit(0).cast("long")))
-        placed = crowded.join(stored(inner.toDF("digest", "first", "last"), "crowded-repeats"), "digest")
+        placed = crowded.join(stored(_merged(inner).toDF("digest", "removed"), "crowded-spans"), "digest")
+        placed = placed.selectExpr("key", "start", "inline(removed) AS (first, last)")
         return found.unionByName(placed.selectExpr("key", "start + first AS start", "start + last AS end"))
 
     def _outline(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
@@ -143,13 +143,18 @@ def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[some] for batch in batches for some in byte_slices(batch["data"]))
 
 
-def _with_merged(rows: DataFrame) -> DataFrame:
-    """Add `removed`: the sorted `spans`, whose ends ascend like their starts, with touching ones joined."""
-    edges = {
-        "start": F.expr("filter(spans, (span, i) -> coalesce(get(spans, i - 1).end < span.start, true)).start"),
-        "end": F.expr("filter(spans, (span, i) -> coalesce(span.end < get(spans, i + 1).start, true)).end"),
-    }
-    return rows.withColumns(edges).withColumn("removed", F.arrays_zip("start", "end"))
+def _merged(stretches: DataFrame) -> DataFrame:
+    """One row per `key` with its spans in order as `removed`, those that overlap or touch being joined.
+
+    Spans come from different windows of one text, so none lies inside another and their ends ascend too.
+    """
+    gathered = stretches.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    edges = gathered.selectExpr(
+        "key",
+        "filter(spans, (span, i) -> coalesce(get(spans, i - 1).end < span.start, true)).start AS start",
+        "filter(spans, (span, i) -> coalesce(span.end < get(spans, i + 1).start, true)).end AS end",
+    )
+    return edges.select("key", F.arrays_zip("start", "end").alias("removed"))
 
 
 def _without(data: str, spans: str) -> Column:
