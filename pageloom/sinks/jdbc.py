@@ -141,12 +141,14 @@ class Database:
         same_key, is_newer = f"{new}.{quote(key)} = {old}.{quote(key)}", "1 = 0"
         for name in map(quote, reversed(version)):
             is_newer = f"({new}.{name} > {old}.{name} OR {new}.{name} = {old}.{name} AND {is_newer})"
-        self.execute(
-            f"DELETE FROM {old} WHERE EXISTS (SELECT 1 FROM {new} WHERE {same_key} AND {is_newer})",
-            f"INSERT INTO {old} ({columns}) SELECT {columns} FROM {new} "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {old} WHERE {same_key})",
-            f"DROP TABLE {new}",
-        )
+        try:
+            self.execute(
+                f"DELETE FROM {old} WHERE EXISTS (SELECT 1 FROM {new} WHERE {same_key} AND {is_newer})",
+                f"INSERT INTO {old} ({columns}) SELECT {columns} FROM {new} "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {old} WHERE {same_key})",
+            )
+        finally:
+            self.execute(f"DROP TABLE {new}")
 
     def read(self, table: str, split_on: str, boundaries: Iterable[float | str] = ()) -> DataFrame:
         """Read a table with a connection for each range that `boundaries` cut a non-null integer or text into."""
@@ -224,8 +226,8 @@ class Database:
     def _record_if_folded(self, spec: IndexSpec) -> None:
         """Derby lets an existing index on the same columns stand for a new one. Its second name is kept in a table."""
         indexes, name = self.indexes(spec.table_name), self.dialect.stored_index_name(spec.table_name, spec.index_name)
-        if name not in indexes:
-            same = min(index for index, columns in indexes.items() if columns == list(spec.key_columns))
+        same = min((index for index, columns in indexes.items() if columns == list(spec.key_columns)), default=None)
+        if same and name not in indexes:
             aliases = self.dialect.quote(_INDEX_ALIASES)
             create = f"CREATE TABLE {aliases} (table_name VARCHAR(128), alias VARCHAR(128), index_name VARCHAR(128))"
             insert = f"INSERT INTO {aliases} VALUES ({', '.join(map(_literal, (spec.table_name, name, same)))})"
