@@ -136,9 +136,12 @@ def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The distinct items, one block at a time. A block exceeds `block_bytes` by less than its last item."""
-    distinct = items.where("text != ''").select(F.lit(0).alias("whole"), "item_id", "text").distinct()
-    laid = totals_before(distinct, ["whole"], ["item_id", "text"], {"offset": F.octet_length("text")})
+    """The items, one block at a time. A block exceeds `block_bytes` by less than its last item."""
+    items, size = items.where("text != ''").select("item_id", "text"), F.octet_length("text")
+    if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= block_bytes:
+        yield items.collect()
+        return
+    laid = totals_before(items.distinct(), [], ["item_id", "text"], {"offset": size})
     blocks = stored(laid.selectExpr("item_id", "text", f"offset div {block_bytes} AS block"), "benchmark-blocks")
     for (block,) in sorted(blocks.select("block").distinct().collect()):
         yield blocks.where(F.col("block") == block).select("item_id", "text").collect()
