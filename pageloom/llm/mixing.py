@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageloom.llm.frames import or_empty, row_key, stored
-from pageloom.operators.skew import totals_before
+from pageloom.operators.skew import skew_join, totals_before
 
 _LOOKUP_BITS = 12
 
@@ -38,10 +38,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """One row per input row: `key`, `source`, `size`, `source_size`, `target` and the tokens `taken`."""
-        taken = self.order.groupBy("row_no").agg(F.sum("tokens").alias("taken"))
-        return _with_source(self.rows.join(taken, "row_no", "left"), self.sources).select(
-            "key", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
-        )
+        used = _with_source(self._totals("row_no", "key"), self.sources)
+        return used.select("key", "source", "size", "source_size", "target", "taken")
 
     def documents(self) -> DataFrame:
         """The input rows with all their columns, each as often as the mix takes it.
@@ -49,11 +47,15 @@ class Mix:
         Texts stay whole: the document in which a source's target falls counts if at least half of it is taken.
         Rows with the same id, source and text share their tokens equally. Rows without tokens are not taken.
         """
-        times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
-        repeats = stored(self.usage().where("size > 0").groupBy("key").agg(times).where("times > 0"), "mix-repeats")
-        chosen = self.docs.select(F.struct("*").alias("row"), self.key.alias("key")).join(repeats, "key")
+        repeats = self._totals("key").selectExpr("key", "int(round(try_divide(taken, size))) AS times")
+        rows = self.docs.select(F.struct("*").alias("row"), self.key.alias("key"))
+        chosen = skew_join(rows, repeats.where("times > 0"), ["key"])
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
+    def _totals(self, *by: str) -> DataFrame:
+        both = self.rows.unionByName(self.order.select("row_no", "key", "tokens"), allowMissingColumns=True)
+        return both.groupBy(*by).agg(F.sum("size").alias("size"), F.zeroifnull(F.sum("tokens")).alias("taken"))
+
 
 def mix_sources(
     docs: DataFrame,
