@@ -5,7 +5,7 @@ Each dimension is quantised by rank, the cells are ordered along the curve, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -16,6 +16,8 @@ from pageloom.operators.skew import shuffle_width, totals_before
 
 _MAX_DIMENSIONS = 5
 _MAX_BITS = 12
+_LEAST_SAMPLE = 10_000
+_SAMPLE_PER_TASK = 20
 _RESULTS = ("curve_index", "shard", "slot")
 _ORDER = ["curve_index", "tie", "origin"]
 
@@ -27,7 +29,7 @@ def hilbert_shards(
 
     Shards are consecutive runs of the curve. Their totals of `size`, in which null and values under 1 count as 1,
     differ from the mean by at most the largest row; without `size`, their row counts are at most one apart.
-    Dimensions may be of any sortable type and get 2 ** `bits` cells each; null is their least value. Rows of one
+    Dimensions may be of any scalar type and get 2 ** `bits` cells each; null is their least value. Rows of one
     cell are ordered by a hash of their content, so reruns agree, and a cell or a repeated row that fills many
     tasks is split among them. Every copy of a row gets its own slot, and an empty table gives no rows. Input
     columns named like the three results are replaced. The rows are shuffled once.
@@ -113,10 +115,10 @@ def _quantisers(points: DataFrame, bits: int) -> dict[str, Column]:
     """
     axes = points.columns
     one_at_a_time = points.groupingSets([[axis] for axis in axes], *axes)
-    counts = stored(one_at_a_time.agg(F.grouping_id().alias("axis"), F.count("*").alias("rows")), "value-counts")
+    counts = one_at_a_time.agg(F.grouping_id().alias("axis"), F.count("*").alias("rows"))
     ranked = totals_before(counts, ["axis"], axes, {"below": F.col("rows")})
     cell = _share("below", points.count() or 1, 1 << bits).alias("cell")
-    edges = ranked.groupBy(cell).agg(*(F.min(axis).alias(axis) for axis in axes)).orderBy("cell").collect()
+    edges = sorted(ranked.groupBy(cell).agg(*(F.min(axis).alias(axis) for axis in axes)).collect())
     return {axis: _cell_of(axis, [edge for edge in edges if edge[axis] is not None]) for axis in axes}
 
 
@@ -126,15 +128,8 @@ def _cell_of(axis: str, edges: list[Row]) -> Column:
 
 
 def _in_order(rows: DataFrame, points: DataFrame, total: int) -> DataFrame:
-    """The rows sorted, each with its `position` in the whole and the `size_before` it.
-
-    Spark's own range partitioning evens out rows, but the curve brings long texts together. So the ranges are cut
-    by size, on `points`, which are the same rows without their bulky columns.
-    """
-    tasks = shuffle_width(rows.sparkSession)
-    laid = totals_before(points, [], _ORDER, {"size_before": F.col("size")})
-    firsts = laid.groupBy(_share("size_before", total, tasks)).agg(F.min(F.array(*_ORDER)).alias("first")).collect()
-    cuts = ["array({}L, {}L, {}L)".format(*first) for first in sorted(row.first for row in firsts)[1:]]
+    """The rows sorted, each with its `position` in the whole and the `size_before` it."""
+    cuts = ["array({}L, {}L, {}L)".format(*cut) for cut in _task_bounds(points, total)]
     dealt = rows.withColumn("run", _bisect(F.expr(f"array({', '.join(cuts)})"), len(cuts), F.array(*_ORDER)))
     so_far = Window.partitionBy("run").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = {"position": F.row_number().over(so_far) - 1, "size_before": F.sum("size").over(so_far) - F.col("size")}
@@ -148,6 +143,23 @@ def _in_order(rows: DataFrame, points: DataFrame, total: int) -> DataFrame:
     return joined.withColumns({name: F.col("start")[name] + F.col(name) for name in within})
 
 
+def _task_bounds(points: DataFrame, total: int) -> Iterator[list[int]]:
+    """Where each shuffle partition but the first begins. This decides which task sorts a row, never its place.
+
+    Spark's own range partitioning evens out rows, but the curve brings long texts together. So the bounds come
+    from a sample like Spark's, in which a row's chance grows with its size.
+    """
+    tasks = shuffle_width(points.sparkSession)
+    unit = total / max(_LEAST_SAMPLE, _SAMPLE_PER_TASK * tasks)
+    sample = sorted(points.where(F.rand(0) * unit < F.col("size")).select(*_ORDER, "size").collect())
+    filled, share = 0, sum(max(point.size, unit) for point in sample) / tasks
+    for *place, size in sample:
+        if filled >= share:
+            filled %= share
+            yield place
+        filled += max(size, unit)
+
+
 def _share(part: str, whole: int, steps: int) -> Column:
     """floor(part / whole * steps), without rounding or overflow."""
     return F.expr(f"int(cast({part} AS DECIMAL(20)) * {steps} div {whole})")
