@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pageloom.llm.components import connected_components
 from pageloom.llm.frames import or_empty, row_hash, row_key, stored
+from pageloom.operators.skew import skew_join
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -35,7 +36,7 @@ def group_near_duplicates(
     share an id are linked by their texts alone. No other column is read, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words, id_col, text_col)
-    return prints.join(_group_leaders(prints, max_distance), "fingerprint").select(
+    return skew_join(prints, _group_leaders(prints, max_distance), ["fingerprint"]).select(
         F.col("key.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id")
     )
 
@@ -96,9 +97,9 @@ def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     components = connected_components(near_links(distinct, max_distance)).toDF("fingerprint", "component")
     linked = stored(components.join(distinct, "fingerprint"), "linked-fingerprints")
-    firsts = stored(linked.groupBy("component").agg(F.min("first").alias("group_first")), "group-firsts")
-    led = distinct.join(linked.drop("first").join(firsts, "component"), "fingerprint", "left")
-    return stored(led.select("fingerprint", F.coalesce("group_first", "first")["key"].alias("leader")), "group-leaders")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
+    led = distinct.join(skew_join(linked.drop("first"), firsts, ["component"]), "fingerprint", "left")
+    return led.select("fingerprint", F.coalesce("group_first", "first")["key"].alias("leader"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
