@@ -7,23 +7,23 @@ header too, and `payload`, the rest of its block. Joined and followed by two lin
 from __future__ import annotations
 
 import gzip
-import io
 import re
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD_END = "\r\n\r\n"
+from pageloom import storage
+from pageloom.operators.tasks import create_file, map_rows, open_file
 
+_RECORD_END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*([0-9]+)", re.IGNORECASE)
 _HTTP_CONTENT = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
-_BATCH_BYTES = 8 << 20
 _BASE32_FROM_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
@@ -47,13 +47,22 @@ def sha1_base32(payload: Column | str) -> Column:
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write a new folder with one gzipped WARC file per partition.
+    """Write a new folder, whole or not at all, with a `.warc.gz` file for each partition that has records.
 
-    Spark's text writer passes the bytes through and commits each file once, however often its task is tried. It
-    also names the files, `part-*.txt.gz`, and compresses each as a whole.
+    Every record is a gzip member of its own, as indexing tools expect.
     """
-    options = {"lineSep": RECORD_END, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-    records.select(F.concat("head", "payload").cast("string")).write.options(**options).text(folder)
+    with storage.staged(records.sparkSession, folder) as staging:
+        uri = storage.as_uri(records.sparkSession, staging)
+
+        def write(rows: Iterator[dict]) -> Iterator[dict]:
+            name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+            if first := next(rows, None):
+                with create_file(uri, name) as stream:
+                    for row in chain([first], rows):
+                        stream.write(gzip.compress(row["head"] + (row["payload"] or b"") + _RECORD_END, 6, mtime=0))
+                yield {"file": name}
+
+        map_rows(records.select("head", "payload"), write, "file STRING").write.format("noop").mode("append").save()
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,22 +71,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Files are streamed, so a task holds a few megabytes or one record at a time. A damaged file raises an error.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-            file_system, path = FileSystem.from_uri(uri)
-            with io.BufferedReader(file_system.open_input_stream(path, compression=None)) as stream:
-                rows, size = [], 0
+    def read(files: Iterator[dict]) -> Iterator[dict]:
+        for uri in (file["file_path"] for file in files):
+            with open_file(uri) as stream:
                 plain = gzip.GzipFile(fileobj=stream) if stream.peek().startswith(_GZIP_MAGIC) else stream
                 for number, (head, payload) in enumerate(_records(plain, uri)):
-                    rows.append({"file": uri, "record_no": number, "head": head, "payload": payload})
-                    if (size := size + len(head) + len(payload)) >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows)
-                        rows, size = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
+                    yield {"file": uri, "record_no": number, "head": head, "payload": payload}
 
     files = spark.read.format("binaryFile").load(folder).select("_metadata.file_path")
-    return files.mapInArrow(read, "file STRING, record_no BIGINT, head BINARY, payload BINARY")
+    return map_rows(files, read, "file STRING, record_no BIGINT, head BINARY, payload BINARY", bulky="payload")
 
 
 def _records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes]]:
@@ -88,7 +90,7 @@ def _records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes]]:
         header = b"".join(lines)
         length = _CONTENT_LENGTH.search(header)
         block = stream.read(int(length[1])) if length else b""
-        if not length or stream.read(len(RECORD_END)) != RECORD_END.encode():
+        if not length or stream.read(len(_RECORD_END)) != _RECORD_END:
             raise ValueError(f"{name} has a malformed or incomplete record that starts {header[:200]!r}")
         http_header_end = _BLANK_LINE.search(block).end() if _HTTP_CONTENT.search(header) else 0
         yield header + block[:http_header_end], block[http_header_end:]

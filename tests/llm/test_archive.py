@@ -52,7 +52,7 @@ def test_pages_come_back_from_real_warc_files(spark, tmp_path, rows, min_revisit
     write_warc(read_archive(spark, archive), str(files))
     assert bag(list_pages(read_warc(spark, str(files)))) == Counter(listing_by_definition(rows, min_revisit_bytes))
 
-    data, ids = b"".join(gzip.decompress(path.read_bytes()) for path in files.glob("part-*")), set()
+    data, ids = b"".join(gzip.decompress(path.read_bytes()) for path in files.glob("*.warc.gz")), set()
     while data:
         header, _, rest = data.partition(b"\r\n\r\n")
         version, *lines = header.decode().split("\r\n")
@@ -80,7 +80,7 @@ def test_foreign_files_are_rebuilt_byte_for_byte(spark, tmp_path):
     assert pq.read_table(tmp_path / "archive/payloads").num_rows == 3
     rebuilt = read_archive(spark, str(tmp_path / "archive")).repartition(1).sortWithinPartitions("file", "record_no")
     write_warc(rebuilt, str(tmp_path / "out"))
-    assert [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/part-*")] == [b"".join(records * 2)]
+    assert [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz")] == [b"".join(records * 2)]
 
 
 def test_a_changed_payload_is_noticed(spark, tmp_path):
