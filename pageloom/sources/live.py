@@ -98,8 +98,10 @@ class LiveService:
         return calls.repartition(self.connection.max_concurrent_calls, *calls.columns[:2])
 
     def _call(self, calls: DataFrame, work: Callable[[Client, Iterable[dict]], Iterator[dict]], ddl: str) -> DataFrame:
+        connection = self.connection
+
         def make_calls(rows: Iterator[dict]) -> Iterator[dict]:
-            with self.connection.client() as client:
+            with connection.client() as client:
                 yield from work(client, rows)
 
         return materialize(map_rows(calls, make_calls, ddl, bulky="body"), "replies")
