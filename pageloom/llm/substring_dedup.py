@@ -74,20 +74,22 @@ class _Search:
         shared = uses.where("sightings > 1").selectExpr("anchor", f"pieces > {self.pieces_per_anchor} AS crowded")
         suspects = stored(_cut_out(texts, pieces.join(stored(shared, "shared-anchors"), "anchor")), "suspect-pieces")
         found = self._search_shards(suspects.where("NOT crowded"))
-        crowded = suspects.where("crowded").withColumn("digest", F.unhex(F.sha2("data", 256)))
-        if crowded.isEmpty():
-            return found
-
-        distinct = crowded.groupBy(F.col("digest").alias("key"), "anchor", "data").agg(F.sum("copies").alias("copies"))
-        distinct = stored(distinct, "crowded-pieces")
+        crowded = suspects.where("crowded")
+        return found if crowded.isEmpty() else found.unionByName(self._crowded_repeats(crowded, anchor_bytes))
+
+    def _crowded_repeats(self, pieces: DataFrame, anchor_bytes: int) -> DataFrame:
+        """Search the first of each set of equal pieces, with their joint weight. The others repeat it as a whole."""
+        place = ["key", "start", "end"]
+        equal = pieces.groupBy("anchor", "data")
+        firsts = stored(equal.agg(F.min(F.struct(*place)).alias("key"), F.sum("copies").alias("copies")), "crowded")
         if anchor_bytes < self.width:
-            inner = self.repeats(distinct, self.width - (self.width - anchor_bytes) // _ANCHOR_NARROWING)
+            inner = self.repeats(firsts, self.width - (self.width - anchor_bytes) // _ANCHOR_NARROWING)
         else:
             # An anchor is now a whole window, so its pieces were all alike and have become one.
-            inner = self._search_shards(distinct.withColumn("start", F.lit(0).cast("long")))
-        placed = crowded.join(stored(_merged(inner).toDF("digest", "removed"), "crowded-spans"), "digest")
-        placed = placed.selectExpr("key", "start", "inline(removed) AS (first, last)")
-        return found.unionByName(placed.selectExpr("key", "start + first AS start", "start + last AS end"))
+            inner = self._search_shards(firsts.withColumn("start", F.lit(0).cast("long")))
+        marked = pieces.selectExpr(*place, "false AS is_first").union(firsts.selectExpr("key.*", "true"))
+        others = marked.groupBy(*place).agg(F.bool_or("is_first").alias("is_first")).where("NOT is_first")
+        return others.select(*place).union(inner.selectExpr("key.key", "key.start + start", "key.start + end"))
 
     def _outline(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         """A row per piece, without its bytes."""
