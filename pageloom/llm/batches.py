@@ -10,9 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def then_release(results: Iterator) -> Iterator:
+    """Pass on a task's results, then give its memory back. A worker outlives its tasks and would keep their peak."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def each_text(texts: pa.Array) -> Iterator[str]:
-    """The texts one at a time, with null as empty."""
-    return (text.as_py() or "" for text in texts)
+    """The texts one at a time, with null as empty and bytes that are not UTF-8 as replacement characters."""
+    return (str(text.as_buffer(), "utf-8", "replace") if text.is_valid else "" for text in texts)
 
 
 def byte_slices(values: pa.Array, size: int = 2 << 20) -> Iterator[slice]:

@@ -12,7 +12,7 @@ and then treated as a corpus of their own, with longer anchors that tell apart t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pageloom.llm.batches import byte_slices
+from pageloom.llm.batches import byte_slices, then_release
 from pageloom.llm.frames import or_empty, row_key, stored
 from pageloom.llm.passages import cut_pieces, repeated_stretches, whole_anchors
 from pageloom.operators.skew import spread
@@ -96,7 +96,7 @@ class _Search:
         width, names = self.width, ["key", "anchor", "start", "end", "sightings"]
 
         def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _smaller(batches):
+            for batch in batches:
                 cuts = [
                     (np.full(len(some[0]), row), *some)
                     for row, data in enumerate(batch["data"])
@@ -107,28 +107,27 @@ class _Search:
                     copies = batch["copies"].to_numpy()[rows]
                     yield pa.record_batch([batch["key"].take(rows), anchors, starts, ends, sightings * copies], names)
 
-        schema = _keyed_schema(texts, "anchor BIGINT, start BIGINT, end BIGINT, sightings BIGINT")
-        return texts.select("key", "data", "copies").mapInArrow(outline, schema)
+        fields = "anchor BIGINT, start BIGINT, end BIGINT, sightings BIGINT"
+        return _map_keyed(texts.select("key", "data", "copies"), outline, fields)
 
     def _search_shards(self, pieces: DataFrame) -> DataFrame:
         width, shard_bytes = self.width, self.shard_bytes
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in whole_anchors(_smaller(batches), shard_bytes):
+            for shard in whole_anchors(batches, shard_bytes):
                 rows, starts, ends = repeated_stretches(shard["data"], shard["copies"].to_numpy(), width)
                 keys, offsets = shard["key"].take(rows), shard["start"].to_numpy()[rows]
                 yield pa.record_batch([keys, offsets + starts, offsets + ends], ["key", "start", "end"])
 
         dealt = spread(pieces.select("key", "anchor", "start", "data", "copies"), "anchor")
-        schema = _keyed_schema(pieces, "start BIGINT, end BIGINT")
-        return dealt.sortWithinPartitions("anchor").mapInArrow(search, schema)
+        return _map_keyed(dealt.sortWithinPartitions("anchor"), search, "start BIGINT, end BIGINT")
 
 
 def _cut_out(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """The given pieces with their bytes, once for every row of `texts` that has their key."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _smaller(batches):
+        for batch in batches:
             places, rows, data = batch["at"].flatten(), batch["at"].value_parent_indices(), batch["data"].to_pylist()
             bounds = zip(rows.to_numpy(), places.field("start").to_numpy(), places.field("end").to_numpy())
             parts = pa.array([data[row][start:end] for row, start, end in bounds], pa.binary())
@@ -138,11 +137,7 @@ def _cut_out(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     wanted = stored(pieces.groupBy("key").agg(places.alias("at")), "wanted-pieces")
     fields = "copies BIGINT, at STRUCT<start: BIGINT, end: BIGINT, anchor: BIGINT, crowded: BOOLEAN>, data BINARY"
     joined = texts.select("key", "data", "copies").join(wanted, "key")
-    return joined.mapInArrow(cut, _keyed_schema(texts, fields)).select("key", "copies", "at.*", "data")
-
-
-def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[some] for batch in batches for some in byte_slices(batch["data"]))
+    return _map_keyed(joined, cut, fields).select("key", "copies", "at.*", "data")
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
@@ -169,5 +164,10 @@ def _without(data: str, spans: str) -> Column:
     return remaining(data, f"{spans}.start", f"{spans}.end")
 
 
-def _keyed_schema(df: DataFrame, fields: str) -> StructType:
-    return StructType([df.schema["key"], *StructType.fromDDL(fields)]).toNullable()
+def _map_keyed(df: DataFrame, work: Callable, fields: str) -> DataFrame:
+    """Run `work`, which yields `key` and `fields`, on batches that hold a few megabytes of `data`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return then_release(work(batch[some] for batch in batches for some in byte_slices(batch["data"])))
+
+    return df.mapInArrow(run, StructType([df.schema["key"], *StructType.fromDDL(fields)]).toNullable())
