@@ -43,7 +43,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def or_empty(text: str) -> Column:
-    return F.coalesce(F.col(text), F.lit(""))
+    return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
 
 def row_key(id_col: str, text_col: str) -> Column:

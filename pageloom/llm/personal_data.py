@@ -61,7 +61,7 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array((_redact(text.as_py()) if text.is_valid else None for text in texts), pa.string())
+        return pa.array([_redact(text) for text in each_text(texts)], pa.string(), mask=texts.is_null())
 
     return docs.withColumn(text_col, redacted(F.col(text_col).cast("string")))
 

@@ -108,6 +108,11 @@ def test_odd_rows_keep_their_columns_and_nothing_is_shuffled(spark):
     assert with_personal_data(documents(spark, [])).count() == 0
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    damaged = spark.sql("SELECT concat(string(x'ff'), ' ann@example.com') AS text")
+    assert with_personal_data(damaged).select("spans").first().spans == [("email", 2, 17, False)]
+
+
 def test_redaction(spark):
     rows = [(1, "to аnn@example.com from 192.0.2.1."), (2, None), (3, "")]
     redacted = redact_personal_data(documents(spark, rows))

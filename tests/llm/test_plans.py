@@ -1,16 +1,19 @@
 """The ready-made reports on the sample corpus."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from pageloom.llm import plans, plans_sql
 from pageloom.llm.personal_data import KINDS
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, plan_of
 from tests.llm.test_archive import listing_by_definition
 from tests.llm.test_personal_data import plain_spans_by_definition
 from tests.llm.test_sharding import assert_even_runs
@@ -32,6 +35,16 @@ def texts(data_dir):
     return dict(rows_of(data_dir, "documents", "doc_id", "text"))
 
 
+@pytest.fixture
+def built_ins_only(monkeypatch):
+    """Fails the test if any frame that it writes or collects needs Python on the executors, or a cross join."""
+    frames, start_writer, collect = [], DataFrameWriter.__init__, DataFrame.collect
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, df: frames.append(df) or start_writer(writer, df))
+    monkeypatch.setattr(DataFrame, "collect", lambda df: frames.append(df) or collect(df))
+    yield
+    assert frames and not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join(map(plan_of, frames)))
+
+
 def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
@@ -45,14 +58,14 @@ def test_personal_data_spans(spark, data_dir, texts):
     assert bag(plans.personal_data_spans(spark, data_dir)) == expected
 
 
-def test_exact_duplicates(spark, data_dir):
+def test_exact_duplicates(spark, data_dir, built_ins_only):
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
         expected = Counter(database.sql(plans_sql.EXACT_DUPLICATES).fetchall())
     assert bag(plans.exact_duplicates(spark, data_dir)) == expected
 
 
-def test_shard_assignments(spark, data_dir, texts):
+def test_shard_assignments(spark, data_dir, texts, built_ins_only):
     result = plans.shard_assignments(spark, data_dir)
     assert_even_runs(result, 8, "size")
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
@@ -66,7 +79,7 @@ def test_benchmark_overlap(spark, data_dir, texts):
     assert bag(plans.benchmark_overlap(spark, data_dir), "doc_id", "contaminated") == expected
 
 
-def test_source_mix(spark, data_dir, texts):
+def test_source_mix(spark, data_dir, texts, built_ins_only):
     rows = plans.source_mix(spark, data_dir).collect()
     assert sorted((row.doc_id, row.size) for row in rows) == sorted((n, len(text.split())) for n, text in texts.items())
     targets = {row.source: row.target for row in rows}
