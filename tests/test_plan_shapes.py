@@ -64,8 +64,9 @@ def passes_over(spark, odd_dir, configure, monkeypatch):
         (flattening.flatten_leaves, "record", 2, 0),
         (files.write_csv, "record", 2, 1),
         (publishing.keyed_lookup, "record", 1, 1),
-        (reports.report_scan, "body", 4, 1),
-        (reports.report_export, "body", 6, 2),
+        # Tokens and manifests take a scan each. While its copies are merged, a page's body is called `first`.
+        (reports.report_scan, "(body|first)", 4, 1),
+        (reports.report_export, "(body|first)", 6, 2),
     ],
 )
 def test_bulky_text_is_scanned_and_shuffled_no_more_than_it_has_to_be(passes_over, plan, column, scans, shuffles):
