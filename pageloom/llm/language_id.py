@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageloom.llm.batches import byte_slices, each_text, ranges
+from pageloom.llm.batches import byte_slices, each_text, ranges, then_release
 from pageloom.llm.frames import or_empty, stored
 from pageloom.operators.skew import spread
 
@@ -29,6 +29,7 @@ _WHOLE_WORD = 0
 _LONGEST_GRAM = 5
 _UNSEEN_LOG_FREQUENCY = math.log(1e-7)
 _SAMPLE_BUCKETS = 256
+_SCORED_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def _sample(examples: DataFrame, rows_per_language: int) -> DataFrame:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for some in byte_slices(batch["text"], 8 << 20):
+        for some in byte_slices(batch["text"]):
             counts = defaultdict(Counter)
             for label, text in zip(batch["label"][some].to_pylist(), each_text(batch["text"][some])):
                 counts[label].update(_words_of(text))
@@ -157,13 +158,14 @@ def _guess(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     @F.arrow_udf("language STRING, score DOUBLE")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(languages, features.value)
-        return (scorer.guess(texts[some]) for texts in batches for some in byte_slices(texts))
+        slices = (texts[some] for texts in batches for some in byte_slices(texts, _SCORED_BYTES))
+        return then_release(map(scorer.guess, slices))
 
     return guess(or_empty(text_col))
 
 
 class _Scorer:
-    """Applies a model to a few megabytes of text at a time, scoring each distinct word once."""
+    """Applies a model to a slice of texts at a time, scoring each distinct word once."""
 
     def __init__(self, languages: list[str], features: pa.Table):
         self._languages = np.array(languages, object)
@@ -172,7 +174,8 @@ class _Scorer:
             self._rows[gram][feature] = row
         evidence = features["evidence"].combine_chunks()
         self._offsets = evidence.offsets.to_numpy()
-        self._entry_languages, self._entry_gains = (field.to_numpy() for field in evidence.values.flatten())
+        self._entry_languages = evidence.values.field("language").to_numpy()
+        self._entry_gains = evidence.values.field("gain").to_numpy()
 
     def guess(self, texts: pa.Array) -> pa.StructArray:
         words = [_words_of(text) for text in each_text(texts)]
