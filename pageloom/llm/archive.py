@@ -17,6 +17,7 @@ from pageloom.llm.warc import header_block, header_field, sha1_base32
 
 _PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_COLD_STORAGE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
@@ -47,13 +48,14 @@ def archive_pages(
         sha1_base32(payload).alias("digest"),
         F.length(payload).alias("bytes"),
     )
-    captures = stored(captures, "captures")
-    groups = captures.where(F.col("bytes") >= min_revisit_bytes).groupBy("address")
-    firsts = groups.agg(F.min("capture").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    related = captures.join(stored(firsts, "first-captures"), "address", "left")
-    related = related.withColumn("original", F.when(F.col("first") != F.col("capture"), F.col("first")))
-    headers = related.select(_head(captured_at), "address", F.isnull("original").alias("embedded"))
-    _write(headers, pages.select(payload.alias("payload")), path)
+    with storage.scratch_scope():
+        captures = stored(captures, "captures")
+        groups = captures.where(F.col("bytes") >= min_revisit_bytes).groupBy("address")
+        firsts = groups.agg(F.min("capture").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+        related = captures.join(stored(firsts, "first-captures"), "address", "left")
+        related = related.withColumn("original", F.when(F.col("first") != F.col("capture"), F.col("first")))
+        headers = related.select(_head(captured_at), "address", F.isnull("original").alias("embedded"))
+        _write(headers, pages.select(payload.alias("payload")), path)
 
 
 def archive_records(records: DataFrame, path: str) -> None:
@@ -101,10 +103,10 @@ def _write(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     spark = headers.sparkSession
     with storage.staged(spark, path) as staging, releasing_shuffles(spark):
         distinct = payloads.distinct().select(_address(F.col("payload")), "payload")
-        distinct.write.parquet(f"{staging}/payloads", compression="zstd")
+        distinct.write.options(**_COLD_STORAGE).parquet(f"{staging}/payloads")
         if not spark.read.parquet(f"{staging}/payloads").groupBy("address").count().where("count > 1").isEmpty():
             raise ValueError("two different payloads have the same SHA-256 digest")
-        headers.write.parquet(f"{staging}/headers", compression="zstd")
+        headers.write.options(**_COLD_STORAGE).parquet(f"{staging}/headers")
 
 
 def _address(payload: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom import storage
+from pageloom.llm.frames import releasing_shuffles
 from pageloom.operators.tasks import create_file, map_rows, open_file
 
 _RECORD_END = b"\r\n\r\n"
@@ -51,7 +52,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
     Every record is a gzip member of its own, as indexing tools expect.
     """
-    with storage.staged(records.sparkSession, folder) as staging:
+    with storage.staged(records.sparkSession, folder) as staging, releasing_shuffles(records.sparkSession):
         uri = storage.as_uri(records.sparkSession, staging)
 
         def write(rows: Iterator[dict]) -> Iterator[dict]:
