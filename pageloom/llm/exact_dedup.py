@@ -17,6 +17,7 @@ from pageloom.llm.frames import nulls_last, or_empty, row_hash, stored
 from pageloom.operators.skew import shuffle_width
 
 _LEAST_COUNTERS = 1024
+_ROWS_PER_COUNTER = 4
 _MERGE_GROUPS = 256
 
 
@@ -59,15 +60,16 @@ def drop_exact_duplicates(
 def misra_gries(df: DataFrame, item: str, counters: int) -> DataFrame:
     """At most `counters` values of `item`, among them all that fill over 1 / (counters + 1) of the rows.
 
-    Each input partition is summarised alone and the summaries are merged in a tree (Agarwal et al., "Mergeable
-    Summaries"): add the counters up, then take from each the largest count that has no room. The resulting
-    `count` is too low by at most rows / (counters + 1).
+    Blocks of consecutive rows are summarised alone and the summaries are merged in a tree (Agarwal et al.,
+    "Mergeable Summaries"): add the counters up, then take from each the largest count that has no room. The
+    resulting `count` is too low by at most rows / (counters + 1).
     """
     by_count = Window.partitionBy("block").orderBy(F.desc("count"))
     whole_block = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     decrement = F.zeroifnull(F.nth_value("count", counters + 1).over(whole_block))
     summary = df.select(item, F.lit(1).alias("count"))
-    for block in (F.spark_partition_id(), F.col("block") % _MERGE_GROUPS, F.col("block") % 1):
+    leaves = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_COUNTER * counters}")
+    for block in (leaves, F.pmod(F.xxhash64("block"), _MERGE_GROUPS), F.col("block") % 1):
         added = summary.withColumn("block", block).repartition("block").groupBy("block", item)
         summary = added.agg(F.sum("count").alias("count")).withColumn("count", F.col("count") - decrement)
         summary = summary.where("count > 0")
