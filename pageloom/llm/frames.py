@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+    with ExitStack() as block:
+        # Only the block that switches it on switches it off, so jobs in several threads never leave it on.
+        if spark.conf.get(_SHUFFLE_CLEANUP).lower() == "false":
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+            block.callback(spark.conf.set, _SHUFFLE_CLEANUP, False)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
