@@ -8,16 +8,17 @@ of the order therefore has nearly the target mix. A token is a run of characters
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.llm.frames import or_empty, row_key, stored
+from pageloom.llm.frames import nulls_last, or_empty, row_key, stored
 from pageloom.operators.skew import skew_join, totals_before
 
-_LOOKUP_BITS = 12
+_LEAST_LOOKUP_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ def mix_sources(
     sources in sorted order. A null source is a source of its own and sorts last. What a source cannot supply is
     shared among the others by weight, and each source gives its target to the nearest token. Null and blank
     texts have no tokens. Repeated rows each count, the same `seed` gives the same mix under any partitioning,
-    and an empty table gives an empty mix. Other columns are not read.
+    and an empty table gives an empty mix. Other columns are not read. Neither a source nor the list of sources
+    has to fit in one task, so every web site may be a source of its own.
     """
     given = weights.values() if isinstance(weights, Mapping) else weights
     if not given or min(budget_share, max_epochs, *given) < 0 or block_tokens < 1:
@@ -83,8 +85,7 @@ def mix_sources(
     size = F.regexp_count(or_empty(text_col), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = docs.select(F.monotonically_increasing_id().alias("row_no"), key.alias("key"), size.alias("size"))
     rows = stored(rows, "mix-rows")
-    sizes = rows.groupBy(F.col("key.source").alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = _with_targets(sizes.withColumn("weight", _weight(weights)), budget_share, max_epochs)
+    targets = _with_targets(_weighted_sources(rows, weights), budget_share, max_epochs)
     sources = stored(_with_points(targets, block_tokens), "mix-sources")
     parts = _block_parts(rows, sources, block_tokens, seed)
     order = parts.join(_schedule(sources), ["first_point", "block"]).select(
@@ -93,37 +94,47 @@ def mix_sources(
     return Mix(docs, key, rows, sources.select("source", "weight", "source_size", "target"), order)
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _weighted_sources(rows: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    """Each `source` with its `source_size` and `weight`, and the `range` of the sorted sources that it lies in."""
+    sizes = rows.groupBy(F.col("key.source").alias("source")).agg(F.sum("size").alias("source_size"))
+    ranged = sizes.withColumn("sort_key", nulls_last("source")).repartitionByRange("sort_key")
+    sources = stored(ranged.withColumn("range", F.spark_partition_id()), "mix-sizes")
     if isinstance(weights, Mapping):
         names = F.array(*(F.struct(F.lit(name).cast("string").alias("source")) for name in weights))
         place = F.array_position(names, F.struct("source")).cast("int")
-        return F.get(F.lit([0.0, *map(float, weights.values())]), place)
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        return sources.withColumn("weight", F.get(F.lit([0.0, *map(float, weights.values())]), place))
+    weight = F.get(F.lit([*map(float, weights)]), (F.col("place") % len(weights)).cast("int"))
+    return stored(_sum_of_earlier(sources, "place", F.lit(1)).withColumn("weight", weight), "mix-weights")
+
+
+def _sum_of_earlier(sources: DataFrame, name: str, value: Column) -> DataFrame:
+    return totals_before(sources, [], ["sort_key"], {name: value}, block=F.col("range"))
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
-    """Water-filling over the table of sources: every target is `level * weight`, or the source's limit if lower.
+    """Water-filling: every target is `level * weight`, or the source's limit if that is lower.
 
-    Sources reach their limits in order of limit per weight. Supposing that just the sources before a given one
-    are at their limits gives a level that is never too high and is right once, so the level is the greatest.
+    Each pass shares what the full sources leave among the others, which raises the level. That is Newton's method
+    on a concave function, so it takes few passes. A pass collects at most two rows for each distinct weight.
     """
-    limit = F.col("source_size") * float(max_epochs)
-    filling = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    tokens_left = F.sum("source_size").over(everything) * float(budget_share) - F.zeroifnull(F.sum(limit).over(before))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(before))
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(tokens_left, weight_left)))
-    return levels.withColumn("target", F.least(limit, F.zeroifnull(F.max("level").over(everything)) * F.col("weight")))
+    limit, level = F.col("source_size") * float(max_epochs), 0.0
+    while True:
+        share = F.col("weight") * level
+        grouped = sources.groupBy("weight", (limit <= share).alias("is_full"))
+        groups = grouped.agg(F.count("*").alias("sources"), F.sum("source_size").alias("size")).collect()
+        budget = budget_share * sum(group.size for group in groups)
+        tokens_left = budget - max_epochs * sum(group.size for group in groups if group.is_full)
+        weight_left = math.fsum(group.weight * group.sources for group in groups if not group.is_full)
+        if not weight_left or tokens_left / weight_left <= level:
+            return sources.withColumn("target", F.least(limit, share))
+        level = tokens_left / weight_left
 
 
 def _with_points(targets: DataFrame, block_tokens: int) -> DataFrame:
     """The cumulative weights, counted in blocks: a source owns the points from `first_point` up to `end_point`."""
     blocks = F.expr(f"(quota + {block_tokens - 1}) div {block_tokens}")
-    end = F.sum(blocks).over(Window.orderBy("source").rowsBetween(Window.unboundedPreceding, 0))
     quotas = targets.withColumn("quota", F.round("target").cast("long"))
-    return quotas.withColumns({"first_point": end - blocks, "end_point": end})
+    return _sum_of_earlier(quotas, "first_point", blocks).withColumn("end_point", F.col("first_point") + blocks)
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
@@ -131,10 +142,11 @@ def _schedule(sources: DataFrame) -> DataFrame:
 
     Scaled by 2 ** bits, the first 2 ** bits points of the sequence are the slot numbers with their bits reversed.
     They hit every integer once, so each source gets exactly its blocks; points that no source owns are skipped.
+    A point looks for its owner in its own stretch of points, and there are more stretches than sources.
     """
-    blocks = sources.agg(F.max("end_point")).first()[0] or 0
+    blocks, source_count = sources.agg(F.zeroifnull(F.max("end_point")), F.count("*")).first()
     bits = max(1, (blocks - 1).bit_length())
-    coarse = max(0, bits - _LOOKUP_BITS)
+    coarse = max(0, bits - max(_LEAST_LOOKUP_BITS, source_count.bit_length()))
     point = " + ".join(f"shiftleft(shiftright(id, {bit}) & 1, {bits - 1 - bit})" for bit in range(bits))
     slots = sources.sparkSession.range(1 << bits).selectExpr("id AS slot", f"{point} AS point")
     owners = sources.where("end_point > first_point").selectExpr(

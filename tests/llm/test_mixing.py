@@ -61,6 +61,22 @@ def test_blocks_are_full_and_every_stretch_of_the_order_has_the_mix(spark, confi
             read[part.row_no, part.epoch] += part.tokens
 
 
+def test_thousands_of_sources_over_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = {f"site{n}": 1 + n * n % 97 for n in range(5000)} | {"hot": 120_000, None: 40}
+    names = sorted(sizes, key=lambda source: (source is None, source))
+    weights = dict(zip(names, (3, 1, 2) * len(names)))
+    targets = targets_by_resharing(sizes, weights, 0.9 * sum(sizes.values()), 2)
+
+    rows = [(n, "w " * size, "en", source) for n, (source, size) in enumerate(sizes.items())]
+    mix = mix_sources(documents(spark, rows), (3, 1, 2), 0.9, 2, block_tokens=16)
+    usage = mix.usage().collect()
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert {row.source: row.taken for row in usage} == pytest.approx(targets, abs=0.5)
+    steps = sorted(step for step, _ in bag(mix.order, "step", "key.source"))
+    assert steps == list(range(sum(-(-row.taken // 16) for row in usage)))
+
+
 def test_documents_come_whole_and_reruns_agree(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     mix = mix_sources(docs, (3, 1, 2), 0.25, 2)
