@@ -31,7 +31,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOP_LEVEL_DOMAIN = re.compile(r"\.[A-Za-z]{2,}+\Z")
-_ORDINARY_PHRASE = re.compile(r"[A-Za-z]++ at [A-Za-z0-9.-]++")
+# "Visit us at example.com" and "look at the dot com boom" name no mailbox.
+_ORDINARY_PHRASE = re.compile(r"[A-Za-z]++ at (?:[A-Za-z0-9.-]++|(?:a|an|the|this|that|each|every) dot .+)")
 
 
 class Span(NamedTuple):
@@ -86,7 +87,6 @@ def _disguised_identifiers(text: str) -> Iterator[Span]:
             continue
         for rewrite in reversed(rewrites):
             start, end = rewrite.source_span(start, end)
-        # "Visit us at example.com" names a site, not a mailbox.
         if not _ORDINARY_PHRASE.fullmatch(text, start, end):
             yield Span(kind, start, end, disguised=True)
 

@@ -5,6 +5,7 @@ A transducer reads a text and yields edits (start, end, replacement), in order a
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -30,14 +31,18 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+# The names of "@" and "." in the same languages.
+_AT_NAMES = "at|ät|arobase|arroba"
+_DOT_NAMES = "dot|punkt|point|punto"
 
+_ESCAPE = re.compile(r"%[2-7][0-9A-Fa-f]|&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|[A-Za-z]{2,31});")
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 _DIGIT_NAME = re.compile(rf"\b(?:{'|'.join(_DIGITS)})\b")
 _NUMBER_GAP = re.compile(r"[ ,.()-]{1,3}")
 _NUMERAL_BEFORE = re.compile(r"(?:[0-9+]|plus)[ .()-]{0,3}\Z")
 _NUMERAL_AFTER = re.compile(r"[ .()-]{1,3}[0-9]")
 _PLUS = re.compile(r"plus(?<!\wplus) ?(?=[0-9])")
-_BRACKETED_SIGN = re.compile(r"[(\[{<] ?(?:(at|@)|dot|\.) ?[)\]}>] {0,3}")
+_BRACKETED_SIGN = re.compile(rf"[(\[{{<] ?(?:({_AT_NAMES}|@)|{_DOT_NAMES}|\.) ?[)\]}}>] {{0,3}}")
 _SPELLED_DOT = re.compile(r"dot(?<=\w([ _-])dot)\1(?=\w)")
 _SPELLED_AT = re.compile(r"(?:at(?<=\w[ _-]at)|@(?<=\w @))[ _-](?=[a-z0-9-]{1,63}+\.[a-z0-9])")
 
@@ -72,13 +77,21 @@ class Rewrite:
 def undisguise(text: str) -> list[Rewrite]:
     """Run the transducers one after another, and return the rewrites of those that changed something."""
     rewrites = []
-    for transducer in (homoglyphs, bracketed_signs, spelled_dots, spelled_digits, spelled_plus, spelled_ats):
+    for transducer in (escapes, homoglyphs, bracketed_signs, spelled_dots, spelled_digits, spelled_plus, spelled_ats):
         if edits := list(transducer(text)):
             rewrites.append(Rewrite(text, edits))
             text = rewrites[-1].text
     return rewrites
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """HTML character references such as `&#64;` and `&commat;`, and percent escapes of ASCII such as `%40`."""
+    for match in _ESCAPE.finditer(text):
+        plain = chr(int(match[0][1:], 16)) if match[0].startswith("%") else html.unescape(match[0])
+        if len(plain) == 1:
+            yield *match.span(), plain
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Look-alike letters, wide and decorated forms and the digits of other scripts; invisible characters go."""
     for match in _UNUSUAL_CHARACTER.finditer(text):

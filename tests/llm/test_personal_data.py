@@ -29,6 +29,7 @@ def plain_spans_by_definition(text):
 
 
 FRAGMENTS = [*"a@.-+ 019(İ２", "b.c", "255", "256", "1.2.3.4", "4111111111111111", "555 0100", " at ", "[dot]", "one "]
+FRAGMENTS += ["%40", "&#46;", "&shy;", "&#0;", "&#9999999;", "&unknown;"]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -52,6 +53,13 @@ def test_plain_spans_follow_their_patterns_and_added_ones_lie_in_the_text(text):
         ("email", "аnn@exаmple.cоm"),
         ("email", "ann＠exam​ple．com"),
         ("email", "oﬃce@example.com"),
+        ("email", "ann (arroba) example (punto) com"),
+        ("email", "ann[ÄT]example[Punkt]com"),
+        ("email", "ann%40example.com"),
+        ("email", "&#97;nn&commat;exam&shy;ple&#x2E;co&#109;"),
+        ("email", "ann&#xFF20;ex&#1072;mple.com"),
+        ("phone", "%2B1%20202%20555%200143"),
+        ("phone", "+1&nbsp;202&nbsp;555&nbsp;0143"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "four one one one " + "1111 " * 2 + "one one one one"),
@@ -71,7 +79,17 @@ def test_a_disguised_identifier_is_mapped_back_to_its_own_characters(kind, disgu
 
 @pytest.mark.parametrize(
     "text",
-    ["visit us at example.com", "meet at 10.30 or at one", "one or two of the nine", "a dot here", prose(1, 5000)],
+    [
+        "visit us at example.com",
+        "look at the dot com boom",
+        "they worked at a dot com",
+        "meet at 10.30 or at one",
+        "stop at some point in time",
+        "one or two of the nine",
+        "a dot here",
+        "R&amp;D is up 20%40 times",
+        prose(1, 5000),
+    ],
     ids=lambda text: text[:25],
 )
 def test_ordinary_text_has_no_spans(text):
@@ -89,7 +107,7 @@ def test_rewrite_maps_growing_shrinking_and_deleting_edits():
     assert [rewrite.source_span(n, n + 1) for n in range(6)] == [(0, 1), (1, 2), (1, 2), (1, 2), (2, 5), (6, 7)]
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "7.", "a@", "+1", " ", "one ", "a at ", "[at] "])
+@pytest.mark.parametrize("unit", ["a", "7", "7.", "a@", "+1", " ", "one ", "a at ", "[at] ", "%40", "&#55;", "&a"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     find_spans(unit * 200_000)
