@@ -2,6 +2,9 @@
 
 A word that any language knows is scored by its log frequency in each language. An unseen word is scored by the
 mean over its known character 5-grams, or if it has none, its 4-grams, and so on down to single letters.
+
+Some language always wins, even on gibberish. What gives such a text away is that far fewer of its words are known
+than is usual in that language.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pageloom.llm.batches import byte_slices, each_text, ranges, then_release
 from pageloom.llm.frames import or_empty, stored
 from pageloom.operators.skew import spread
+from pageloom.storage import collect_bounded
 
 UNDETERMINED = "und"
 
@@ -28,8 +32,10 @@ _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")  # a longer run of letters cou
 _WHOLE_WORD = 0
 _LONGEST_GRAM = 5
 _UNSEEN_LOG_FREQUENCY = math.log(1e-7)
+_WORDS_OF_GRACE = 5  # taken as known in every text, since a few new words prove nothing
 _SAMPLE_BUCKETS = 256
 _SCORED_BYTES = 1 << 19
+_RESULTS = ["lang_pred", "score", "familiarity"]
 
 
 @dataclass(frozen=True)
@@ -37,11 +43,13 @@ class LanguageModel:
     """The sorted `languages`, and one row of `features` per `gram` length (0 for words) and `feature`.
 
     `evidence` lists, for each language that has the feature, its number and how much the feature's log frequency
-    exceeds that of an unseen one.
+    exceeds that of an unseen one. `known_shares` says, for each language, what share of the words of a new text the
+    model can expect to know.
     """
 
     languages: list[str]
     features: pa.Table
+    known_shares: list[float]
 
 
 def train_language_model(
@@ -55,32 +63,36 @@ def train_language_model(
 
     The counts come from at most `max_rows_per_language` distinct texts of each language, chosen by a hash of the
     text. The model keeps the most frequent features of each language and length, at most `max_entries` in all,
-    which bounds what is collected and broadcast.
+    which bounds what is collected and broadcast. More labels than that has room for raise an error.
     """
     examples = labelled.select(F.col(label_col).cast("string").alias("label"), or_empty(text_col).alias("text"))
     sample = _sample(examples.where("label IS NOT NULL"), max_rows_per_language)
     words = spread(sample.mapInArrow(_count_words, "label STRING, word STRING, count BIGINT"), "label", "word")
     words = words.groupBy("label", "word").agg(F.sum("count").alias("count"))
     counts = stored(_feature_counts(words), "language-features")
-    languages = sorted(row.label for row in counts.select("label").distinct().collect())
-    kept = _most_frequent(counts, max_entries // ((_LONGEST_GRAM + 1) * max(1, len(languages))))
+    entries_per_length = max_entries // (_LONGEST_GRAM + 1)
+    labels = collect_bounded(counts.select("label").distinct(), entries_per_length, "languages")
+    languages = sorted(row.label for row in labels)
+    kept = _most_frequent(counts, entries_per_length // max(1, len(languages)))
     evidence = F.struct(
         (F.array_position(F.lit(languages).cast("array<string>"), F.col("label")) - 1).alias("language"),
         F.greatest(F.log(F.col("count") / F.col("total")) - _UNSEEN_LOG_FREQUENCY, F.lit(0.0)).alias("gain"),
     )
     features = kept.groupBy("gram", "feature").agg(F.collect_list(evidence).alias("evidence"))
-    return LanguageModel(languages, features.toArrow())
+    return LanguageModel(languages, features.toArrow(), _known_shares(kept, languages))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """All rows and columns of `docs`, with `lang_pred` and `score`, which replace columns of those names.
+    """All rows and columns of `docs`, with `lang_pred`, `score` and `familiarity`, which replace their namesakes.
 
     Only the text is read, and nothing is shuffled. `score`, from 0 to 1, is the winner's probability times the share
-    of words that gave any evidence, so a text in an unknown script scores 0. Ties go to the first language. A text
-    that is null or has no letter is 'und' with score 0, and so is every text if the model has no language.
+    of words that gave any evidence, so a text in an unknown script scores 0. Ties go to the first language.
+    `familiarity`, from 0 to 1, compares the number of words that the winner knows with the number to be expected;
+    it is low for gibberish and for languages that were not taught, unless the text is very short. A text that is
+    null or has no letter is 'und' with 0 for both, and so is every text if the model has no language.
     """
     guess = _guess(docs, model, text_col)
-    return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
+    return docs.withColumns({name: guess[name] for name in _RESULTS})
 
 
 def keep_identified(
@@ -89,11 +101,12 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
     text_col: str = "text",
+    min_familiarity: float = 0.25,
 ) -> DataFrame:
-    """The unchanged rows that score at least `min_score` for one of `languages`, by default any of the model's."""
+    """The unchanged rows that reach both thresholds for one of `languages`, by default any of the model's."""
     guess = _guess(docs, model, text_col)
-    wanted = model.languages if languages is None else list(languages)
-    return docs.where(guess["language"].isin(wanted) & (guess["score"] >= min_score))
+    is_wanted = guess["lang_pred"].isin(model.languages if languages is None else list(languages))
+    return docs.where(is_wanted & (guess["score"] >= min_score) & (guess["familiarity"] >= min_familiarity))
 
 
 def _sample(examples: DataFrame, rows_per_language: int) -> DataFrame:
@@ -150,14 +163,22 @@ def _most_frequent(counts: DataFrame, quota: int) -> DataFrame:
     return counts.join(stored(cuts, "language-cuts"), ["label", "gram"]).where("count >= least")
 
 
+def _known_shares(kept: DataFrame, languages: list[str]) -> list[float]:
+    """Leave-one-out: a word in the sample counts as known if the model would have kept it without that occurrence."""
+    recurring = kept.where(f"gram = {_WHOLE_WORD} AND count > least")
+    shares = dict(recurring.groupBy("label").agg(F.sum("count") / F.max("total")).collect())
+    return [shares.get(language, 0.0) for language in languages]
+
+
 def _guess(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    languages, features = model.languages, docs.sparkSession.sparkContext.broadcast(model.features)
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(_RESULTS, (UNDETERMINED, 0.0, 0.0))))
+    # As plain values, which an executor can unpickle without having this package installed.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf("language STRING, score DOUBLE")
+    @F.arrow_udf("lang_pred STRING, score DOUBLE, familiarity DOUBLE")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(languages, features.value)
+        scorer = _Scorer(**shared.value)
         slices = (texts[some] for texts in batches for some in byte_slices(texts, _SCORED_BYTES))
         return then_release(map(scorer.guess, slices))
 
@@ -167,8 +188,9 @@ def _guess(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
 class _Scorer:
     """Applies a model to a slice of texts at a time, scoring each distinct word once."""
 
-    def __init__(self, languages: list[str], features: pa.Table):
+    def __init__(self, languages: list[str], features: pa.Table, known_shares: list[float]):
         self._languages = np.array(languages, object)
+        self._known_shares = np.array(known_shares)
         self._rows = [{} for _ in range(_LONGEST_GRAM + 1)]
         for row, (gram, feature) in enumerate(zip(features["gram"].to_numpy(), features["feature"].to_numpy())):
             self._rows[gram][feature] = row
@@ -182,14 +204,21 @@ class _Scorer:
         lengths = np.array([len(of_text) for of_text in words])
         encoded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
         owners, codes = np.repeat(np.arange(len(words)), lengths), encoded.indices.to_numpy()
-        gains = self._word_gains(encoded.dictionary.to_numpy(zero_copy_only=False))
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        gains = self._word_gains(distinct)
         totals = np.array([np.bincount(owners, of_language[codes], len(words)) for of_language in gains])
         informative = np.bincount(owners, gains.any(axis=0)[codes], len(words))
         # The words of a text are far from independent, so evidence counts only by the root of their number.
         odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(lengths, 1)))
         scores = informative / np.maximum(lengths, 1) / odds.sum(axis=0)
-        best = np.where(lengths > 0, self._languages[totals.argmax(axis=0)], UNDETERMINED)
-        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(scores)], ["language", "score"])
+
+        winners = totals.argmax(axis=0)
+        is_listed = np.fromiter(map(self._rows[_WHOLE_WORD].__contains__, distinct), bool, len(distinct))
+        known = np.bincount(owners, is_listed[codes] & (gains[winners[owners], codes] > 0), len(words))
+        expected = self._known_shares[winners] * lengths
+        familiarity = np.minimum((known + _WORDS_OF_GRACE) / (expected + _WORDS_OF_GRACE), 1) * (lengths > 0)
+        best = pa.array(np.where(lengths > 0, self._languages[winners], UNDETERMINED), pa.string())
+        return pa.StructArray.from_arrays([best, pa.array(scores), pa.array(familiarity)], _RESULTS)
 
     def _word_gains(self, words: Sequence[str]) -> np.ndarray:
         """A row per language and a column per word: the mean gain of the word's features."""

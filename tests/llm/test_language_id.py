@@ -1,3 +1,6 @@
+import random
+import string
+
 import pytest
 
 from pageloom.llm.language_id import keep_identified, train_language_model, with_language
@@ -44,7 +47,27 @@ def test_filtering_keeps_rows_unchanged(spark, model):
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text", "lang") == bag(docs.where(r"text RLIKE '\\p{L}'"), "doc_id", "text", "lang")
     assert bag(keep_identified(docs, model, ["es"]), "lang").keys() == {("es",)}
-    assert with_language(docs.withColumn("score", docs.text), model).dtypes[-2] == ("score", "double")
+    judged = with_language(docs.withColumn("score", docs.text), model)
+    assert judged.dtypes == [*docs.dtypes, ("score", "double"), ("lang_pred", "string"), ("familiarity", "double")]
+
+
+def test_gibberish_and_untaught_languages_go_although_their_letters_are_known(spark):
+    model = train_language_model(documents(spark, [row for row in odd_documents() if row[2] != "es"]))
+    rng = random.Random(0)
+    gibberish = " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(200))
+    texts = [prose("new", 200, "en"), prose("new", 200, "de"), "therwhshlying", prose("new", 200, "es"), gibberish]
+    docs = documents(spark, list(enumerate(texts)))
+    assert keep_identified(docs, model, min_familiarity=0).count() == len(texts)
+    assert bag(keep_identified(docs, model), "doc_id").keys() == {(0,), (1,), (2,)}
+
+
+def test_a_language_written_without_spaces_is_not_expected_to_have_known_words(spark):
+    rng = random.Random(0)
+    characters = [chr(0x4E00 + offset) for offset in range(300)]
+    texts = ["。".join("".join(rng.choices(characters, k=12)) for _ in range(60)) for _ in range(21)]
+    examples = [(n, text, "zh") for n, text in enumerate(texts[1:])] + [(99, prose(99, 2000), "en")]
+    model = train_language_model(documents(spark, examples))
+    assert keep_identified(documents(spark, [(1, texts[0])]), model, ["zh"]).count() == 1
 
 
 def test_the_sample_and_the_model_keep_their_bounds(spark):
@@ -53,6 +76,8 @@ def test_the_sample_and_the_model_keep_their_bounds(spark):
     words = train_language_model(docs, max_rows_per_language=64).features["gram"].to_pylist().count(0)
     assert 32 <= words <= 64
     assert 0 < len(train_language_model(docs, max_entries=120).features) <= 120
+    with pytest.raises(ValueError, match="more than 20 languages"):
+        train_language_model(docs, label_col="text", max_entries=120)
 
 
 def test_empty_tables(spark, model):
