@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.llm import decontamination, language_id, mixing, plans, sharding, simhash
 from pageloom.llm.frames import read_corpus_table, stored
+from pageloom.storage import scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognisably in a language that the labelled documents teach.
 
-    Those that are null, have no letter or are mostly in an unknown script go. A missing label is no reason to go.
+    Those that are null, have no letter or are mostly in an unknown script go, and so do those with under a quarter
+    of the known words that are usual in their language, such as gibberish. A missing label is no reason to go.
     """
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
@@ -51,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            docs = stored(stage(spark, docs, sf_dir), name, lasting=True)
     return docs

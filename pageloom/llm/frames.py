@@ -32,14 +32,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """`df` as a table in the shared checkpoint folder.
+def stored(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
+    """`df` as a table in the shared checkpoint folder. A `lasting` one outlives the enclosing `scratch_scope`.
 
     Besides outliving executors, a stored table has a true size. Spark broadcasts it in a join only if it is
     small, and otherwise splits the join's hot keys, which it cannot do right after an aggregation.
     """
     with releasing_shuffles(df.sparkSession):
-        return storage.materialize(df, label)
+        return storage.materialize(df, label, lasting)
 
 
 def or_empty(text: str) -> Column:

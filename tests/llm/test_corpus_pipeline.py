@@ -2,11 +2,16 @@ import pytest
 
 import corpus_pipeline
 from pageloom.llm.frames import stored
-from pageloom.storage import small_frame
+from pageloom.storage import find, scratch_folder, small_frame
 from tests.llm.corpus import bag, documents, odd_documents, prose, with_clashing_columns
 
 ITEM = prose("a test question", 30)
-ROWS = [*odd_documents(), (200, f"{prose(200, 50)} {ITEM}", "en", "site1"), (201, "漢字 かな", None, "site1")]
+ROWS = [
+    *odd_documents(),
+    (200, f"{prose(200, 50)} {ITEM}", "en", "site1"),
+    (201, "漢字 かな", None, "site1"),
+    (202, "hgtw lyyq nwdh " * 40, None, "site1"),
+]
 
 
 @pytest.fixture
@@ -24,12 +29,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir):
         results.append(stored(stage(spark, results[-1], data_dir), name))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     given, identified, distinct, clean, mixed, sharded = (bag(result, "doc_id") for result in results)
-    assert given - identified == {(n,): 1 for n in (102, 103, 104, 105, 201, None)}
+    assert given - identified == {(n,): 1 for n in (102, 103, 104, 105, 201, 202, None)}
     assert identified - distinct == {(0,): 2, (100,): 1, (101,): 1, (None,): 1}
     assert distinct - clean == {(200,): 1}
     assert mixed.keys() <= clean.keys() and mixed[5,] == 2
     assert sharded == mixed
+
+    scratch = scratch_folder(spark, "unused").rpartition("/")[0]
+    earlier = set(find(spark, scratch, "*"))
     whole_run = corpus_pipeline.run(spark, data_dir)
+    left = {path.rpartition("/")[2].rpartition("-")[0] for path in set(find(spark, scratch, "*")) - earlier}
+    assert left == dict(corpus_pipeline.STAGES).keys()
     assert bag(whole_run, "doc_id", "shard", "slot") == bag(results[-1], "doc_id", "shard", "slot")
 
 
