@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ _WHOLE_WORD = 0
 _LONGEST_GRAM = 5
 _UNSEEN_LOG_FREQUENCY = math.log(1e-7)
 _WORDS_OF_GRACE = 5  # taken as known in every text, since a few new words prove nothing
+_SPARK_HASH_SEED = 42
 _SAMPLE_BUCKETS = 256
 _SCORED_BYTES = 1 << 19
 _RESULTS = ["lang_pred", "score", "familiarity"]
@@ -44,7 +46,7 @@ class LanguageModel:
 
     `evidence` lists, for each language that has the feature, its number and how much the feature's log frequency
     exceeds that of an unseen one. `known_shares` says, for each language, what share of the words of a new text the
-    model can expect to know.
+    model can expect to know. Rows are sorted by `key`, a 64-bit hash by which tasks find them without an index.
     """
 
     languages: list[str]
@@ -79,7 +81,8 @@ def train_language_model(
         F.greatest(F.log(F.col("count") / F.col("total")) - _UNSEEN_LOG_FREQUENCY, F.lit(0.0)).alias("gain"),
     )
     features = kept.groupBy("gram", "feature").agg(F.collect_list(evidence).alias("evidence"))
-    return LanguageModel(languages, features.toArrow(), _known_shares(kept, languages))
+    keyed = features.selectExpr("*", "xxhash64(feature) ^ gram AS key")
+    return LanguageModel(languages, keyed.toArrow().sort_by("key"), _known_shares(kept, languages))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -173,12 +176,12 @@ def _known_shares(kept: DataFrame, languages: list[str]) -> list[float]:
 def _guess(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     if not model.languages:
         return F.struct(*(F.lit(value).alias(name) for name, value in zip(_RESULTS, (UNDETERMINED, 0.0, 0.0))))
-    # As plain values, which an executor can unpickle without having this package installed.
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    languages, known_shares = model.languages, model.known_shares
+    features = docs.sparkSession.sparkContext.broadcast(model.features.select(["key", "evidence"]))
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE, familiarity DOUBLE")
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(**shared.value)
+        scorer = _Scorer(languages, features.value, known_shares)
         slices = (texts[some] for texts in batches for some in byte_slices(texts, _SCORED_BYTES))
         return then_release(map(scorer.guess, slices))
 
@@ -191,9 +194,7 @@ class _Scorer:
     def __init__(self, languages: list[str], features: pa.Table, known_shares: list[float]):
         self._languages = np.array(languages, object)
         self._known_shares = np.array(known_shares)
-        self._rows = [{} for _ in range(_LONGEST_GRAM + 1)]
-        for row, (gram, feature) in enumerate(zip(features["gram"].to_numpy(), features["feature"].to_numpy())):
-            self._rows[gram][feature] = row
+        self._keys = np.append(features["key"].to_numpy(), np.iinfo(np.int64).max)  # so no search runs off the end
         evidence = features["evidence"].combine_chunks()
         self._offsets = evidence.offsets.to_numpy()
         self._entry_languages = evidence.values.field("language").to_numpy()
@@ -204,8 +205,7 @@ class _Scorer:
         lengths = np.array([len(of_text) for of_text in words])
         encoded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
         owners, codes = np.repeat(np.arange(len(words)), lengths), encoded.indices.to_numpy()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        gains = self._word_gains(distinct)
+        gains, is_listed = self._word_gains(encoded.dictionary.to_numpy(zero_copy_only=False))
         totals = np.array([np.bincount(owners, of_language[codes], len(words)) for of_language in gains])
         informative = np.bincount(owners, gains.any(axis=0)[codes], len(words))
         # The words of a text are far from independent, so evidence counts only by the root of their number.
@@ -213,31 +213,40 @@ class _Scorer:
         scores = informative / np.maximum(lengths, 1) / odds.sum(axis=0)
 
         winners = totals.argmax(axis=0)
-        is_listed = np.fromiter(map(self._rows[_WHOLE_WORD].__contains__, distinct), bool, len(distinct))
         known = np.bincount(owners, is_listed[codes] & (gains[winners[owners], codes] > 0), len(words))
         expected = self._known_shares[winners] * lengths
         familiarity = np.minimum((known + _WORDS_OF_GRACE) / (expected + _WORDS_OF_GRACE), 1) * (lengths > 0)
         best = pa.array(np.where(lengths > 0, self._languages[winners], UNDETERMINED), pa.string())
         return pa.StructArray.from_arrays([best, pa.array(scores), pa.array(familiarity)], _RESULTS)
 
-    def _word_gains(self, words: Sequence[str]) -> np.ndarray:
-        """A row per language and a column per word: the mean gain of the word's features."""
-        features = [self._features_of(word) for word in words]
-        sizes = np.fromiter(map(len, features), np.int64, len(words))
-        rows = np.fromiter(chain.from_iterable(features), np.int64)
+    def _word_gains(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean gain of each word's features, in a row per language, and which words the model has whole."""
+        found = list(self._back_off(words))
+        owners, rows = map(np.concatenate, zip(*found))
         widths = self._offsets[rows + 1] - self._offsets[rows]
-        entries, owners = ranges(self._offsets[rows], widths), np.repeat(np.arange(len(words)), sizes).repeat(widths)
-        cells = self._entry_languages[entries] * len(words) + owners
+        entries = ranges(self._offsets[rows], widths)
+        cells = self._entry_languages[entries] * len(words) + owners.repeat(widths)
         sums = np.bincount(cells, self._entry_gains[entries], len(self._languages) * len(words))
-        return sums.reshape(len(self._languages), len(words)) / np.maximum(sizes, 1)
-
-    def _features_of(self, word: str) -> list[int]:
-        if (row := self._rows[_WHOLE_WORD].get(word)) is not None:
-            return [row]
-        padded = f" {word} "
+        sizes, listed = (np.bincount(numbers, minlength=len(words)) for numbers in (owners, found[0][0]))
+        return sums.reshape(len(self._languages), len(words)) / np.maximum(sizes, 1), listed > 0
+
+    def _back_off(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Word numbers and model rows: of whole words, then of ever shorter n-grams of the words that have none yet."""
+        pending = np.arange(len(words))
+        owners, rows = self._look_up(pending, words, _WHOLE_WORD)
+        yield owners, rows
         for gram in range(_LONGEST_GRAM, 0, -1):
-            known = self._rows[gram]
-            grams = [padded[start : start + gram] for start in range(len(padded) - gram + 1)]
-            if rows := [known[feature] for feature in grams if feature in known]:
-                return rows
-        return []
+            pending = pending[~np.isin(pending, owners)]
+            padded = (f" {word} " for word in words[pending])
+            grams = [[word[start : start + gram] for start in range(len(word) - gram + 1)] for word in padded]
+            candidates = pending.repeat(np.fromiter(map(len, grams), np.int64))
+            owners, rows = self._look_up(candidates, chain.from_iterable(grams), gram)
+            yield owners, rows
+
+    def _look_up(self, owners: np.ndarray, features: Iterable[str], gram: int) -> tuple[np.ndarray, np.ndarray]:
+        """The owners and the rows of those features that the model has."""
+        hashes = map(xxhash.xxh64_intdigest, map(str.encode, features), repeat(_SPARK_HASH_SEED))
+        keys = np.fromiter(hashes, np.uint64).view(np.int64) ^ gram
+        rows = np.searchsorted(self._keys, keys)
+        is_known = self._keys[rows] == keys
+        return owners[is_known], rows[is_known]
