@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.json_scanner import INVALID, Scanner
+from pageloom.functions.slices import in_slices
 
 # No text can know this name, so none can pass itself off as the wrapper or as the end value.
 _SECRET = f"own{uuid.uuid4().hex}"
@@ -115,9 +116,10 @@ def elements(text: str, member: str | None = None) -> Column:
     """
 
     @F.arrow_udf("array<string>")
-    def cut_out(texts: pa.Array) -> pa.Array:
-        scanner = Scanner()
-        return pa.array([text and scanner.elements(text, member) for text in texts.to_pylist()], pa.list_(pa.string()))
+    def cut_out(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        split = Scanner().elements
+        for texts in in_slices(batches):
+            yield pa.array([text and split(text, member) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     # Declared nondeterministic only so that Catalyst never copies the call into a pushed-down filter.
     return cut_out.asNondeterministic()(F.expr(text))
