@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_CHARACTERS = 8 << 20
+from pageloom.functions.slices import SLICE_BYTES, in_slices
+
 _BATCH_ROWS = 4_096
 _BUFFER_BYTES = 1 << 18
 
@@ -25,10 +26,10 @@ def map_rows(df: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], dd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, characters = [], 0
-        for result in work(row for batch in batches for row in batch.to_pylist()):
+        for result in work(row for rows in in_slices(batches) for row in rows.to_pylist()):
             results.append(result)
             characters += len(result.get(bulky) or "")
-            if characters >= _BATCH_CHARACTERS or len(results) >= _BATCH_ROWS:
+            if characters >= SLICE_BYTES or len(results) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(results, schema)
                 results, characters = [], 0
         yield pa.RecordBatch.from_pylist(results, schema)

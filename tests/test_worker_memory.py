@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pageloom.functions import json_text as J
 from pageloom.functions.slices import SLICE_BYTES, in_slices
-from pageloom.plans import replies
+from pageloom.plans import replies, reports
 from tests.checking import assert_same_rows, rows_of
 from tests.odd_tables import API, NOON, manifest_body, page_body, request, write_tables
 
@@ -71,7 +71,10 @@ def peak_bytes(spark, configure, monkeypatch, tmp_path_factory):
 
         return wraps(step)(over_all_batches if inspect.isgeneratorfunction(step) else over_one_batch)
 
-    monkeypatch.setattr(F, "arrow_udf", lambda sql_type: lambda step: arrow_udf(traced(step), sql_type))
+    def traced_udf(first, sql_type=None):
+        return arrow_udf(traced(first), sql_type) if sql_type else lambda step: traced_udf(step, first)
+
+    monkeypatch.setattr(F, "arrow_udf", traced_udf)
     monkeypatch.setattr(frame, "mapInArrow", lambda df, step, schema: map_in_arrow(df, traced(step), schema))
     return lambda: max(int(file.name) for file in folder.iterdir())
 
@@ -92,3 +95,10 @@ def test_pages_are_unnested_a_few_at_a_time(spark, tmp_path, peak_bytes):
     found = replies.explode_records(spark, write_report(tmp_path)).select("current_page", "record_pos", "record")
     assert_same_rows(rows_of(found), [(page, place, record(page, place)) for page in PAGES for place in RECORDS])
     assert peak_bytes() < MOST_BYTES
+
+
+def test_pages_are_exported_a_few_at_a_time(spark, tmp_path, peak_bytes):
+    found = reports.report_to_json(spark, write_report(tmp_path)).select("page_seq", "page_json")
+    pages = [(page, f"[{','.join(record(page, place) for place in RECORDS)}]") for page in PAGES]
+    assert_same_rows(rows_of(found), pages)
+    assert peak_bytes() < MOST_BYTES
