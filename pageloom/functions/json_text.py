@@ -61,10 +61,11 @@ def with_fields(rows: DataFrame, text: str, shape: dict | list[dict]) -> DataFra
     """
 
     @F.arrow_udf("string")
-    def cut_down(texts: pa.Array) -> pa.Array:
-        values = map(Scanner().decode, texts.drop_null().to_pylist())
-        pruned = pa.array([None if value is INVALID else _pruned(value, shape) for value in values], pa.string())
-        return pc.replace_with_mask(pa.nulls(len(texts), pa.string()), texts.is_valid(), pruned)
+    def cut_down(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            values = map(Scanner().decode, texts.drop_null().to_pylist())
+            pruned = pa.array([None if value is INVALID else _pruned(value, shape) for value in values], pa.string())
+            yield pc.replace_with_mask(pa.nulls(len(texts), pa.string()), texts.is_valid(), pruned)
 
     tried = rows.withColumn("_fields", once(_parse(F.expr(text), shape)))
     judged = tried.withColumn("_pruned", cut_down.asNondeterministic()(F.when(F.isnull("_fields"), F.expr(text))))

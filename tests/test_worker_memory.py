@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pageloom.functions import json_text as J
 from pageloom.functions.slices import SLICE_BYTES, in_slices
-from pageloom.plans import replies, reports
+from pageloom.plans import merging, replies, reports
 from tests.checking import assert_same_rows, rows_of
 from tests.odd_tables import API, NOON, manifest_body, page_body, request, write_tables
 
@@ -102,3 +102,10 @@ def test_pages_are_exported_a_few_at_a_time(spark, tmp_path, peak_bytes):
     pages = [(page, f"[{','.join(record(page, place) for place in RECORDS)}]") for page in PAGES]
     assert_same_rows(rows_of(found), pages)
     assert peak_bytes() < MOST_BYTES
+
+
+def test_records_of_an_unexpected_shape_are_merged_a_few_at_a_time(spark, tmp_path, peak_bytes):
+    merged = merging.upsert_transactions(spark, write_report(tmp_path, price="unknown"))
+    expected = [(f"{page}-{place}", "inserted", None) for page in PAGES for place in RECORDS]
+    assert_same_rows(rows_of(merged.select("record_id", "action", "price_total")), expected)
+    assert peak_bytes() < MOST_BYTES
