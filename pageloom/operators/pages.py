@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions import json_text as J
+from pageloom.functions.slices import limit_batches
 from pageloom.functions.urls import next_link
 from pageloom.operators.skew import totals_before
 from pageloom.sources.tables import PAGE_KEY
@@ -99,6 +100,7 @@ def first_good_pages(replies: DataFrame) -> DataFrame:
 
 def explode_records(pages: DataFrame, items: Column, keep: Sequence[str]) -> DataFrame:
     """One row per element of a page's `items`, with its `record_pos` from 0 and its JSON text in `record`."""
+    limit_batches(pages.sparkSession)
     return pages.select(*keep, F.posexplode(items).alias("record_pos", "record"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pageloom.functions import json_text as J
 from pageloom.functions.slices import SLICE_BYTES, in_slices
+from pageloom.operators.pages import explode_records, page_items, parse_report_pages
 from pageloom.plans import merging, replies, reports
 from tests.checking import assert_same_rows, rows_of
 from tests.odd_tables import API, NOON, manifest_body, page_body, request, write_tables
@@ -19,6 +20,8 @@ from tests.odd_tables import API, NOON, manifest_body, page_body, request, write
 PAGES, RECORDS = range(1, 201), range(40)
 # The pages hold about 9 MB in all.
 MOST_BYTES = 3 << 20
+MOST_SENT_BYTES = 5 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def record(page, place, **fields):
@@ -79,6 +82,28 @@ def peak_bytes(spark, configure, monkeypatch, tmp_path_factory):
     return lambda: max(int(file.name) for file in folder.iterdir())
 
 
+@pytest.fixture
+def no_batch_limit(spark):
+    """A session that leaves the size of Arrow batches to Spark."""
+    spark.conf.unset(BATCH_LIMIT)
+    yield
+    spark.conf.unset(BATCH_LIMIT)
+
+
+@pytest.fixture
+def largest_batch(no_batch_limit, configure, monkeypatch, tmp_path_factory):
+    """The most bytes of JSON text that Spark has sent a worker at once, with one task for all."""
+    configure({"spark.sql.shuffle.partitions": "1"})
+    folder = tmp_path_factory.mktemp("batches")
+
+    def noted(batch):
+        (folder / str(batch.nbytes)).touch()
+        return batch
+
+    monkeypatch.setattr(J, "in_slices", lambda batches: in_slices(map(noted, batches)))
+    return lambda: max(int(file.name) for file in folder.iterdir())
+
+
 def test_slices_keep_every_row_in_order_and_only_a_single_row_is_too_large():
     texts = [None, "", *(f"{n}é" * 500 for n in range(900)), "x" * 2 * SLICE_BYTES, None, "last"]
     slices = list(in_slices([pa.array(texts), pa.array([], pa.string()), pa.array(texts).slice(5)]))
@@ -116,3 +141,33 @@ def test_the_flat_table_is_typed_a_few_pages_at_a_time(spark, tmp_path, peak_byt
     expected = [(page, place, f"{page}-{place}", None, place) for page in PAGES for place in RECORDS]
     assert sorted(table.select("page_seq", "record_pos", "id", "customer_name", "price_total").collect()) == expected
     assert peak_bytes() < MOST_BYTES
+
+
+def test_the_flat_table_sends_its_workers_a_few_pages_at_a_time(spark, tmp_path, largest_batch):
+    table = reports.reports_to_flat_table(spark, write_report(tmp_path))
+    expected = [(page, place, f"{page}-{place}", place) for page in PAGES for place in RECORDS]
+    assert sorted(table.select("page_seq", "record_pos", "id", "price_total").collect()) == expected
+    assert largest_batch() < MOST_SENT_BYTES
+
+
+@pytest.mark.parametrize("count", [200, 800])
+def test_more_pages_to_unnest_make_no_larger_batches(spark, largest_batch, count):
+    body = page_body([record(1, place) for place in RECORDS], 1, 1)
+    records = explode_records(spark.range(count, numPartitions=1).withColumn("body", F.lit(body)), page_items(), [])
+    found = records.groupBy("record_pos", "record").count()
+    assert_same_rows(rows_of(found), [(place, record(1, place), count) for place in RECORDS])
+    assert largest_batch() < MOST_SENT_BYTES
+
+
+def test_damaged_pages_are_sent_a_few_at_a_time(spark, largest_batch):
+    # A made-up page, cut off for the test.
+    body = page_body([record(1, place) for place in RECORDS], 1, 1)[:-9]
+    pages = spark.range(len(PAGES), numPartitions=1).withColumns({"status": F.lit(200), "body": F.lit(body)})
+    assert rows_of(parse_report_pages(pages).groupBy("error").count()) == [("invalid_json", len(PAGES))]
+    assert largest_batch() < MOST_SENT_BYTES
+
+
+def test_a_batch_limit_of_the_session_is_kept(spark, no_batch_limit):
+    spark.conf.set(BATCH_LIMIT, "32m")
+    explode_records(spark.range(1).withColumn("body", F.lit("{}")), page_items(), [])
+    assert spark.conf.get(BATCH_LIMIT) == "32m"
