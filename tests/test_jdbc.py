@@ -3,6 +3,7 @@
 import pytest
 
 from pageloom.operators.indexes import IndexSpec
+from pageloom.plans import publishing
 from pageloom.sinks.jdbc import Database, Dialect, SqlServer, configured_database, publish
 from pageloom.storage import small_frame
 from tests.checking import assert_same_rows, rows_of
@@ -19,6 +20,13 @@ def people(spark):
     return spark.range(0, 50, 1, 3).selectExpr("id", "nullif(repeat('é ', int(id % 4)), 'é ') AS name")
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session, posing as one whose executors are other processes on the same machine."""
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    return spark
+
+
 def test_applying_specs_again_sends_nothing(database, people, monkeypatch):
     specs = [IndexSpec('by "name"', "people", ["name", "id"], if_not_exists=True), IndexSpec("id", "people", ["id"])]
     assert publish(database, {"people": people}, specs) == ["created", "created"]
@@ -106,3 +114,19 @@ def test_statements_quote_every_name():
         "ALTER TABLE [staging_1] ALTER COLUMN [y z] NVARCHAR(12) NULL",
         "EXEC sp_rename N'staging_1', N'o''clock'",
     ]
+
+
+def test_indexed_tables_on_a_cluster_ask_for_a_shared_database(cluster, odd_dir):
+    with pytest.raises(ValueError, match="a database that every executor can reach"):
+        publishing.publish_indexed_tables(cluster, odd_dir)
+
+
+def test_a_single_index_on_a_cluster_asks_for_a_shared_database(cluster, odd_dir):
+    with pytest.raises(ValueError, match="a database that every executor can reach"):
+        publishing.publish_with_single_index(cluster, odd_dir)
+
+
+def test_a_sync_on_a_cluster_asks_for_a_shared_database_before_landing_reports(cluster, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="a database that every executor can reach"):
+        publishing.sync_reports_to_database(cluster, odd_dir, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
